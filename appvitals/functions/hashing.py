@@ -4,17 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def hash_draw(*ids: str) -> Column:
-    """The first 32 bits of the MD5 of the id columns, joined by colons, as a number."""
-    digest = F.md5(F.concat_ws(":", *[F.col(name).cast("string") for name in ids]))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-
-
 def hash_bucket(buckets: int, *ids: str) -> Column:
     """A bucket from 0 to `buckets` - 1 that depends on the id columns alone."""
-    return (hash_draw(*ids) % buckets).cast("int")
+    return (F.conv(_draw(*ids), 16, 10).cast("bigint") % buckets).cast("int")
 
 
 def in_hash_sample(fraction: float, *ids: str) -> Column:
     """True for about `fraction` of all combinations of the id columns."""
-    return hash_draw(*ids) < int(fraction * 2**32)
+    if not 0 < fraction <= 1:
+        raise ValueError("a sample's fraction must be above 0 and at most 1")
+    return _draw(*ids) <= f"{round(fraction * 2**32) - 1:08x}"
+
+
+def _draw(*ids: str) -> Column:
+    """The first eight hexadecimal digits of the MD5 of the id columns, joined by colons."""
+    return F.md5(F.concat_ws(":", *[F.col(name).cast("string") for name in ids])).substr(1, 8)

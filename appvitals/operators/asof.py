@@ -6,8 +6,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from appvitals.functions.periods import bucket_of
+from appvitals.functions.metrics import totals
+from appvitals.functions.periods import micros
 
+HOT_KEY_ROWS = 20_000
+
+_MAX_HOT_KEYS = 1000
+_SIGHTINGS = 20
 _SLOT = timedelta(minutes=1)
 
 
@@ -15,46 +20,61 @@ def as_of_join(
     rows: DataFrame,
     key: Sequence[str],
     *,
-    asks: Column,
-    offers: Column,
-    name: str,
+    weight: str,
+    offer: str,
     forward: bool = False,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Return the rows for which `asks` holds, each with the nearest offer of its key as `name`.
+    """Fill in `offer` on the rows that ask for one, and return those rows.
 
-    Both sides of the join come in one table with a column `time`; a row may ask, offer a value
-    (`offers` is not null), or both. A row gets the latest offer that is not after it or, with
-    `forward`, the earliest that is not before it; null if there is none. A key may offer only one
-    value at any one time.
+    Both sides of the join come in one table with a column `time`. A row either asks, and then has a
+    `weight`, or has an `offer`. It gets its key's latest offer that is not after it or, with
+    `forward`, the earliest that is not before it; of several at one time the greatest, and null if
+    there is none. Equal rows may come back as one, with their weights added.
 
-    No pairs are formed, and no task sorts a whole key. Rows meet the offers of their own minute
-    directly; earlier minutes reach them through a summary of one row per key and minute.
+    No pairs are formed: an ordinary key is sorted and read through once. A hot key is cut into
+    minutes first, so that no task gets all of it.
     """
     moment = F.unix_micros("time")
-    slotted = rows.withColumns(
-        {
-            "_slot": bucket_of("time", _SLOT),
-            "_order": -moment if forward else moment,
-            "_asks": asks,
-            name: offers,
-        }
+    ordered = rows.withColumn("_order", -moment if forward else moment)
+    hot = _among_hot_keys(rows, key, hot_key_rows)
+    pieces = ordered.where(~hot).unionByName(
+        _in_slots(ordered.where(hot), key, weight, offer), allowMissingColumns=True
+    )
+    so_far = (
+        Window.partitionBy(*key, "_slot")
+        .orderBy(F.asc_nulls_first("_order"), F.asc_nulls_last(offer))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    filled = pieces.withColumn(offer, F.last(offer, ignorenulls=True).over(so_far))
+    return filled.where(F.col(weight).isNotNull()).select(*rows.columns)
+
+
+def _among_hot_keys(rows: DataFrame, key: Sequence[str], min_rows: int) -> Column:
+    """True for the largest keys, as a sample shows them. This steers the work, never the result.
+
+    If more keys than the listed ones are large, each of the rest holds under 0.1% of all rows.
+    """
+    fingerprint, sightings = F.xxhash64(*key), min(_SIGHTINGS, min_rows)
+    counts = rows.sample(sightings / min_rows, seed=0).groupBy(fingerprint).count()
+    largest = counts.where(F.col("count") >= sightings).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    return fingerprint.isin([row[0] for row in largest])
+
+
+def _in_slots(rows: DataFrame, key: Sequence[str], weight: str, offer: str) -> DataFrame:
+    """Merge equal rows, and give them a `_slot` that starts with the last offer made before it."""
+    slotted = (
+        rows.groupBy(*rows.drop(weight).columns)
+        .agg(*totals(weight))
+        .withColumn("_slot", F.col("_order") - F.pmod("_order", F.lit(micros(_SLOT))))
     )
-    slots_in_order = Window.partitionBy(*key).orderBy(F.desc("_slot") if forward else "_slot")
-    earlier_slots = slots_in_order.rowsBetween(Window.unboundedPreceding, -1)
+    last_offer = F.max(F.when(F.col(offer).isNotNull(), F.struct("_order", offer)))[offer]
+    earlier = Window.partitionBy(*key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
         slotted.groupBy(*key, "_slot")
-        .agg(
-            F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_order"))).alias(name),
-            F.bool_or("_asks").alias("_needed"),
-        )
-        .withColumn(name, F.last(name, ignorenulls=True).over(earlier_slots))
-        .where(F.col("_needed") & F.col(name).isNotNull())
-        .drop("_needed")
-    )
-    so_far = Window.partitionBy(*key, "_slot").orderBy(F.asc_nulls_first("_order"))
-    return (
-        slotted.unionByName(carried_in, allowMissingColumns=True)
-        .withColumn(name, F.last(name, ignorenulls=True).over(so_far))
-        .where("_asks")
-        .drop("_slot", "_order", "_asks")
+        .agg(last_offer.alias(offer), F.count(weight).alias("_askers"))
+        .withColumn(offer, F.last(offer, ignorenulls=True).over(earlier))
+        .where(F.col("_askers") > 0)
+        .drop("_askers")
     )
+    return slotted.unionByName(carried_in, allowMissingColumns=True)

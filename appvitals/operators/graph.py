@@ -1,7 +1,7 @@
 """Connected components and PageRank on a table of edges with integer node ids.
 
-Every iteration is checkpointed. That bounds the work lost with an executor, and makes both sides of
-each join plain scans, which is what adaptive execution needs in order to split a hub's edges.
+Both checkpoint as they go. That bounds the work lost with an executor, and makes the sides of their
+joins plain scans, which is what adaptive execution needs in order to split a hub's edges.
 """
 
 from itertools import count
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.functions.periods import each_between
-from appvitals.operators.lineage import cached, materialize, materialize_with_total
+from appvitals.operators.lineage import cached, materialize
 from appvitals.operators.slices import each_of
 
 # Keeping one random order for a few passes lets large groups absorb their neighbours quickly;
@@ -29,15 +29,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     connected component analysis", ICDE 2020). Nodes that link only to themselves are left out.
     """
     levels = []
-    edges, _ = _simple_graph(edges)
+    edges = _simple_graph(edges)
     for number in count():
         groups = materialize(_first_neighbours(edges, seed=number // _PASSES_PER_ORDER))
         levels.append(groups)
         for end in ("a", "b"):
-            renamed = groups.toDF(end, "group")
-            edges = edges.join(renamed, end).drop(end).withColumnRenamed("group", end)
-        edges, remaining = _simple_graph(edges)
-        if not remaining:
+            edges = edges.join(groups.toDF(end, "group"), end).drop(end)
+            edges = edges.withColumnRenamed("group", end)
+        edges = _simple_graph(edges)
+        if edges.isEmpty():
             break
     labels = levels.pop()
     for groups in reversed(levels):
@@ -57,20 +57,19 @@ def page_rank(
     scores move from then on.
     """
     edges = materialize(edges)
-    nodes, node_count = materialize_with_total(_outflows(edges, shard_size), F.lit(1))
+    nodes = materialize(_outflows(edges, shard_size))
+    node_count = max(nodes.count(), 1)
     links = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
         F.col("source").alias("node"),
         F.pmod(F.xxhash64("target"), "shards").alias("shard"),
         "target",
-        (F.col("weight") / F.col("outflow")).alias("share"),
+        (damping * F.col("weight") / F.col("outflow")).alias("share"),
     )
-    # A score is what the node was passed along edges, plus a base that is the same for all nodes.
-    idle = nodes.select("node", "shards", F.lit(0.0).alias("passed"))
-    state, base = idle, 1 / max(node_count, 1)
+    state = idle = nodes.select("node", "shards", F.lit(0.0).alias("passed"))
     with cached(links.repartition("node", "shard").sortWithinPartitions("node", "shard")) as links:
         for _ in range(iterations):
-            flow = damping * (F.col("passed") + base) * F.col("share")
-            passed = (
+            flow = _score(state, node_count) * F.col("share")
+            state = materialize(
                 state.withColumn("shard", each_between(F.lit(0), F.col("shards") - 1))
                 .join(links, ["node", "shard"])
                 .select(F.col("target").alias("node"), flow.alias("passed"))
@@ -78,17 +77,21 @@ def page_rank(
                 .groupBy("node")
                 .agg(F.max("shards").alias("shards"), F.sum("passed").alias("passed"))
             )
-            state, total = materialize_with_total(passed, F.col("passed"))
-            base = (1 - total) / max(node_count, 1)
-    return state.select("node", (F.col("passed") + base).alias("score"))
+    return state.select("node", _score(state, node_count).alias("score"))
 
 
-def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The edges without loops, direction or repeats, and their number."""
+def _score(state: DataFrame, node_count: int) -> Column:
+    """What a node was passed along edges, and an equal part of all that was not."""
+    passed = state.agg(F.sum("passed")).first()[0] or 0.0
+    return F.col("passed") + (1 - passed) / node_count
+
+
+def _simple_graph(edges: DataFrame) -> DataFrame:
+    """The edges without loops, direction or repeats."""
     ordered = edges.where(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )
-    return materialize_with_total(ordered.distinct(), F.lit(1))
+    return materialize(ordered.distinct())
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -111,5 +114,5 @@ def _outflows(edges: DataFrame, shard_size: int) -> DataFrame:
             {"node": F.col("target"), "weight": F.lit(None)},
         ]
     )
-    shards = F.ceil(F.count("weight") / shard_size)
-    return edges.select(ends).groupBy("node").agg(F.sum("weight").alias("outflow"), shards.alias("shards"))
+    shards = F.ceil(F.count("weight") / shard_size).alias("shards")
+    return edges.select(ends).groupBy("node").agg(F.sum("weight").alias("outflow"), shards)

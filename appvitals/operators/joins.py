@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appvitals.operators.lineage import materialize_with_total
+from appvitals.operators.lineage import materialize
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -16,7 +16,8 @@ def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataF
     A larger one is left to a shuffle join. Being a plain scan by then, it lets adaptive execution
     split the hot keys of the other side.
     """
-    stored, size = materialize_with_total(lookup, F.octet_length(F.to_json(F.struct("*"))))
+    stored = materialize(lookup)
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(stored) if size <= limit else stored
 
 

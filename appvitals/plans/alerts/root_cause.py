@@ -1,6 +1,6 @@
 """Which users are behind an alert.
 
-A *cause* is a set of conditions on user attributes, such as `city=Lursk, gender=1`. A good cause
+A *cause* is a set of conditions on user attributes, such as `gender=1, os=iOS`. A good cause
 accounts for much of the metric's move, for little of its usual volume, and needs few conditions.
 The first two measures follow Bhagwan et al., "Adtributor", NSDI 2014.
 """
@@ -11,6 +11,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from appvitals.functions.constants import constant
 from appvitals.functions.metrics import total_if, totals
 from appvitals.functions.periods import instant
 from appvitals.operators.joins import broadcast_if_small
@@ -23,9 +24,13 @@ from appvitals.sources.inputs import ATTRIBUTES
 MAX_CONDITIONS = 3
 WHOLE_SLICE = "all users of the slice"
 
+# A cause must explain this much of the move, and differ from its slice by this many standard errors.
+_MIN_EXPLAINED = 0.25
+_MIN_SURPRISE = 3.0
+
 # A condition is worth adding only if it raises the score by more than this.
 _CONDITION_COST = 0.1
-_MIN_EXPLAINED = 0.25
+
 _COUNTERS = ("users", "views", "likes", "messages")
 
 
@@ -33,31 +38,27 @@ def root_causes(actions: DataFrame, now: datetime, rule: AlertRule, top: int) ->
     """The best `top` causes of each alert that `rule` raises at `now`.
 
     `usual` and `current` are the metric within the cause, `explained_share` is the cause's part of
-    the alert's move and `usual_share` its part of the usual volume. A cause is left out if some of
-    its own conditions do as well without the others. A move that is spread evenly has the whole
-    slice as its cause, so every alert gets an answer.
+    the alert's move and `usual_share` its part of the usual volume. A cause is left out if chance
+    could explain it, or if some of its conditions do as well without the others. A move that is
+    spread evenly has the whole slice as its only cause, so every alert gets an answer.
     """
     segments = materialize(_segments(actions, now, rule))
-    whole = segments.where(F.size("conditions") == 0).select(
+    slices = segments.where(F.size("conditions") == 0).select(
         *SERIES, F.col("before").alias("all_before"), F.col("after").alias("all_after")
     )
-    owner = F.create_map(*[F.lit(x) for name, (of, _) in METRICS.items() for x in (name, of)])
-    alerts = rule.alerts_at(actions, now).select(*ALERT_KEY, owner[F.col("metric")].alias("service"))
-    candidates = segments.join(broadcast_if_small(alerts.join(whole, list(SERIES))), list(SERIES))
-    causes = _without_redundant(materialize(_scored(candidates)))
+    services = constant({name: owner for name, (owner, _) in METRICS.items()}, "map<string, string>")
+    alerts = rule.alerts_at(actions, now).withColumn("service", services[F.col("metric")])
+    candidates = segments.join(broadcast_if_small(alerts.join(slices, list(SERIES))), list(SERIES))
+    causes = _without_redundant(materialize(_scored(candidates, rule.history_length)))
 
-    size = F.size("conditions")
+    size, rank = F.size("conditions"), F.col("cause_rank")
     best_first = Window.partitionBy(*ALERT_KEY).orderBy(F.desc("score"), size, "conditions")
-    return causes.select(
-        *ALERT_KEY,
-        F.row_number().over(best_first).alias("cause_rank"),
-        F.when(size == 0, WHOLE_SLICE).otherwise(F.array_join("conditions", ", ")).alias("cause"),
-        size.alias("attributes"),
-        "usual",
-        "current",
-        "explained_share",
-        "usual_share",
-    ).where(F.col("cause_rank") <= top)
+    return (
+        causes.withColumn("cause_rank", F.row_number().over(best_first))
+        .where((rank <= top) & ((size > 0) | (rank == 1)))
+        .withColumn("cause", F.when(size > 0, F.array_join("conditions", ", ")).otherwise(WHOLE_SLICE))
+        .select(*ALERT_KEY, rank, "cause", "usual", "current", "explained_share", "usual_share")
+    )
 
 
 def _segments(actions: DataFrame, now: datetime, rule: AlertRule) -> DataFrame:
@@ -93,34 +94,43 @@ def _condition(attribute: str) -> Column:
     return F.coalesce(known, F.lit(f"{attribute} unknown"))
 
 
-def _scored(candidates: DataFrame) -> DataFrame:
-    """Score each segment against each alert of its series, keeping those that explain enough."""
-    measures = F.coalesce(
-        *[
-            F.when(F.col("metric") == metric, _ctr_move() if column == "ctr" else _count_move(column))
-            for metric, (_, column) in METRICS.items()
-        ]
-    )
-    size = F.size("conditions")
-    explained = F.when(size == 0, 1.0).otherwise(F.col("explained_share"))
+def _scored(candidates: DataFrame, buckets: int) -> DataFrame:
+    """Score each segment against each alert of its series, and keep the plausible causes."""
+    measures = [
+        {"measured": F.lit(metric)}
+        | (_ctr_move(buckets) if column == "ctr" else _count_move(column, buckets))
+        for metric, (_, column) in METRICS.items()
+    ]
+    size, explained = F.size("conditions"), F.col("explained_share")
+    stands_out = (explained >= _MIN_EXPLAINED) & (F.abs("surprise") >= _MIN_SURPRISE)
     # Overshooting the move is as poor a fit as falling short of it.
     score = 1 - F.abs(1 - explained) - F.col("usual_share") - _CONDITION_COST * size
     return (
-        candidates.select(*ALERT_KEY, "conditions", F.inline(F.array(measures)))
-        .fillna({"usual_share": 0.0})
-        .withColumns({"explained_share": explained, "score": F.round(score, 9)})
-        .where((F.col("explained_share") >= _MIN_EXPLAINED) & (F.col("score") >= 0))
+        candidates.select(*ALERT_KEY, "conditions", each_of(measures))
+        .where((F.col("measured") == F.col("metric")) & ((size == 0) | stands_out))
+        .fillna({"usual_share": 0.0, "explained_share": 1.0})
+        .withColumn("score", F.round(score, 9))
     )
 
 
-def _count_move(counter: str) -> Column:
+def _count_move(counter: str, buckets: int) -> dict[str, Column]:
+    """A segment is surprising if its share of the count shifts, taking users as the sample."""
     before, after, all_before, all_after = (
         F.col(side)[counter] for side in ("before", "after", "all_before", "all_after")
     )
-    return _measures(before, after, after - before, all_after - all_before, before, all_before)
-
-
-def _ctr_move() -> Column:
+    usual_share, share = F.try_divide(before, all_before), F.try_divide(after, all_after)
+    samples = F.col("all_before.users") * buckets, F.col("all_after.users")
+    pooled = F.try_divide(usual_share * samples[0] + share * samples[1], samples[0] + samples[1])
+    return {
+        "usual": before,
+        "current": after,
+        "explained_share": F.try_divide(after - before, all_after - all_before),
+        "usual_share": usual_share,
+        "surprise": _standard_score(share - usual_share, pooled, *samples),
+    }
+
+
+def _ctr_move(buckets: int) -> dict[str, Column]:
     """A segment moves CTR by its likes beyond the usual rate, which add up over segments."""
 
     def rate(side: str) -> Column:
@@ -130,25 +140,24 @@ def _ctr_move() -> Column:
         beyond = F.col(side)["likes"] - rate("all_before") * F.col(side)["views"]
         return F.try_divide(beyond, F.col(f"all_{side}")["views"])
 
-    return _measures(
-        rate("before") * 100,
-        rate("after") * 100,
-        surplus("after") - surplus("before"),
-        rate("all_after") - rate("all_before"),
-        F.col("before.views"),
-        F.col("all_before.views"),
-    )
+    move, own_move = rate("all_after") - rate("all_before"), surplus("after") - surplus("before")
+    usual_share, share = (F.try_divide(f"{s}.views", f"all_{s}.views") for s in ("before", "after"))
+    samples = F.col("all_before.views") * buckets, F.col("all_after.views")
+    likes_per_view = F.greatest(usual_share, share) * (rate("all_before") + rate("all_after")) / 2
+    return {
+        "usual": rate("before") * 100,
+        "current": rate("after") * 100,
+        "explained_share": F.try_divide(own_move, move),
+        "usual_share": usual_share,
+        "surprise": _standard_score(own_move - usual_share * move, likes_per_view, *samples),
+    }
 
 
-def _measures(
-    usual: Column, current: Column, move: Column, all_move: Column, size: Column, all_size: Column
-) -> Column:
-    return F.struct(
-        usual.alias("usual"),
-        current.alias("current"),
-        F.try_divide(move, all_move).alias("explained_share"),
-        F.try_divide(size, all_size).alias("usual_share"),
-    )
+def _standard_score(shift: Column, proportion: Column, n_before: Column, n_after: Column) -> Column:
+    """A shift of a proportion between two samples, in standard errors."""
+    scale = F.try_divide(n_before + n_after, n_before * n_after)
+    variance = F.greatest(proportion * (1 - proportion), F.lit(0.0)) * scale
+    return F.try_divide(shift, F.sqrt(variance))
 
 
 def _without_redundant(causes: DataFrame) -> DataFrame:
@@ -157,7 +166,7 @@ def _without_redundant(causes: DataFrame) -> DataFrame:
     subsets = F.transform(
         masks, lambda mask: F.filter("conditions", lambda _, bit: F.bit_get(mask, bit) == 1)
     )
-    simpler = causes.select(*ALERT_KEY, F.col("conditions").alias("subset"), F.col("score").alias("bar"))
+    simpler = causes.select(*ALERT_KEY, "conditions", "score").toDF(*ALERT_KEY, "subset", "bar")
     redundant = (
         causes.withColumn("subset", F.explode(subsets))
         .join(simpler, [*ALERT_KEY, "subset"])

@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from appvitals.functions.metrics import (
-    ctr_percent,
-    feed_counts,
-    has_user,
-    is_like,
-    is_view,
-)
+from appvitals.functions.metrics import ctr_percent, feed_counts, has_user, is_like, is_view
 from appvitals.functions.periods import period_of, seconds_between
 from appvitals.operators.asof import as_of_join
 from appvitals.operators.joins import broadcast_if_small
@@ -46,18 +40,14 @@ def weekly_top_posts(feed: DataFrame, top: int) -> DataFrame:
 def matched_likes(feed: DataFrame) -> DataFrame:
     """Per day: the likes that follow a view of the same post by the same user, and how soon."""
     identified = has_user() & F.col("post_id").isNotNull()
-    moments = (
-        feed.where(is_like() | (is_view() & identified))
-        .groupBy("user_id", "post_id", "time")
-        .agg(*feed_counts())
-    )
-    likes = as_of_join(
-        moments,
-        ["user_id", "post_id"],
-        asks=F.col("likes") > 0,
-        offers=F.when(F.col("views") > 0, F.col("time")),
-        name="viewed_at",
+    events = feed.where(is_like() | (is_view() & identified)).select(
+        "user_id",
+        "post_id",
+        "time",
+        F.when(is_like(), 1).alias("likes"),
+        F.when(is_view(), F.col("time")).alias("viewed_at"),
     )
+    likes = as_of_join(events, ["user_id", "post_id"], weight="likes", offer="viewed_at")
     return daily_waits(likes, seconds_between("viewed_at", "time"), "likes").select(
         "event_date",
         "likes",

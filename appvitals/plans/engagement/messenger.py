@@ -19,18 +19,16 @@ _TICK = timedelta(microseconds=1)
 def reply_rates(messages: DataFrame, within: timedelta = DAY) -> DataFrame:
     """Per day: the messages that got a reply `within` the given time, and the median wait."""
     sender, recipient, time = F.col("user_id"), F.col("receiver_id"), F.col("time")
-    sent = messages.where(sender != recipient).groupBy(sender, recipient, time).count()
     # Each message also offers itself as a reply in the opposite direction. Dated one tick early,
     # the offer reaches only the messages that were sent strictly before it.
-    question = {"writer": sender, "reader": recipient, "time": time, "messages": F.col("count")}
-    reply = {"writer": recipient, "reader": sender, "time": time - _TICK, "messages": F.lit(None)}
+    names = ("writer", "reader", "time", "messages", "replied_at")
+    question = (sender, recipient, time, F.lit(1), F.lit(None))
+    reply = (recipient, sender, time - _TICK, F.lit(None), time)
+    both = messages.where(sender != recipient).select(
+        each_of([dict(zip(names, question)), dict(zip(names, reply))])
+    )
     answered = as_of_join(
-        sent.select(each_of([question, reply])),
-        ["writer", "reader"],
-        asks=F.col("messages").isNotNull(),
-        offers=F.when(F.col("messages").isNull(), time + _TICK),
-        name="replied_at",
-        forward=True,
+        both, ["writer", "reader"], weight="messages", offer="replied_at", forward=True
     )
     wait = seconds_between("time", "replied_at")
     return daily_waits(answered, F.when(wait <= within.total_seconds(), wait), "messages").select(

@@ -59,23 +59,18 @@ def received_by_recipient(
     messages: DataFrame, profiles: DataFrame, dimensions: Sequence[str] = DIMENSIONS
 ) -> DataFrame:
     """Received messages and contacts, sliced by the profile that the recipient had at the time."""
-    received = (
-        messages.where(F.col("receiver_id").isNotNull())
-        .groupBy("event_date", "receiver_id", "time", F.col("user_id").alias("sender_id"))
-        .agg(F.count("*").alias("messages"))
+    received = messages.where(F.col("receiver_id").isNotNull()).select(
+        "receiver_id", "time", F.col("user_id").alias("sender_id"), F.lit(1).alias("messages")
     )
-    versions = profiles.groupBy(
-        F.col("user_id").alias("receiver_id"), F.col("updated_at").alias("time")
-    ).agg(F.max_by(F.struct(*dimensions), "change_id").alias("profile"))
-    attributed = as_of_join(
-        received.unionByName(versions, allowMissingColumns=True),
-        ["receiver_id"],
-        asks=F.col("messages").isNotNull(),
-        offers=F.col("profile"),
-        name="profile",
+    versions = profiles.select(
+        F.col("user_id").alias("receiver_id"),
+        F.col("updated_at").alias("time"),
+        F.struct("change_id", *dimensions).alias("profile"),
     )
+    both = received.unionByName(versions, allowMissingColumns=True)
     cells = (
-        attributed.select("event_date", *CONTACT, "messages", "profile.*")
+        as_of_join(both, ["receiver_id"], weight="messages", offer="profile")
+        .select(F.to_date("time").alias("event_date"), *CONTACT, "messages", "profile.*")
         .groupBy("event_date", *dimensions, *CONTACT)
         .agg(*totals("messages"))
         .groupBy("event_date", *dimensions)

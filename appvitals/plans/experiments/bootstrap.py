@@ -25,7 +25,8 @@ def ctr_intervals(study: Study, resamples: int, confidence: float = 0.95) -> Dat
     """Per experiment: `diff`, test minus control, and the interval `ci_low` to `ci_high`."""
     outcomes = materialize(study.outcomes())
     diff = (overall_ctr(in_test()) - overall_ctr(in_control())).alias("diff")
-    observed = outcomes.groupBy(*EXPERIMENT).agg(
+    pooled = outcomes.withColumns({c: F.col(c) * F.col("users") for c in ("views", "likes")})
+    observed = pooled.groupBy(*EXPERIMENT).agg(
         total_if(in_control(), "users").alias("n_control"),
         total_if(in_test(), "users").alias("n_test"),
         diff,

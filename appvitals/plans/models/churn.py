@@ -3,10 +3,8 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from appvitals.plans.audience.cohorts import DEPARTURE_DAYS, user_histories
 ACTIVE_DAYS = 28
 
 _TRAINING_CUTOFFS = 4
-_FEATURES = ["idle_days", "log_idle_days", "log_month_days", "log_week_days", "log_weeks", "paid"]
+_FEATURES = ["log_idle_days", "missed_days", "log_pace", "log_span", "paid"]
 
 
 def scores(actions: DataFrame, run_date: date) -> DataFrame:
@@ -35,46 +33,52 @@ def scores(actions: DataFrame, run_date: date) -> DataFrame:
     # In a fixed order they always give the same model.
     cases = _examples(histories, earlier).groupBy(*_FEATURES, "departed").count()
     with cached(cases.repartition(1).sortWithinPartitions(*cases.columns)) as training:
-        scored = _predict(training, _examples(histories, [cutoff]))
-    return scored.select("user_id", "score", "departed")
+        score = _fit(training)
+    return _examples(histories, [cutoff]).select("user_id", score.alias("score"), "departed")
 
 
 def _examples(histories: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """One row per cutoff and user active before it: features from before, the outcome from after."""
+    """One row per cutoff and user active before it: features from before, the outcome from after.
+
+    A silence says more about a daily visitor than about a rare one, so besides its length the
+    features count the active days that it has cost at the user's own pace.
+    """
     cutoff = F.col("cutoff")
 
     def active(first: int, last: int) -> Column:
         return F.filter("active_dates", lambda day: day.between(cutoff + first, cutoff + last))
 
-    idle_days = F.datediff(cutoff, F.array_max("month"))
-    weeks_known = F.least(F.ceil(F.datediff(cutoff, "first_date") / 7), F.lit(8))
+    last_seen = F.array_max("month")
+    idle_days = F.datediff(cutoff, last_seen)
+    span = F.datediff(last_seen, F.greatest("first_date", cutoff - ACTIVE_DAYS)) + 1
+    pace = F.size("month") / (span + 1)
     return (
         histories.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
         .withColumn("month", active(-ACTIVE_DAYS, -1))
         .where(F.size("month") > 0)
         .select(
             "user_id",
-            idle_days.alias("idle_days"),
             F.log(idle_days).alias("log_idle_days"),
-            F.log(F.size("month")).alias("log_month_days"),
-            F.log1p(F.size(active(-7, -1))).alias("log_week_days"),
-            F.log(weeks_known).alias("log_weeks"),
-            F.col("source").eqNullSafe(ADS).alias("paid"),
+            ((idle_days - 1) * pace).alias("missed_days"),
+            F.log(pace).alias("log_pace"),
+            F.log(span).alias("log_span"),
+            F.col("source").eqNullSafe(ADS).cast("int").alias("paid"),
             (F.size(active(0, DEPARTURE_DAYS - 1)) == 0).alias("departed"),
         )
     )
 
 
-def _predict(training: DataFrame, users: DataFrame) -> DataFrame:
-    """Add `score`. Unless both outcomes have been seen, it is just the smoothed share who left."""
+def _fit(training: DataFrame) -> Column:
+    """The chance of leaving. Unless both outcomes were seen, it is the smoothed share who left."""
     departed = F.col("departed")
     counts = training.agg(total_if(departed, "count"), total_if(~departed, "count")).first()
     left, stayed = (count or 0 for count in counts)
     if not (left and stayed):
-        return users.withColumn("score", F.lit((left + 1) / (left + stayed + 2)))
-    stages = [
-        VectorAssembler(inputCols=_FEATURES, outputCol="features"),
-        LogisticRegression(weightCol="count", regParam=0.001),
-    ]
-    model = Pipeline(stages=stages).fit(training.withColumn("label", departed.cast("double")))
-    return model.transform(users).withColumn("score", vector_to_array("probability")[1])
+        return F.lit((left + 1) / (left + stayed + 2))
+    features = array_to_vector(F.array(*_FEATURES)).alias("features")
+    model = LogisticRegression(weightCol="count", regParam=0.001).fit(
+        training.select(features, departed.cast("double").alias("label"), "count")
+    )
+    weights = zip(_FEATURES, model.coefficients.toArray().tolist())
+    log_odds = sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-log_odds))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.functions.metrics import action_counts, has_user
-from appvitals.operators.lineage import materialize
+from appvitals.operators.lineage import cached, materialize
 from appvitals.operators.slices import spread
 
 USAGE = ("views", "likes", "messages", "active_days")
@@ -22,18 +22,26 @@ def user_segments(actions: DataFrame, segments: int) -> DataFrame:
         .groupBy("user_id")
         .agg(*action_counts(), F.count_distinct("event_date").alias("active_days"))
     )
-    if users.isEmpty():
+    centres = _centres(users, segments)
+    if len(centres) < 2:
         return users.withColumn("segment", F.lit(0))
-    point = [F.log1p(name) for name in USAGE]
-    # Users with the same counts train as one weighted point; the order makes the seeding repeatable.
-    points = spread(users.groupBy(*USAGE).count(), *USAGE).sortWithinPartitions(*USAGE)
-    model = KMeans(k=segments, weightCol="count", seed=1, maxIter=100, tol=0.005).fit(
-        points.select(array_to_vector(F.array(*point)).alias("features"), "count")
-    )
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
-    return users.withColumn("segment", _nearest(point, centres))
-
-
-def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
-    distances = F.array(*[sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in centres])
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    distances = F.array(*[sum((x - c) ** 2 for x, c in zip(_point(), each)) for each in centres])
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return users.withColumn("segment", nearest.cast("int"))
+
+
+def _centres(users: DataFrame, segments: int) -> list[list[float]]:
+    """The segments' centres, lightest first. Users with equal counts train as one weighted point."""
+    # A fixed order of the points makes the seeding repeatable.
+    kinds = spread(users.groupBy(*USAGE).count(), *USAGE).sortWithinPartitions(*USAGE)
+    features = array_to_vector(F.array(*_point())).alias("features")
+    with cached(kinds.select(features, "count")) as points:
+        centres = [row.features.toArray() for row in points.take(segments + 1)]
+        if len(centres) > segments:
+            kmeans = KMeans(k=segments, weightCol="count", seed=1, maxIter=100, tol=0.005)
+            centres = kmeans.setInitSteps(segments).fit(points).clusterCenters()
+    return sorted((centre.tolist() for centre in centres), key=sum)
+
+
+def _point() -> list[Column]:
+    return [F.log1p(name) for name in USAGE]

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.functions.metrics import totals
-from appvitals.operators.lineage import cached
-from appvitals.sources.warehouse import TableSpec, Warehouse, days_of
+from appvitals.sources.warehouse import TableSpec, Warehouse
 
 
 class Ledger:
@@ -24,15 +23,16 @@ class Ledger:
         self._table = warehouse.table(TableSpec(name, columns, ("event_date", "batch_id")))
         self._counters = counters
 
-    def record(self, partials: DataFrame, batch_id: int) -> list[date]:
-        """Store a batch's share and return the days that it touches."""
-        with cached(partials):
-            days = days_of(partials)
-            self._table.replace_partitions(partials.withColumn("batch_id", F.lit(batch_id)))
-        return days
+    def record(self, share: DataFrame, batch_id: int) -> None:
+        """Store a batch's share."""
+        self._table.replace_partitions(share.withColumn("batch_id", F.lit(batch_id)))
+
+    def shares(self, days: Iterable[date]) -> DataFrame:
+        """All batches' shares of some days."""
+        return self._table.read_days(days)
 
     def sums(self, days: Iterable[date]) -> DataFrame:
         """The counters of some days, summed over all batches."""
-        shares = self._table.read_days(days)
+        shares = self.shares(days)
         key = shares.drop("batch_id", *self._counters).columns
         return shares.groupBy(*key).agg(*totals(*self._counters))

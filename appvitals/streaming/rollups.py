@@ -37,8 +37,8 @@ class CubeRollup:
         self.table = warehouse.table(METRIC_CUBE)
 
     def __call__(self, actions: DataFrame, batch_id: int) -> None:
-        days = self._ledger.record(cube.contacts(actions), batch_id)
-        self.table.replace_partitions(cube.cube_of_contacts(self._ledger.sums(days)))
+        self._ledger.record(cube.contacts(actions), batch_id)
+        self.table.replace_partitions(cube.cube_of_contacts(self._ledger.sums(days_of(actions))))
 
 
 class BucketRollup:
@@ -50,9 +50,10 @@ class BucketRollup:
         self.table = warehouse.table(tables.buckets(name))
 
     def __call__(self, actions: DataFrame, batch_id: int) -> list[date]:
-        day = F.to_date("bucket_start").alias("event_date")
-        days = self._ledger.record(bucket_activity(actions).select("*", day), batch_id)
-        self.table.replace_partitions(bucket_totals(self._ledger.sums(days)).select("*", day))
+        """Handle a batch and return the days that it touched."""
+        day, days = F.to_date("bucket_start").alias("event_date"), days_of(actions)
+        self._ledger.record(bucket_activity(actions).select("*", day), batch_id)
+        self.table.replace_partitions(bucket_totals(self._ledger.shares(days)).select("*", day))
         return days
 
 
@@ -78,9 +79,9 @@ class ExperimentRollup:
         self.table = warehouse.table(tables.EXPERIMENT_DAYS)
 
     def __call__(self, feed: DataFrame, batch_id: int) -> None:
-        days = self._ledger.record(days_in_experiment(feed, self._members), batch_id)
+        self._ledger.record(days_in_experiment(feed, self._members), batch_id)
         self.table.replace_partitions(
-            self._ledger.sums(days)
+            self._ledger.sums(days_of(feed))
             .groupBy(*GROUP, "event_date")
             .agg(F.count_if(F.col("views") > 0).alias("viewers"), *totals("views", "likes"))
             .withColumn("ctr", ctr())
@@ -106,7 +107,8 @@ class AudienceRollup:
         )
         with cached(user_days):
             self._first_days.merge_batch(user_days.select("user_id", "event_date"), batch_id)
-            touched = self._ledger.record(user_days, batch_id)
+            self._ledger.record(user_days, batch_id)
+            touched = days_of(user_days)
         newcomers = materialize(
             self._first_days.read().groupBy("event_date").agg(F.count("*").alias("new_users"))
         )

@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB and with each other."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -49,11 +51,23 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     """The result has the columns, types and rows of the statement; returns how many rows."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
-    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
+    assert _columns(actual) == _columns(expected)
     assert_same(actual, expected)
     return len(actual)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def files_in(folder: str) -> set[str]:
+    """The data files below a folder. A rewritten file gets a new name."""
+    return {str(file.relative_to(folder)) for file in Path(folder).rglob("*.parquet")}
+
+
 def _columns(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 
