@@ -39,7 +39,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def build_parser(now: datetime) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="appvitals", description="Run one analytics job on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="appvitals", description="Run one analytics job on Spark."
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
@@ -52,7 +54,9 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, now: datetime) -> None:
+def _add_option(
+    command: argparse.ArgumentParser, parameter: inspect.Parameter, now: datetime
+) -> None:
     container = get_origin(parameter.annotation)
     kind = get_args(parameter.annotation)[0] if container else parameter.annotation
     present = {

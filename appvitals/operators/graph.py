@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the undirected edges `a`-`b` a `component`: the id of some member.
 
     In each pass every node joins the first of its neighbours, or itself, in a random order, and the
-    graph contracts to the edges between these groups. The passes needed grow with the logarithm of
+    graph shrinks to the edges between these groups. The passes needed grow with the logarithm of
     the number of nodes, not with the length of chains (Bögeholz, Brand and Todor, "In-database
     connected component analysis", ICDE 2020). Nodes that link only to themselves are left out.
     """

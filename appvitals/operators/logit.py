@@ -59,7 +59,9 @@ def ridge_logit(
     return spark.createDataFrame(levels.append_column("coefficient", pa.array(beta)))
 
 
-def _design(cells: DataFrame, names: Sequence[str], levels: DataFrame, all_trials: int) -> DataFrame:
+def _design(
+    cells: DataFrame, names: Sequence[str], levels: DataFrame, all_trials: int
+) -> DataFrame:
     """Each cell as the numbers of its coefficients, with its counts as shares of all trials."""
     for name in names:
         lookup = levels.where(F.col("factor") == name).select("level", "term")

@@ -36,7 +36,9 @@ def welch_test(rows: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
     rows or neither group varies. Only the groups' moments are shuffled.
     """
     moments = rows.groupBy(*by).agg(
-        *_moments(F.when(in_control(), value), "control"), *_moments(F.when(in_test(), value), "test")
+        *_moments(F.when(in_control(), value), "control"), *_moments(
+            F.when(in_test(), value), "test"
+        )
     )
     diff = F.col("mean_test") - F.col("mean_control")
     variance = F.nullif(F.col("variance_control") + F.col("variance_test"), F.lit(0.0))

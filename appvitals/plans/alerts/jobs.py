@@ -36,7 +36,9 @@ def anomaly_alert_run(
     return alerts.select("metric", "split", "category", "history", "current_x", text)
 
 
-def anomaly_backtest(spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS) -> DataFrame:
+def anomaly_backtest(
+    spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS
+) -> DataFrame:
     """List every alert that a run at each quarter hour of the history would have raised."""
     return AlertRule(splits).backtest(Inputs(spark, data_dir).actions())
 
@@ -54,13 +56,13 @@ def anomaly_root_cause(
 
 
 def feed_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the feed's users, views, likes and CTR per quarter hour by source and OS, gaps filled."""
+    """Give the feed's users, views, likes and CTR in every quarter hour, by source and OS."""
     buckets = fill_days(quarter_hours(Inputs(spark, data_dir).feed()), ["users", "views", "likes"])
     return buckets.withColumn("ctr", rounded_ctr_percent()).drop("service")
 
 
 def message_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the messenger's senders and messages per quarter hour by source and OS, gaps filled."""
+    """Give the messenger's senders and messages in every quarter hour, by source and OS."""
     buckets = quarter_hours(Inputs(spark, data_dir).messages())
     return fill_days(buckets, ["users", "messages"]).drop("service")
 
@@ -102,7 +104,9 @@ def outage_gaps(
     return detectors.silences(actions, run_instant, timedelta(minutes=minutes))
 
 
-def city_daily_anomalies(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def city_daily_anomalies(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Test every city's daily active users against its four previous days."""
     return detectors.city_outliers(Inputs(spark, data_dir).actions(), run_date)
 

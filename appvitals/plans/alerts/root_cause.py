@@ -24,7 +24,7 @@ from appvitals.sources.inputs import ATTRIBUTES
 MAX_CONDITIONS = 3
 WHOLE_SLICE = "all users of the slice"
 
-# A cause must explain this much of the move, and differ from its slice by this many standard errors.
+# A cause explains at least this much of the move, and stands out by this many standard errors.
 _MIN_EXPLAINED = 0.25
 _MIN_SURPRISE = 3.0
 
@@ -46,18 +46,20 @@ def root_causes(actions: DataFrame, now: datetime, rule: AlertRule, top: int) ->
     slices = segments.where(F.size("conditions") == 0).select(
         *SERIES, F.col("before").alias("all_before"), F.col("after").alias("all_after")
     )
-    services = constant({name: owner for name, (owner, _) in METRICS.items()}, "map<string, string>")
+    services = constant(
+        {name: owner for name, (owner, _) in METRICS.items()}, "map<string, string>"
+    )
     alerts = rule.alerts_at(actions, now).withColumn("service", services[F.col("metric")])
     candidates = segments.join(broadcast_if_small(alerts.join(slices, list(SERIES))), list(SERIES))
     causes = _without_redundant(materialize(_scored(candidates, rule.history_length)))
 
     size, rank = F.size("conditions"), F.col("cause_rank")
+    cause = F.when(size > 0, F.array_join("conditions", ", ")).otherwise(WHOLE_SLICE).alias("cause")
     best_first = Window.partitionBy(*ALERT_KEY).orderBy(F.desc("score"), size, "conditions")
     return (
         causes.withColumn("cause_rank", F.row_number().over(best_first))
         .where((rank <= top) & ((size > 0) | (rank == 1)))
-        .withColumn("cause", F.when(size > 0, F.array_join("conditions", ", ")).otherwise(WHOLE_SLICE))
-        .select(*ALERT_KEY, rank, "cause", "usual", "current", "explained_share", "usual_share")
+        .select(*ALERT_KEY, rank, cause, "usual", "current", "explained_share", "usual_share")
     )
 
 

@@ -75,7 +75,8 @@ judged AS (
 ),
 alerts AS (
     SELECT *, {_fences("history")} FROM judged
-    WHERE list_count(history) = 4 AND current_x NOT BETWEEN lower_fence - 1e-9 AND upper_fence + 1e-9
+    WHERE list_count(history) = 4
+      AND current_x NOT BETWEEN lower_fence - 1e-9 AND upper_fence + 1e-9
 )"""
 
 ANOMALY_BACKTEST = f"""
@@ -218,7 +219,8 @@ days AS (
 ),
 calendar AS (
     SELECT country, city,
-           unnest(range(min(event_date) - 4, DATE '2024-04-22', INTERVAL 1 DAY))::DATE AS event_date,
+           unnest(range(min(event_date) - 4, DATE '2024-04-22', INTERVAL 1 DAY))::DATE
+               AS event_date,
            0 AS users
     FROM days GROUP BY country, city
 ),

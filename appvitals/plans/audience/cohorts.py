@@ -104,7 +104,9 @@ def campaign_retention(actions: DataFrame, campaigns: DataFrame, run_date: date)
     )
     won = {name: F.col(name) for name in counts}
     others = {name: F.col(f"all_{name}") - F.col(name) for name in counts}
-    cohorts = each_of([{"cohort": F.lit("campaign"), **won}, {"cohort": F.lit("other_ads"), **others}])
+    cohorts = each_of(
+        [{"cohort": F.lit("campaign"), **won}, {"cohort": F.lit("other_ads"), **others}]
+    )
     return (
         days.join(paid, ["cohort_date", "day_n"], "left")
         .join(all_paid, "day_n", "left")
@@ -180,7 +182,8 @@ def lifecycle(actions: DataFrame, run_date: date) -> DataFrame:
 
 def adoption(actions: DataFrame) -> DataFrame:
     """Per starting week and first service: the users who tried the other one, and how soon."""
-    feed, messenger = F.min(F.when(is_feed(), F.col("time"))), F.min(F.when(is_message(), F.col("time")))
+    feed = F.min(F.when(is_feed(), F.col("time")))
+    messenger = F.min(F.when(is_message(), F.col("time")))
     start = F.least(feed, messenger)
     cohort = ["period", "first_service"]
     delays = (

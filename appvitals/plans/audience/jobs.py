@@ -43,7 +43,9 @@ def service_overlap(
     return dashboards.overlap(Inputs(spark, data_dir).actions(), grains)
 
 
-def rolling_active_users(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def rolling_active_users(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Count exact DAU, WAU, MAU and stickiness for each service and the whole app."""
     users = dashboards.trailing_users(Inputs(spark, data_dir).actions(), run_date)
     return users.withColumn("stickiness", F.col("dau") / F.col("mau"))

@@ -33,7 +33,7 @@ WITH today AS (
 ),
 counted AS (
     SELECT bucket_start, count(DISTINCT user_id) AS users, {VIEWS_AND_LIKES}
-    FROM generate_series(TIMESTAMP '2024-04-22', TIMESTAMP '2024-04-22 20:00:00', INTERVAL 15 MINUTE)
+    FROM range(TIMESTAMP '2024-04-22', TIMESTAMP '2024-04-22 20:02:17', INTERVAL 15 MINUTE)
         AS clock(bucket_start)
     LEFT JOIN today USING (bucket_start)
     GROUP BY ALL
@@ -191,7 +191,9 @@ SELECT period, status, count(*) AS users FROM statuses WHERE period <= '2024-04-
 
 CROSS_SERVICE_ADOPTION = f"""
 WITH {ACTIONS},
-starts AS (SELECT user_id, service, min(time) AS time FROM actions WHERE user_id IS NOT NULL GROUP BY ALL),
+starts AS (
+    SELECT user_id, service, min(time) AS time FROM actions WHERE user_id IS NOT NULL GROUP BY ALL
+),
 users AS (
     SELECT date_trunc('week', min(time))::DATE AS period,
            first(service ORDER BY time, service) AS first_service,

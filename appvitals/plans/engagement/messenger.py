@@ -41,7 +41,7 @@ def reply_rates(messages: DataFrame, within: timedelta = DAY) -> DataFrame:
 
 
 def circles(messages: DataFrame) -> DataFrame:
-    """Each user's circle: everybody linked to them by a chain of messages, named by its least id."""
+    """Each user's circle: all whom a chain of messages links to them, named by its least id."""
     pairs = materialize(messages.select("user_id", "receiver_id").distinct().toDF("a", "b"))
     users = pairs.select(F.explode(F.array("a", "b")).alias("node")).dropna().distinct()
     members = materialize(

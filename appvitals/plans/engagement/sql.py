@@ -31,11 +31,13 @@ FROM waits GROUP BY ALL
 USER_SESSIONS = f"""
 WITH {ACTIONS},
 pauses AS (
-    SELECT *, time > lag(time) OVER (PARTITION BY user_id ORDER BY time) + INTERVAL 30 MINUTE AS paused
+    SELECT *, time > lag(time) OVER (PARTITION BY user_id ORDER BY time) + INTERVAL 30 MINUTE
+        AS paused
     FROM actions WHERE user_id IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (paused) OVER (PARTITION BY user_id ORDER BY time) AS visit FROM pauses
+    SELECT *, count(*) FILTER (paused) OVER (PARTITION BY user_id ORDER BY time) AS visit
+    FROM pauses
 )
 SELECT user_id, min(time) AS started_at, max(time) AS ended_at, count(*) AS actions,
        {VIEWS_AND_LIKES}, count(*) FILTER (service = 'messenger') AS messages

@@ -45,11 +45,9 @@ def sessions(actions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 def daily_quartiles(actions: DataFrame) -> DataFrame:
     """Per day: exact quartiles of views and likes per feed user, and of messages per sender."""
+    applies = {"views": is_feed(), "likes": is_feed(), "messages": is_message()}
     metrics = each_of(
-        [
-            {"metric": F.lit(name), "value": F.when(applies, F.col(name))}
-            for name, applies in (("views", is_feed()), ("likes", is_feed()), ("messages", is_message()))
-        ]
+        [{"metric": F.lit(name), "value": F.when(applies[name], F.col(name))} for name in applies]
     )
     # Distinct counts that add up to n number at most sqrt(2n), so a day's histogram is small.
     histogram = (

@@ -57,9 +57,9 @@ def restated_slices(versions: DataFrame) -> DataFrame:
     final = F.col("final")
     late_rows = total_if(final, "log_rows") - total_if(~final, "log_rows")
     old_and_new = [
-        column
+        total_if(version, name).alias(prefix + name)
         for name in ("views", "likes", "messages_sent", "users_sent")
-        for column in (total_if(~final, name).alias(f"old_{name}"), total_if(final, name).alias(name))
+        for prefix, version in (("old_", ~final), ("", final))
     ]
     changes = versions.groupBy(*SLICE).agg(late_rows.alias("late_rows"), *old_and_new)
     return changes.where(F.col("late_rows") > 0)

@@ -73,7 +73,8 @@ WITH versions AS (
     QUALIFY row_number() OVER (PARTITION BY user_id, updated_at ORDER BY change_id DESC) = 1
 ),
 attributed AS (
-    SELECT m.time::DATE AS event_date, m.user_id, m.reciever_id AS receiver_id, v.gender, v.age, v.os
+    SELECT m.time::DATE AS event_date, m.user_id, m.reciever_id AS receiver_id,
+           v.gender, v.age, v.os
     FROM message_actions m
     ASOF LEFT JOIN versions v ON v.user_id = m.reciever_id AND v.updated_at <= m.time
     WHERE m.reciever_id IS NOT NULL
@@ -118,7 +119,7 @@ SELECT event_date, user_id,
        coalesce(received.messages, 0) AS messages_received,
        coalesce(len(sent.partners), 0) AS users_sent,
        coalesce(len(received.partners), 0) AS users_received,
-       coalesce(len([p FOR p IN list_intersect(sent.partners, received.partners) IF p <> user_id]), 0)
+       coalesce(len([p FOR p IN sent.partners IF p IN received.partners AND p <> user_id]), 0)
            AS users_mutual
 FROM sent FULL JOIN received USING (event_date, user_id)
 """

@@ -58,7 +58,9 @@ def experiment_assign_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_split_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the recorded assignments for users in two groups and for groups of unequal size."""
     inputs = Inputs(spark, data_dir)
-    return splitting.check_split(inputs.table("experiment_assignments"), inputs.table("experiments"))
+    return splitting.check_split(
+        inputs.table("experiment_assignments"), inputs.table("experiments")
+    )
 
 
 def aa_test(

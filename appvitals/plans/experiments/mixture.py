@@ -21,7 +21,9 @@ def ctr_mixture(study: Study, iterations: int) -> DataFrame:
     outcomes = materialize(study.outcomes().withColumn("likes", F.least("likes", "views")))
     fits = _improve(outcomes, F.lit(_log_odds_terms(_START)))
     for _ in range(iterations - 1):
-        terms = {f"{fit.experiment_id}:{fit.exp_group}": _log_odds_terms(fit) for fit in fits.collect()}
+        terms = {
+            f"{fit.experiment_id}:{fit.exp_group}": _log_odds_terms(fit) for fit in fits.collect()
+        }
         by_group = constant(terms, "map<string, array<double>>")
         fits = _improve(outcomes, by_group[F.concat_ws(":", *GROUP)])
     return fits

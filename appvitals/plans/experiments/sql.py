@@ -153,7 +153,8 @@ sizes AS (
 ),
 scores AS (
     SELECT experiment_id, n_control, n_test, coalesce(won, 0) AS u,
-           CASE WHEN varied THEN (won - m / 2) / sqrt(m / 12 * (n + 1 - tied / (n * (n - 1)))) END AS z
+           CASE WHEN varied THEN (won - m / 2) / sqrt(m / 12 * (n + 1 - tied / (n * (n - 1))))
+           END AS z
     FROM sizes LEFT JOIN wins USING (experiment_id) LEFT JOIN ties USING (experiment_id)
 )
 SELECT *, {_both_tails("z", _NORMAL)} AS p FROM scores
@@ -220,8 +221,8 @@ tests AS (
     FROM ({_welch("users", "likes / views", by="experiment_id, dimension, dimension_value")})
 )
 SELECT experiment_id, dimension, dimension_value, n_control, n_test, diff, p,
-       (SELECT min(scaled) FROM tests o WHERE o.experiment_id = tests.experiment_id AND o.p >= tests.p)
-           AS p_adjusted
+       (SELECT min(scaled) FROM tests o
+        WHERE o.experiment_id = tests.experiment_id AND o.p >= tests.p) AS p_adjusted
 FROM tests
 """
 

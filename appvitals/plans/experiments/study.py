@@ -31,7 +31,9 @@ class Study:
     @classmethod
     def read(cls, inputs: Inputs) -> Self:
         """The study of all listed experiments."""
-        return cls(inputs.feed(), inputs.table("experiment_assignments"), inputs.table("experiments"))
+        return cls(
+            inputs.feed(), inputs.table("experiment_assignments"), inputs.table("experiments")
+        )
 
     def of_kind(self, kind: str) -> Self:
         """The study of the 'aa' or the 'ab' experiments alone."""

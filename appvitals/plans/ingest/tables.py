@@ -9,7 +9,9 @@ _REST = "gender int, age int, os string, source string, exported_at timestamp, e
 
 EXPORTED = {
     FEED: TableSpec("feed_export", f"{_LINE}, action string, {_REST}", ("event_date",)),
-    MESSENGER: TableSpec("message_export", f"{_LINE}, receiver_id bigint, {_REST}", ("event_date",)),
+    MESSENGER: TableSpec(
+        "message_export", f"{_LINE}, receiver_id bigint, {_REST}", ("event_date",)
+    ),
 }
 
 QUARANTINE = TableSpec(

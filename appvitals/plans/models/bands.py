@@ -67,10 +67,10 @@ def last_week_bands(actions: DataFrame, run_date: date, sigmas: float) -> DataFr
 
 
 def _daily_rhythm(buckets: DataFrame) -> DataFrame:
-    """Each slot's `share` of a day, and the series' `dispersion`: its variance per expected user."""
+    """Each slot's `share` of a day, and the series' `dispersion`: variance over expectation."""
     series, slot, day = (Window.partitionBy(*_SERIES, *by) for by in ([], ["slot"], ["day_n"]))
     users, load = F.col("users"), F.col("load")
-    # Pearson's sum of (x - e)^2 / e equals that of x^2 / e less the load, so needs no empty buckets.
+    # The sum of (x - e)^2 / e equals that of x^2 / e less the load, which needs no empty buckets.
     pearson = F.sum(users**2 / (load * F.col("share"))).over(day) - load
     return (
         buckets.repartition(*_SERIES)

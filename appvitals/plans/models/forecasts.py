@@ -44,7 +44,9 @@ def last_week_forecast(actions: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def campaign_impact(actions: DataFrame, campaigns: DataFrame, run_date: date, days: int) -> DataFrame:
+def campaign_impact(
+    actions: DataFrame, campaigns: DataFrame, run_date: date, days: int
+) -> DataFrame:
     """The app's users on each finished day of the first `days` from each campaign on.
 
     `expected_users` carries on the growth and weekly rhythm of the weeks before the campaign, and

@@ -31,7 +31,7 @@ def user_segments(actions: DataFrame, segments: int) -> DataFrame:
 
 
 def _centres(users: DataFrame, segments: int) -> list[list[float]]:
-    """The segments' centres, lightest first. Users with equal counts train as one weighted point."""
+    """The centres, lightest first. Users with equal counts train as one weighted point."""
     # A fixed order of the points makes the seeding repeatable.
     kinds = spread(users.groupBy(*USAGE).count(), *USAGE).sortWithinPartitions(*USAGE)
     features = array_to_vector(F.array(*_point())).alias("features")

@@ -75,7 +75,9 @@ FROM started WHERE first_date >= '2024-04-14' GROUP BY ALL
 
 NEW_USERS_AS_REPORTED = f"""
 WITH {ACTIONS},
-days AS (SELECT DISTINCT service, user_id, event_date, source FROM actions WHERE user_id IS NOT NULL),
+days AS (
+    SELECT DISTINCT service, user_id, event_date, source FROM actions WHERE user_id IS NOT NULL
+),
 started AS (SELECT *, min(event_date) OVER (PARTITION BY user_id) AS first_date FROM days)
 SELECT event_date, {_COUNT_NEW_USERS},
        count(DISTINCT user_id) FILTER (first_date < event_date) AS users_seen_before

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from appvitals.operators.slices import grid
 from appvitals.sources.warehouse import TableSpec, Warehouse
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -33,10 +34,11 @@ class MergedTable:
         """Merge one batch, unless the table has already reached its position."""
         if self._position is not None and position <= self._position:
             return
-        slot = F.lit(1 - self._slot).alias("slot")
-        self._rows.replace_partitions(self._merge(self.read(), batch).select("*", slot))
-        self._log.append(batch.sparkSession.range(1).select(F.lit(position).alias("position"), slot))
-        self._position, self._slot = position, 1 - self._slot
+        slot = 1 - self._slot
+        merged = self._merge(self.read(), batch)
+        self._rows.replace_partitions(merged.withColumn("slot", F.lit(slot)))
+        self._log.append(grid(batch.sparkSession, position=[position], slot=[slot]))
+        self._position, self._slot = position, slot
 
     def merge_arrivals(self, rows: DataFrame, arrival: Column, batches: int) -> None:
         """Merge the rows that arrived since the last merge, in `batches` equal spans.

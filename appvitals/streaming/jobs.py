@@ -62,7 +62,7 @@ def stream_anomaly_alerts(
     target: str | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Judge each closed quarter hour against the four before it, and publish the alerts.
+    """Test each closed quarter hour against the four before it, and publish the alerts.
 
     Alerts that late rows change are corrected or withdrawn. With `closed_until=None`, buckets close
     by the wall clock. Returns the alerts that stand.
@@ -102,7 +102,9 @@ def stream_experiment_monitor(
     """
     warehouse, at_rest = Warehouse(spark, target), Inputs(spark, data_dir)
     feed = StreamInputs(spark, data_dir).feed()
-    members = experiment_members(at_rest.table("experiment_assignments"), at_rest.table("experiments"))
+    members = experiment_members(
+        at_rest.table("experiment_assignments"), at_rest.table("experiments")
+    )
     with cached(members):
         rollup = rollups.ExperimentRollup(warehouse, members)
         run_batches(feed, rollup, warehouse.stream_checkpoint("experiment_days"), poll_seconds)

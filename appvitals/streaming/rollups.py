@@ -1,7 +1,7 @@
 """Batch handlers that keep a daily table equal to what a batch job over all rows would give.
 
 Each reduces its micro-batch to one row per user, records that in a ledger, and rebuilds the touched
-days from the ledger. Both writes replace partitions, so a stop at any point is healed by the replay.
+days from the ledger. Both writes replace partitions, so the replay heals a stop at any point.
 """
 
 from datetime import date
@@ -103,7 +103,9 @@ class AudienceRollup:
         user_days = (
             actions.where(has_user())
             .groupBy("event_date", "user_id")
-            .agg(F.count_if(is_feed()).alias("feed_rows"), F.count_if(is_message()).alias("messages"))
+            .agg(
+                F.count_if(is_feed()).alias("feed_rows"), F.count_if(is_message()).alias("messages")
+            )
         )
         with cached(user_days):
             self._first_days.merge_batch(user_days.select("user_id", "event_date"), batch_id)

@@ -43,11 +43,13 @@ def message(sender: int | None, recipient: int | None, time: str | datetime, **c
 
 
 def profile(change_id: int, user_id: int, updated_at: str | datetime, **changes) -> dict:
-    return _USER | {"change_id": change_id, "user_id": user_id, "updated_at": at(updated_at)} | changes
+    version = {"change_id": change_id, "user_id": user_id, "updated_at": at(updated_at)}
+    return _USER | version | changes
 
 
 def export_line(line_id: int, service: str, raw_line: str | None, exported="2024-04-21") -> dict:
-    return {"line_id": line_id, "service": service, "exported_at": at(exported), "raw_line": raw_line}
+    line = {"line_id": line_id, "service": service, "raw_line": raw_line}
+    return line | {"exported_at": at(exported)}
 
 
 def experiment(experiment_id: int, start: str, end: str, kind: str = "ab") -> dict:

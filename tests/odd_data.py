@@ -129,7 +129,9 @@ def _timing(random: Random) -> dict:
 def _feed_row(random: Random) -> dict:
     action = random.choice([*["view"] * 8, *["like"] * 4, None, "View", "like ", "message"])
     post = random.choice([None, 1, 1, 2, 3])
-    return view(_user(random), action=action, post_id=post, **_timing(random), **_attributes(random))
+    return view(
+        _user(random), action=action, post_id=post, **_timing(random), **_attributes(random)
+    )
 
 
 def _message_row(random: Random) -> dict:
@@ -158,7 +160,9 @@ def _assignments(random: Random) -> list[dict]:
 def _export_lines(random: Random, feed: list[dict]) -> list[dict]:
     def fields(row: dict, event: str) -> list[str]:
         values = [row[name] for name in ("user_id", event, "gender", "age", "os", "source")]
-        return [f"{row['time']:%Y-%m-%d %H:%M:%S}", *[r"\N" if v is None else str(v) for v in values]]
+        return [
+            f"{row['time']:%Y-%m-%d %H:%M:%S}", *[r"\N" if v is None else str(v) for v in values]
+        ]
 
     lines = [("feed", fields(row, "action")) for row in random.choices(feed, k=60)]
     lines += [("feed", fields(_feed_row(random), "action")) for _ in range(60)] * 2

@@ -21,8 +21,10 @@ def test_lifecycle_of_a_user_who_takes_a_break(spark, data):
 
 
 def test_users_who_are_still_active_do_not_lower_survival(spark, data):
-    stays = {1: ("03-01", "03-01"), 2: ("03-01", "03-03"), 3: ("04-20", "04-21"), 4: ("04-05", "04-08")}
-    data.add(feed_actions=[view(user, f"2024-{end}") for user, ends in stays.items() for end in ends])
+    stays = [("03-01", "03-01"), ("03-01", "03-03"), ("04-20", "04-21"), ("04-05", "04-08")]
+    data.add(
+        feed_actions=[view(user, f"2024-{end}") for user, ends in enumerate(stays) for end in ends]
+    )
     assert rows(jobs.user_survival_by_source(spark, data.path).drop("source")) == [
         (0, 4, 1, 0.75),
         (1, 3, 0, 0.75),
@@ -81,6 +83,8 @@ def test_stored_sketches_stand_in_for_the_old_logs(spark, data, crowded_dir, tar
     stored = files_in(target)
     last_day = [view(user, "2024-04-16") for user in reversed(range(30_000, 70_000))]
     data.replace("feed_actions", last_day * 2)
-    found = jobs.approx_active_users(spark, crowded_dir, first_date=day("2024-04-16"), target=target)
+    found = jobs.approx_active_users(
+        spark, crowded_dir, first_date=day("2024-04-16"), target=target
+    )
     assert_same(found, expected)
     assert stored < files_in(target)

@@ -75,7 +75,9 @@ def test_catch_up_resumes_after_a_stop(spark, odd_dir, target, fail_write):
 
 
 def test_restatement_replaces_only_days_with_late_rows(spark, data, target, warehouse):
-    data.add(feed_actions=[view(1, "2024-04-19"), view(1, "2024-04-20", loaded_at="2024-04-21 11:30")])
+    data.add(
+        feed_actions=[view(1, "2024-04-19"), view(1, "2024-04-20", loaded_at="2024-04-21 11:30")]
+    )
     jobs.daily_metric_cube_backfill(spark, data.path, target=target)
     before = files_in(target)
     data.add(feed_actions=[view(2, "2024-04-19", loaded_at="2024-04-20 11:30:01", os=None)])
@@ -126,6 +128,8 @@ def test_a_merge_needs_only_its_batch_and_the_stored_table(spark, data, target):
 def test_an_older_profile_that_arrives_later_does_not_win(spark, data, target):
     data.add(user_profiles=[profile(5, 1, "2024-03-01", age=None), profile(6, 2, "2024-03-01")])
     jobs.user_profile_upsert(spark, data.path, target=target)
-    data.add(user_profiles=[profile(7, 1, "2024-02-01", age=50), profile(8, 2, "2024-03-01", age=21)])
+    data.add(
+        user_profiles=[profile(7, 1, "2024-02-01", age=50), profile(8, 2, "2024-03-01", age=21)]
+    )
     current = jobs.user_profile_upsert(spark, data.path, target=target)
     assert rows(current.select("user_id", "change_id", "age")) == [(1, 5, None), (2, 8, 21)]

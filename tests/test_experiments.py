@@ -28,7 +28,13 @@ def _add_experiment(data, number, control, test, kind="ab"):
 def test_linearized_likes_rest_on_the_control_ctr(spark, data):
     _add_experiment(data, 1, control=[(1, 10), (5, 20), (9, 0)], test=[(3, 5), (0, 0)])
     found = jobs.experiment_user_metrics(spark, data.path).select("user_id", "ctr", "linearized")
-    assert rows(found) == [(0, 0.1, -1), (1, 0.25, 1), (2, None, None), (3, 0.6, 2), (4, None, None)]
+    assert rows(found) == [
+        (0, 0.1, -1),
+        (1, 0.25, 1),
+        (2, None, None),
+        (3, 0.6, 2),
+        (4, None, None),
+    ]
 
 
 def test_every_verdict(spark, data):
@@ -45,7 +51,9 @@ def test_every_verdict(spark, data):
 def test_a_rerun_replaces_the_row_and_lists_users_in_two_groups(spark, data, target, warehouse):
     _add_experiment(data, 1, [(1, 10)] * 3, [(2, 10)] * 3)
     jobs.experiment_readout(spark, data.path, target)
-    data.add(experiment_assignments=[assignment(1, 0, 2), assignment(1, 1, None), assignment(1, 2, 0)])
+    data.add(
+        experiment_assignments=[assignment(1, 0, 2), assignment(1, 1, None), assignment(1, 2, 0)]
+    )
     readout = jobs.experiment_readout(spark, data.path, target)
     assert rows(readout.select("experiment_id", "n_control", "n_test")) == [(1, 2, 3)]
     assert rows(warehouse.table(tables.CONFLICTS).read()) == [(1, 0)]
@@ -54,7 +62,9 @@ def test_a_rerun_replaces_the_row_and_lists_users_in_two_groups(spark, data, tar
 def test_the_mixture_separates_two_planted_populations(spark, data):
     random = np.random.default_rng(6)
     rates = [0.05] * 140 + [0.5] * 60
-    _add_experiment(data, 1, [(30_000, 60_000)], [(random.binomial(60, rate), 60) for rate in rates])
+    _add_experiment(
+        data, 1, [(30_000, 60_000)], [(random.binomial(60, rate), 60) for rate in rates]
+    )
     crawler, mixed = rows(jobs.experiment_ctr_mixture(spark, data.path))
     assert mixed[3:] == pytest.approx((0.3, 0.05, 0.5), abs=0.02)
     assert all(0 < value < 1 for value in crawler[3:])
@@ -90,5 +100,7 @@ def test_bootstrap_agrees_with_plain_resampling(spark, request, folder):
 
 def test_bootstrap_does_not_depend_on_how_rows_are_batched(spark, odd_dir, settings):
     first = rows(jobs.ab_test_bootstrap(spark, odd_dir, resamples=200))
-    settings({"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    settings(
+        {"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
+    )
     assert rows(jobs.ab_test_bootstrap(spark, odd_dir, resamples=200)) == first

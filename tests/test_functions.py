@@ -56,7 +56,9 @@ def test_a_moment_with_a_zone_is_converted(spark):
 
 def test_periods(spark):
     periods = [period_of(F.lit(day("2024-03-03")), g) for g in ("day", "week", "month", "all")]
-    assert values(spark, *periods) == [day("2024-03-03"), day("2024-02-26"), day("2024-03-01"), None]
+    assert values(spark, *periods) == [
+        day("2024-03-03"), day("2024-02-26"), day("2024-03-01"), None
+    ]
     with pytest.raises(ValueError, match="unknown grain"):
         period_of("event_date", "fortnight")
 

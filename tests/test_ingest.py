@@ -68,7 +68,9 @@ def test_a_later_export_keeps_the_earlier_lines_of_its_day(spark, data, target):
 
 
 def test_merging_the_same_lines_again_inserts_nothing(spark, data, target):
-    known, new = (f"2024-04-21 10:00:00\t\\N\t{action}\t0\t20\tiOS\tads" for action in ("view", "like"))
+    known, new = (
+        f"2024-04-21 10:00:00\t\\N\t{action}\t0\t20\tiOS\tads" for action in ("view", "like")
+    )
     data.add(
         feed_actions=[view(None, "2024-04-21 10:00")] * 2,
         export_lines=[export_line(n, "feed", line) for n, line in enumerate([known, new, new])],
@@ -82,7 +84,8 @@ def test_delay_quantiles_are_within_half_a_percent_in_rank(spark, request, folde
     data_dir = request.getfixturevalue(folder)
     statement = f"""WITH {ACTIONS} SELECT service, event_date,
         list_sort(list((epoch_us(loaded_at) - epoch_us(time)) / 1e6)) FROM actions GROUP BY ALL"""
-    exact, found = rows(run_sql(statement, data_dir)), rows(jobs.approx_arrival_delay(spark, data_dir))
+    exact = rows(run_sql(statement, data_dir))
+    found = rows(jobs.approx_arrival_delay(spark, data_dir))
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     for (_, _, total, *estimates, greatest), (_, _, delays) in zip(found, exact):
         assert (total, greatest) == (len(delays), delays[-1])

@@ -139,7 +139,8 @@ def test_segments_are_tight_and_stable(spark, request, folder):
 
 def test_fewer_kinds_of_users_than_segments(spark, data):
     data.add(feed_actions=[view(user, "2024-04-21") for user in (1, 2, 3, 3, 3)])
-    assert [row["segment"] for row in records(jobs.audience_segments(spark, data.path))] == [0, 0, 1]
+    users = records(jobs.audience_segments(spark, data.path))
+    assert [user["segment"] for user in users] == [0, 0, 1]
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
@@ -152,7 +153,9 @@ def test_odds_ratios_minimize_the_penalized_loss(spark, request, folder):
     )
     fit = jobs.ctr_drivers(spark, data_dir).toPandas()
     assert len(fit) == cells.iloc[:, :6].nunique().sum()
-    design = np.array([cells[name] == value for name, value in zip(fit.dimension, fit.dimension_value)])
+    design = np.array(
+        [cells[name] == value for name, value in zip(fit.dimension, fit.dimension_value)]
+    )
     views, likes = cells.views.to_numpy(), np.minimum(cells.likes, cells.views).to_numpy()
     beta = np.log(fit.odds_ratio.to_numpy())
     gradient = design @ (views / (1 + np.exp(-beta @ design)) - likes) / views.sum() + 0.001 * beta

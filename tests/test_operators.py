@@ -211,4 +211,5 @@ def test_null_is_a_value_in_joins(spark):
     left = frame(spark, "a int, b string", [(1, None), (None, None), (None, ""), (2, "x")])
     right = frame(spark, "a int, b string", [(1, None), (None, None), (None, None)])
     assert rows(without_keys_of(left, right, ["a", "b"])) == [(2, "x"), (None, "")]
-    assert rows(join_matching_nulls(left, right.distinct(), ["a", "b"])) == [(1, None), (None, None)]
+    matched = join_matching_nulls(left, right.distinct(), ["a", "b"])
+    assert rows(matched) == [(1, None), (None, None)]

@@ -102,7 +102,9 @@ def test_the_outbox_keeps_the_first_text_of_each_message(spark, warehouse):
 
 
 @pytest.mark.parametrize("failing_table", ["sums", "sums_merges"])
-def test_a_merge_that_stops_and_is_replayed_counts_once(spark, warehouse, fail_write, failing_table):
+def test_a_merge_that_stops_and_is_replayed_counts_once(
+    spark, warehouse, fail_write, failing_table
+):
     def reopened():
         return MergedTable(
             warehouse, "sums", "id bigint", lambda old, new: old.union(new).agg(F.sum("id").alias("id"))

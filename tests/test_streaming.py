@@ -34,7 +34,9 @@ def test_shuffled_deliveries_and_a_stop_give_the_batch_result(
     tables = odd_tables(seed=2)
     for log in STREAMED:
         Random(7).shuffle(tables[log])
-    data.add(**{table: found[::2] if table in STREAMED else found for table, found in tables.items()})
+    data.add(
+        **{table: found[::2] if table in STREAMED else found for table, found in tables.items()}
+    )
     JOBS[name](spark, data.path, target=target)
 
     data.add(**{log: tables[log][1::2] for log in STREAMED})
@@ -98,7 +100,9 @@ def test_a_bucket_is_judged_once_it_closes_even_if_its_day_gets_no_more_rows(spa
 
 def test_live_buckets_do_not_depend_on_where_loads_are_cut(spark, data, target):
     tables = odd_tables()
-    cuts = [at(cut) for cut in ("2020-01-01", "2024-04-17 19:47:30", "2024-04-22 00:15", "2030-01-01")]
+    cuts = [
+        at(cut) for cut in ("2020-01-01", "2024-04-17 19:47:30", "2024-04-22 00:15", "2030-01-01")
+    ]
     for start, end in zip(cuts, cuts[1:]):
         for log in STREAMED[:2]:
             data.add(**{log: [row for row in tables[log] if start <= row["loaded_at"] < end]})
