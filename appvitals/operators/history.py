@@ -17,34 +17,31 @@ def with_history(
     *,
     step: timedelta,
     length: int,
-    missing: Column | int = 0,
 ) -> DataFrame:
     """Give each position of each series its value and the `length` values before it.
 
     Every point is sent to its own position and to the `length` that follow, `step` apart. So the
-    result covers exactly the positions with a point in sight, gaps are filled with `missing`
-    without building a calendar, and no series is ever sorted or held by one task.
+    result covers exactly the positions with a point in sight, gaps become zeros without a calendar
+    being built, and no series is ever sorted or held by one task.
 
     Each entry of `values` yields the columns `<name>` and `<name>_history` (oldest first). Its
     expression may use the column `lag`: the steps from the point to the position that sees it.
     Points at the same position add up.
     """
     lag = F.col("lag")
+
+    def seen_at(back: int, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(lag == back, value)), F.lit(0))
+
+    def history(value: Column) -> Column:
+        return F.array(*[seen_at(back, value) for back in range(length, 0, -1)])
+
     position = (F.col(at) + F.lit(step) * lag).cast(points.schema[at].dataType)
-    seen = points.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(length))))
-    slots = seen.groupBy(*series, position.alias(at)).agg(
-        *[
-            F.coalesce(F.sum(F.when(lag == back, value)), F.lit(missing)).alias(f"{name}_{back}")
-            for name, value in values.items()
-            for back in range(length + 1)
-        ]
+    sent = points.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(length))))
+    return sent.groupBy(*series, position.alias(at)).agg(
+        *[seen_at(0, value).alias(name) for name, value in values.items()],
+        *[history(value).alias(f"{name}_history") for name, value in values.items()],
     )
-    current = [F.col(f"{name}_0").alias(name) for name in values]
-    histories = [
-        F.array(*[f"{name}_{back}" for back in range(length, 0, -1)]).alias(f"{name}_history")
-        for name in values
-    ]
-    return slots.select(*series, at, *current, *histories)
 
 
 def with_fences(

@@ -13,7 +13,7 @@ from appvitals.functions.periods import QUARTER_HOUR, during, instant
 from appvitals.functions.text import decimal_text, joined, lines, time_text
 from appvitals.operators.history import with_fences, with_history
 from appvitals.operators.slices import each_of
-from appvitals.plans.alerts.buckets import SPLITS, bucket_activity, bucket_totals
+from appvitals.plans.alerts.buckets import SERIES, SPLITS, bucket_activity, bucket_totals
 
 ALERT = "alert"
 ALERT_KEY = ("metric", "split", "category", "bucket_start")
@@ -60,16 +60,16 @@ class AlertRule:
 
     def alerts_in(self, buckets: DataFrame) -> DataFrame:
         """Every alert among `bucket_totals`, with its `history`, `current_x` and fences."""
-        judged = with_history(
-            _metric_values(buckets),
-            ["metric", "split", "category"],
+        values = {column: F.col(column).cast("double") for _, column in METRICS.values()}
+        series = with_history(
+            buckets.withColumn("ctr", rounded_ctr_percent()),
+            SERIES,
             "bucket_start",
-            {"current_x": F.col("value")},
+            values,
             step=self.width,
             length=self.history_length,
-            missing=F.when(F.col("metric") != "ctr", 0.0),
-        ).withColumnRenamed("current_x_history", "history")
-        fenced = with_fences(judged.where(F.forall("history", F.isnotnull)), "history", self.factor)
+        )
+        fenced = with_fences(_testable_metrics(series), "history", self.factor)
         rounded = [F.round(fence, 6).alias(fence) for fence in ("lower_fence", "upper_fence")]
         alerts = fenced.where(is_outlier(F.col("current_x")))
         return alerts.select(*ALERT_KEY, "history", "current_x", *rounded)
@@ -104,10 +104,16 @@ def alert_text(heading: Column | str = "Alert!") -> Column:
     return lines(heading, alert_subject(), finding)
 
 
-def _metric_values(buckets: DataFrame) -> DataFrame:
+def _testable_metrics(series: DataFrame) -> DataFrame:
+    """One row per metric of the row's service, with its `history` and `current_x`."""
+    always_viewed = F.least("views", F.array_min("views_history")) > 0
     metrics = [
-        {"metric": F.lit(metric), "owner": F.lit(service), "value": F.col(column).cast("double")}
+        {
+            "metric": F.lit(metric),
+            "testable": (F.col("service") == service) & (always_viewed | (column != "ctr")),
+            "history": F.col(f"{column}_history"),
+            "current_x": F.col(column),
+        }
         for metric, (service, column) in METRICS.items()
     ]
-    values = buckets.withColumn("ctr", rounded_ctr_percent()).select("*", each_of(metrics))
-    return values.where(F.col("owner") == F.col("service"))
+    return series.select("split", "category", "bucket_start", each_of(metrics)).where("testable")

@@ -10,20 +10,27 @@ from appvitals.functions.periods import DAY, last_days
 from appvitals.operators.lineage import materialize
 from appvitals.plans.etl import corrections, cube, tables, users
 from appvitals.sources.inputs import Inputs
+from appvitals.sources.merged import in_batches
 from appvitals.sources.warehouse import Warehouse
 
 
 def daily_metric_cube(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    target: str | None = None,
+    catalog_name: str | None = None,
 ) -> DataFrame:
     """Add yesterday's six counters by gender, age and OS to the metric table.
 
-    The table is created if it is absent. The day replaces any earlier load of itself, so a retry
-    cannot double it. Returns the day as stored.
+    The table is created if it is absent and, with `catalog_name`, made known to SQL users. The day
+    replaces any earlier load of itself, so a retry cannot double it. Returns the day as stored.
     """
     table = Warehouse(spark, target).table(tables.METRIC_CUBE)
     yesterday = Inputs(spark, data_dir).actions().where(last_days(run_date, 1))
     table.replace_partitions(cube.metric_cube(yesterday))
+    if catalog_name:
+        table.register(catalog_name)
     return table.read_days([run_date - DAY])
 
 
@@ -126,21 +133,25 @@ def user_first_seen_upsert(
 ) -> DataFrame:
     """Merge newly loaded log rows into each user's first and last activity per service.
 
-    A row that arrives late with an earlier time moves the user's start back. Returns the table.
+    Rows are new if their `loaded_at` is later than any merged so far. One that arrives late with
+    an earlier time moves the user's start back. Returns the table.
     """
     table = users.first_seen_table(Warehouse(spark, target))
-    table.merge_arrivals(Inputs(spark, data_dir).actions(), F.unix_micros("loaded_at"), batches)
+    actions, loaded = Inputs(spark, data_dir).actions(), F.unix_micros("loaded_at")
+    for batch, loaded_until in in_batches(actions, loaded, batches, after=table.position):
+        table.merge_batch(batch, loaded_until)
     return table.read()
 
 
 def user_profile_upsert(
     spark: SparkSession, data_dir: str, batches: int = 2, target: str | None = None
 ) -> DataFrame:
-    """Merge new profile changes into the table of current profiles, and return it.
+    """Merge profile changes into the table of current profiles, and return it.
 
     The version that took effect last wins as a whole, whenever and however often it arrives.
     """
     table = users.current_profiles_table(Warehouse(spark, target))
     changes = Inputs(spark, data_dir).table("user_profiles")
-    table.merge_arrivals(changes, F.col("change_id"), batches)
+    for batch, _ in in_batches(changes, F.col("change_id"), batches):
+        table.merge_batch(batch)
     return table.read()

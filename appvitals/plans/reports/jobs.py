@@ -35,7 +35,7 @@ def feed_report_backfill(
     """Publish the feed digest of every finished day that has none, and return all of them."""
     warehouse = Warehouse(spark, target)
     days = kpis.feed_kpis(Inputs(spark, data_dir).feed().where(before(run_date)))
-    digests.publish_feed_digests(warehouse, days)
+    digests.publish_feed_digests(warehouse, materialize(days))
     return published(warehouse, digests.FEED_REPORT).drop("key")
 
 
@@ -63,7 +63,7 @@ def app_report_backfill(
     """
     warehouse = Warehouse(spark, target)
     panels = scorecard.past_panels(Inputs(spark, data_dir).actions(), run_date)
-    digests.publish_app_digests(warehouse, scorecard.scorecards(panels))
+    digests.publish_app_digests(warehouse, scorecard.scorecards(materialize(panels)))
     return published(warehouse, digests.APP_REPORT).drop("key")
 
 

@@ -31,6 +31,7 @@ def build_local_session(cores: int, settings: Mapping[str, str] | None = None) -
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }
     return build_session({**local, **(settings or {})})

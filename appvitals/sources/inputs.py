@@ -7,7 +7,7 @@ attributes and `loaded_at`. A message has the action 'message' and its sender's
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -78,7 +78,7 @@ class StreamInputs(Inputs):
         return reader.parquet(path)
 
 
-def _action_log(rows: DataFrame, service: str, *event_columns) -> DataFrame:
+def _action_log(rows: DataFrame, service: str, *event_columns: Column | str) -> DataFrame:
     event_date = F.col("event_date") if "event_date" in rows.columns else F.to_date("time")
     return rows.select(
         F.lit(service).alias("service"),

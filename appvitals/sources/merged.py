@@ -1,6 +1,6 @@
 """A keyed table into which batches are merged exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,33 +24,42 @@ class MergedTable:
         self._rows = warehouse.table(TableSpec(name, f"{columns}, slot int", ("slot",)))
         self._log = warehouse.table(TableSpec(f"{name}_merges", "position bigint, slot int"))
         last = self._log.read().orderBy(F.desc("position")).first()
-        self._position, self._slot = last or (None, 1)
+        self.position, self._slot = last or (None, 1)
 
     def read(self) -> DataFrame:
         """The rows as of the last finished merge."""
         return self._rows.read().where(F.col("slot") == self._slot).drop("slot")
 
-    def merge_batch(self, batch: DataFrame, position: int) -> None:
-        """Merge one batch, unless the table has already reached its position."""
-        if self._position is not None and position <= self._position:
+    def merge_batch(self, batch: DataFrame, position: int | None = None) -> None:
+        """Merge one batch, unless the table has already reached its position.
+
+        Where merging a row twice does no harm, the position can be left out.
+        """
+        if position is None:
+            position = (self.position or 0) + 1
+        if self.position is not None and position <= self.position:
             return
         slot = 1 - self._slot
         merged = self._merge(self.read(), batch)
         self._rows.replace_partitions(merged.withColumn("slot", F.lit(slot)))
         self._log.append(grid(batch.sparkSession, position=[position], slot=[slot]))
-        self._position, self._slot = position, slot
+        self.position, self._slot = position, slot
 
-    def merge_arrivals(self, rows: DataFrame, arrival: Column, batches: int) -> None:
-        """Merge the rows that arrived since the last merge, in `batches` equal spans.
 
-        `arrival` is an integer that is greater for each load than for all loads before it.
-        """
-        pending = rows if self._position is None else rows.where(arrival > self._position)
-        first, last = pending.agg(F.min(arrival), F.max(arrival)).first()
-        if first is None:
+def in_batches(
+    rows: DataFrame, arrival: Column, batches: int, after: int | None = None
+) -> Iterator[tuple[DataFrame, int]]:
+    """Cut the rows whose integer `arrival` is above `after` into equal spans, each with its end."""
+    if batches < 1:
+        raise ValueError("batches must be at least 1")
+    pending = rows if after is None else rows.where(arrival > after)
+    first, last = pending.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        return
+    start = first
+    for number in range(1, batches + 1):
+        end = first + (last - first) * number // batches
+        yield rows.where(arrival.between(start, end)), end
+        if end == last:
             return
-        start = first
-        for number in range(1, batches + 1):
-            end = first + (last - first) * number // batches
-            self.merge_batch(rows.where(arrival.between(start, end)), end)
-            start = end + 1
+        start = end + 1

@@ -1,26 +1,15 @@
 """The outbox: texts that wait to be delivered to people, each exactly once.
 
-Jobs only ever append to it, so a chat bot or mailer can follow it as a stream of files.
+A message is a row (`kind`, `period`, `key`, `text`), `period` being the day that it is about. Jobs
+only ever append, so a chat bot or mailer can follow the outbox as a stream of files.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from appvitals.functions.periods import period_of
 from appvitals.functions.text import date_text
-from appvitals.operators.joins import without_keys_of
-from appvitals.sources.warehouse import TableSpec, Warehouse
-
-OUTBOX = TableSpec(
-    "outbox",
-    "kind string, period string, key string, text string",
-    partition_by=("kind",),
-    sort_by=("period", "key"),
-)
-
-
-def published(warehouse: Warehouse, kind: str) -> DataFrame:
-    """The outbox's messages of one kind."""
-    return warehouse.table(OUTBOX).read().where(F.col("kind") == kind)
+from appvitals.sources.warehouse import Table, TableSpec, Warehouse
 
 
 def publish(
@@ -28,10 +17,26 @@ def publish(
 ) -> None:
     """Publish one message per row, unless the outbox has one of that kind, day and key."""
     messages = rows.select(
-        F.lit(kind).alias("kind"),
         date_text(day).alias("period"),
         key.alias("key"),
         text.alias("text"),
+        period_of(day, "month").alias("month"),
+    )
+    _partition(warehouse, kind).insert_missing(messages, ["period", "key"])
+
+
+def published(warehouse: Warehouse, kind: str) -> DataFrame:
+    """The outbox's messages of one kind."""
+    messages = _partition(warehouse, kind).read()
+    return messages.select(F.lit(kind).alias("kind"), "period", "key", "text")
+
+
+def _partition(warehouse: Warehouse, kind: str) -> Table:
+    """Each kind is written as a table of its own, so that different jobs can publish at once."""
+    spec = TableSpec(
+        f"outbox/kind={kind}",
+        "period string, key string, text string, month date",
+        partition_by=("month",),
+        sort_by=("period", "key"),
     )
-    unsent = without_keys_of(messages, published(warehouse, kind), ["period", "key"])
-    warehouse.table(OUTBOX).append(unsent)
+    return warehouse.table(spec)

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -92,6 +93,19 @@ class Table:
         """Append the rows whose key is new, so that a retry adds only what was left undone."""
         self.append(self.missing(rows, key))
 
+    def register(self, name: str) -> None:
+        """Enter the table in the session's catalog if it is absent, and add its new partitions."""
+        partition_by = ", ".join(self.spec.partition_by)
+        layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.spec.columns}) "
+            f"USING parquet {layout} LOCATION :path",
+            args={"name": name, "path": self._folder()[1].toString()},
+        )
+        if self.spec.partition_by:
+            self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
@@ -112,13 +126,18 @@ class Table:
 
     def _entries(self) -> list[str]:
         """The names in the table's folder, less the markers and leftovers that Spark ignores."""
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        file_system = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        file_system, folder = self._folder()
         if not file_system.exists(folder):
             return []
         names = (status.getPath().getName() for status in file_system.listStatus(folder))
         return [name for name in names if not name.startswith(("_", "."))]
 
+    def _folder(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's handles of the table's file system and of its absolute path."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        file_system = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return file_system, file_system.makeQualified(folder)
+
 
 class Warehouse:
     """The folder of all derived tables; without `root`, a new one in the shared folder."""

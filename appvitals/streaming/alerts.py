@@ -37,7 +37,11 @@ class AlertWatch:
         self._rule = AlertRule()
         self._buckets = BucketRollup(warehouse, "alert_buckets")
         self._journal = warehouse.table(tables.ALERT_JOURNAL)
-        self._horizons = warehouse.table(tables.ALERT_HORIZONS)
+        self._horizon_log = warehouse.table(tables.ALERT_HORIZONS)
+        self._horizons = {
+            row.batch_id: datetime.fromisoformat(row.closed_until)
+            for row in self._horizon_log.read().orderBy(F.desc("batch_id")).take(2)
+        }
 
     def __call__(self, actions: DataFrame, batch_id: int) -> None:
         touched = self._buckets(actions, batch_id)
@@ -55,13 +59,13 @@ class AlertWatch:
 
     def _advance_horizon(self, batch_id: int) -> tuple[datetime, datetime]:
         """The horizon of the batch before, and this one's: recorded, so that a replay reuses it."""
-        rows = self._horizons.read().where(F.col("batch_id") >= batch_id - 1).collect()
-        known = {row.batch_id: datetime.fromisoformat(row.closed_until) for row in rows}
-        if batch_id not in known:
-            known[batch_id] = as_utc(self._closed_until or datetime.now(UTC))
-            entry = {"batch_id": [batch_id], "closed_until": [known[batch_id].isoformat()]}
-            self._horizons.append(grid(self._warehouse.spark, **entry))
-        return known.get(batch_id - 1, known[batch_id]), known[batch_id]
+        horizon = self._horizons.get(batch_id)
+        if horizon is None:
+            horizon = as_utc(self._closed_until or datetime.now(UTC))
+            entry = {"batch_id": [batch_id], "closed_until": [horizon.isoformat()]}
+            self._horizon_log.append(grid(self._warehouse.spark, **entry))
+            self._horizons[batch_id] = horizon
+        return self._horizons.pop(batch_id - 1, horizon), horizon
 
     def _changes(self, days: list[date], horizon: datetime, batch_id: int) -> DataFrame:
         """The journal entries that take `days` from the earlier batches' judgement to today's."""

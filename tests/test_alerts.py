@@ -8,7 +8,7 @@ import pytest
 from appvitals.defaults import RUN_INSTANT
 from appvitals.plans.alerts import jobs
 from appvitals.plans.alerts.root_cause import WHOLE_SLICE
-from appvitals.sources.outbox import OUTBOX
+from appvitals.sources.outbox import published
 from tests.builders import like, message, view
 from tests.compare import records, rows
 
@@ -55,7 +55,7 @@ def test_each_run_publishes_its_alerts_once(spark, data, target, warehouse):
     for minutes in (0, 0, 15, 600):
         now = RUN_INSTANT + timedelta(minutes=minutes)
         jobs.anomaly_alert_run(spark, data.path, now, ["gender"], target)
-    first, second = records(warehouse.table(OUTBOX).read())
+    first, second = records(published(warehouse, "alert"))
     assert first["text"] == (
         "Alert!\n"
         'Metric "messages" for gender = 0, bucket from 2024-04-22 19:47:17 UTC\n'

@@ -38,7 +38,9 @@ def test_the_curve_fit_recovers_a_power_law(spark, data):
     start = at("2024-03-01")
     data.add(
         feed_actions=[
-            view(user, start + timedelta(n)) for n, users in retained.items() for user in range(users)
+            view(user, start + timedelta(n))
+            for n, users in retained.items()
+            for user in range(users)
         ]
     )
     [(_, points, *rates)] = rows(jobs.retention_curve_fit(spark, data.path))

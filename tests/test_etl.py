@@ -62,6 +62,14 @@ def test_daily_loads_with_a_rerun_equal_a_backfill(spark, three_users, target, w
     assert_same(warehouse.table(tables.METRIC_CUBE).read(), backfill)
 
 
+def test_sql_users_see_each_new_day(spark, three_users, target):
+    seen = []
+    for run_date in ("2024-04-01", "2024-04-21", "2024-04-22", "2024-04-22"):
+        jobs.daily_metric_cube(spark, three_users, day(run_date), target, "daily_metrics")
+        seen += rows(spark.sql("SELECT count(DISTINCT event_date), count(*) FROM daily_metrics"))
+    assert seen == [(0, 0), (1, 3), (2, 9), (2, 9)]
+
+
 def test_catch_up_resumes_after_a_stop(spark, odd_dir, target, fail_write):
     fail_write("metric_cube", skip=2)
     with pytest.raises(OSError):
@@ -125,11 +133,15 @@ def test_a_merge_needs_only_its_batch_and_the_stored_table(spark, data, target):
     ]
 
 
-def test_an_older_profile_that_arrives_later_does_not_win(spark, data, target):
-    data.add(user_profiles=[profile(5, 1, "2024-03-01", age=None), profile(6, 2, "2024-03-01")])
+def test_the_newest_profile_wins_whenever_it_arrives(spark, data, target):
+    data.add(user_profiles=[profile(10 + user, user, "2024-03-01", age=None) for user in (1, 2, 3)])
     jobs.user_profile_upsert(spark, data.path, target=target)
-    data.add(
-        user_profiles=[profile(7, 1, "2024-02-01", age=50), profile(8, 2, "2024-03-01", age=21)]
-    )
-    current = jobs.user_profile_upsert(spark, data.path, target=target)
-    assert rows(current.select("user_id", "change_id", "age")) == [(1, 5, None), (2, 8, 21)]
+    older, tied, newer = (20, 1, "2024-02-01"), (21, 2, "2024-03-01"), (5, 3, "2024-04-01")
+    data.replace("user_profiles", [profile(*change) for change in (older, tied, newer)])
+    for _ in range(2):
+        current = jobs.user_profile_upsert(spark, data.path, target=target)
+        assert rows(current.select("user_id", "change_id", "age")) == [
+            (1, 11, None),
+            (2, 21, 20),
+            (3, 5, 20),
+        ]

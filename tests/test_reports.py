@@ -4,11 +4,12 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from appvitals.plans.reports import jobs
 from appvitals.plans.reports.charts import CHART_POINTS
 from appvitals.plans.reports.kpis import with_changes
-from appvitals.sources.outbox import OUTBOX
+from appvitals.sources.outbox import publish, published
 from tests.builders import day, frame, like, message, view
 from tests.compare import files_in, rows
 
@@ -46,14 +47,16 @@ def test_new_means_first_in_a_service_within_90_days(spark, data):
 def test_feed_report_is_published_once_with_its_chart(spark, data, target, warehouse, fail_write):
     yesterday = [view(user, "2024-04-21") for user in range(1600)] + [like(1, "2024-04-21")] * 50
     data.add(feed_actions=[*yesterday, like(1, "2024-04-15"), view(1, "2024-04-22")])
-    fail_write("outbox")
+    fail_write("outbox/kind=feed_report")
     with pytest.raises(OSError):
         jobs.feed_daily_report(spark, data.path, target=target)
     for _ in range(2):
         jobs.feed_daily_report(spark, data.path, target=target)
 
     text = "Metrics for 2024-04-21:\nDAU: 1,600\nViews: 1,600\nLikes: 50\nCTR: 3.12%"
-    assert rows(warehouse.table(OUTBOX).read()) == [("feed_report", "2024-04-21", "digest", text)]
+    assert [row[1:] for row in rows(published(warehouse, "feed_report"))] == [
+        ("2024-04-21", "digest", text)
+    ]
     chart = warehouse.table(CHART_POINTS).path
     [file] = files_in(chart)
     stored = pq.ParquetFile(f"{chart}/{file}").read(["series", "label", "y"]).to_pydict()
@@ -67,14 +70,14 @@ def test_feed_report_is_published_once_with_its_chart(spark, data, target, wareh
 def test_backfill_publishes_only_what_is_missing(spark, data, target, warehouse):
     data.add(feed_actions=[view(1, "2024-04-21"), like(1, "2024-04-20")])
     jobs.feed_daily_report(spark, data.path, target=target)
-    alert = ("alert", "2024-04-20", "digest", "unrelated")
-    warehouse.table(OUTBOX).append(frame(spark, OUTBOX.columns, [alert]))
+    alert = {"day": F.lit(day("2024-04-20")), "key": F.lit("digest"), "text": F.lit("unrelated")}
+    publish(warehouse, spark.range(1), kind="alert", **alert)
     data.add(feed_actions=[view(2, "2024-04-21")])
 
     first, second = rows(jobs.feed_report_backfill(spark, data.path, target=target))
     assert first[2].endswith("CTR: n/a")
     assert "DAU: 1\n" in second[2]
-    assert rows(warehouse.table(OUTBOX).read())[0] == alert
+    assert rows(published(warehouse, "alert")) == [("alert", "2024-04-20", "digest", "unrelated")]
 
 
 def test_app_report_text_with_a_silent_messenger(spark, data, target, warehouse):
@@ -89,7 +92,7 @@ def test_app_report_text_with_a_silent_messenger(spark, data, target, warehouse)
     )
     for _ in range(2):
         jobs.app_daily_report(spark, data.path, target=target)
-    [(kind, period, _, text)] = rows(warehouse.table(OUTBOX).read())
+    [(kind, period, _, text)] = rows(published(warehouse, "app_report"))
     assert (kind, period) == ("app_report", "2024-04-21")
     assert text.splitlines() == [
         "App report for 2024-04-21",
@@ -139,7 +142,7 @@ def test_backfilled_app_digests_equal_the_daily_ones(
     data_dir = request.getfixturevalue(folder)
     for period in checked:
         jobs.app_daily_report(spark, data_dir, day(period) + timedelta(1), target)
-    daily = rows(warehouse.table(OUTBOX).read().drop("key"))
+    daily = rows(published(warehouse, "app_report").drop("key"))
     backfilled = rows(jobs.app_report_backfill(spark, data_dir))
     assert len(backfilled) == days
     assert [row for row in backfilled if row[1] in checked] == daily

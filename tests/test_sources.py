@@ -10,7 +10,7 @@ from appvitals.functions.periods import last_days
 from appvitals.session import shared_folder
 from appvitals.sources.inputs import Inputs
 from appvitals.sources.merged import MergedTable
-from appvitals.sources.outbox import OUTBOX, publish
+from appvitals.sources.outbox import publish
 from appvitals.sources.schemas import SchemaMismatch
 from appvitals.sources.warehouse import TableSpec, Warehouse
 from appvitals.streaming.jobs import stream_dedupe_feed
@@ -95,7 +95,8 @@ def test_the_outbox_keeps_the_first_text_of_each_message(spark, warehouse):
     for kind, text in (("report", "first"), ("alert", "other"), ("report", "second")):
         content = {"day": F.lit(MONDAY), "key": F.lit("k"), "text": F.lit(text)}
         publish(warehouse, spark.range(1), kind=kind, **content)
-    assert rows(warehouse.table(OUTBOX).read()) == [
+    outbox = spark.read.parquet(f"{warehouse.root}/outbox")
+    assert rows(outbox.select("kind", "period", "key", "text")) == [
         ("alert", "2024-04-15", "k", "other"),
         ("report", "2024-04-15", "k", "first"),
     ]
@@ -105,10 +106,11 @@ def test_the_outbox_keeps_the_first_text_of_each_message(spark, warehouse):
 def test_a_merge_that_stops_and_is_replayed_counts_once(
     spark, warehouse, fail_write, failing_table
 ):
+    def add(stored, batch):
+        return stored.union(batch).agg(F.sum("id").alias("id"))
+
     def reopened():
-        return MergedTable(
-            warehouse, "sums", "id bigint", lambda old, new: old.union(new).agg(F.sum("id").alias("id"))
-        )
+        return MergedTable(warehouse, "sums", "id bigint", add)
 
     reopened().merge_batch(spark.range(1, 2), position=1)
     fail_write(failing_table)

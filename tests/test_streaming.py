@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from appvitals.catalog import JOBS
-from appvitals.sources.outbox import OUTBOX
+from appvitals.sources.outbox import published
 from appvitals.streaming import jobs, sql
 from tests.builders import at, message, view
 from tests.compare import assert_matches_sql, files_in, records, rows
@@ -20,7 +20,7 @@ STREAMED = ("feed_actions", "message_actions", "export_lines")
     ("name", "last_table"),
     [
         ("stream_bucket_metrics", "bucket_metrics"),
-        ("stream_anomaly_alerts", "outbox"),
+        ("stream_anomaly_alerts", "outbox/kind=alert"),
         ("stream_metric_cube", "metric_cube"),
         ("stream_daily_audience", "daily_audience"),
         ("stream_experiment_monitor", "experiment_days"),
@@ -77,14 +77,14 @@ def test_late_rows_correct_and_withdraw_alerts(spark, data, target, warehouse, f
     assert standing() == [(2.0,)]
 
     data.add(message_actions=notices("2024-04-21", 1))
-    fail_write("outbox")
+    fail_write("outbox/kind=alert")
     with pytest.raises(StreamingQueryException):
         standing()
     assert standing() == [(3.0,)]
 
     data.add(message_actions=[row for time in history for row in notices(time, 3)])
     assert standing() == standing() == []
-    sent = records(warehouse.table(OUTBOX).read().where("period = '2024-04-21'"))
+    sent = records(published(warehouse, "alert").where("period = '2024-04-21'"))
     headings = [row["text"].splitlines()[0] for row in sent]
     assert headings == ["Alert!", "Alert corrected", "Alert withdrawn"]
 
