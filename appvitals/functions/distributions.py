@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 P_FLOOR = 1e-9
 
+# A normal error stays within this many standard deviations 95% of the time.
+Z_95 = 1.959964
+
 _SPECIAL = "org.apache.commons.math3.special"
 
 

@@ -70,6 +70,11 @@ def period_of(day: Column | str, grain: str) -> Column:
     raise ValueError(f"unknown grain {grain!r}")
 
 
+def next_period(period: Column, grain: str) -> Column:
+    """The first date of the 'day', 'week' or 'month' after the one that starts on `period`."""
+    return {"day": period + 1, "week": period + 7, "month": F.add_months(period, 1)}[grain]
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The fractional seconds from `start` to `end`."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6

@@ -16,7 +16,14 @@ from appvitals.functions.metrics import (
     total_if,
     totals,
 )
-from appvitals.functions.periods import DAY, before, each_between, period_of, seconds_between
+from appvitals.functions.periods import (
+    DAY,
+    before,
+    each_between,
+    next_period,
+    period_of,
+    seconds_between,
+)
 from appvitals.operators.lineage import materialize
 from appvitals.operators.ranks import ranked_quantile, with_ranks
 from appvitals.operators.slices import each_of
@@ -56,13 +63,18 @@ def growth(actions: DataFrame) -> DataFrame:
     )
 
 
-def retention(actions: DataFrame, run_date: date) -> DataFrame:
-    """Per source and cohort: the users active exactly `day_n` days after their first day."""
+def retention(actions: DataFrame, run_date: date, grain: str = "day") -> DataFrame:
+    """Per source and cohort: the users active exactly `day_n` days after their first day.
+
+    With the grain 'week' or 'month', each date stands for the first date of its period.
+    """
+    finished = actions.where(F.col("event_date") < period_of(F.lit(run_date), grain))
     cohort_size = F.max("retained").over(Window.partitionBy("source", "cohort_date"))
     return (
-        user_histories(actions.where(before(run_date)))
-        .select("source", F.col("first_date").alias("cohort_date"), F.explode("active_dates"))
-        .groupBy("source", "cohort_date", F.datediff("col", "cohort_date").alias("day_n"))
+        user_histories(finished.withColumn("event_date", period_of("event_date", grain)))
+        .withColumnRenamed("first_date", "cohort_date")
+        .withColumn("active_on", F.explode("active_dates"))
+        .groupBy("source", "cohort_date", F.datediff("active_on", "cohort_date").alias("day_n"))
         .agg(F.count("*").alias("retained"))
         .select("source", "cohort_date", "day_n", cohort_size.alias("cohort_size"), "retained")
         .withColumn("rate", F.col("retained") / F.col("cohort_size"))
@@ -153,28 +165,29 @@ def survival(actions: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def lifecycle(actions: DataFrame, run_date: date) -> DataFrame:
-    """Per week: 'new' users, 'old' ones, and those 'gone' since the week before."""
-    week, in_order = F.col("week"), Window.partitionBy("user_id").orderBy("week")
-    weeks = (
+def lifecycle(actions: DataFrame, run_date: date, grain: str) -> DataFrame:
+    """Per period: 'new' users, 'old' ones, and those 'gone' since the period before."""
+    period, in_order = F.col("period"), Window.partitionBy("user_id").orderBy("period")
+    following = next_period(period, grain)
+    active = (
         actions.where(has_user() & before(run_date))
-        .select("user_id", period_of("event_date", "week").alias("week"))
+        .select("user_id", period_of("event_date", grain).alias("period"))
         .distinct()
         .select(
-            week,
-            F.lag(week).over(in_order).isNull().alias("first"),
-            F.lead(week).over(in_order).eqNullSafe(week + 7).alias("stays"),
+            period,
+            F.lag(period).over(in_order).isNull().alias("first"),
+            F.lead(period).over(in_order).eqNullSafe(following).alias("stays"),
         )
     )
     statuses = each_of(
         [
-            {"period": week, "status": F.when(F.col("first"), "new").otherwise("old")},
-            {"period": week + 7, "status": F.when(~F.col("stays"), "gone")},
+            {"period": period, "status": F.when(F.col("first"), "new").otherwise("old")},
+            {"period": following, "status": F.when(~F.col("stays"), "gone")},
         ]
     )
     return (
-        weeks.select(statuses)
-        .where(F.col("status").isNotNull() & (F.col("period") < run_date))
+        active.select(statuses)
+        .where(F.col("status").isNotNull() & (period < run_date))
         .groupBy("period", "status")
         .agg(F.count("*").alias("users"))
     )

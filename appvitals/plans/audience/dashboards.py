@@ -1,7 +1,7 @@
 """The data behind the audience dashboards. All counts of users are exact."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,14 +60,14 @@ def breakdown(feed: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return _audience(cells, ["period", "grouped_by", *dimensions])
 
 
-def intraday(feed: DataFrame, now: datetime) -> DataFrame:
-    """Every quarter hour of today that has begun, with the day's audience so far."""
+def intraday(feed: DataFrame, now: datetime, width: timedelta = QUARTER_HOUR) -> DataFrame:
+    """Every bucket of today that has begun, with the day's audience so far."""
     now = as_utc(now)
     midnight = as_utc(datetime.combine(now.date(), time.min))
     bucket = F.col("bucket_start")
     buckets = (
         feed.where(during(midnight, now))
-        .groupBy("user_id", bucket_of("time").alias("bucket_start"))
+        .groupBy("user_id", bucket_of("time", width, midnight).alias("bucket_start"))
         .agg(*feed_counts())
         .withColumn("first", bucket == F.min(bucket).over(Window.partitionBy("user_id")))
         .groupBy("bucket_start")
@@ -77,7 +77,7 @@ def intraday(feed: DataFrame, now: datetime) -> DataFrame:
             *totals("views", "likes"),
         )
     )
-    starts = F.sequence(instant(midnight), instant(now), F.lit(QUARTER_HOUR))
+    starts = F.sequence(instant(midnight), instant(now), F.lit(width))
     clock = feed.sparkSession.range(1).select(F.explode(starts).alias("bucket_start"))
     so_far = F.sum("arrivals").over(Window.partitionBy(F.to_date(bucket)).orderBy(bucket))
     return (

@@ -1,7 +1,7 @@
 """Jobs that measure the audience and how it comes, stays and goes."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +30,11 @@ def audience_breakdown(
 
 
 def intraday_metrics(
-    spark: SparkSession, data_dir: str, run_instant: datetime = RUN_INSTANT
+    spark: SparkSession, data_dir: str, run_instant: datetime = RUN_INSTANT, minutes: int = 15
 ) -> DataFrame:
     """Give today's feed users, views, likes and CTR per quarter hour, and the audience so far."""
-    return dashboards.intraday(Inputs(spark, data_dir).feed(), run_instant)
+    feed = Inputs(spark, data_dir).feed()
+    return dashboards.intraday(feed, run_instant, timedelta(minutes=minutes))
 
 
 def service_overlap(
@@ -86,6 +87,13 @@ def retention_by_source(spark: SparkSession, data_dir: str, run_date: date = RUN
     return cohorts.retention(Inputs(spark, data_dir).actions(), run_date)
 
 
+def retention_by_week(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Give the retention of weekly cohorts over finished weeks, free of the weekday's effect."""
+    weeks = cohorts.retention(Inputs(spark, data_dir).actions(), run_date, grain="week")
+    numbered = weeks.withColumn("day_n", (F.col("day_n") / 7).cast("int"))
+    return numbered.withColumnsRenamed({"cohort_date": "cohort_week", "day_n": "week_n"})
+
+
 def campaign_retention(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Compare the retention of each ad campaign's users with that of all other paid users."""
     inputs = Inputs(spark, data_dir)
@@ -104,9 +112,11 @@ def user_survival_by_source(
     return cohorts.survival(Inputs(spark, data_dir).actions(), run_date)
 
 
-def audience_lifecycle(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Divide each week's audience into new, old and departed users."""
-    return cohorts.lifecycle(Inputs(spark, data_dir).actions(), run_date)
+def audience_lifecycle(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, grain: str = "week"
+) -> DataFrame:
+    """Divide the audience of each week, or day or month, into new, old and departed users."""
+    return cohorts.lifecycle(Inputs(spark, data_dir).actions(), run_date, grain)
 
 
 def cross_service_adoption(spark: SparkSession, data_dir: str) -> DataFrame:

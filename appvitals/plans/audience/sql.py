@@ -134,6 +134,18 @@ SELECT source, first_date AS cohort_date, day_n, count(*) AS cohort_size,
 FROM user_days GROUP BY ALL HAVING retained > 0
 """
 
+RETENTION_BY_WEEK = f"""
+WITH {_FINISHED}, {_users("finished")},
+sized AS (
+    SELECT user_id, source, date_trunc('week', first_date)::DATE AS cohort_week,
+           count(*) OVER (PARTITION BY source, cohort_week) AS cohort_size
+    FROM users
+)
+SELECT sized.source, cohort_week, ((event_date - cohort_week) // 7)::INTEGER AS week_n, cohort_size,
+       count(DISTINCT user_id) AS retained, retained / cohort_size AS rate
+FROM sized JOIN finished USING (user_id) GROUP BY 1, 2, 3, 4
+"""
+
 CAMPAIGN_RETENTION = f"""
 WITH {_USER_DAYS},
 grid AS (

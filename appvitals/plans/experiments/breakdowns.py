@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from appvitals.functions.distributions import P_FLOOR
 from appvitals.functions.metrics import ctr, totals
 from appvitals.functions.periods import DAY, each_between
 from appvitals.operators.slices import one_at_a_time
@@ -35,6 +36,21 @@ def by_day(study: Study, run_date: date) -> DataFrame:
     )
 
 
+def with_sequential_p(days: DataFrame, likely_effect: float) -> DataFrame:
+    """Add to `by_day` a `p_sequential` that stays valid however often somebody looks at it.
+
+    Stopping at the first day with a small `p` finds far too many effects. This is the mixture
+    sequential probability ratio test (Johari et al., KDD 2017), which is most sensitive to
+    differences in CTR of about `likely_effect`.
+    """
+    t = F.col("t")
+    precision = (likely_effect * F.try_divide(t, "diff")) ** 2
+    evidence = (t**2 * precision / (1 + precision) - F.log1p(precision)) / 2
+    so_far = Window.partitionBy(*EXPERIMENT).orderBy("event_date")
+    strongest = F.greatest(F.max(evidence).over(so_far), F.lit(0.0))
+    return days.withColumn("p_sequential", F.greatest(F.exp(-strongest), F.lit(P_FLOOR)))
+
+
 def by_segment(study: Study, dimensions: Sequence[str]) -> DataFrame:
     """The test of per-user CTR within each value of each dimension, adjusted for their number."""
     segment = ["dimension", "dimension_value"]

@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from appvitals.functions.distributions import Z_95, normal_p
 from appvitals.functions.hashing import hash_bucket
-from appvitals.functions.metrics import ctr, totals
+from appvitals.functions.metrics import action_counts, ctr, totals
 from appvitals.operators.joins import broadcast_if_small
 from appvitals.operators.lineage import materialize
-from appvitals.operators.two_sample import in_control, in_test, rank_sum_test, welch_test
+from appvitals.operators.slices import each_of
+from appvitals.operators.two_sample import (
+    in_control,
+    in_test,
+    rank_sum_test,
+    welch_test,
+    with_adjusted_p,
+)
 from appvitals.plans.experiments.study import (
     EXPERIMENT,
     GROUP,
@@ -18,6 +26,8 @@ from appvitals.plans.experiments.study import (
     with_linearized,
 )
 
+GUARDRAILS = ("views", "likes", "messages", "active_days")
+
 _SIZES = ["n_control", "n_test"]
 _TEST = ["t", "df", "p"]
 
@@ -70,6 +80,57 @@ def adjusted_ctr(study: Study, days_before: int) -> DataFrame:
     return study.per_experiment(tests.select(*by, "diff", *_TEST), ["theta"])
 
 
+def overall_ctr_intervals(study: Study) -> DataFrame:
+    """The difference in overall CTR with its 95% interval and p-value, by the delta method.
+
+    A user's views are not independent of each other, so the error comes from how users differ from
+    their own group's CTR (Deng, Knoblich and Lu, KDD 2018).
+    """
+    variance = F.var_samp("linearized") / F.count("*") / F.avg("views") ** 2
+    groups = (
+        with_linearized(study.viewers(), GROUP, base=F.lit(True))
+        .groupBy(*GROUP, "k")
+        .agg(variance.alias("variance"))
+    )
+    control, test = (
+        F.max(F.when(member, F.struct("k", "variance"))) for member in (in_control(), in_test())
+    )
+    diff, error = test["k"] - control["k"], F.sqrt(control["variance"] + test["variance"])
+    intervals = groups.groupBy(*EXPERIMENT).agg(
+        diff.alias("diff"),
+        (diff - Z_95 * error).alias("ci_low"),
+        (diff + Z_95 * error).alias("ci_high"),
+        F.try_divide(diff, error).alias("z"),
+    )
+    return study.per_experiment(intervals.withColumn("p", normal_p(F.col("z"))), counts=[])
+
+
+def side_effects(study: Study, actions: DataFrame) -> DataFrame:
+    """Welch's test of each of `GUARDRAILS` per member, adjusted for their number.
+
+    Idle members count with zeros: a treatment that drives users away must not look better for it.
+    """
+    user_days = (
+        study.spanned(actions)
+        .groupBy(F.col("user_id").alias("actor_id"), "event_date")
+        .agg(*action_counts())
+    )
+    took_part = [
+        F.col("actor_id") == F.col("user_id"),
+        F.col("event_date").between(F.col("start_date"), F.col("end_date")),
+    ]
+    values = each_of([{"metric": F.lit(name), "value": F.col(name)} for name in GUARDRAILS])
+    members = (
+        study.members()
+        .join(user_days, took_part, "left")
+        .groupBy(*MEMBER)
+        .agg(*totals("views", "likes", "messages"), F.count("event_date").alias("active_days"))
+        .fillna(0)
+    )
+    tests = welch_test(members.select(*GROUP, values), [*EXPERIMENT, "metric"], F.col("value"))
+    return with_adjusted_p(tests.drop("t", "df"), EXPERIMENT)
+
+
 def verdicts(study: Study) -> DataFrame:
     """Per experiment: both groups' overall CTR, two p-values, and what to conclude.
 

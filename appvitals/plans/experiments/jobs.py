@@ -102,11 +102,31 @@ def ab_test_bootstrap(spark: SparkSession, data_dir: str, resamples: int = 4000)
     return bootstrap.ctr_intervals(_study(spark, data_dir), resamples)
 
 
+def ab_test_delta_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a 95% interval and a p-value for the difference in overall CTR, without resampling."""
+    return effects.overall_ctr_intervals(_study(spark, data_dir))
+
+
+def experiment_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test what each experiment did to its members' views, likes, messages and active days."""
+    inputs = Inputs(spark, data_dir)
+    return effects.side_effects(Study.read(inputs), inputs.actions())
+
+
 def ab_test_by_day(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Show how each experiment's result developed as days accumulated, to spot novelty effects."""
     return breakdowns.by_day(_study(spark, data_dir), run_date)
 
 
+def ab_test_sequential(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, likely_effect: float = 0.02
+) -> DataFrame:
+    """Give each experiment a daily p-value by which it is safe to stop early."""
+    days = breakdowns.by_day(_study(spark, data_dir), run_date)
+    tested = breakdowns.with_sequential_p(days, likely_effect)
+    return tested.select(*EXPERIMENT, "event_date", "diff", "p", "p_sequential")
+
+
 def ab_test_by_segment(
     spark: SparkSession, data_dir: str, dimensions: Sequence[str] = ("gender", "os", "source")
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the experiment jobs return, stated in DuckDB's SQL."""
 
-from appvitals.plans.sql import VIEWS_AND_LIKES, one_at_a_time
+from appvitals.plans.sql import ACTIONS, VIEWS_AND_LIKES, one_at_a_time
 
 MEMBER_ROWS = """
 members AS (
@@ -208,6 +208,33 @@ SELECT * EXCLUDE (mean_control, mean_test)
 FROM ({_welch("so_far", "likes / nullif(views, 0)", by="experiment_id, event_date")})
 """
 
+AB_TEST_SEQUENTIAL = f"""
+WITH ratios AS (
+    SELECT *, (diff / nullif(t, 0)) ^ 2 AS v, v + 0.02 ^ 2 AS w,
+           sqrt(w / v) * exp(diff * diff * (1 / w - 1 / v) / 2) AS against_effect
+    FROM ({AB_TEST_BY_DAY})
+)
+SELECT experiment_id, event_date, diff, p,
+       greatest(least(min(against_effect) OVER so_far, 1), 1e-9) AS p_sequential
+FROM ratios WINDOW so_far AS (PARTITION BY experiment_id ORDER BY event_date)
+"""
+
+
+def _adjusted(tests: str, columns: str) -> str:
+    return f"""
+    tests AS (
+        SELECT *, p * count(p) OVER (PARTITION BY experiment_id)
+                  / row_number() OVER (PARTITION BY experiment_id ORDER BY p NULLS LAST) AS scaled
+        FROM ({tests})
+    )
+    SELECT experiment_id, {columns}, diff, p,
+           (SELECT min(scaled) FROM tests o
+            WHERE o.experiment_id = tests.experiment_id AND o.p >= tests.p) AS p_adjusted
+    FROM tests"""
+
+
+_SEGMENT_TESTS = _welch("users", "likes / views", by="experiment_id, dimension, dimension_value")
+
 AB_TEST_BY_SEGMENT = f"""
 WITH {MEMBER_ROWS},
 users AS (
@@ -215,15 +242,43 @@ users AS (
     FROM member_rows, {one_at_a_time("gender", "os", "source")}
     WHERE dimension_value IS NOT NULL GROUP BY ALL HAVING views > 0
 ),
-tests AS (
-    SELECT *, p * count(p) OVER (PARTITION BY experiment_id)
-              / row_number() OVER (PARTITION BY experiment_id ORDER BY p NULLS LAST) AS scaled
-    FROM ({_welch("users", "likes / views", by="experiment_id, dimension, dimension_value")})
+{_adjusted(_SEGMENT_TESTS, "dimension, dimension_value, n_control, n_test")}
+"""
+
+_GUARDRAIL_TESTS = _welch("amounts", "amount", by="experiment_id, metric")
+
+EXPERIMENT_GUARDRAILS = f"""
+WITH {MEMBER_ROWS}, {ACTIONS},
+users AS (
+    SELECT experiment_id, exp_group, m.user_id, {VIEWS_AND_LIKES},
+           count(*) FILTER (service = 'messenger') AS messages,
+           count(DISTINCT event_date) AS active_days
+    FROM members m
+    LEFT JOIN actions a ON a.user_id = m.user_id AND event_date BETWEEN start_date AND end_date
+    GROUP BY ALL
+),
+amounts AS (UNPIVOT users ON views, likes, messages, active_days INTO NAME metric VALUE amount),
+{_adjusted(_GUARDRAIL_TESTS, "metric, n_control, n_test, mean_control, mean_test")}
+"""
+
+AB_TEST_DELTA_METHOD = f"""
+WITH {_VIEWERS},
+ratios AS (
+    SELECT experiment_id, exp_group, sum(likes) / sum(views) AS r,
+           (var_samp(likes) - 2 * r * covar_samp(likes, views) + r * r * var_samp(views))
+               / count(*) / avg(views) ^ 2 AS v
+    FROM viewers GROUP BY experiment_id, exp_group
+),
+intervals AS (
+    SELECT experiment_id, t.r - c.r AS diff, sqrt(abs(t.v + c.v)) AS error
+    FROM ratios t JOIN ratios c USING (experiment_id) WHERE t.exp_group > c.exp_group
+)
+SELECT *, {_both_tails("z", _NORMAL)} AS p
+FROM (
+    SELECT experiment_id, diff, diff - 1.959964 * error AS ci_low,
+           diff + 1.959964 * error AS ci_high, diff / nullif(error, 0) AS z
+    FROM experiments LEFT JOIN intervals USING (experiment_id)
 )
-SELECT experiment_id, dimension, dimension_value, n_control, n_test, diff, p,
-       (SELECT min(scaled) FROM tests o
-        WHERE o.experiment_id = tests.experiment_id AND o.p >= tests.p) AS p_adjusted
-FROM tests
 """
 
 EXPERIMENT_CTR_HISTOGRAM = f"""

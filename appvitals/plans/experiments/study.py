@@ -43,10 +43,14 @@ class Study:
         """The `experiment_members` of this study."""
         return experiment_members(self.assignments, self.experiments)
 
-    def member_days(self, by: Sequence[str] = (), days_before: int = 0) -> DataFrame:
-        """`days_in_experiment`, reading only the part of the log that the experiments span."""
+    def spanned(self, log: DataFrame, days_before: int = 0) -> DataFrame:
+        """The part of a log from the first experiment's start to the last one's end."""
         span = self.experiments.agg(F.min("start_date") - days_before, F.max("end_date")).first()
-        feed = self.feed.where(F.col("event_date").between(*span))
+        return log.where(F.col("event_date").between(*span))
+
+    def member_days(self, by: Sequence[str] = (), days_before: int = 0) -> DataFrame:
+        """The `days_in_experiment` of this study's members."""
+        feed = self.spanned(self.feed, days_before)
         return days_in_experiment(feed, self.members(), by, days_before)
 
     def viewers(self) -> DataFrame:

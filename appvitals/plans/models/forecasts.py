@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from appvitals.functions.distributions import Z_95
 from appvitals.functions.metrics import APP, SERVICES, each_service, has_user
 from appvitals.functions.periods import DAY, before, each_between, last_days
 from appvitals.operators.forecast import HISTORY_DAYS, fit_weekly_trend, with_forecast
@@ -13,9 +14,6 @@ from appvitals.operators.slices import gather_users, grid
 
 HORIZON_DAYS = 7
 
-# A normal error stays within this many standard deviations 95% of the time.
-_MARGIN = 1.96
-
 
 def daily_users(actions: DataFrame) -> DataFrame:
     """The `actual` distinct users per day of each service and of the whole app."""
@@ -69,6 +67,6 @@ def campaign_impact(
         *around.columns,
         F.col("forecast").alias("expected_users"),
         extra.alias("extra_users"),
-        (_MARGIN * F.col("error") * F.col("forecast")).alias("margin"),
+        (Z_95 * F.col("error") * F.col("forecast")).alias("margin"),
         F.sum(extra).over(Window.partitionBy(*campaign).orderBy(day_n)).alias("extra_user_days"),
     )

@@ -1,5 +1,6 @@
 """Jobs that publish the daily reports and compute the series behind them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from appvitals.defaults import RUN_DATE
 from appvitals.functions.periods import before, last_days
 from appvitals.operators.lineage import materialize
-from appvitals.plans.reports import charts, digests, kpis, new_users, scorecard
+from appvitals.plans.reports import charts, ctr_change, digests, kpis, new_users, scorecard
 from appvitals.sources.inputs import Inputs
 from appvitals.sources.outbox import published
 from appvitals.sources.warehouse import Warehouse
@@ -90,6 +91,15 @@ def app_kpi_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_changes(kpis.daily_kpis(Inputs(spark, data_dir).actions()))
 
 
+def ctr_change_by_slice(
+    spark: SparkSession,
+    data_dir: str,
+    dimensions: Sequence[str] = ("gender", "country", "os", "source"),
+) -> DataFrame:
+    """Split each day's weekly change in CTR into shifts of the audience and of its behaviour."""
+    return ctr_change.weekly_ctr_change(Inputs(spark, data_dir).feed(), dimensions)
+
+
 def new_users_by_source(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Count the last eight days' new users, paid and organic: first seen within 90 days."""
     actions = Inputs(spark, data_dir).actions()

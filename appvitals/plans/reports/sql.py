@@ -1,6 +1,12 @@
 """What the report jobs return, stated in DuckDB's SQL."""
 
-from appvitals.plans.sql import ACTIONS, CTR_PERCENT, ROUNDED_CTR_PERCENT, VIEWS_AND_LIKES
+from appvitals.plans.sql import (
+    ACTIONS,
+    CTR_PERCENT,
+    ROUNDED_CTR_PERCENT,
+    VIEWS_AND_LIKES,
+    one_at_a_time,
+)
 
 _FEED_DIGESTS = f"""
 counts AS (
@@ -148,3 +154,26 @@ FROM ({_EIGHT_DAYS}), LATERAL (
 ) AS points(series, figure, y)
 WHERE users_feed IS NOT NULL AND users_msg IS NOT NULL AND users_new IS NOT NULL
 """
+
+CTR_CHANGE_BY_SLICE = f"""
+WITH counted AS (
+    SELECT time::DATE + back AS event_date, dimension, dimension_value,
+           count(*) FILTER (action = 'view' AND back = 0) AS views,
+           count(*) FILTER (action = 'like' AND back = 0) AS likes,
+           count(*) FILTER (action = 'view' AND back = 7) AS old_views,
+           count(*) FILTER (action = 'like' AND back = 7) AS old_likes
+    FROM feed_actions, {one_at_a_time("gender", "country", "os", "source")},
+         (VALUES (0), (7)) AS weeks(back)
+    WHERE action IN ('view', 'like') GROUP BY ALL
+),
+shares AS (
+    SELECT *, sum(views) OVER day AS all_views, old_views / sum(old_views) OVER day AS old_share,
+           sum(old_likes) OVER day / nullif(sum(old_views) OVER day, 0) AS overall,
+           if(old_views > 0, old_likes / old_views, overall) AS old_ctr
+    FROM counted WINDOW day AS (PARTITION BY event_date, dimension)
+)
+SELECT event_date, dimension, dimension_value, views / all_views AS view_share,
+       100 * (view_share - old_share) * (old_ctr - overall) AS mix_effect,
+       100 * (likes - views * old_ctr) / all_views AS rate_effect
+FROM shares WHERE all_views > 0 AND overall IS NOT NULL
+"""

@@ -37,6 +37,7 @@ STATEMENTS = {
     "messenger_daily_metrics": reports.MESSENGER_DAILY_METRICS,
     "app_dau_by_os": reports.APP_DAU_BY_OS,
     "app_kpi_changes": reports.APP_KPI_CHANGES,
+    "ctr_change_by_slice": reports.CTR_CHANGE_BY_SLICE,
     "new_users_by_source": reports.NEW_USERS_BY_SOURCE,
     "new_users_as_reported": reports.NEW_USERS_AS_REPORTED,
     "feed_chart_series": reports.FEED_CHART_SERIES,
@@ -59,6 +60,7 @@ STATEMENTS = {
     "rolling_active_users": audience.ROLLING_ACTIVE_USERS,
     "user_base_growth": audience.USER_BASE_GROWTH,
     "retention_by_source": audience.RETENTION_BY_SOURCE,
+    "retention_by_week": audience.RETENTION_BY_WEEK,
     "campaign_retention": audience.CAMPAIGN_RETENTION,
     "retention_curve_fit": audience.RETENTION_CURVE_FIT,
     "user_survival_by_source": audience.USER_SURVIVAL_BY_SOURCE,
@@ -83,7 +85,10 @@ STATEMENTS = {
     "ab_test_rank_sum": experiments.AB_TEST_RANK_SUM,
     "ab_test_bucketed": experiments.AB_TEST_BUCKETED,
     "ab_test_pre_period_adjusted": experiments.AB_TEST_PRE_PERIOD_ADJUSTED,
+    "ab_test_delta_method": experiments.AB_TEST_DELTA_METHOD,
+    "experiment_guardrails": experiments.EXPERIMENT_GUARDRAILS,
     "ab_test_by_day": experiments.AB_TEST_BY_DAY,
+    "ab_test_sequential": experiments.AB_TEST_SEQUENTIAL,
     "ab_test_by_segment": experiments.AB_TEST_BY_SEGMENT,
     "experiment_ctr_histogram": experiments.EXPERIMENT_CTR_HISTOGRAM,
     "experiment_ctr_mixture": experiments.EXPERIMENT_CTR_MIXTURE,

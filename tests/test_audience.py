@@ -20,6 +20,15 @@ def test_lifecycle_of_a_user_who_takes_a_break(spark, data):
     ]
 
 
+def test_lifecycle_by_month(spark, data):
+    data.add(feed_actions=[view(1, "2024-01-31"), view(1, "2024-02-29")])
+    assert rows(jobs.audience_lifecycle(spark, data.path, grain="month").drop("users")) == [
+        (day("2024-01-01"), "new"),
+        (day("2024-02-01"), "old"),
+        (day("2024-03-01"), "gone"),
+    ]
+
+
 def test_users_who_are_still_active_do_not_lower_survival(spark, data):
     stays = [("03-01", "03-01"), ("03-01", "03-03"), ("04-20", "04-21"), ("04-05", "04-08")]
     data.add(

@@ -1,12 +1,14 @@
 """Experiments: membership, verdicts, stored tables, resampling and the mixture."""
 
 from collections import defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
 
 from appvitals.plans.experiments import jobs, sql, tables
-from tests.builders import assignment, experiment, like, view
+from appvitals.plans.experiments.breakdowns import with_sequential_p
+from tests.builders import assignment, day, experiment, frame, like, view
 from tests.compare import records, rows, run_sql
 
 
@@ -104,3 +106,29 @@ def test_bootstrap_does_not_depend_on_how_rows_are_batched(spark, odd_dir, setti
         {"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
     )
     assert rows(jobs.ab_test_bootstrap(spark, odd_dir, resamples=200)) == first
+
+
+def test_guardrails_notice_a_treatment_that_drives_users_away(spark, data):
+    _add_experiment(data, 1, [(1, 9), (2, 11)] * 10, [(5, 10)] * 4 + [(0, 0)] * 16)
+    found = {row["metric"]: row for row in records(jobs.experiment_guardrails(spark, data.path))}
+    assert found["views"]["diff"] == pytest.approx(-8)
+    assert found["views"]["p_adjusted"] < 0.001
+    assert found["messages"]["p"] is None
+
+
+def test_daily_peeking_fools_the_plain_test_but_not_the_sequential_one(spark):
+    days = np.arange(1, 31)
+    errors = 0.03 / np.sqrt(days)
+    noise = np.random.default_rng(9).normal(0, 0.03, (600, 30)).cumsum(axis=1) / days
+    diffs = noise + np.where(np.arange(600) < 500, 0, 0.03)[:, None]
+    looks = [
+        (number, day("2024-03-01") + timedelta(n), diff, diff / errors[n])
+        for (number, n), diff in np.ndenumerate(diffs)
+    ]
+    table = frame(spark, "experiment_id bigint, event_date date, diff double, t double", looks)
+    tested = with_sequential_p(table, likely_effect=0.02).toPandas().groupby("experiment_id")
+    plain = tested.t.agg(lambda t: t.abs().max()) > 1.96
+    sequential = tested.p_sequential.min() < 0.05
+    assert plain[:500].mean() > 0.2
+    assert sequential[:500].mean() <= 0.05
+    assert sequential[500:].mean() > 0.9

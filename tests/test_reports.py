@@ -27,6 +27,16 @@ def test_changes_compare_by_date_not_by_position(spark):
     ]
 
 
+def test_ctr_can_fall_through_the_mix_alone(spark, data):
+    def audience(date: str, ios: int, android: int) -> list[dict]:
+        keen = [view(1, date), view(1, date), like(1, date)]
+        return keen * ios + [view(2, date, os="Android")] * 2 * android
+
+    data.add(feed_actions=audience("2024-04-14", 3, 1) + audience("2024-04-21", 1, 3))
+    effects = jobs.ctr_change_by_slice(spark, data.path, ["os"]).select("mix_effect", "rate_effect")
+    assert rows(effects) == [(-18.75, 0), (-6.25, 0)]
+
+
 def test_new_means_first_in_a_service_within_90_days(spark, data):
     data.add(
         feed_actions=[
