@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from appvitals.functions.periods import each_between
 from appvitals.operators.lineage import cached, materialize
-from appvitals.operators.slices import each_of
+from appvitals.operators.slices import each_of, spread
 
 # Keeping one random order for a few passes lets large groups absorb their neighbours quickly;
 # changing it now and then keeps long chains shrinking by half.
@@ -66,7 +66,7 @@ def page_rank(
         (damping * F.col("weight") / F.col("outflow")).alias("share"),
     )
     state = idle = nodes.select("node", "shards", F.lit(0.0).alias("passed"))
-    with cached(links.repartition("node", "shard").sortWithinPartitions("node", "shard")) as links:
+    with cached(spread(links, "node", "shard").sortWithinPartitions("node", "shard")) as links:
         for _ in range(iterations):
             flow = _score(state, node_count) * F.col("share")
             state = materialize(

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from appvitals.session import task_slots
+
 
 def one_at_a_time(
     columns: Sequence[str], name: str = "dimension", value: str = "dimension_value"
@@ -40,4 +42,4 @@ def gather_users(per_user: DataFrame, *within: str) -> DataFrame:
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Share out few rows that each mean much work, which Spark would merge into one task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    return rows.repartition(task_slots(rows.sparkSession), *by)

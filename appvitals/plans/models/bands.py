@@ -15,6 +15,9 @@ from appvitals.plans.models.forecasts import HORIZON_DAYS
 _SERIES = ["service", "os"]
 _SLOTS = DAY // QUARTER_HOUR
 
+# A past burst counts as at most this many times its slot's median, lest it be learned as usual.
+_BURST = 4
+
 
 def last_week_bands(actions: DataFrame, run_date: date, sigmas: float) -> DataFrame:
     """Every quarter hour of the last seven days, with a band learned from the days before them.
@@ -74,6 +77,7 @@ def _daily_rhythm(buckets: DataFrame) -> DataFrame:
     pearson = F.sum(users**2 / (load * F.col("share"))).over(day) - load
     return (
         buckets.repartition(*_SERIES)
+        .withColumn("users", F.least(users, _BURST * F.median(users).over(slot)))
         .withColumn("share", F.sum(users).over(slot) / F.sum(users).over(series))
         .withColumn("load", F.sum(users).over(day))
         .withColumn("dispersion", pearson / (_SLOTS - 1))

@@ -42,6 +42,18 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks it takes to keep the session busy.
+
+    A cluster that allocates executors on demand reports few cores while it is idle, so there the
+    configured number of shuffle partitions counts as well.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder, visible to every executor, that `spark.checkpoint.dir` names.
 
@@ -51,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="appvitals-")
     if context.getCheckpointDir() is None:
@@ -62,3 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession) -> str:
     """Return an unused path inside the shared folder."""
     return f"{shared_folder(spark)}/appvitals-{uuid.uuid4().hex}"
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -31,6 +31,8 @@ class AlertWatch:
     None, up to the moment at which the batch first runs.
     """
 
+    columns = BucketRollup.columns
+
     def __init__(self, warehouse: Warehouse, closed_until: datetime | None):
         self._warehouse = warehouse
         self._closed_until = closed_until

@@ -30,8 +30,9 @@ def stream_bucket_metrics(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the monitored quarter-hour metrics current, and return the buckets that have closed."""
-    warehouse, actions = Warehouse(spark, target), StreamInputs(spark, data_dir).actions()
+    warehouse = Warehouse(spark, target)
     rollup = rollups.BucketRollup(warehouse, "bucket_metrics")
+    actions = StreamInputs(spark, data_dir).actions().select(*rollup.columns)
     run_batches(actions, rollup, warehouse.stream_checkpoint("bucket_metrics"), poll_seconds)
     closed = F.col("bucket_start") <= instant(closed_until - QUARTER_HOUR)
     return rollups.own_metrics(rollup.table.read().where(closed))
@@ -67,8 +68,9 @@ def stream_anomaly_alerts(
     Alerts that late rows change are corrected or withdrawn. With `closed_until=None`, buckets close
     by the wall clock. Returns the alerts that stand.
     """
-    warehouse, actions = Warehouse(spark, target), StreamInputs(spark, data_dir).actions()
+    warehouse = Warehouse(spark, target)
     watch = AlertWatch(warehouse, closed_until)
+    actions = StreamInputs(spark, data_dir).actions().select(*watch.columns)
     run_batches(actions, watch, warehouse.stream_checkpoint("alerts"), poll_seconds)
     return watch.standing_alerts()
 
@@ -77,8 +79,9 @@ def stream_metric_cube(
     spark: SparkSession, data_dir: str, target: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep the daily metric table current instead of loading it once a day."""
-    warehouse, actions = Warehouse(spark, target), StreamInputs(spark, data_dir).actions()
+    warehouse = Warehouse(spark, target)
     rollup = rollups.CubeRollup(warehouse)
+    actions = StreamInputs(spark, data_dir).actions().select(*rollup.columns)
     run_batches(actions, rollup, warehouse.stream_checkpoint("metric_cube"), poll_seconds)
     return rollup.table.read()
 
@@ -87,8 +90,9 @@ def stream_daily_audience(
     spark: SparkSession, data_dir: str, target: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep each day's active users, new users and overlap of the services current."""
-    warehouse, actions = Warehouse(spark, target), StreamInputs(spark, data_dir).actions()
+    warehouse = Warehouse(spark, target)
     rollup = rollups.AudienceRollup(warehouse)
+    actions = StreamInputs(spark, data_dir).actions().select(*rollup.columns)
     run_batches(actions, rollup, warehouse.stream_checkpoint("daily_audience"), poll_seconds)
     return rollup.table.read()
 
@@ -101,12 +105,12 @@ def stream_experiment_monitor(
     Experiments and assignments are taken as they stand when the job starts.
     """
     warehouse, at_rest = Warehouse(spark, target), Inputs(spark, data_dir)
-    feed = StreamInputs(spark, data_dir).feed()
     members = experiment_members(
         at_rest.table("experiment_assignments"), at_rest.table("experiments")
     )
     with cached(members):
         rollup = rollups.ExperimentRollup(warehouse, members)
+        feed = StreamInputs(spark, data_dir).feed().select(*rollup.columns)
         run_batches(feed, rollup, warehouse.stream_checkpoint("experiment_days"), poll_seconds)
     return rollup.table.read()
 

@@ -18,7 +18,7 @@ from appvitals.functions.metrics import (
     totals,
 )
 from appvitals.operators.lineage import cached, materialize
-from appvitals.plans.alerts.buckets import SERIES, bucket_activity, bucket_totals
+from appvitals.plans.alerts.buckets import SERIES, SPLITS, bucket_activity, bucket_totals
 from appvitals.plans.etl import cube
 from appvitals.plans.etl.tables import METRIC_CUBE
 from appvitals.plans.experiments.study import GROUP, days_in_experiment
@@ -31,6 +31,8 @@ from appvitals.streaming.ledger import Ledger
 class CubeRollup:
     """Keeps the metric table current."""
 
+    columns = ("service", "event_date", "user_id", "receiver_id", "action", *cube.DIMENSIONS)
+
     def __init__(self, warehouse: Warehouse):
         key = "gender int, age int, os string, sender_id bigint, receiver_id bigint"
         self._ledger = Ledger(warehouse, "metric_cube_ledger", key, cube.CONTACT_COUNTS)
@@ -44,6 +46,8 @@ class CubeRollup:
 class BucketRollup:
     """Keeps the quarter-hour totals of the monitored series in the table `name`."""
 
+    columns = ("service", "event_date", "time", "user_id", "action", *SPLITS)
+
     def __init__(self, warehouse: Warehouse, name: str):
         key = "service string, bucket_start timestamp, source string, os string, user_id bigint"
         self._ledger = Ledger(warehouse, f"{name}_ledger", key, ["views", "likes", "messages"])
@@ -72,6 +76,8 @@ def own_metrics(buckets: DataFrame) -> DataFrame:
 class ExperimentRollup:
     """Keeps each experiment group's daily viewers, views, likes and CTR."""
 
+    columns = ("event_date", "user_id", "action")
+
     def __init__(self, warehouse: Warehouse, members: DataFrame):
         key = "experiment_id bigint, exp_group int, user_id bigint"
         self._ledger = Ledger(warehouse, "experiment_days_ledger", key, ["views", "likes"])
@@ -91,6 +97,8 @@ class ExperimentRollup:
 class AudienceRollup:
     """Keeps each day's active users, their split between the services, and the new ones."""
 
+    columns = ("service", "event_date", "user_id")
+
     def __init__(self, warehouse: Warehouse):
         counters = ["feed_rows", "messages"]
         self._ledger = Ledger(warehouse, "daily_audience_ledger", "user_id bigint", counters)

@@ -25,5 +25,8 @@ def run_batches(
     checkpoint: str,
     poll_seconds: int | None,
 ) -> None:
-    """`run` a handler on each micro-batch and its id. After a stop it may get a batch again."""
+    """`run` a handler on each micro-batch and its id. After a stop it may get a batch again.
+
+    Spark cannot prune the scan to what the handler uses, so select those columns beforehand.
+    """
     run(stream.writeStream.foreachBatch(handler), checkpoint, poll_seconds)

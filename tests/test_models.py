@@ -47,6 +47,15 @@ def test_bands_beat_a_constant_and_seldom_alert(spark, large_dir):
         assert (week.upper_band - week.lower_band).mean() <= 8 * error
 
 
+def test_one_past_burst_is_not_learned_as_usual(spark, data):
+    times = [at("2024-03-25 09:00") + timedelta(hours=12 * step) for step in range(56)]
+    usual = [view(user, time) for time in times for user in range(10)]
+    bursts = [view(user, f"2024-04-{date} 09:00") for date in ("03", "17") for user in range(3000)]
+    bands = jobs.learned_alert_bands(spark, data.add(feed_actions=usual + bursts)).toPandas()
+    assert bands.expected[bands.users > 0].tolist() == pytest.approx([10] * 14, abs=1)
+    assert bands.bucket_start[bands.alert & (bands.users > 10)].tolist() == [at("2024-04-17 09:00")]
+
+
 def _area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / negatives
