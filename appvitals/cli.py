@@ -46,7 +46,7 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
-        command.add_argument("--data", required=True, help="folder of the raw tables")
+        command.add_argument("--data", required=True, help="raw tables: a folder or catalog:DB")
         command.add_argument("--output", help="save the result as Parquet in this new folder")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:

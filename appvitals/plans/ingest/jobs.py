@@ -45,7 +45,7 @@ def export_merge_into_feed(
     """
     inputs = Inputs(spark, data_dir)
     log = Warehouse(spark, target).table(tables.MERGED_FEED)
-    log.add_missing_days(inputs.feed())
+    merge.refresh_copy(log, inputs.feed())
     parsed = parsing.parse_lines(inputs.table("export_lines"))
     return merge.merge_events(log, parsing.accepted(parsed, FEED))
 

@@ -3,13 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from appvitals.functions.periods import on_days
 from appvitals.operators.lineage import materialize
-from appvitals.sources.warehouse import Table
+from appvitals.sources.warehouse import Table, days_of
 
 # Exported lines carry no post id, so these fields are all there is to recognise an event by.
 EVENT = ("time", "user_id", "action", "gender", "age", "os", "source")
 
 
+def refresh_copy(log: Table, feed: DataFrame) -> None:
+    """Copy the days of the feed log that are missing, were cut off or have grown since.
+
+    Recovered events lie in partitions of their own, which this leaves alone.
+    """
+    if log.days():
+        copied = _daily_rows(log.read().where(~F.col("recovered")), "rows")
+        outdated = days_of(_daily_rows(feed, "rows").subtract(copied))
+        if not outdated:
+            return
+        feed = feed.where(on_days(outdated))
+    log.replace_partitions(feed.withColumn("recovered", F.lit(False)))
+
+
 def merge_events(log: Table, lines: DataFrame) -> DataFrame:
     """Insert each distinct event of the valid `lines` that the log lacks; account for each day.
 
@@ -23,7 +38,7 @@ def merge_events(log: Table, lines: DataFrame) -> DataFrame:
     rows_before = materialize(_daily_rows(log.read(), "rows_before"))
     new_events = materialize(log.missing(events, EVENT))
     unknown = {name: F.lit(None) for name in log.schema.names if name not in events.columns}
-    log.append(new_events.withColumns(unknown))
+    log.append(new_events.withColumns(unknown | {"recovered": F.lit(True)}))
     return (
         _daily_rows(log.read(), "rows_after")
         .join(rows_before, "event_date", "left")

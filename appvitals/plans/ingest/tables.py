@@ -22,5 +22,7 @@ QUARANTINE = TableSpec(
 )
 
 MERGED_FEED = TableSpec(
-    "feed_merged", f"{RAW_TABLES['feed_actions']}, event_date date", partition_by=("event_date",)
+    "feed_merged",
+    f"{RAW_TABLES['feed_actions']}, event_date date, recovered boolean",
+    partition_by=("event_date", "recovered"),
 )

@@ -9,35 +9,38 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from appvitals.functions.metrics import FEED, MESSENGER
 from appvitals.session import use_utc
-from appvitals.sources.schemas import RAW_TABLES, check_schema
+from appvitals.sources.schemas import as_types, read_schema
 
 ATTRIBUTES = ("gender", "age", "country", "city", "os", "source")
 
+_CATALOG = "catalog:"
+
 
 @dataclass(frozen=True)
 class Inputs:
     """Reads `<data_dir>/<table>.parquet`, be it one file or a folder of them.
 
-    A log may be laid out in `event_date=` folders; jobs then open only the days they need.
+    A log may be divided by a column `event_date`; jobs then open only the days they need. With a
+    `data_dir` of the form `catalog:<database>`, the tables come from the session's catalog instead,
+    in whatever format or database it keeps them.
     """
 
     spark: SparkSession
     data_dir: str
 
     def table(self, name: str) -> DataFrame:
-        """Read a raw table with its declared schema, after checking the files against it."""
+        """Read a raw table with its declared schema, after checking what is stored against it."""
         use_utc(self.spark)
+        if self.data_dir.startswith(_CATALOG):
+            rows = self._load_table(f"{self.data_dir.removeprefix(_CATALOG)}.{name}")
+            return rows.select(*as_types(read_schema(name, rows.schema)))
         path = f"{self.data_dir}/{name}.parquet"
-        schema = StructType.fromDDL(RAW_TABLES[name])
-        stored = self.spark.read.parquet(path).schema
-        check_schema(name, stored, schema)
-        if "event_date" in stored.names and "event_date" not in schema.names:
-            schema.add(StructField("event_date", DateType()))
-        return self._load(path, schema)
+        return self._load_files(path, read_schema(name, self.spark.read.parquet(path).schema))
 
     def feed(self) -> DataFrame:
         """The feed log as an action log."""
@@ -59,7 +62,10 @@ class Inputs:
         """Both logs stacked, repeated rows included."""
         return self.feed().unionByName(self.messages())
 
-    def _load(self, path: str, schema: StructType) -> DataFrame:
+    def _load_table(self, name: str) -> DataFrame:
+        return self.spark.read.table(name)
+
+    def _load_files(self, path: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
 
 
@@ -69,13 +75,16 @@ class StreamInputs(Inputs):
 
     files_per_batch: int = 1000
 
-    def _load(self, path: str, schema: StructType) -> DataFrame:
-        reader = self.spark.readStream.schema(schema).options(
-            maxFilesPerTrigger=self.files_per_batch,
-            # Without day folders to discover, this also lets the table be a single file.
-            recursiveFileLookup="event_date" not in schema.names,
-        )
-        return reader.parquet(path)
+    def _load_table(self, name: str) -> DataFrame:
+        return self._reader().table(name)
+
+    def _load_files(self, path: str, schema: StructType) -> DataFrame:
+        # Without day folders to discover, a recursive lookup also lets the table be a single file.
+        flat = "event_date" not in schema.names
+        return self._reader().schema(schema).parquet(path, recursiveFileLookup=flat)
+
+    def _reader(self) -> DataStreamReader:
+        return self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
 
 
 def _action_log(rows: DataFrame, service: str, *event_columns: Column | str) -> DataFrame:

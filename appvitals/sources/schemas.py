@@ -1,5 +1,7 @@
 """The declared schemas of the raw tables."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _ATTRIBUTES = "gender int, age int, country string, city string, os string, source string"
@@ -36,8 +38,14 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it in another type."""
 
 
-def check_schema(table: str, stored: StructType, declared: StructType) -> None:
-    """Fail on a missing or mistyped column, which Spark would read as nulls or hit mid-job."""
+def read_schema(table: str, stored: StructType) -> StructType:
+    """The schema to read a raw table with: the declared one, and `event_date` if that is stored.
+
+    Fails on a missing or mistyped column, which Spark would read as nulls or hit mid-job.
+    """
+    declared = StructType.fromDDL(RAW_TABLES[table])
+    if "event_date" in stored.names and "event_date" not in declared.names:
+        declared.add("event_date", "date")
     stored_types = {field.name: field.dataType.simpleString() for field in stored}
     problems = []
     for field in declared:
@@ -48,3 +56,9 @@ def check_schema(table: str, stored: StructType, declared: StructType) -> None:
             problems.append(f"column {field.name} is {found}, not {wanted}")
     if problems:
         raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
+    return declared
+
+
+def as_types(schema: StructType) -> list[Column]:
+    """The schema's columns, each cast to its type."""
+    return [F.col(field.name).cast(field.dataType) for field in schema]

@@ -3,6 +3,7 @@
 Each table expects one writer at a time.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from appvitals.operators.joins import without_keys_of
 from appvitals.operators.slices import spread
 from appvitals.session import fresh_folder, use_utc
+from appvitals.sources.schemas import as_types
 
 
 @dataclass(frozen=True)
@@ -52,14 +54,14 @@ class Table:
         return self._read([self.path] if self._entries() else [])
 
     def days(self) -> set[date]:
-        """The committed days of a table whose first partition column is a date."""
-        return {date.fromisoformat(entry.partition("=")[2]) for entry in self._entries()}
+        """The days that have a committed file, in a table that is first divided by date."""
+        folder = re.compile(rf".*/{self.spec.partition_by[0]}=([\d-]+)/")
+        return {date.fromisoformat(folder.match(file)[1]) for file in self.read().inputFiles()}
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows of some days, without listing the files of the others."""
-        column = self.spec.partition_by[0]
-        found = sorted(self.days().intersection(days))
-        return self._read([f"{self.path}/{column}={day}" for day in found])
+        wanted = {f"{self.spec.partition_by[0]}={day}" for day in days}
+        return self._read([f"{self.path}/{name}" for name in self._entries() if name in wanted])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A second call adds them again."""
@@ -73,20 +75,15 @@ class Table:
         writer.mode("overwrite").parquet(self.path)
 
     def add_missing_days(self, rows: DataFrame) -> None:
-        """Store the days of `rows` that the table lacks, and leave those it has untouched."""
+        """Store the days of `rows` that a summary table lacks, and leave its others untouched."""
         stored = F.col(self.spec.partition_by[0]).isin(sorted(self.days()))
         self.replace_partitions(rows.where(~stored))
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of `rows` whose key the table does not hold; nulls in the key match each other.
-
-        In a table divided by date, only the days of `rows` are searched.
-        """
+        """Those of `rows` whose key is not stored under their date; nulls match each other."""
         if not self._entries():
             return rows
-        column = next(iter(self.spec.partition_by), None)
-        by_day = column is not None and self.schema[column].dataType.typeName() == "date"
-        stored = self.read_days(days_of(rows, column)) if by_day else self.read()
+        stored = self.read_days(days_of(rows, self.spec.partition_by[0]))
         return without_keys_of(rows, stored, key)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -115,7 +112,7 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         spec = self.spec
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        typed = rows.select(*as_types(self.schema))
         if spec.summary and spec.partition_by:
             typed = spread(typed, *spec.partition_by)
         else:

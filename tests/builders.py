@@ -79,7 +79,10 @@ class DataFolder:
             folder = Path(self.path, f"{name}.parquet")
             folder.mkdir(parents=True, exist_ok=True)
             file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
-            pq.write_table(pa.Table.from_pylist(list(table_rows), _schema(RAW_TABLES[name])), file)
+            table = pa.Table.from_pylist(list(table_rows), _schema(RAW_TABLES[name]))
+            # A running stream must not see the file before it is whole.
+            pq.write_table(table, folder / "_incoming")
+            (folder / "_incoming").rename(file)
         return self.path
 
     def replace(self, name: str, table_rows: Iterable[dict]) -> str:

@@ -1,5 +1,8 @@
 """Every job with an exact result, against the SQL that states it."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from appvitals.catalog import JOBS
@@ -104,16 +107,24 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_data(spark, sample_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, sample_dir), STATEMENTS[name], sample_dir) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir) -> Iterator[dict[tuple, Future]]:
+    """Starts all selected comparisons. Small jobs mostly plan, so several fit side by side."""
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
 
+    def compare(name: str, tables: str) -> int:
+        data_dir = folders[tables]
+        return assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, odd_dir), STATEMENTS[name], odd_dir) > 0
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+def test_job_matches_its_statement(comparisons, name, tables):
+    rows_compared = comparisons[name, tables].result()
+    assert rows_compared > 0 or tables == "empty"

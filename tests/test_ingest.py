@@ -79,6 +79,15 @@ def test_merging_the_same_lines_again_inserts_nothing(spark, data, target):
     assert runs == [(2, 1, 2, 3), (3, 0, 3, 3)]
 
 
+def test_the_merged_log_takes_up_late_rows_and_keeps_recovered_ones(spark, data, target):
+    line = export_line(1, "feed", "2024-04-21 10:00:00\t1\tview\t0\t20\tiOS\tads")
+    data.add(feed_actions=[view(2, "2024-04-21")], export_lines=[line])
+    jobs.export_merge_into_feed(spark, data.path, target)
+    data.replace("export_lines", [])
+    data.add(feed_actions=[view(3, "2024-04-21")])
+    assert rows(jobs.export_merge_into_feed(spark, data.path, target))[0][1:] == (3, 0, 0, 3)
+
+
 @pytest.mark.parametrize("folder", ["large_dir", "odd_dir", "empty_dir"])
 def test_delay_quantiles_are_within_half_a_percent_in_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

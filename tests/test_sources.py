@@ -54,6 +54,15 @@ def test_a_log_stored_by_day_is_pruned_and_can_be_streamed(spark, data, tmp_path
     assert stream_dedupe_feed(spark, str(tmp_path)).count() == 2
 
 
+def test_tables_can_come_from_the_catalog_in_another_format(spark, data):
+    data.add(feed_actions=[view(1, "2024-04-15 23:59:59")] * 2)
+    spark.sql("CREATE DATABASE raw")
+    log = spark.read.parquet(f"{data.path}/feed_actions.parquet")
+    log.write.saveAsTable("raw.feed_actions", "orc")
+    assert rows(Inputs(spark, "catalog:raw").feed()) == rows(Inputs(spark, data.path).feed())
+    assert stream_dedupe_feed(spark, "catalog:raw").count() == 1
+
+
 def test_a_table_is_empty_and_typed_before_its_first_write(warehouse):
     table = warehouse.table(DAILY)
     assert table.read().dtypes == [("event_date", "date"), ("name", "string"), ("n", "bigint")]
@@ -78,6 +87,7 @@ def test_a_day_that_was_never_committed_does_not_count(spark, warehouse):
     table.append(frame(spark, COLUMNS, [(MONDAY, "a", 1)]))
     staged = frame(spark, COLUMNS, [(TUESDAY, "a", 2)]).write.partitionBy("event_date")
     staged.parquet(f"{table.path}/.spark-staging-1")
+    Path(table.path, f"event_date={TUESDAY}").mkdir()
     assert table.days() == {MONDAY}
     assert rows(table.read()) == [(MONDAY, "a", 1)]
 

@@ -1,6 +1,8 @@
 """Streams that get their rows out of order, in several runs, and are stopped half-way."""
 
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -56,6 +58,21 @@ def test_a_batch_rewrites_only_the_days_that_it_touches(spark, data, target):
     assert ["2024-04-19" in file for file in before & files_in(f"{target}/metric_cube")] == [True]
 
 
+def test_a_polling_stream_takes_up_new_files_until_it_is_stopped(spark, data, target):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_dedupe_feed, spark, data.path, target, poll_seconds=0)
+        while not (spark.streams.active or running.done()):
+            sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for user in (1, 2, 1):
+                data.add(feed_actions=[view(user, "2024-04-20")])
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows(running.result().select("user_id")) == [(1,), (2,)]
+
+
 def test_a_late_row_moves_a_new_user_to_an_earlier_day(spark, data, target):
     data.add(feed_actions=[view(1, "2024-04-20")])
     jobs.stream_daily_audience(spark, data.path, target)
