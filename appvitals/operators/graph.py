@@ -1,6 +1,6 @@
 """Connected components and PageRank on a table of edges with integer node ids.
 
-Both checkpoint as they go. That bounds the work lost with an executor, and makes the sides of their
+Both store every step. That bounds the work lost with an executor, and makes the sides of their
 joins plain scans, which is what adaptive execution needs in order to split a hub's edges.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.functions.periods import each_between
-from appvitals.operators.lineage import cached, materialize
+from appvitals.operators.lineage import as_scratch_table, cached, materialize
 from appvitals.operators.slices import each_of, spread
 
 # Keeping one random order for a few passes lets large groups absorb their neighbours quickly;
@@ -91,7 +91,7 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     ordered = edges.where(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )
-    return materialize(ordered.distinct())
+    return as_scratch_table(ordered.distinct())
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:

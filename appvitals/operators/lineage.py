@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from appvitals.session import shared_folder
+from appvitals.session import fresh_folder, shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -14,6 +14,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose true size the planner then knows.
+
+    A checkpoint inherits its plan's size estimate. In a loop of self-joins those estimates multiply
+    until the planner spends minutes on their digits.
+    """
+    path = fresh_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold `rows` on the executors while a block reads them again and again."""

@@ -59,6 +59,15 @@ def test_every_line_lands_once_whatever_is_rerun(spark, odd_dir, target, warehou
     assert_matches_sql(quarantine, sql.EXPORT_REJECT_REASONS, odd_dir)
 
 
+def test_times_at_the_ends_of_the_calendar_survive_the_table(spark, data, target):
+    times = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59"]
+    lines = [f"{time}\t1\tview\t0\t20\tiOS\tads" for time in times]
+    data.add(export_lines=[export_line(n, "feed", line) for n, line in enumerate(lines)])
+    for _ in range(2):
+        stored = jobs.ingest_feed_export(spark, data.path, target)
+    assert rows(stored.select("time")) == [(at(time),) for time in times]
+
+
 def test_a_later_export_keeps_the_earlier_lines_of_its_day(spark, data, target):
     line = "2024-04-21 10:00:00\t1\tview\t0\t20\tiOS\tads"
     for line_id in (1, 2):

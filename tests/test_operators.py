@@ -94,7 +94,7 @@ def test_fences_interpolate_quartiles(spark):
 
 def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
     random = Random(3)
-    chain = random.sample(range(10_000, 20_000), 600)
+    chain = random.sample(range(10_000, 10**6), 100_000)
     groups = [set(chain), {-(2**63), *range(500)}, {2**63 - 1, -5}, {700, 701, 702}]
     edges = [
         *zip(chain, chain[1:]),
@@ -207,6 +207,21 @@ def test_only_a_lookup_that_measures_small_is_broadcast(spark, settings):
     assert rows(small) == rows(large)
 
 
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        }
+    )
+    key = F.when(F.col("id") % 100 == 0, F.col("id")).otherwise(0)
+    facts = spark.range(200_000, numPartitions=8).withColumn("key", key)
+    joined = facts.join(broadcast_if_small(facts.groupBy("key").count(), limit=0), "key")
+    assert len(joined.toArrow()) == 200_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_null_is_a_value_in_joins(spark):
     left = frame(spark, "a int, b string", [(1, None), (None, None), (None, ""), (2, "x")])
     right = frame(spark, "a int, b string", [(1, None), (None, None), (None, None)])

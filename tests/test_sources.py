@@ -77,6 +77,15 @@ def test_replacing_one_day_leaves_the_others(spark, warehouse):
     assert len(files_in(table.path)) == 2
 
 
+def test_a_day_that_dwarfs_the_others_is_written_by_several_tasks(spark, warehouse, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    table = warehouse.table(TableSpec("log", "event_date date, id bigint", ("event_date",)))
+    event_date = F.when(F.col("id") % 1000 == 0, TUESDAY).otherwise(MONDAY)
+    table.append(spark.range(200_000, numPartitions=8).withColumn("event_date", event_date))
+    assert len(files_in(f"{table.path}/event_date={MONDAY}")) >= 4
+    assert len(files_in(f"{table.path}/event_date={TUESDAY}")) == 1
+
+
 def test_a_table_without_partitions_cannot_be_replaced(spark, warehouse):
     with pytest.raises(ValueError, match="no partitions"):
         warehouse.table(TableSpec("flat", COLUMNS)).replace_partitions(frame(spark, COLUMNS, []))
