@@ -36,9 +36,7 @@ def welch_test(rows: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
     rows or neither group varies. Only the groups' moments are shuffled.
     """
     moments = rows.groupBy(*by).agg(
-        *_moments(F.when(in_control(), value), "control"), *_moments(
-            F.when(in_test(), value), "test"
-        )
+        *_moments(value, in_control(), "control"), *_moments(value, in_test(), "test")
     )
     diff = F.col("mean_test") - F.col("mean_control")
     variance = F.nullif(F.col("variance_control") + F.col("variance_test"), F.lit(0.0))
@@ -95,12 +93,13 @@ def with_adjusted_p(tests: DataFrame, family: Sequence[str]) -> DataFrame:
     return scaled.withColumn("p_adjusted", F.when(p.isNotNull(), lowest))
 
 
-def _moments(value: Column, group: str) -> list[Column]:
+def _moments(value: Column, member: Column, group: str) -> list[Column]:
     """A group's size, its mean and the variance of that mean."""
-    flat = F.max(value) - F.min(value) <= _ROUNDING * (1 + F.abs(F.max(value)))
-    variance = F.var_samp(value) * (~flat).cast("int")
+    own = F.when(member, value)
+    flat = F.max(own) - F.min(own) <= _ROUNDING * (1 + F.abs(F.max(own)))
+    variance = F.var_samp(own) * (~flat).cast("int")
     return [
-        F.count(value).alias(f"n_{group}"),
-        F.avg(value).alias(f"mean_{group}"),
-        F.try_divide(variance, F.count(value)).alias(f"variance_{group}"),
+        F.count_if(member).alias(f"n_{group}"),
+        F.avg(own).alias(f"mean_{group}"),
+        F.try_divide(variance, F.count_if(member)).alias(f"variance_{group}"),
     ]

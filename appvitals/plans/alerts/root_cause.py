@@ -22,11 +22,13 @@ from appvitals.plans.alerts.rule import ALERT_KEY, METRICS, AlertRule
 from appvitals.sources.inputs import ATTRIBUTES
 
 MAX_CONDITIONS = 3
-WHOLE_SLICE = "all users of the slice"
 
-# A cause explains at least this much of the move, and stands out by this many standard errors.
+# A cause explains at least this much of the move.
 _MIN_EXPLAINED = 0.25
-_MIN_SURPRISE = 3.0
+
+# The standard errors by which a cause of 0, 1, 2 or 3 conditions must differ from its slice. Longer
+# causes are more numerous, so chance throws up more extreme ones.
+_MIN_SURPRISE = [0.0, 2.0, 3.0, 3.5]
 
 # A condition is worth adding only if it raises the score by more than this.
 _CONDITION_COST = 0.1
@@ -37,10 +39,11 @@ _COUNTERS = ("users", "views", "likes", "messages")
 def root_causes(actions: DataFrame, now: datetime, rule: AlertRule, top: int) -> DataFrame:
     """The best `top` causes of each alert that `rule` raises at `now`.
 
-    `usual` and `current` are the metric within the cause, `explained_share` is the cause's part of
-    the alert's move and `usual_share` its part of the usual volume. A cause is left out if chance
-    could explain it, or if some of its conditions do as well without the others. A move that is
-    spread evenly has the whole slice as its only cause, so every alert gets an answer.
+    `cause` starts with the alert's own slice, and is nothing more if the move is spread over all of
+    it. `usual` and `current` are the metric within the cause, `explained_share` is the cause's part
+    of the move, `usual_share` its part of the usual volume, and `surprise` the standard errors by
+    which it differs from the slice. A cause is left out if chance could explain it, or if some of
+    its conditions do as well without the others.
     """
     segments = materialize(_segments(actions, now, rule))
     slices = segments.where(F.size("conditions") == 0).select(
@@ -54,12 +57,13 @@ def root_causes(actions: DataFrame, now: datetime, rule: AlertRule, top: int) ->
     causes = _without_redundant(materialize(_scored(candidates, rule.history_length)))
 
     size, rank = F.size("conditions"), F.col("cause_rank")
-    cause = F.when(size > 0, F.array_join("conditions", ", ")).otherwise(WHOLE_SLICE).alias("cause")
+    cause = F.concat_ws(", ", F.concat_ws("=", "split", "category"), "conditions").alias("cause")
     best_first = Window.partitionBy(*ALERT_KEY).orderBy(F.desc("score"), size, "conditions")
+    measures = ("usual", "current", "explained_share", "usual_share", "surprise")
     return (
         causes.withColumn("cause_rank", F.row_number().over(best_first))
         .where((rank <= top) & ((size > 0) | (rank == 1)))
-        .select(*ALERT_KEY, rank, cause, "usual", "current", "explained_share", "usual_share")
+        .select(*ALERT_KEY, rank, cause, *measures)
     )
 
 
@@ -104,13 +108,13 @@ def _scored(candidates: DataFrame, buckets: int) -> DataFrame:
         for metric, (_, column) in METRICS.items()
     ]
     size, explained = F.size("conditions"), F.col("explained_share")
-    stands_out = (explained >= _MIN_EXPLAINED) & (F.abs("surprise") >= _MIN_SURPRISE)
-    # Overshooting the move is as poor a fit as falling short of it.
-    score = 1 - F.abs(1 - explained) - F.col("usual_share") - _CONDITION_COST * size
+    stands_out = (explained >= _MIN_EXPLAINED) & (F.col("surprise") >= F.lit(_MIN_SURPRISE)[size])
+    # A cause can exceed the move when other users move the opposite way; that earns nothing extra.
+    score = F.least(explained, F.lit(1.0)) - F.col("usual_share") - _CONDITION_COST * size
     return (
         candidates.select(*ALERT_KEY, "conditions", each_of(measures))
-        .where((F.col("measured") == F.col("metric")) & ((size == 0) | stands_out))
-        .fillna({"usual_share": 0.0, "explained_share": 1.0})
+        .fillna({"usual_share": 0.0, "explained_share": 1.0, "surprise": 0.0})
+        .where((F.col("measured") == F.col("metric")) & stands_out)
         .withColumn("score", F.round(score, 9))
     )
 
@@ -156,10 +160,10 @@ def _ctr_move(buckets: int) -> dict[str, Column]:
 
 
 def _standard_score(shift: Column, proportion: Column, n_before: Column, n_after: Column) -> Column:
-    """A shift of a proportion between two samples, in standard errors."""
+    """The size of a shift of a proportion between two samples, in standard errors."""
     scale = F.try_divide(n_before + n_after, n_before * n_after)
     variance = F.greatest(proportion * (1 - proportion), F.lit(0.0)) * scale
-    return F.try_divide(shift, F.sqrt(variance))
+    return F.try_divide(F.abs(shift), F.sqrt(variance))
 
 
 def _without_redundant(causes: DataFrame) -> DataFrame:

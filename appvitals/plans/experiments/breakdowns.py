@@ -26,7 +26,8 @@ def by_day(study: Study, run_date: date) -> DataFrame:
         F.col("event_date").alias("since"),
         F.least(F.lead("event_date").over(so_far) - 1, last_day).alias("until"),
     )
-    daily = standings.withColumn("event_date", each_between(F.col("since"), F.col("until")))
+    viewers = standings.where(F.col("views") > 0)
+    daily = viewers.withColumn("event_date", each_between(F.col("since"), F.col("until")))
     by = [*EXPERIMENT, "event_date"]
     return (
         study.experiments.withColumn("event_date", each_between(F.col("start_date"), last_day))

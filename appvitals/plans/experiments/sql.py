@@ -68,7 +68,7 @@ AB_TEST_CTR = f"WITH {_VIEWERS} {_welch(_EVERY_EXPERIMENT, 'ctr')}"
 AB_TEST_LINEARIZED = f"""
 WITH {_VIEWERS}
 SELECT experiment_id, n_control, n_test, k, diff, t, df, p
-FROM ({_welch(_EVERY_EXPERIMENT, "linearized", by="experiment_id, k")})
+FROM ({_welch(_EVERY_EXPERIMENT, "coalesce(linearized, ctr)", by="experiment_id, k")})
 """
 
 EXPERIMENT_READOUT = f"""

@@ -7,9 +7,8 @@ import pytest
 
 from appvitals.defaults import RUN_INSTANT
 from appvitals.plans.alerts import jobs
-from appvitals.plans.alerts.root_cause import WHOLE_SLICE
 from appvitals.sources.outbox import published
-from tests.builders import like, message, view
+from tests.builders import at, like, message, view
 from tests.compare import records, rows
 
 BUCKETS = [RUN_INSTANT - timedelta(minutes=15 * back) for back in (5, 4, 3, 2, 1)]
@@ -86,9 +85,9 @@ def _causes(spark, data, feed, metric):
 def test_root_cause_is_the_planted_pair_of_attributes(spark, data):
     feed = _crowd(lambda user: 40 if (user["gender"], user["city"]) == (1, "Bton") else 4)
     assert _causes(spark, data, feed, "views") == [
-        ("gender=1, city=Bton", 1.0),
-        ("city=Bton", 1.0),
-        ("gender=1", 1.0),
+        ("os=iOS, gender=1, city=Bton", 1.0),
+        ("os=iOS, city=Bton", 1.0),
+        ("os=iOS, gender=1", 1.0),
     ]
 
 
@@ -97,16 +96,26 @@ def test_root_cause_names_both_places_of_an_outage(spark, data):
         return user["city"] not in ("Aton", None)
 
     feed = _crowd(lambda user: 4 * online(user), online)
-    assert _causes(spark, data, feed, "feed_users") == [("city unknown", 0.5), ("city=Aton", 0.5)]
+    assert _causes(spark, data, feed, "feed_users") == [
+        ("os=iOS, city unknown", 0.5),
+        ("os=iOS, city=Aton", 0.5),
+    ]
 
 
 def test_root_cause_of_a_move_in_ctr(spark, data):
     feed = _crowd(lambda user: 4, lambda user: user["age"] != 30)
-    assert _causes(spark, data, feed, "ctr") == [("age=30", 1.0)]
+    assert _causes(spark, data, feed, "ctr") == [("os=iOS, age=30", 1.0)]
+
+
+def test_a_fall_in_one_source_is_traced_to_the_platform_that_went_down(spark, large_dir):
+    causes = jobs.anomaly_root_cause(spark, large_dir, at("2024-04-03 18:15"), ["source"], top=1)
+    assert rows(causes.where("metric = 'feed_users'").select("cause", "current")) == [
+        ("source=organic, os=iOS", 0)
+    ]
 
 
 def test_an_even_move_has_no_narrower_cause(spark, data):
-    assert _causes(spark, data, _crowd(lambda user: 8), "views") == [(WHOLE_SLICE, 1.0)]
+    assert _causes(spark, data, _crowd(lambda user: 8), "views") == [("os=iOS", 1.0)]
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])

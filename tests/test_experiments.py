@@ -39,6 +39,11 @@ def test_linearized_likes_rest_on_the_control_ctr(spark, data):
     ]
 
 
+def test_the_test_group_is_counted_even_without_a_control_group(spark, data):
+    _add_experiment(data, 1, control=[(1, 0)], test=[(1, 5), (2, 5), (0, 0)])
+    assert rows(jobs.ab_test_linearized(spark, data.path)) == [(1, 0, 2, *[None] * 5)]
+
+
 def test_every_verdict(spark, data):
     low, high = [(1, 10), (2, 10)] * 3, [(8, 10), (9, 10)] * 3
     _add_experiment(data, 1, low, high)
