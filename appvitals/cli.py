@@ -21,6 +21,9 @@ _HELP = {
     "run_instant": "the moment of the run (default: the last quarter hour, UTC)",
     "closed_until": "buckets that end later are still open (default: now)",
     "examined_date": "the day to explain (default: yesterday, UTC)",
+    "first_date": "the first day to process (default: the start of the logs)",
+    "last_date": "the last day to process (default: the end of the logs)",
+    "experiment_ids": "the experiments to process (default: all)",
     "target": "folder of the derived tables",
     "poll_seconds": "keep running and look for new files this often (default: stop when done)",
 }

@@ -36,6 +36,12 @@ def last_days(run_date: date, days: int) -> Column:
     return F.col("event_date").between(run_date - days * DAY, run_date - DAY)
 
 
+def between_dates(first: date | None, last: date | None) -> Column:
+    """True for rows from `first` to `last`, both included; an end that is None is open."""
+    from_first = F.col("event_date") >= first if first else F.lit(True)
+    return from_first & (F.col("event_date") <= last if last else F.lit(True))
+
+
 def on_days(days: Sequence[date]) -> Column:
     """True for rows of the given dates; the redundant range is the part that a scan can use."""
     return F.col("event_date").between(min(days), max(days)) & F.col("event_date").isin(*days)

@@ -9,6 +9,8 @@ from appvitals.operators.lineage import materialize
 
 BROADCAST_BYTES = 32 * 2**20
 
+_HASH_BYTES = 16
+
 
 def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Materialize the lookup side of a join, and broadcast it if it measures under `limit` bytes.
@@ -38,3 +40,16 @@ def without_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Da
     packed = F.struct(*key).alias("_key")
     known = other.select(packed).distinct()
     return rows.select("*", packed).join(known, "_key", "left_anti").drop("_key")
+
+
+def narrowed_to_keys_of(
+    large: DataFrame, few: DataFrame, count: int, key: Sequence[str]
+) -> DataFrame:
+    """Drop most rows of `large` that cannot match one of the `count` rows of `few`, unshuffled.
+
+    Only 64-bit hashes of the keys are broadcast. If even those are too many, nothing is dropped.
+    """
+    if count * _HASH_BYTES > BROADCAST_BYTES:
+        return large
+    hashes = F.broadcast(few.select(F.xxhash64(*key).alias("_hash")))
+    return large.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appvitals.defaults import EXAMINED_DATE, RUN_DATE, RUN_INSTANT
-from appvitals.functions.periods import before
+from appvitals.functions.periods import DAY, between_dates
 from appvitals.plans.audience import cohorts, dashboards, drops, sketches
 from appvitals.sources.inputs import ATTRIBUTES, Inputs
 from appvitals.sources.warehouse import Warehouse
@@ -65,9 +65,8 @@ def approx_active_users(
     taken as stored.
     """
     table = Warehouse(spark, target).table(sketches.DAILY_SKETCHES)
-    actions = Inputs(spark, data_dir).actions().where(before(run_date))
-    if first_date:
-        actions = actions.where(~before(first_date))
+    days = between_dates(first_date, run_date - DAY)
+    actions = Inputs(spark, data_dir).actions().where(days)
     table.replace_partitions(sketches.daily_sketches(actions))
     return sketches.trailing_users(table.read())
 

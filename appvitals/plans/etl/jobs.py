@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appvitals.defaults import RUN_DATE
-from appvitals.functions.periods import DAY, last_days
+from appvitals.functions.periods import DAY, between_dates, last_days
 from appvitals.operators.lineage import materialize
 from appvitals.plans.etl import corrections, cube, tables, users
 from appvitals.sources.inputs import Inputs
@@ -43,11 +43,7 @@ def daily_metric_cube_backfill(
 ) -> DataFrame:
     """Rebuild the metric table for a range of days, by default all, and return the table."""
     table = Warehouse(spark, target).table(tables.METRIC_CUBE)
-    actions = Inputs(spark, data_dir).actions()
-    if first_date:
-        actions = actions.where(F.col("event_date") >= first_date)
-    if last_date:
-        actions = actions.where(F.col("event_date") <= last_date)
+    actions = Inputs(spark, data_dir).actions().where(between_dates(first_date, last_date))
     table.replace_partitions(cube.metric_cube(actions))
     return table.read()
 
@@ -78,7 +74,11 @@ def metric_cube_catch_up(
 
 
 def metric_cube_late_restatement(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    first_date: date | None = None,
+    last_date: date | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Replace the days of the metric table that rows reached after their load; list the changes.
 
@@ -86,7 +86,8 @@ def metric_cube_late_restatement(
     the table equals a full rebuild, though only days with late rows were replaced.
     """
     table = Warehouse(spark, target).table(tables.METRIC_CUBE)
-    versions = materialize(corrections.cube_versions(Inputs(spark, data_dir).actions()))
+    actions = Inputs(spark, data_dir).actions().where(between_dates(first_date, last_date))
+    versions = materialize(corrections.cube_versions(actions))
     changes = corrections.restated_slices(versions)
     table.add_missing_days(versions.where(~F.col("final")))
     table.replace_partitions(versions.where("final").join(changes, "event_date", "left_semi"))
@@ -109,10 +110,17 @@ def metric_cube_by_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.received_by_recipient(inputs.messages(), inputs.table("user_profiles"))
 
 
-def user_activity_daily(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def user_activity_daily(
+    spark: SparkSession,
+    data_dir: str,
+    first_date: date | None = None,
+    last_date: date | None = None,
+    target: str | None = None,
+) -> DataFrame:
     """Write each user's daily feed and messenger counters, and return the table."""
     table = Warehouse(spark, target).table(tables.USER_ACTIVITY)
-    table.replace_partitions(users.user_activity(Inputs(spark, data_dir).actions()))
+    actions = Inputs(spark, data_dir).actions().where(between_dates(first_date, last_date))
+    table.replace_partitions(users.user_activity(actions))
     return table.read()
 
 
@@ -121,10 +129,17 @@ def user_messages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_messages(Inputs(spark, data_dir).messages())
 
 
-def unified_action_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def unified_action_log(
+    spark: SparkSession,
+    data_dir: str,
+    first_date: date | None = None,
+    last_date: date | None = None,
+    target: str | None = None,
+) -> DataFrame:
     """Stack both logs into one table laid out by day, and return it."""
     table = Warehouse(spark, target).table(tables.ACTION_LOG)
-    table.replace_partitions(Inputs(spark, data_dir).actions())
+    actions = Inputs(spark, data_dir).actions().where(between_dates(first_date, last_date))
+    table.replace_partitions(actions)
     return table.read()
 
 
@@ -137,8 +152,8 @@ def user_first_seen_upsert(
     an earlier time moves the user's start back. Returns the table.
     """
     table = users.first_seen_table(Warehouse(spark, target))
-    actions, loaded = Inputs(spark, data_dir).actions(), F.unix_micros("loaded_at")
-    for batch, loaded_until in in_batches(actions, loaded, batches, after=table.position):
+    actions = Inputs(spark, data_dir).actions()
+    for batch, loaded_until in in_batches(actions, "loaded_at", batches, after=table.position):
         table.merge_batch(batch, loaded_until)
     return table.read()
 
@@ -152,6 +167,6 @@ def user_profile_upsert(
     """
     table = users.current_profiles_table(Warehouse(spark, target))
     changes = Inputs(spark, data_dir).table("user_profiles")
-    for batch, _ in in_batches(changes, F.col("change_id"), batches):
+    for batch, _ in in_batches(changes, "change_id", batches):
         table.merge_batch(batch)
     return table.read()

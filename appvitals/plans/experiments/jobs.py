@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from appvitals.defaults import RUN_DATE
 from appvitals.functions.metrics import ctr
@@ -26,12 +27,18 @@ from appvitals.sources.inputs import Inputs
 from appvitals.sources.warehouse import Warehouse
 
 
-def experiment_readout(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def experiment_readout(
+    spark: SparkSession,
+    data_dir: str,
+    experiment_ids: Sequence[int] = (),
+    target: str | None = None,
+) -> DataFrame:
     """Store a verdict on CTR for every experiment, and return the result table.
 
-    Users found in several groups are left out of the tests and listed in a side table.
+    Users found in several groups are left out of the tests and listed in a side table. With
+    `experiment_ids`, only those experiments are analysed and replaced.
     """
-    study, warehouse = _study(spark, data_dir), Warehouse(spark, target)
+    study, warehouse = _study(spark, data_dir, experiment_ids), Warehouse(spark, target)
     conflicts = assigned_users(study.assignments).where("conflict")
     warehouse.table(tables.CONFLICTS).replace_partitions(conflicts)
     readout = warehouse.table(tables.READOUT)
@@ -40,11 +47,15 @@ def experiment_readout(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def experiment_user_metrics(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    experiment_ids: Sequence[int] = (),
+    target: str | None = None,
 ) -> DataFrame:
     """Write every member's views, likes, CTR and linearized likes, and return the table."""
     table = Warehouse(spark, target).table(tables.USER_METRICS)
-    members = with_linearized(_study(spark, data_dir).all_members(), EXPERIMENT, base=in_control())
+    study = _study(spark, data_dir, experiment_ids)
+    members = with_linearized(study.all_members(), EXPERIMENT, base=in_control())
     table.replace_partitions(members.withColumn("ctr", ctr()))
     return table.read()
 
@@ -67,7 +78,8 @@ def aa_test(
     spark: SparkSession, data_dir: str, replicates: int = 200, fraction: float = 0.25
 ) -> DataFrame:
     """Test untreated groups on many subsamples, to see how often a difference is wrongly found."""
-    return splitting.subsample_tests(_study(spark, data_dir).of_kind("aa"), replicates, fraction)
+    untreated = _study(spark, data_dir).where(F.col("kind") == "aa")
+    return splitting.subsample_tests(untreated, replicates, fraction)
 
 
 def ab_test_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,5 +166,6 @@ def experiment_sensitivity(
     return planning.detectable_lifts(Inputs(spark, data_dir).feed(), run_date, durations)
 
 
-def _study(spark: SparkSession, data_dir: str) -> Study:
-    return Study.read(Inputs(spark, data_dir))
+def _study(spark: SparkSession, data_dir: str, experiment_ids: Sequence[int] = ()) -> Study:
+    study = Study.read(Inputs(spark, data_dir))
+    return study.where(F.col("experiment_id").isin(*experiment_ids)) if experiment_ids else study

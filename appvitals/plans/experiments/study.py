@@ -35,9 +35,9 @@ class Study:
             inputs.feed(), inputs.table("experiment_assignments"), inputs.table("experiments")
         )
 
-    def of_kind(self, kind: str) -> Self:
-        """The study of the 'aa' or the 'ab' experiments alone."""
-        return replace(self, experiments=self.experiments.where(F.col("kind") == kind))
+    def where(self, chosen: Column) -> Self:
+        """The study of the chosen experiments alone."""
+        return replace(self, experiments=self.experiments.where(chosen))
 
     def members(self) -> DataFrame:
         """The `experiment_members` of this study."""

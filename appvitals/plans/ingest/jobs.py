@@ -1,9 +1,12 @@
 """Jobs that load exported lines and check the logs."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appvitals.functions.metrics import FEED, MESSENGER
+from appvitals.functions.periods import between_dates
 from appvitals.plans.ingest import loading, merge, parsing, quality, tables
 from appvitals.sources.inputs import Inputs
 from appvitals.sources.warehouse import Warehouse
@@ -50,9 +53,15 @@ def export_merge_into_feed(
     return merge.merge_events(log, parsing.accepted(parsed, FEED))
 
 
-def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_quality_report(
+    spark: SparkSession,
+    data_dir: str,
+    first_date: date | None = None,
+    last_date: date | None = None,
+) -> DataFrame:
     """Count each day's repeated, late, early, anonymous and malformed rows in both logs."""
-    return quality.daily_quality(Inputs(spark, data_dir).actions())
+    actions = Inputs(spark, data_dir).actions().where(between_dates(first_date, last_date))
+    return quality.daily_quality(actions)
 
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:

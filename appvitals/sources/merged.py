@@ -47,19 +47,25 @@ class MergedTable:
 
 
 def in_batches(
-    rows: DataFrame, arrival: Column, batches: int, after: int | None = None
+    rows: DataFrame, column: str, batches: int, after: int | None = None
 ) -> Iterator[tuple[DataFrame, int]]:
-    """Cut the rows whose integer `arrival` is above `after` into equal spans, each with its end."""
+    """Cut the rows into equal spans of `column`, each with the position at which it ends.
+
+    The position of an integer is its value and that of a timestamp its microseconds. Rows up to the
+    position `after` are skipped. All tests are on the bare column, so that they reach the scan.
+    """
     if batches < 1:
         raise ValueError("batches must be at least 1")
-    pending = rows if after is None else rows.where(arrival > after)
-    first, last = pending.agg(F.min(arrival), F.max(arrival)).first()
+    arrival, timed = F.col(column), dict(rows.dtypes)[column] == "timestamp"
+    position = F.unix_micros(arrival) if timed else arrival
+
+    def value_at(number: int) -> Column:
+        return F.timestamp_micros(F.lit(number)) if timed else F.lit(number)
+
+    pending = rows if after is None else rows.where(arrival > value_at(after))
+    first, last = pending.agg(F.min(position), F.max(position)).first()
     if first is None:
         return
-    start = first
-    for number in range(1, batches + 1):
-        end = first + (last - first) * number // batches
-        yield rows.where(arrival.between(start, end)), end
-        if end == last:
-            return
-        start = end + 1
+    for end in sorted({first + (last - first) * n // batches for n in range(1, batches + 1)}):
+        yield pending.where(arrival <= value_at(end)), end
+        pending = rows.where(arrival > value_at(end))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from appvitals.operators.joins import without_keys_of
+from appvitals.operators.joins import narrowed_to_keys_of, without_keys_of
 from appvitals.operators.slices import spread
 from appvitals.session import fresh_folder, use_utc
 from appvitals.sources.schemas import as_types
@@ -80,10 +80,16 @@ class Table:
         self.replace_partitions(rows.where(~stored))
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of `rows` whose key is not stored under their date; nulls match each other."""
+        """Those of `rows` whose key is not stored under their date; nulls match each other.
+
+        Only the days of `rows` are read, and for a small batch they are not even shuffled.
+        """
         if not self._entries():
             return rows
-        stored = self.read_days(days_of(rows, self.spec.partition_by[0]))
+        # Equal keys have equal hashes only if their types are equal too.
+        rows = rows.withColumns({c: F.col(c).cast(self.schema[c].dataType) for c in key})
+        per_day = dict(rows.groupBy(self.spec.partition_by[0]).count().collect())
+        stored = narrowed_to_keys_of(self.read_days(per_day), rows, sum(per_day.values()), key)
         return without_keys_of(rows, stored, key)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:

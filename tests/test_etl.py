@@ -90,7 +90,7 @@ def test_restatement_replaces_only_days_with_late_rows(spark, data, target, ware
     before = files_in(target)
     data.add(feed_actions=[view(2, "2024-04-19", loaded_at="2024-04-20 11:30:01", os=None)])
     for _ in range(2):
-        changes = jobs.metric_cube_late_restatement(spark, data.path, target)
+        changes = jobs.metric_cube_late_restatement(spark, data.path, target=target)
         assert rows(changes.select("dimension_value", "late_rows", "old_views", "views")) == [
             ("0", 1, 1, 2),
             ("20", 1, 1, 2),
@@ -115,6 +115,15 @@ def test_a_rerun_adds_nothing(spark, odd_dir, target, job, statement):
     assert_matches_sql(job(spark, odd_dir, target=target), statement, odd_dir)
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.daily_metric_cube_backfill, jobs.unified_action_log, jobs.user_activity_daily]
+)
+def test_one_day_can_be_replaced_alone(spark, three_users, target, job):
+    everything, before = rows(job(spark, three_users, target=target)), files_in(target)
+    assert rows(job(spark, three_users, day("2024-04-21"), day("2024-04-21"), target)) == everything
+    assert ["2024-04-21" in file for file in before - files_in(target)] == [True]
+
+
 def test_first_seen_survives_a_stop_and_other_cuts(spark, odd_dir, target, fail_write):
     fail_write("user_first_seen_merges", skip=2)
     with pytest.raises(OSError):

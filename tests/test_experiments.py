@@ -9,7 +9,7 @@ import pytest
 from appvitals.plans.experiments import jobs, sql, tables
 from appvitals.plans.experiments.breakdowns import with_sequential_p
 from tests.builders import assignment, day, experiment, frame, like, view
-from tests.compare import records, rows, run_sql
+from tests.compare import files_in, records, rows, run_sql
 
 
 def _add_experiment(data, number, control, test, kind="ab"):
@@ -57,15 +57,24 @@ def test_every_verdict(spark, data):
 
 def test_a_rerun_replaces_the_row_and_lists_users_in_two_groups(spark, data, target, warehouse):
     _add_experiment(data, 1, [(1, 10)] * 3, [(2, 10)] * 3)
-    jobs.experiment_readout(spark, data.path, target)
+    jobs.experiment_readout(spark, data.path, target=target)
     data.add(
         experiment_assignments=[assignment(1, 0, 2), assignment(1, 1, None), assignment(1, 2, 0)]
     )
-    readout = jobs.experiment_readout(spark, data.path, target)
+    readout = jobs.experiment_readout(spark, data.path, target=target)
     assert rows(readout.select("experiment_id", "n_control", "n_test")) == [(1, 2, 3)]
     assert rows(warehouse.table(tables.CONFLICTS).read()) == [(1, 0)]
 
 
+@pytest.mark.parametrize("job", [jobs.experiment_readout, jobs.experiment_user_metrics])
+def test_one_experiment_can_be_replaced_alone(spark, data, target, job):
+    for number in (1, 2):
+        _add_experiment(data, number, [(1, 10), (2, 10)], [(3, 10), (5, 10)])
+    everything, before = rows(job(spark, data.path, target=target)), files_in(target)
+    assert rows(job(spark, data.path, [2], target)) == everything
+    assert ["experiment_id=1" in file for file in before & files_in(target)] == [True]
+
+
 def test_the_mixture_separates_two_planted_populations(spark, data):
     random = np.random.default_rng(6)
     rates = [0.05] * 140 + [0.5] * 60

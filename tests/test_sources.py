@@ -101,7 +101,9 @@ def test_a_day_that_was_never_committed_does_not_count(spark, warehouse):
     assert rows(table.read()) == [(MONDAY, "a", 1)]
 
 
-def test_insert_missing_completes_a_partial_write(spark, warehouse):
+@pytest.mark.parametrize("limit", [0, 1000], ids=["large batch", "small batch"])
+def test_insert_missing_completes_a_partial_write(spark, warehouse, monkeypatch, limit):
+    monkeypatch.setattr("appvitals.operators.joins.BROADCAST_BYTES", limit)
     table = warehouse.table(DAILY)
     everything = [(MONDAY, "a", 1), (MONDAY, None, 2), (TUESDAY, "b", 3)]
     table.append(frame(spark, COLUMNS, everything[1:2]))
