@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from appvitals.functions.metrics import action_counts, totals
+from appvitals.functions.metrics import action_counts, has_user, totals
 from appvitals.functions.periods import DAY, EPOCH, QUARTER_HOUR, bucket_of
 from appvitals.operators.slices import gather_users, one_at_a_time
 
 SPLITS = ("source", "os")
 SERIES = ("service", "split", "category")
+COUNTERS = ("views", "likes", "messages")
 
 
 def bucket_activity(
@@ -26,11 +27,28 @@ def bucket_activity(
 
 
 def bucket_totals(activity: DataFrame, splits: Sequence[str] = SPLITS) -> DataFrame:
-    """`users`, `views`, `likes` and `messages` of each series, in the buckets that have rows."""
+    """`users`, `views`, `likes` and `messages` of each series, in the buckets that have rows.
+
+    One row of each user is marked in every category. Distinct users then add up like any other
+    counter, and only the sums are repeated for each split.
+    """
+
+    def marked(split: str) -> Column:
+        same_user = Window.partitionBy("bucket_start", "user_id", "service", split)
+        return has_user() & (F.row_number().over(same_user.orderBy(*splits)) == 1)
+
+    marks = {f"users_by_{split}": marked(split) for split in splits}
+    cells = (
+        gather_users(activity, "bucket_start")
+        .withColumns(marks)
+        .groupBy("service", "bucket_start", *splits)
+        .agg(*totals(*COUNTERS), *[F.count_if(mark).alias(mark) for mark in marks])
+    )
+    users = F.coalesce(*[F.when(F.col("split") == s, F.col(f"users_by_{s}")) for s in splits])
     return (
-        by_category(gather_users(activity, "bucket_start"), splits)
+        by_category(cells, splits)
         .groupBy(*SERIES, "bucket_start")
-        .agg(F.count_distinct("user_id").alias("users"), *totals("views", "likes", "messages"))
+        .agg(F.sum(users).alias("users"), *totals(*COUNTERS))
     )
 
 

@@ -17,7 +17,7 @@ from appvitals.functions.periods import instant
 from appvitals.operators.joins import broadcast_if_small
 from appvitals.operators.lineage import materialize
 from appvitals.operators.slices import each_of, gather_users
-from appvitals.plans.alerts.buckets import SERIES, bucket_activity
+from appvitals.plans.alerts.buckets import COUNTERS, SERIES, bucket_activity
 from appvitals.plans.alerts.rule import ALERT_KEY, METRICS, AlertRule
 from appvitals.sources.inputs import ATTRIBUTES
 
@@ -33,7 +33,7 @@ _MIN_SURPRISE = [0.0, 2.0, 3.0, 3.5]
 # A condition is worth adding only if it raises the score by more than this.
 _CONDITION_COST = 0.1
 
-_COUNTERS = ("users", "views", "likes", "messages")
+_MEASURED = ("users", *COUNTERS)
 
 
 def root_causes(actions: DataFrame, now: datetime, rule: AlertRule, top: int) -> DataFrame:
@@ -81,15 +81,15 @@ def _segments(actions: DataFrame, now: datetime, rule: AlertRule) -> DataFrame:
         for chosen in combinations([name for name in attributes if name != split], size)
     ]
     last = F.col("bucket_start") == instant(now - rule.width)
-    before = [(total_if(~last, name) / rule.history_length).alias(name) for name in _COUNTERS]
-    after = [total_if(last, name).cast("double").alias(name) for name in _COUNTERS]
+    before = [(total_if(~last, name) / rule.history_length).alias(name) for name in _MEASURED]
+    after = [total_if(last, name).cast("double").alias(name) for name in _MEASURED]
     activity = bucket_activity(rule.recent(actions, now), attributes, rule.width, origin=now)
     return (
         gather_users(activity, "bucket_start")
         .withColumns({f"is_{name}": _condition(name) for name in attributes})
         .select("*", each_of(slices))
         .groupBy(*SERIES, "conditions", "bucket_start")
-        .agg(F.count_distinct("user_id").alias("users"), *totals("views", "likes", "messages"))
+        .agg(F.count_distinct("user_id").alias("users"), *totals(*COUNTERS))
         .groupBy(*SERIES, "conditions")
         .agg(F.struct(*before).alias("before"), F.struct(*after).alias("after"))
     )

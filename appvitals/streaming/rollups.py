@@ -18,7 +18,7 @@ from appvitals.functions.metrics import (
     totals,
 )
 from appvitals.operators.lineage import cached, materialize
-from appvitals.plans.alerts.buckets import SERIES, SPLITS, bucket_activity, bucket_totals
+from appvitals.plans.alerts.buckets import COUNTERS, SERIES, SPLITS, bucket_activity, bucket_totals
 from appvitals.plans.etl import cube
 from appvitals.plans.etl.tables import METRIC_CUBE
 from appvitals.plans.experiments.study import GROUP, days_in_experiment
@@ -50,7 +50,7 @@ class BucketRollup:
 
     def __init__(self, warehouse: Warehouse, name: str):
         key = "service string, bucket_start timestamp, source string, os string, user_id bigint"
-        self._ledger = Ledger(warehouse, f"{name}_ledger", key, ["views", "likes", "messages"])
+        self._ledger = Ledger(warehouse, f"{name}_ledger", key, COUNTERS)
         self.table = warehouse.table(tables.buckets(name))
 
     def __call__(self, actions: DataFrame, batch_id: int) -> list[date]:
