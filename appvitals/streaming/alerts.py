@@ -1,5 +1,6 @@
 """Alerts from a stream, corrected or withdrawn when late rows change the picture."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,6 @@ from pyspark.sql import functions as F
 
 from appvitals.functions.periods import DAY, as_utc, instant, on_days
 from appvitals.functions.text import joined, lines
-from appvitals.operators.lineage import materialize
 from appvitals.operators.slices import grid
 from appvitals.plans.alerts.rule import (
     ALERT,
@@ -24,11 +24,12 @@ from appvitals.streaming.rollups import BucketRollup
 
 
 class AlertWatch:
-    """A batch handler that judges the closed buckets of every day that a batch can affect.
+    """A batch handler that tests the closed buckets of every day that a batch can affect.
 
-    The journal gets an entry whenever a judgement changes, with a null value for a withdrawal, and
-    the outbox a message for each entry. Buckets are closed up to `closed_until` or, if that is
-    None, up to the moment at which the batch first runs.
+    Buckets are closed up to `closed_until` or, if that is None, up to the present. Whenever a test
+    comes out differently from before, the journal gets the alert's next revision, with a null value
+    for a withdrawal, and the outbox gets a message for it. Each of these steps adds only what is
+    missing, so a replay completes a stopped one.
     """
 
     columns = BucketRollup.columns
@@ -39,65 +40,62 @@ class AlertWatch:
         self._rule = AlertRule()
         self._buckets = BucketRollup(warehouse, "alert_buckets")
         self._journal = warehouse.table(tables.ALERT_JOURNAL)
-        self._horizon_log = warehouse.table(tables.ALERT_HORIZONS)
-        self._horizons = {
-            row.batch_id: datetime.fromisoformat(row.closed_until)
-            for row in self._horizon_log.read().orderBy(F.desc("batch_id")).take(2)
-        }
+        self._progress = warehouse.table(tables.ALERT_PROGRESS)
+        recorded = self._progress.read().agg(F.max("tested_until")).first()[0]
+        self._tested_until = recorded and recorded.astimezone(UTC)
 
     def __call__(self, actions: DataFrame, batch_id: int) -> None:
-        touched = self._buckets(actions, batch_id)
-        previous, horizon = self._advance_horizon(batch_id)
-        newly_closed = _days_between(previous.date(), horizon.date())
+        self.test_buckets(changed_days=self._buckets(actions, batch_id))
+
+    def test_buckets(self, changed_days: Sequence[date] = ()) -> None:
+        """Test the buckets that have closed since the last call, and those of `changed_days`."""
+        now = as_utc(self._closed_until or datetime.now(UTC))
+        since = self._tested_until or now
+        horizon = max(since, now)
+        newly_closed = _days_between(since.date(), horizon.date()) if horizon > since else []
         # A day's last buckets are the history of the next day's first ones.
-        days = sorted({*touched, *(day + DAY for day in touched), *newly_closed})
-        changes = materialize(self._changes(days, horizon, batch_id))
-        self._journal.replace_partitions(changes)
-        self._publish(changes)
+        days = sorted({*changed_days, *(day + DAY for day in changed_days), *newly_closed})
+        if days:
+            self._journal.append(self._revisions(days, horizon))
+            self._publish(self._journal.read_days(days))
+        if horizon != self._tested_until:
+            self._progress.append(grid(self._warehouse.spark, tested_until=[horizon]))
+            self._tested_until = horizon
 
     def standing_alerts(self) -> DataFrame:
         """The alerts that have not been withdrawn, each with its latest value."""
-        return _latest(self._journal.read()).where(F.col("current_x").isNotNull())
-
-    def _advance_horizon(self, batch_id: int) -> tuple[datetime, datetime]:
-        """The horizon of the batch before, and this one's: recorded, so that a replay reuses it."""
-        horizon = self._horizons.get(batch_id)
-        if horizon is None:
-            horizon = as_utc(self._closed_until or datetime.now(UTC))
-            entry = {"batch_id": [batch_id], "closed_until": [horizon.isoformat()]}
-            self._horizon_log.append(grid(self._warehouse.spark, **entry))
-            self._horizons[batch_id] = horizon
-        return self._horizons.pop(batch_id - 1, horizon), horizon
-
-    def _changes(self, days: list[date], horizon: datetime, batch_id: int) -> DataFrame:
-        """The journal entries that take `days` from the earlier batches' judgement to today's."""
-        day = F.to_date("bucket_start")
+        return _latest(self._journal.read()).where(F.col("current_x").isNotNull()).drop("revision")
+
+    def _revisions(self, days: list[date], horizon: datetime) -> DataFrame:
+        """The entries that bring the journal of `days` in line with the stored buckets."""
+        day, value, earlier = F.to_date("bucket_start"), F.col("current_x"), F.col("earlier_x")
         buckets = self._buckets.table.read_days({*days, *(each - DAY for each in days)})
         alerts = (
             self._rule.alerts_in(buckets)
             .withColumn("event_date", day)
             .where(on_days(days) & (F.col("bucket_start") <= instant(horizon - self._rule.width)))
         )
-        earlier = _latest(self._journal.read_days(days).where(F.col("batch_id") < batch_id)).select(
-            *ALERT_KEY, F.col("current_x").alias("earlier_x"), F.lit(True).alias("journaled")
-        )
-        return (
-            alerts.join(earlier, list(ALERT_KEY), "full")
-            .where(~F.col("current_x").eqNullSafe(F.col("earlier_x")))
-            .withColumns({"event_date": day, "batch_id": F.lit(batch_id)})
-        )
-
-    def _publish(self, changes: DataFrame) -> None:
-        follow_up = joined(alert_id(), "|update ", F.col("batch_id"))
-        key = F.when(F.col("journaled"), follow_up).otherwise(alert_id())
-        heading = F.when(F.col("earlier_x").isNull(), "Alert!").otherwise("Alert corrected")
+        known = _latest(self._journal.read_days(days)).withColumnRenamed("current_x", "earlier_x")
+        heading = F.when(earlier.isNull(), "Alert!").otherwise("Alert corrected")
         withdrawal = lines("Alert withdrawn", alert_subject(), "With the late rows it is normal")
-        text = F.when(F.col("current_x").isNull(), withdrawal).otherwise(alert_text(heading))
-        publish(self._warehouse, changes, kind=ALERT, day=F.col("event_date"), key=key, text=text)
+        entry = {
+            "event_date": day,
+            "revision": F.coalesce(F.col("revision") + 1, F.lit(0)),
+            "text": F.when(value.isNull(), withdrawal).otherwise(alert_text(heading)),
+        }
+        changes = alerts.join(known, list(ALERT_KEY), "full").where(~value.eqNullSafe(earlier))
+        return changes.withColumns(entry)
+
+    def _publish(self, entries: DataFrame) -> None:
+        revision, day = F.col("revision"), F.col("event_date")
+        key = joined(alert_id(), F.when(revision > 0, joined("|revision ", revision)).otherwise(""))
+        publish(self._warehouse, entries, kind=ALERT, day=day, key=key, text=F.col("text"))
 
 
 def _latest(journal: DataFrame) -> DataFrame:
-    return journal.groupBy(*ALERT_KEY).agg(F.max_by("current_x", "batch_id").alias("current_x"))
+    return journal.groupBy(*ALERT_KEY).agg(
+        F.max_by("current_x", "revision").alias("current_x"), F.max("revision").alias("revision")
+    )
 
 
 def _days_between(first: date, last: date) -> list[date]:

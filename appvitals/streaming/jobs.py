@@ -66,12 +66,15 @@ def stream_anomaly_alerts(
     """Test each closed quarter hour against the four before it, and publish the alerts.
 
     Alerts that late rows change are corrected or withdrawn. With `closed_until=None`, buckets close
-    by the wall clock. Returns the alerts that stand.
+    by the wall clock. A run that finds no new files still tests the buckets closed since the last,
+    so it notices a total outage; a polling run does only when rows come again. Returns the alerts
+    that stand.
     """
     warehouse = Warehouse(spark, target)
     watch = AlertWatch(warehouse, closed_until)
     actions = StreamInputs(spark, data_dir).actions().select(*watch.columns)
     run_batches(actions, watch, warehouse.stream_checkpoint("alerts"), poll_seconds)
+    watch.test_buckets()
     return watch.standing_alerts()
 
 

@@ -37,12 +37,12 @@ FEED_EVENTS = TableSpec(
 ALERT_JOURNAL = TableSpec(
     "alert_journal",
     "metric string, split string, category string, bucket_start timestamp, current_x double, "
-    "event_date date, batch_id bigint",
-    (*_BY_DAY, "batch_id"),
+    "revision int, text string, event_date date",
+    _BY_DAY,
     summary=True,
 )
 
-ALERT_HORIZONS = TableSpec("alert_horizons", "batch_id bigint, closed_until string")
+ALERT_PROGRESS = TableSpec("alert_progress", "tested_until timestamp")
 
 
 def buckets(name: str) -> TableSpec:

@@ -106,13 +106,18 @@ def test_late_rows_correct_and_withdraw_alerts(spark, data, target, warehouse, f
     assert headings == ["Alert!", "Alert corrected", "Alert withdrawn"]
 
 
-def test_a_bucket_is_judged_once_it_closes_even_if_its_day_gets_no_more_rows(spark, data, target):
+@pytest.mark.parametrize("rows_of_a_later_day", [0, 1])
+def test_a_bucket_is_tested_once_it_closes_even_if_its_day_gets_no_more_rows(
+    spark, data, target, rows_of_a_later_day
+):
     data.add(feed_actions=[view(None, "2024-04-10 12:00", source=None)])
     assert rows(jobs.stream_anomaly_alerts(spark, data.path, at("2024-04-10 12:14"), target)) == []
-    data.add(feed_actions=[view(None, "2024-04-20", source=None, os=None)])
-    assert rows(jobs.stream_anomaly_alerts(spark, data.path, at("2024-04-20"), target)) == [
-        ("views", "os", "iOS", at("2024-04-10 12:00"), 1.0)
-    ]
+    for _ in range(rows_of_a_later_day):
+        data.add(feed_actions=[view(None, "2024-04-20", source=None, os=None)])
+    for closed_until in (at("2024-04-20"), None):
+        assert rows(jobs.stream_anomaly_alerts(spark, data.path, closed_until, target)) == [
+            ("views", "os", "iOS", at("2024-04-10 12:00"), 1.0)
+        ]
 
 
 def test_live_buckets_do_not_depend_on_where_loads_are_cut(spark, data, target):
