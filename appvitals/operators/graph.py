@@ -4,6 +4,7 @@ Both store every step. That bounds the work lost with an executor, and makes the
 joins plain scans, which is what adaptive execution needs in order to split a hub's edges.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -52,38 +53,56 @@ def page_rank(
 ) -> DataFrame:
     """The `score` of each `node` of the directed edges `source`, `target`, `weight`.
 
-    Scores start equal and always sum to 1; a node without outgoing edges passes its score to all.
-    The edges are laid out once, a prolific source's in shards of about `shard_size`, and only the
-    scores move from then on.
+    Scores start equal and always sum to 1: whatever is not passed along an edge is shared by all.
+    That share is again an even spread, so the scores are always a mix of *waves*, wave n being what
+    is left of an even spread after n steps along the edges. Each wave is one join and one sum, with
+    no total needed in between. The edges are laid out once, a prolific source's in shards of about
+    `shard_size`, and only the waves move from then on.
     """
     edges = materialize(edges)
     nodes = materialize(_outflows(edges, shard_size))
-    node_count = max(nodes.count(), 1)
-    links = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
-        F.col("source").alias("node"),
-        F.pmod(F.xxhash64("target"), "shards").alias("shard"),
-        "target",
-        (damping * F.col("weight") / F.col("outflow")).alias("share"),
-    )
-    state = idle = nodes.select("node", "shards", F.lit(0.0).alias("passed"))
-    with cached(spread(links, "node", "shard").sortWithinPartitions("node", "shard")) as links:
+    waves = [nodes.select("node", "shards", F.lit(1 / max(nodes.count(), 1)).alias("mass"))]
+    with cached(_links(edges, nodes)) as links:
         for _ in range(iterations):
-            flow = _score(state, node_count) * F.col("share")
-            state = materialize(
-                state.withColumn("shard", each_between(F.lit(0), F.col("shards") - 1))
+            passed = (
+                waves[-1]
+                .withColumn("shard", each_between(F.lit(0), F.col("shards") - 1))
                 .join(links, ["node", "shard"])
-                .select(F.col("target").alias("node"), flow.alias("passed"))
-                .unionByName(idle, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("shards").alias("shards"), F.sum("passed").alias("passed"))
+                .groupBy("target", "target_shards")
+                .agg(damping * F.sum(F.col("mass") * F.col("share")))
             )
-    return state.select("node", _score(state, node_count).alias("score"))
-
-
-def _score(state: DataFrame, node_count: int) -> Column:
-    """What a node was passed along edges, and an equal part of all that was not."""
-    passed = state.agg(F.sum("passed")).first()[0] or 0.0
-    return F.col("passed") + (1 - passed) / node_count
+            waves.append(materialize(passed.toDF("node", "shards", "mass")))
+    return _mix(waves)
+
+
+def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges by source `node` and `shard`, each with its `share` of the source's outflow."""
+    targets = nodes.select("node", "shards").toDF("target", "target_shards")
+    links = (
+        edges.withColumnRenamed("source", "node")
+        .join(nodes, "node")
+        .join(targets, "target")
+        .select(
+            "node",
+            F.pmod(F.xxhash64("target"), "shards").alias("shard"),
+            *targets.columns,
+            (F.col("weight") / F.col("outflow")).alias("share"),
+        )
+    )
+    return spread(links, "node", "shard").sortWithinPartitions("node", "shard")
+
+
+def _mix(waves: list[DataFrame]) -> DataFrame:
+    """Each iteration moves every wave one step on, and starts a new one with what that loses."""
+    tagged = [wave.withColumn("wave", F.lit(number)) for number, wave in enumerate(waves)]
+    numbered = reduce(DataFrame.union, tagged)
+    mass = dict(numbered.groupBy("wave").sum("mass").collect())
+    parts = [1.0]
+    for _ in waves[1:]:
+        kept = sum(part * mass.get(number + 1, 0.0) for number, part in enumerate(parts))
+        parts = [1 - kept, *parts]
+    score = F.sum(F.col("mass") * F.lit(parts)[F.col("wave")])
+    return numbered.groupBy("node").agg(score.alias("score"))
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
