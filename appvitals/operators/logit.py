@@ -1,8 +1,8 @@
 """Ridge logistic regression on categorical factors, by Newton's method.
 
-MLlib's logistic regression cannot penalize the intercept, and needs a hundred passes to resolve the
-nearly flat directions that one coefficient per level leaves. Newton's method takes about five. The
-cells stay on the executors; only sums per coefficient come back.
+MLlib's logistic regression cannot penalize the intercept. One coefficient per level also leaves
+nearly flat directions, which slow gradient methods down but not Newton's. The cells stay on the
+executors; only sums per coefficient, or pair of them, come back.
 """
 
 from collections.abc import Callable, Sequence

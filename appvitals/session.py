@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -66,9 +67,10 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="appvitals-")
-    if context.getCheckpointDir() is None:
+    folder = folder.rstrip("/")
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def fresh_folder(spark: SparkSession) -> str:

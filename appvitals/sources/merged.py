@@ -21,7 +21,8 @@ class MergedTable:
 
     def __init__(self, warehouse: Warehouse, name: str, columns: str, merge: Merge):
         self._merge = merge
-        self._rows = warehouse.table(TableSpec(name, f"{columns}, slot int", ("slot",)))
+        slots = TableSpec(name, f"{columns}, slot int", partition_by=("slot",), rebalance=False)
+        self._rows = warehouse.table(slots)
         self._log = warehouse.table(TableSpec(f"{name}_merges", "position bigint, slot int"))
         last = self._log.read().orderBy(F.desc("position")).first()
         self.position, self._slot = last or (None, 1)

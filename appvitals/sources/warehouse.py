@@ -25,7 +25,8 @@ class TableSpec:
 
     A `summary` table holds a few aggregates per partition. Each partition is then a single file,
     which appears whole or not at all on any file system. Other tables are sized by Spark, which
-    splits large partitions into several files.
+    splits large partitions into several files. That takes a shuffle, which a table can decline
+    with `rebalance=False` if its rows already come in even parts.
     """
 
     name: str
@@ -33,6 +34,7 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     summary: bool = False
+    rebalance: bool = True
 
 
 def days_of(rows: DataFrame, column: str = "event_date") -> list[date]:
@@ -121,7 +123,7 @@ class Table:
         typed = rows.select(*as_types(self.schema))
         if spec.summary and spec.partition_by:
             typed = spread(typed, *spec.partition_by)
-        else:
+        elif spec.rebalance:
             typed = typed.hint("rebalance", *spec.partition_by)
         if spec.sort_by:
             typed = typed.sortWithinPartitions(*spec.partition_by, *spec.sort_by)

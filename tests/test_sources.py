@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from appvitals.functions.periods import last_days
+from appvitals.operators.lineage import materialize
 from appvitals.session import shared_folder
 from appvitals.sources.inputs import Inputs
 from appvitals.sources.merged import MergedTable
@@ -149,6 +150,13 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert Path(first).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_checkpoints_follow_the_setting(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    assert materialize(spark.range(3)).count() == 3
+    assert not any(tmp_path.rglob("part-*"))
+    assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
