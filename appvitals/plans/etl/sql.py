@@ -119,8 +119,9 @@ SELECT event_date, user_id,
        coalesce(received.messages, 0) AS messages_received,
        coalesce(len(sent.partners), 0) AS users_sent,
        coalesce(len(received.partners), 0) AS users_received,
-       coalesce(len([p FOR p IN sent.partners IF p IN received.partners AND p <> user_id]), 0)
-           AS users_mutual
+       coalesce(
+           len([p FOR p IN list_intersect(sent.partners, received.partners) IF p <> user_id]), 0
+       ) AS users_mutual
 FROM sent FULL JOIN received USING (event_date, user_id)
 """
 
