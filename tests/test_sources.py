@@ -55,9 +55,9 @@ def test_a_log_stored_by_day_is_pruned_and_can_be_streamed(spark, data, tmp_path
     assert stream_dedupe_feed(spark, str(tmp_path)).count() == 2
 
 
-def test_tables_can_come_from_the_catalog_in_another_format(spark, data):
+def test_tables_can_come_from_the_catalog_in_another_format(spark, data, tmp_path):
     data.add(feed_actions=[view(1, "2024-04-15 23:59:59")] * 2)
-    spark.sql("CREATE DATABASE raw")
+    spark.sql(f"CREATE DATABASE raw LOCATION '{tmp_path}/database'")
     log = spark.read.parquet(f"{data.path}/feed_actions.parquet")
     log.write.saveAsTable("raw.feed_actions", "orc")
     assert rows(Inputs(spark, "catalog:raw").feed()) == rows(Inputs(spark, data.path).feed())
