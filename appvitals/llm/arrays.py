@@ -99,6 +99,22 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_slices(data, starts, ends), np.searchsorted(starts, bounds)
 
 
+def gram_hashes(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word n-gram, with A to Z lower-cased, and each text's bounds among them.
+
+    A text of fewer than `n` words is padded to one n-gram.
+    """
+    words, bounds = word_hashes(pc.ascii_lower(texts))
+    sizes = np.diff(bounds)
+    padded = np.insert(words, np.repeat(bounds[1:], np.maximum(n - sizes, 0)), GOLDEN)
+    sizes = np.maximum(sizes, n)
+    count = len(padded) - n + 1
+    grams = padded[:count]
+    for offset in range(1, n):
+        grams = grams * GOLDEN + padded[offset : offset + count]
+    return mix(grams[ranges(bounds_of(sizes)[:-1], sizes - n + 1)]), bounds_of(sizes - n + 1)
+
+
 def word_ids(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words of the texts, each word as an index into them, and each text's bounds."""
     split = pc.ascii_split_whitespace(texts.fill_null(""))

@@ -26,16 +26,14 @@ from pyspark.sql import functions as F
 
 from appvitals.llm.arrays import (
     GOLDEN,
-    bounds_of,
     changes,
+    gram_hashes,
     group_bounds,
     mix,
     portions,
-    ranges,
     reduce_groups,
     text_chunks,
     whole_groups,
-    word_hashes,
 )
 from appvitals.llm.documents import KEY, key_columns, one_per_key, whole_text, with_same_columns
 from appvitals.llm.storage import stored
@@ -165,7 +163,8 @@ class JaccardJoin:
     def _classes_of(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
         """Each node's `content` and key, its `n_links`, and the `first` key of its class."""
         summarize = partial(_summarize_links, self.n, self.threshold)
-        forest = stored(self._tiles(docs, nodes).mapInArrow(summarize, "a long, b long, links long"))
+        tiles = self._tiles(docs, nodes)
+        forest = stored(tiles.mapInArrow(summarize, "a long, b long, links long"))
         degrees = forest.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
         placed = stored(
             nodes.join(degrees, "node", "left")
@@ -181,26 +180,13 @@ class JaccardJoin:
         return placed.join(firsts, "component")
 
 
-def _gram_hashes(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for each n-gram, and each text's bounds among them."""
-    words, bounds = word_hashes(pc.ascii_lower(texts))
-    sizes = np.diff(bounds)
-    padded = np.insert(words, np.repeat(bounds[1:], np.maximum(n - sizes, 0)), GOLDEN)
-    sizes = np.maximum(sizes, n)
-    count = len(padded) - n + 1
-    grams = padded[:count]
-    for offset in range(1, n):
-        grams = grams * GOLDEN + padded[offset : offset + count]
-    return mix(grams[ranges(bounds_of(sizes)[:-1], sizes - n + 1)]), bounds_of(sizes - n + 1)
-
-
 def _band_hashes(texts: pa.Array, n: int, bands: int, rows: int) -> pa.Array:
     """Each text's MinHash signature, with the rows of each band hashed into one number."""
     numbers = np.arange(1, bands * rows + 1, dtype=np.uint64)
     factors = (mix(numbers * GOLDEN).astype(np.uint32) | 1).reshape(bands, rows)
     result = np.empty((len(texts), bands), np.uint64)
     for chunk in text_chunks(texts):
-        grams, bounds = _gram_hashes(texts[chunk], n)
+        grams, bounds = gram_hashes(texts[chunk], n)
         # Odd factors permute the odd 32-bit numbers.
         grams = grams.astype(np.uint32) | 1
         permuted = np.empty_like(grams)
@@ -262,8 +248,8 @@ def _verified_links(batches: Iterable[pa.RecordBatch], n: int, threshold: float)
             yield rows, *_links_in(rows, ends - ends[0], n, threshold)
 
 
-def _links_in(rows: pa.RecordBatch, tiles: np.ndarray, n: int, threshold: float) -> list[np.ndarray]:
-    grams, bounds = _gram_hashes(rows["text"], n)
+def _links_in(rows: pa.RecordBatch, tiles: np.ndarray, n: int, threshold: float) -> list:
+    grams, bounds = gram_hashes(rows["text"], n)
     sets = [np.sort(grams[start:end]) for start, end in pairwise(bounds)]
     sets = [own[changes(own)] for own in sets]
     bands = rows["bands"].flatten().to_numpy().reshape(len(rows), -1)

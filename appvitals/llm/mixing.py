@@ -7,7 +7,7 @@ Biometrika 1998) two undecided documents instead trade expected words at random
 is certain. That keeps each document's expectation as well as their sum.
 
 The duels run in a tree. Every node reduces some 64 undecided documents of a source to one, so no
-task sees much of even the largest source, and each source ends within half a document of its target.
+task sees much of even the largest source. Each source ends within half a document of its target.
 """
 
 from collections.abc import Sequence

@@ -11,7 +11,18 @@ from appvitals.llm import mixing
 from appvitals.llm.decontamination import mark_contamination
 from appvitals.llm.jaccard import JaccardJoin
 from appvitals.llm.line_dedup import dedup_lines
+from appvitals.llm.neighbours import NeighbourIndex
+from appvitals.llm.quality import QualityModel
+from appvitals.llm.substring_dedup import dedup_substrings
+from appvitals.llm.suffix_dedup import dedup_suffixes
 from appvitals.llm.token_counts import UnigramVocabulary, count_tokens
+from appvitals.llm.toxicity import ToxicityModel
+
+# A classifier predicts label 1 from this score on.
+THRESHOLD = 0.3
+
+# For each label: the number of folds by the checksum of the id, and the one that is held out.
+_HELD_OUT = {"quality": (5, 0), "toxic": (4, 2)}
 
 # The mix: the sources take these weights in turn and share this multiple of all words.
 MIX_WEIGHTS, MIX_BUDGET = (5, 2, 1), 1.5
@@ -27,6 +38,26 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin().classes(read_table(spark, data_dir, "documents"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten nearest embeddings of each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    found = NeighbourIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
+    return found.orderBy("query_id", "rank")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 35 words or more that occurs twice."""
+    deduped = dedup_substrings(read_table(spark, data_dir, "documents"))
+    return deduped.select("doc_id", "n_words", "n_removed", _digest("kept_text"))
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all but the first occurrence of every string of 100 bytes or more."""
+    deduped = dedup_suffixes(read_table(spark, data_dir, "documents"))
+    n_spans = F.size("removed_spans").cast("long").alias("n_spans")
+    return deduped.select("doc_id", "n_bytes", "n_removed", n_spans, _digest("kept_bytes"))
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for each document which benchmark items it quotes, and with how many words."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -61,6 +92,26 @@ def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = No
     return counted.select("doc_id", "n_tokens")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality, with a fifth of the labels held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = QualityModel.fit(docs, training_labels(spark, data_dir, "quality"))
+    return _predictions(model.score(docs), "quality")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity, with a quarter of the labels held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = ToxicityModel.fit(docs, training_labels(spark, data_dir, "toxic"))
+    return _predictions(model.score(docs), "toxic")
+
+
+def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """One column of the labels as `label`, without the rows that are held out for it."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(label))
+    return labels.select("doc_id", F.col(label).alias("label"))
+
+
 def mix_plan(docs: DataFrame) -> DataFrame:
     """Plan the standard mix of some documents."""
     sizes = mixing.measure(docs)
@@ -69,3 +120,13 @@ def mix_plan(docs: DataFrame) -> DataFrame:
 
 def _digest(column: str) -> Column:
     return F.sha2(column, 256).alias("kept_sha256")
+
+
+def _held_out(label: str) -> Column:
+    folds, fold = _HELD_OUT[label]
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _predictions(scored: DataFrame, label: str) -> DataFrame:
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out(label).alias("held_out"), "score", predicted)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from appvitals.operators.lineage import as_scratch_table
+from appvitals.session import fresh_folder
 
 _WHILE_STORING = {
     # Once a step's result is safe, its shuffle files only take up the executors' disks.
@@ -36,3 +37,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fresh_folder_uri(spark: SparkSession) -> str:
+    """An unused path in the shared folder, with the scheme that a task needs to open it itself."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(fresh_folder(spark))
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system.makeQualified(path).toUri().toASCIIString()

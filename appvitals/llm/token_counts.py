@@ -111,7 +111,7 @@ class TokenCounter:
         segments = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
         segments = segments.dictionary_encode()
         counts = [
-            self._remembered(segment) if len(segment) <= _REMEMBERED_LENGTH else self._viterbi(segment)
+            (self._remembered if len(segment) <= _REMEMBERED_LENGTH else self._viterbi)(segment)
             for segment in segments.dictionary.to_numpy(zero_copy_only=False)
         ]
         each = np.array(counts, np.int64)[segments.indices.to_numpy()]
