@@ -35,6 +35,9 @@ _GRAM_SIZES = (2, 3, 4)
 # A word pair is told from the others of its text by this many bits of its hash.
 _PAIR_BITS = 40
 
+# The output layer is in every step, and would collapse if it learned as fast as the vectors do.
+_OUTPUT_PACE = 0.003
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -52,8 +55,8 @@ class QualityModel:
         max_rows: int = 5_000,
         max_bytes: int = 1 << 25,
         dimensions: int = 8,
-        steps: int = 25_000,
-        learning_rate: float = 0.2,
+        steps: int = 20_000,
+        learning_rate: float = 3.0,
         seed: int = 0,
     ) -> "QualityModel":
         """Learn from at most `max_rows` labelled texts and `max_bytes`, as `labelled_sample` draws.
@@ -100,8 +103,9 @@ class QualityModel:
         # Scaled like this, a step moves the average of a long text as far as that of a short one.
         steps = shares * (rate / (shares @ shares))
         self.vectors[rows] = own - np.outer(steps, self.weights @ error)
-        self.weights[:] -= np.outer(hidden * (rate / (1 + hidden @ hidden)), error)
-        self.biases[:] -= rate * error
+        error *= rate * _OUTPUT_PACE
+        self.weights[:] -= np.outer(hidden / (1 + hidden @ hidden), error)
+        self.biases[:] -= error
 
 
 class _Features:
