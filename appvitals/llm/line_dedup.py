@@ -32,7 +32,12 @@ from appvitals.session import fresh_folder
 
 MIN_KEY_LENGTH = 10
 
-_TRUST_SORTED_FILES = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+# Read runs bucket by bucket and rely on their order; each bucket is then written as one file again.
+_BY_SORTED_BUCKET = {
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    "spark.sql.unionOutputPartitioning": "false",
+}
 
 
 def dedup_lines(docs: DataFrame, min_length: int = MIN_KEY_LENGTH, batches: int = 4) -> DataFrame:
@@ -130,7 +135,7 @@ class LineIndex:
                 )
             else:
                 writer = content().write.bucketBy(self.buckets, "hash").sortBy("hash")
-                with settings(self.spark, _TRUST_SORTED_FILES):
+                with settings(self.spark, _BY_SORTED_BUCKET):
                     writer.saveAsTable(table, "parquet", path=f"{place}/{table}-{self.buckets}")
             return self.spark.table(table)
         finally:

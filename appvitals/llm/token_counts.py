@@ -7,6 +7,8 @@ tokenizers of SentencePiece and Hugging Face:
 - Among paths of equal score, the one whose last piece starts first wins.
 - A character that is no piece is unknown, and scores 10 below the worst piece.
 - With byte fallback it costs a token per UTF-8 byte. Otherwise adjacent unknowns are one token.
+- Scores add up in double precision. SentencePiece uses single precision, and so misses the best
+  path where a vocabulary's scores differ by many orders of magnitude.
 
 No piece spans two characters that are not adjacent in some piece. Texts are cut at such places,
 which changes no path, and a task solves each distinct segment only once.

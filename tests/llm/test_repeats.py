@@ -105,16 +105,18 @@ def test_the_suffix_job_matches_brute_force_on_the_sample(spark, sample_dir):
 
 
 @given(
-    st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=12).map(bytes), min_size=1, max_size=8),
+    st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=9).map(bytes), min_size=1, max_size=9),
     st.sampled_from([2, 7, 1000]),
 )
 @settings(deadline=None, max_examples=60)
 def test_the_transform_equals_that_of_sorted_suffixes(tmp_path_factory, strings, block):
     folder = tmp_path_factory.mktemp("transform")
     built = build_transform(*flat_bytes(pa.array(strings)), str(folder), block)
-    suffixes = sorted((s[at:], -len(s), i, at) for i, s in enumerate(strings) for at in range(len(s) + 1))
+    suffixes = sorted(
+        (s[at:], -len(s), i, at) for i, s in enumerate(strings) for at in range(len(s) + 1)
+    )
     texts = [suffix[0] for suffix in suffixes]
-    assert built.common.tolist() == [len(os.path.commonprefix(p)) for p in zip([b"", *texts], texts)]
+    assert list(built.common) == [len(os.path.commonprefix(p)) for p in zip([b"", *texts], texts)]
     successors = built.successors()
     for row, (text, _, i, at) in enumerate(suffixes):
         assert built.symbols[row] == strings[i][at - 1] if at else built.whole[i] == row
