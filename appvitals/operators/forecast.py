@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A straight trend holds for some weeks only, so by default forecasts learn from the last eight.
 HISTORY_DAYS = 56
 
 # The standard deviation of normal noise per unit of its median absolute deviation.
@@ -14,8 +15,8 @@ _MAD_TO_SIGMA = 1.4826
 def fit_weekly_trend(days: DataFrame, series: Sequence[str], value: str) -> DataFrame:
     """Fit `(level + slope * day_n) * factor`, with one row and one factor per series and weekday.
 
-    `day_n` counts from the first day to be forecast; only the eight weeks before that are used, and
-    the last of them sets the height of the curve. The parts are medians, so that an outage or a
+    `day_n` counts from the first day to be forecast; all given days before that are used, and
+    their last week sets the height of the curve. The parts are medians, so that an outage or a
     campaign does not bend the fit. `error` is the standard deviation of a usual day around the fit,
     as a fraction of it.
     """
@@ -24,7 +25,7 @@ def fit_weekly_trend(days: DataFrame, series: Sequence[str], value: str) -> Data
     ratio = F.try_divide(observed, _trend())
     last_week = F.coalesce(F.median(F.when(day >= -7, residual)).over(whole), F.lit(1.0))
     return (
-        days.where(day.between(-HISTORY_DAYS, -1))
+        days.where(day < 0)
         .withColumns({"week": F.floor(day / 7), "weekday": F.pmod(day, F.lit(7))})
         .repartition(*series)
         .withColumns({"typical": F.median(observed).over(week), "middle": F.avg(day).over(week)})

@@ -1,145 +1,122 @@
-"""Ridge logistic regression on categorical factors, by Newton's method.
+"""Ridge logistic regression on categorical factors, by Newton steps with a block Hessian.
 
 MLlib's logistic regression cannot penalize the intercept. One coefficient per level also leaves
-nearly flat directions, which slow gradient methods down but not Newton's. The cells stay on the
-executors; only sums per coefficient, or pair of them, come back.
+nearly flat directions, which slow gradient methods down but not Newton's. Those directions run
+through the commonest levels, so they form one block that is solved jointly. Every other level is so
+rare that the penalty dominates it, and is a block of its own. Cells, levels and coefficients all
+stay in tables; only the joint block, whose size is fixed, is fetched.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.functions.constants import constant
-from appvitals.operators.lineage import cached, materialize
+from appvitals.functions.metrics import totals
+from appvitals.operators.lineage import as_scratch_table
 from appvitals.operators.slices import each_of
 
-# Up to this many coefficients the Hessian is fetched and solved directly. Beyond it, it is never
-# formed: conjugate gradients ask Spark for its product with one vector at a time.
-DIRECT_SOLVE_LIMIT = 1000
+JOINT_LEVELS = 1000
 
-_MAX_PASSES = 100
-_STEP_TOLERANCE = 1e-7
+_MAX_PASSES = 200
+_STEP_TOLERANCE = 1e-8
 
 
 class _Expansion(NamedTuple):
+    """The penalized loss of a model, the model with each level's `step`, and the longest step."""
+
     loss: float
-    step: np.ndarray
+    model: DataFrame
+    longest: float
 
 
 def ridge_logit(
-    cells: DataFrame, factors: Sequence[str], penalty: float, direct_limit: int = DIRECT_SOLVE_LIMIT
+    cells: DataFrame, factors: Sequence[str], penalty: float, joint_levels: int = JOINT_LEVELS
 ) -> DataFrame:
     """Fit the chance of success to cells with the columns `successes`, `trials` and the factors.
 
     Minimizes the log loss per trial plus `penalty` times the sum of all squared coefficients.
     Returns `factor`, `level`, the `trials` that the level applies to and its `coefficient`. A null
-    level has none; the intercept is the factor 'intercept' with the level 'all'.
+    level has none; the intercept is the factor 'intercept' with the level 'all'. `joint_levels`
+    affects the number of steps, but not where they lead.
     """
-    spark = cells.sparkSession
-    names = ["intercept", *factors]
-    texts = [F.lit("all").alias("intercept"), *[F.col(name).cast("string") for name in factors]]
-    cells = materialize(cells.select(*texts, "successes", "trials"))
-    levels = (
-        cells.select(each_of([{"factor": F.lit(n), "level": F.col(n)} for n in names]), "trials")
-        .where(F.col("level").isNotNull())
-        .groupBy("factor", "level")
-        .agg(F.sum("trials").alias("trials"))
-        .toArrow()
-    )
-    beta = np.zeros(len(levels))
-    if len(levels):
-        numbered = spark.createDataFrame(levels.append_column("term", pa.array(range(len(levels)))))
-        all_trials = max(levels["trials"].to_pylist())
-        with cached(_design(cells, names, numbered, all_trials)) as design:
-            beta = _minimize(lambda b: _expand(design, b, penalty, len(b) <= direct_limit), beta)
-    return spark.createDataFrame(levels.append_column("coefficient", pa.array(beta)))
-
-
-def _design(
-    cells: DataFrame, names: Sequence[str], levels: DataFrame, all_trials: int
-) -> DataFrame:
-    """Each cell as the numbers of its coefficients, with its counts as shares of all trials."""
-    for name in names:
-        lookup = levels.where(F.col("factor") == name).select("level", "term")
-        cells = cells.join(lookup.toDF(name, f"term_{name}"), name, "left")
-    return cells.select(
-        F.array_compact(F.array(*[f"term_{name}" for name in names])).alias("terms"),
-        *[(F.col(count) / all_trials).alias(count) for count in ("successes", "trials")],
-    )
-
-
-def _minimize(expand: Callable[[np.ndarray], _Expansion], beta: np.ndarray) -> np.ndarray:
-    """Take Newton steps, halving any that would raise the loss."""
-    loss, step = expand(beta)
+    texts = {"intercept": F.lit("all")} | {name: F.col(name).cast("string") for name in factors}
+    terms = each_of([{"factor": F.lit(name), "level": text} for name, text in texts.items()])
+    numbered = cells.withColumn("cell", F.monotonically_increasing_id())
+    design = as_scratch_table(numbered.select("cell", "successes", "trials", terms).dropna())
+    levels = design.groupBy("factor", "level").agg(*totals("trials"))
+    commonest = levels.orderBy(F.desc("trials"), "factor", "level").limit(joint_levels).toArrow()
+    model = levels.withColumn("coefficient", F.lit(0.0))
+    if len(commonest) == 0:
+        return model
+    places = commonest.drop_columns("trials").append_column("place", [np.arange(len(commonest))])
+    model = model.join(cells.sparkSession.createDataFrame(places), ["factor", "level"], "left")
+    all_trials = commonest["trials"][0].as_py()
+
+    reached, length = _expand(design, model, all_trials, penalty), 1.0
     for _ in range(_MAX_PASSES):
-        if np.abs(step).max() < _STEP_TOLERANCE:
-            return beta + step
-        trial = expand(beta + step)
-        if trial.loss <= loss + 1e-12:
-            beta, (loss, step) = beta + step, trial
+        moved = F.col("coefficient") + length * F.col("step")
+        model = reached.model.withColumn("coefficient", moved).select(*model.columns)
+        if reached.longest * length < _STEP_TOLERANCE:
+            return model.drop("place")
+        trial = _expand(design, model, all_trials, penalty)
+        if trial.loss <= reached.loss + 1e-14:
+            reached, length = trial, 1.0
         else:
-            step = step / 2
+            length /= 2
     raise ArithmeticError("the logistic regression did not converge")
 
 
-def _expand(design: DataFrame, beta: np.ndarray, penalty: float, direct: bool) -> _Expansion:
-    """The penalized loss at `beta` and the Newton step from there."""
+def _expand(design: DataFrame, model: DataFrame, all_trials: int, penalty: float) -> _Expansion:
+    sums = as_scratch_table(_derivatives(design, model, all_trials))
+    descent = -(F.col("slope") + 2 * penalty * F.col("coefficient"))
+    alone = descent / (F.col("curvature") + 2 * penalty)
+    joint = F.col("place").isNotNull()
+    loss, longest_alone, block = sums.agg(
+        F.sum(F.col("loss") + penalty * F.col("coefficient") ** 2),
+        F.max(F.when(joint, 0.0).otherwise(F.abs(alone))),
+        F.sort_array(F.collect_list(F.when(joint, F.struct("place", descent, "others", "shared")))),
+    ).first()
+    hessian = 2 * penalty * np.eye(len(block))
+    for place, _, others, shared in block:
+        hessian[place, others] += shared
+    steps = np.linalg.solve(hessian, [row[1] for row in block])
+    step = F.coalesce(constant(steps.tolist(), "array<double>")[F.col("place")], alone)
+    return _Expansion(loss, sums.withColumn("step", step), max(longest_alone, np.abs(steps).max()))
+
+
+def _derivatives(design: DataFrame, model: DataFrame, all_trials: int) -> DataFrame:
+    """Add each level's share of the `loss`, and the `slope` and `curvature` along it.
+
+    A level of the joint block also gets the curvature that is `shared` with the `others` in it.
+    """
     eta, trials, successes = F.col("eta"), F.col("trials"), F.col("successes")
     chance = 1 / (1 + F.exp(-eta))
     softplus = F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
-    scored = design.withColumn("eta", _dot(beta)).select(
-        "terms",
-        ((trials * softplus - successes * eta) / F.size("terms")).alias("loss"),
-        (trials * chance - successes).alias("slope"),
-        (trials * chance * (1 - chance)).alias("curvature"),
-    )
-    sums = (
-        scored.withColumn("row", F.explode("terms"))
-        .withColumn("column", F.explode("terms") if direct else F.col("row"))
-        .groupBy("row", "column")
-        .agg(*[F.sum(name).alias(name) for name in ("loss", "slope", "curvature")])
-        .toArrow()
-        .to_pandas()
+    parts = {
+        "loss": (trials * softplus - successes * eta) / F.size("terms"),
+        "slope": trials * chance - successes,
+        "curvature": trials * chance * (1 - chance),
+    }
+    partners = F.when(F.col("term.place").isNotNull(), F.array_compact("terms.place"))
+    own = F.col("term.place").eqNullSafe(F.col("other"))
+    terms = model.select("factor", "level", F.struct("*").alias("term"))
+    return (
+        design.join(terms, ["factor", "level"])
+        .groupBy("cell", "successes", "trials")
+        .agg(F.sum("term.coefficient").alias("eta"), F.collect_list("term").alias("terms"))
+        .withColumns({name: part / all_trials for name, part in parts.items()})
+        .withColumn("term", F.explode("terms"))
+        .withColumn("other", F.explode_outer(partners))
+        .groupBy("term", "other")
+        .agg(*totals(*parts))
+        .groupBy("term")
+        .agg(
+            *[F.sum(F.when(own, F.col(name))).alias(name) for name in parts],
+            F.collect_list(F.struct("other", "curvature")).alias("pairs"),
+        )
+        .selectExpr("term.*", *parts, "pairs.other AS others", "pairs.curvature AS shared")
     )
-    diagonal = sums[sums["row"] == sums["column"]].sort_values("row")
-    loss = diagonal["loss"].sum() + penalty * beta @ beta
-    descent = -(diagonal["slope"].to_numpy() + 2 * penalty * beta)
-    if direct:
-        hessian = 2 * penalty * np.eye(len(beta))
-        hessian[sums["row"], sums["column"]] += sums["curvature"]
-        return _Expansion(loss, np.linalg.solve(hessian, descent))
-
-    def times_hessian(vector: np.ndarray) -> np.ndarray:
-        parts = scored.select((F.col("curvature") * _dot(vector)).alias("part"), "terms")
-        product = parts.select("part", F.explode("terms").alias("row")).groupBy("row").sum("part")
-        return product.toArrow().sort_by("row")[1].to_numpy() + 2 * penalty * vector
-
-    scale = diagonal["curvature"].to_numpy() + 2 * penalty
-    return _Expansion(loss, _conjugate_gradients(times_hessian, descent, scale))
-
-
-def _dot(vector: np.ndarray) -> Column:
-    """The sum of `vector` over a cell's terms."""
-    values = constant(vector.tolist(), "array<double>")
-    return F.aggregate("terms", F.lit(0.0), lambda total, term: total + values[term])
-
-
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
-) -> np.ndarray:
-    """Solve `multiply(x) = target` to three digits, preconditioned by the diagonal `scale`."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / scale
-    size = residual @ direction
-    goal = size * 1e-6
-    while size > goal:
-        product = multiply(direction)
-        length = size / (direction @ product)
-        solution, residual = solution + length * direction, residual - length * product
-        size, previous = residual @ (residual / scale), size
-        direction = residual / scale + size / previous * direction
-    return solution

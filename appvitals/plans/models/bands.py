@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from appvitals.functions.metrics import PLATFORMS, SERVICES, has_user
 from appvitals.functions.periods import DAY, QUARTER_HOUR, bucket_of, last_days
-from appvitals.operators.forecast import HISTORY_DAYS, fit_weekly_trend, with_forecast
+from appvitals.operators.forecast import fit_weekly_trend, with_forecast
 from appvitals.operators.lineage import materialize
 from appvitals.operators.slices import grid
 from appvitals.plans.models.forecasts import HORIZON_DAYS
@@ -19,7 +19,9 @@ _SLOTS = DAY // QUARTER_HOUR
 _BURST = 4
 
 
-def last_week_bands(actions: DataFrame, run_date: date, sigmas: float) -> DataFrame:
+def last_week_bands(
+    actions: DataFrame, run_date: date, sigmas: float, history_days: int
+) -> DataFrame:
     """Every quarter hour of the last seven days, with a band learned from the days before them.
 
     `expected` is the day's forecast load times the quarter hour's usual share of a day. The band
@@ -27,7 +29,7 @@ def last_week_bands(actions: DataFrame, run_date: date, sigmas: float) -> DataFr
     the day as a whole being off.
     """
     start = F.lit(run_date - HORIZON_DAYS * DAY)
-    recent = last_days(run_date, HISTORY_DAYS + HORIZON_DAYS)
+    recent = last_days(run_date, history_days + HORIZON_DAYS)
     minute_of_day = F.hour("bucket_start") * 60 + F.minute("bucket_start")
     buckets = materialize(
         actions.where(recent & has_user() & F.col("os").isin(*PLATFORMS))

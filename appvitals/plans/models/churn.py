@@ -16,18 +16,17 @@ from appvitals.plans.audience.cohorts import DEPARTURE_DAYS, user_histories
 # A user is scored if they were active within this many days before the cutoff.
 ACTIVE_DAYS = 28
 
-_TRAINING_CUTOFFS = 4
 _FEATURES = ["log_idle_days", "missed_days", "log_pace", "log_span", "paid"]
 
 
-def scores(actions: DataFrame, run_date: date) -> DataFrame:
+def scores(actions: DataFrame, run_date: date, training_weeks: int) -> DataFrame:
     """Score the users as of two weeks before `run_date`, beside whether they then `departed`.
 
-    The model learns from weekly cutoffs whose outcomes were all known by then, so the last two
-    weeks are a true hold-out.
+    The model learns from the last `training_weeks` weekly cutoffs whose outcomes were all known by
+    then, so the last two weeks are a true hold-out.
     """
     cutoff = run_date - DEPARTURE_DAYS * DAY
-    earlier = [cutoff - (DEPARTURE_DAYS + 7 * week) * DAY for week in range(_TRAINING_CUTOFFS)]
+    earlier = [cutoff - (DEPARTURE_DAYS + 7 * week) * DAY for week in range(training_weeks)]
     histories = materialize(user_histories(actions.where(before(run_date))))
     # The features are small counts, so all users fall into a few thousand weighted cases at most.
     # In a fixed order they always give the same model.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from appvitals.functions.distributions import Z_95
 from appvitals.functions.metrics import APP, SERVICES, each_service, has_user
 from appvitals.functions.periods import DAY, before, each_between, last_days
-from appvitals.operators.forecast import HISTORY_DAYS, fit_weekly_trend, with_forecast
+from appvitals.operators.forecast import fit_weekly_trend, with_forecast
 from appvitals.operators.lineage import materialize
 from appvitals.operators.slices import gather_users, grid
 
@@ -28,10 +28,10 @@ def daily_users(actions: DataFrame) -> DataFrame:
     )
 
 
-def last_week_forecast(actions: DataFrame, run_date: date) -> DataFrame:
+def last_week_forecast(actions: DataFrame, run_date: date, history_days: int) -> DataFrame:
     """The last seven days' users beside a forecast that knew only the days before them."""
     start = F.lit(run_date - HORIZON_DAYS * DAY)
-    recent = actions.where(last_days(run_date, HISTORY_DAYS + HORIZON_DAYS))
+    recent = actions.where(last_days(run_date, history_days + HORIZON_DAYS))
     days = materialize(daily_users(recent).withColumn("day_n", F.datediff("event_date", start)))
     week = grid(actions.sparkSession, service=[*SERVICES, APP], day_n=range(HORIZON_DAYS))
     return (
@@ -43,7 +43,7 @@ def last_week_forecast(actions: DataFrame, run_date: date) -> DataFrame:
 
 
 def campaign_impact(
-    actions: DataFrame, campaigns: DataFrame, run_date: date, days: int
+    actions: DataFrame, campaigns: DataFrame, run_date: date, days: int, history_days: int
 ) -> DataFrame:
     """The app's users on each finished day of the first `days` from each campaign on.
 
@@ -55,7 +55,7 @@ def campaign_impact(
     campaign, day_n = ["campaign_id"], F.col("day_n")
     app = daily_users(actions.where(before(run_date))).where(F.col("service") == APP)
     around = materialize(
-        campaigns.withColumn("day_n", each_between(F.lit(-HISTORY_DAYS), F.lit(days - 1)))
+        campaigns.withColumn("day_n", each_between(F.lit(-history_days), F.lit(days - 1)))
         .withColumn("event_date", F.col("campaign_date") + day_n)
         .where(before(run_date))
         .join(app, "event_date", "left")

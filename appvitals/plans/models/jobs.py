@@ -6,35 +6,56 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from appvitals.defaults import RUN_DATE
+from appvitals.operators.forecast import HISTORY_DAYS
 from appvitals.plans.models import bands, churn, forecasts, like_odds, segments
 from appvitals.sources.inputs import Inputs
 
 
 def active_users_forecast(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, history_days: int = HISTORY_DAYS
 ) -> DataFrame:
-    """Forecast last week's daily users from the weeks before it, beside the actual figures."""
-    return forecasts.last_week_forecast(Inputs(spark, data_dir).actions(), run_date)
+    """Forecast last week's daily users from the `history_days` before it, beside the actual."""
+    return forecasts.last_week_forecast(Inputs(spark, data_dir).actions(), run_date, history_days)
 
 
 def campaign_audience_impact(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, days: int = 14
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    days: int = 14,
+    history_days: int = HISTORY_DAYS,
 ) -> DataFrame:
-    """Estimate the extra daily users that each ad campaign brought, against a model without it."""
+    """Estimate the extra daily users that each ad campaign brought, against a model without it.
+
+    The model learns from the `history_days` before the campaign.
+    """
     inputs = Inputs(spark, data_dir)
-    return forecasts.campaign_impact(inputs.actions(), inputs.table("ad_campaigns"), run_date, days)
+    campaigns = inputs.table("ad_campaigns")
+    return forecasts.campaign_impact(inputs.actions(), campaigns, run_date, days, history_days)
 
 
 def learned_alert_bands(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, sigmas: float = 2.5
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    sigmas: float = 2.5,
+    history_days: int = HISTORY_DAYS,
 ) -> DataFrame:
-    """Learn the normal range of 15-minute active users, and test last week against it."""
-    return bands.last_week_bands(Inputs(spark, data_dir).actions(), run_date, sigmas)
+    """Learn the normal range of 15-minute active users, and test last week against it.
+
+    The range is learned from the `history_days` before that week.
+    """
+    return bands.last_week_bands(Inputs(spark, data_dir).actions(), run_date, sigmas, history_days)
 
 
-def churn_scores(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Learn which active users are about to leave, and set the scores beside what happened."""
-    return churn.scores(Inputs(spark, data_dir).actions(), run_date)
+def churn_scores(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, training_weeks: int = 4
+) -> DataFrame:
+    """Learn which active users are about to leave, and set the scores beside what happened.
+
+    `training_weeks` bounds the labelled rows: one per active user for each of that many weeks.
+    """
+    return churn.scores(Inputs(spark, data_dir).actions(), run_date, training_weeks)
 
 
 def audience_segments(spark: SparkSession, data_dir: str, kinds: int = 5) -> DataFrame:

@@ -169,11 +169,11 @@ def test_adjusted_p_ignores_nulls_and_keeps_ties_equal(spark):
     assert adjusted == pytest.approx([0.04, 0.045, 0.045, 0.045, None])
 
 
-@pytest.mark.parametrize("direct_limit", [1000, 0], ids=["direct", "conjugate gradients"])
-def test_ridge_logit_reaches_the_minimum(spark, direct_limit):
+@pytest.mark.parametrize("joint_levels", [1000, 4], ids=["one block", "a level apart"])
+def test_ridge_logit_reaches_the_minimum(spark, joint_levels):
     cells = [("x", 1, 0, 900), ("x", 2, 30, 100), ("y", None, 50, 50), (None, 2, 1, 7)]
     table = frame(spark, "a string, b int, successes bigint, trials bigint", cells)
-    fit = records(ridge_logit(table, ["a", "b"], 0.0005, direct_limit))
+    fit = records(ridge_logit(table, ["a", "b"], 0.0005, joint_levels))
     terms = [{("intercept", "all"), ("a", a), ("b", str(b))} for a, b, *_ in cells]
     design = np.array([[(row["factor"], row["level"]) in cell for row in fit] for cell in terms])
     successes, trials = np.array([cell[2:] for cell in cells]).T
