@@ -11,7 +11,7 @@ from types import UnionType
 from typing import get_args, get_origin
 
 from appvitals.catalog import JOBS
-from appvitals.functions.periods import DAY, EPOCH, QUARTER_HOUR
+from appvitals.functions.periods import DAY, last_quarter_hour
 from appvitals.session import build_session
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -20,6 +20,7 @@ _HELP = {
     "run_date": "the day of the run, which is still unfinished (default: today, UTC)",
     "run_instant": "the moment of the run (default: the last quarter hour, UTC)",
     "closed_until": "buckets that end later are still open (default: now)",
+    "replay_until": "judge the ticks up to this moment and stop (default: follow the wall clock)",
     "examined_date": "the day to explain (default: yesterday, UTC)",
     "first_date": "the first day to process (default: the start of the logs)",
     "last_date": "the last day to process (default: the end of the logs)",
@@ -53,7 +54,8 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
         command.add_argument("--output", help="save the result as Parquet in this new folder")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter, now)
+            if parameter.kind is not parameter.KEYWORD_ONLY:
+                _add_option(command, parameter, now)
     return parser
 
 
@@ -66,7 +68,8 @@ def _add_option(
         "run_date": now.date(),
         "examined_date": now.date() - DAY,
         # A retry within the same quarter hour then judges, and publishes, the same bucket.
-        "run_instant": now - (now - EPOCH) % QUARTER_HOUR,
+        "run_instant": last_quarter_hour(now),
+        "replay_until": None,
         "closed_until": None if container is UnionType else now,
     }
     command.add_argument(

@@ -9,4 +9,5 @@ from datetime import date, datetime
 RUN_DATE = date(2024, 4, 22)
 RUN_INSTANT = datetime(2024, 4, 22, 20, 2, 17)
 CLOSED_UNTIL = datetime(2024, 4, 22, 20, 30)
+REPLAY_UNTIL = datetime(2024, 4, 22, 22)
 EXAMINED_DATE = date(2024, 3, 27)

@@ -86,9 +86,9 @@ def ctr_percent() -> Column:
     return ctr() * 100
 
 
-def rounded_ctr_percent() -> Column:
+def rounded_ctr_percent(likes: Column | str = "likes", views: Column | str = "views") -> Column:
     """`ctr_percent` to two places, ties going to the even digit."""
-    return F.rint(ctr_percent() * 100) / 100
+    return F.rint(F.try_divide(likes, views) * 100 * 100) / 100
 
 
 def relative_change(value: Column, base: Column) -> Column:

@@ -1,6 +1,6 @@
 """Days, weeks and time buckets, all in UTC."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -21,6 +21,16 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def last_quarter_hour(moment: datetime) -> datetime:
+    """The start of the clock's quarter hour that holds a moment."""
+    return as_utc(moment) - (as_utc(moment) - EPOCH) % QUARTER_HOUR
+
+
+def days_between(first: date, last: date) -> list[date]:
+    """All dates from `first` to `last`, both included."""
+    return [first + number * DAY for number in range((last - first).days + 1)]
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal that does not depend on the zone of the Python process."""
     return F.lit(as_utc(moment))
@@ -42,9 +52,12 @@ def between_dates(first: date | None, last: date | None) -> Column:
     return from_first & (F.col("event_date") <= last if last else F.lit(True))
 
 
-def on_days(days: Sequence[date]) -> Column:
+def on_days(days: Collection[date]) -> Column:
     """True for rows of the given dates; the redundant range is the part that a scan can use."""
-    return F.col("event_date").between(min(days), max(days)) & F.col("event_date").isin(*days)
+    if not days:
+        return F.lit(False)
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.col("event_date").between(min(days), max(days)) & F.expr(f"event_date IN ({listed})")
 
 
 def during(start: datetime, end: datetime) -> Column:

@@ -47,9 +47,16 @@ def narrowed_to_keys_of(
 ) -> DataFrame:
     """Drop most rows of `large` that cannot match one of the `count` rows of `few`, unshuffled.
 
-    Only 64-bit hashes of the keys are broadcast. If even those are too many, nothing is dropped.
+    Only 64-bit hashes of the keys are broadcast. If even those are too many, they are folded into a
+    bitmap of a fixed size, which lets more strangers through. Either way a key is kept or dropped
+    with all its rows.
     """
-    if count * _HASH_BYTES > BROADCAST_BYTES:
-        return large
-    hashes = F.broadcast(few.select(F.xxhash64(*key).alias("_hash")))
-    return large.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")
+    own, words = F.xxhash64(*key), max(BROADCAST_BYTES // _HASH_BYTES, 1)
+    if count <= words:
+        hashes = F.broadcast(few.select(own.alias("_hash")))
+        return large.join(hashes, own == F.col("_hash"), "left_semi")
+    word, place = F.pmod(own, F.lit(words)), F.shiftrightunsigned(own, 58).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bitmap = F.broadcast(few.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.bit_get("_bits", place) == 1)
+    return large.join(bitmap, is_set, "left_semi")

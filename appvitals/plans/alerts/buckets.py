@@ -26,28 +26,31 @@ def bucket_activity(
     return actions.groupBy("service", bucket, *splits, "user_id").agg(*action_counts())
 
 
-def bucket_totals(activity: DataFrame, splits: Sequence[str] = SPLITS) -> DataFrame:
+def bucket_totals(
+    activity: DataFrame, splits: Sequence[str] = SPLITS, first_by: Sequence[str] = ()
+) -> DataFrame:
     """`users`, `views`, `likes` and `messages` of each series, in the buckets that have rows.
 
     One row of each user is marked in every category. Distinct users then add up like any other
-    counter, and only the sums are repeated for each split.
+    counter, and only the sums are repeated for each split. The columns `first_by` divide a bucket
+    further; a user counts under their smallest values only.
     """
 
     def marked(split: str) -> Column:
         same_user = Window.partitionBy("bucket_start", "user_id", "service", split)
-        return has_user() & (F.row_number().over(same_user.orderBy(*splits)) == 1)
+        return has_user() & (F.row_number().over(same_user.orderBy(*first_by, *splits)) == 1)
 
     marks = {f"users_by_{split}": marked(split) for split in splits}
     cells = (
         gather_users(activity, "bucket_start")
         .withColumns(marks)
-        .groupBy("service", "bucket_start", *splits)
+        .groupBy("service", "bucket_start", *splits, *first_by)
         .agg(*totals(*COUNTERS), *[F.count_if(mark).alias(mark) for mark in marks])
     )
     users = F.coalesce(*[F.when(F.col("split") == s, F.col(f"users_by_{s}")) for s in splits])
     return (
         by_category(cells, splits)
-        .groupBy(*SERIES, "bucket_start")
+        .groupBy(*SERIES, "bucket_start", *first_by)
         .agg(F.sum(users).alias("users"), *totals(*COUNTERS))
     )
 

@@ -13,7 +13,7 @@ from appvitals.functions.periods import QUARTER_HOUR, during, instant
 from appvitals.functions.text import decimal_text, joined, lines, time_text
 from appvitals.operators.history import with_fences, with_history
 from appvitals.operators.slices import each_of
-from appvitals.plans.alerts.buckets import SERIES, SPLITS, bucket_activity, bucket_totals
+from appvitals.plans.alerts.buckets import COUNTERS, SERIES, SPLITS, bucket_activity, bucket_totals
 
 ALERT = "alert"
 ALERT_KEY = ("metric", "split", "category", "bucket_start")
@@ -58,17 +58,19 @@ class AlertRule:
         activity = bucket_activity(actions, self.splits, self.width)
         return self.alerts_in(bucket_totals(activity, self.splits))
 
-    def alerts_in(self, buckets: DataFrame) -> DataFrame:
-        """Every alert among `bucket_totals`, with its `history`, `current_x` and fences."""
-        values = {column: F.col(column).cast("double") for _, column in METRICS.values()}
+    def alerts_in(self, buckets: DataFrame, delay: Column | None = None) -> DataFrame:
+        """Every alert among `bucket_totals`, with its `history`, `current_x` and fences.
+
+        A row with a `delay` of n is unknown to the first n runs that look at its bucket.
+        """
+        known = F.lit(True) if delay is None else delay <= F.col("lag")
+        values = {name: F.when(known, F.col(name).cast("double")) for name in ("users", *COUNTERS)}
         series = with_history(
-            buckets.withColumn("ctr", rounded_ctr_percent()),
-            SERIES,
-            "bucket_start",
-            values,
-            step=self.width,
-            length=self.history_length,
+            buckets, SERIES, "bucket_start", values, step=self.width, length=self.history_length
         )
+        likes, views = F.col("likes_history"), F.col("views_history")
+        past = [rounded_ctr_percent(likes[i], views[i]) for i in range(self.history_length)]
+        series = series.withColumns({"ctr": rounded_ctr_percent(), "ctr_history": F.array(*past)})
         fenced = with_fences(_testable_metrics(series), "history", self.factor)
         rounded = [F.round(fence, 6).alias(fence) for fence in ("lower_fence", "upper_fence")]
         alerts = fenced.where(is_outlier(F.col("current_x")))

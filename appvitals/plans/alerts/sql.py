@@ -21,7 +21,8 @@ def buckets(origin: str = "2024-01-01 00:00:00") -> str:
     )"""
 
 
-def _fences(history: str, factor: str = "1.5", prefix: str = "") -> str:
+def fences(history: str, factor: str = "1.5", prefix: str = "") -> str:
+    """The columns `lower_fence` and `upper_fence` of a list of past values."""
     q25, q75 = (f"list_aggregate({history}, 'quantile_cont', {q})" for q in (0.25, 0.75))
     return f"""{q25} - {factor} * ({q75} - {q25}) AS {prefix}lower_fence,
                {q75} + {factor} * ({q75} - {q25}) AS {prefix}upper_fence"""
@@ -74,7 +75,7 @@ judged AS (
     WHERE owner = service
 ),
 alerts AS (
-    SELECT *, {_fences("history")} FROM judged
+    SELECT *, {fences("history")} FROM judged
     WHERE list_count(history) = 4
       AND current_x NOT BETWEEN lower_fence - 1e-9 AND upper_fence + 1e-9
 )"""
@@ -108,7 +109,7 @@ judged AS (
     FROM dense
 ),
 directed AS (
-    SELECT *, {_fences("history")},
+    SELECT *, {fences("history")},
            CASE WHEN users < lower_fence THEN 'down' WHEN users > upper_fence THEN 'up' END
                AS direction
     FROM judged
@@ -139,7 +140,7 @@ judged AS (
     FROM dense, (VALUES (4), (8), (16)) AS lengths(history_length)
 ),
 fenced AS (
-    SELECT *, {_fences("history", "factor")}
+    SELECT *, {fences("history", "factor")}
     FROM judged, (VALUES (1.5::DOUBLE), (3.0)) AS factors(factor)
 )
 SELECT {_SERIES}, history_length, factor,
@@ -159,7 +160,7 @@ judged AS (
     FROM dense
 )
 SELECT {_SERIES}, bucket_start, users, list_aggregate(history, 'quantile_cont', 0.5) AS usual,
-       {_fences("history")}
+       {fences("history")}
 FROM judged
 WHERE bucket_start <= '2024-04-22 20:15:00' AND usual > 0
   AND users NOT BETWEEN lower_fence AND upper_fence
@@ -183,7 +184,7 @@ counted AS (
     FROM seen GROUP BY {_SERIES}, bucket_start
 ),
 judged AS (
-    SELECT *, {_fences("live[2:]", prefix="live_")}, {_fences("complete[2:]")},
+    SELECT *, {fences("live[2:]", prefix="live_")}, {fences("complete[2:]")},
            live[1] NOT BETWEEN live_lower_fence AND live_upper_fence AS alerts_live,
            complete[1] NOT BETWEEN lower_fence AND upper_fence AS alerts_finally
     FROM counted
@@ -234,7 +235,7 @@ judged AS (
     ) AS history
     FROM dense
 )
-SELECT * EXCLUDE (history), {_fences("history")}
+SELECT * EXCLUDE (history), {fences("history")}
 FROM judged WHERE users NOT BETWEEN lower_fence AND upper_fence
 """
 

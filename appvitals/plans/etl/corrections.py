@@ -1,5 +1,6 @@
 """Putting a metric table right: missing days, days outdated by late rows, and doubled loads."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -22,16 +23,18 @@ from appvitals.sources.warehouse import Table, days_of
 LOAD_DELAY = timedelta(days=1, hours=11, minutes=30)
 
 
-def load_missing_days(actions: DataFrame, cube: Table, run_date: date, max_days: int) -> int:
-    """Load the oldest `max_days` finished days that the table lacks; return how many remain.
+def load_missing_days(actions: DataFrame, cube: Table, run_date: date, share: float = 1.0) -> int:
+    """Load the oldest `share` of the finished days that the table lacks; return how many remain.
 
     Progress lives in the table alone. A day is one file that is moved into place when its write
-    commits, so a day that was cut off is still missing at the next call.
+    commits, so a day that was cut off is still missing at the next call. The log's stored days are
+    not even opened.
     """
-    missing = sorted(set(days_of(actions.where(before(run_date)))) - cube.days())
-    if missing:
-        cube.replace_partitions(metric_cube(actions.where(on_days(missing[:max_days]))))
-    return len(missing[max_days:])
+    missing = days_of(actions.where(before(run_date) & ~on_days(cube.days())))
+    chosen = missing[: math.ceil(share * len(missing))]
+    if chosen:
+        cube.replace_partitions(metric_cube(actions.where(on_days(chosen))))
+    return len(missing) - len(chosen)
 
 
 def stored_totals(cube: DataFrame) -> DataFrame:

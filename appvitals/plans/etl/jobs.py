@@ -9,9 +9,9 @@ from appvitals.defaults import RUN_DATE
 from appvitals.functions.periods import DAY, between_dates, last_days
 from appvitals.operators.lineage import materialize
 from appvitals.plans.etl import corrections, cube, tables, users
-from appvitals.sources.inputs import Inputs
-from appvitals.sources.merged import in_batches
+from appvitals.sources.inputs import Inputs, StreamInputs
 from appvitals.sources.warehouse import Warehouse
+from appvitals.streaming.running import merge_new_files
 
 
 def daily_metric_cube(
@@ -27,8 +27,8 @@ def daily_metric_cube(
     replaces any earlier load of itself, so a retry cannot double it. Returns the day as stored.
     """
     table = Warehouse(spark, target).table(tables.METRIC_CUBE)
-    yesterday = Inputs(spark, data_dir).actions().where(last_days(run_date, 1))
-    table.replace_partitions(cube.metric_cube(yesterday))
+    actions, yesterday = Inputs(spark, data_dir).actions(), last_days(run_date, 1)
+    table.replace_where(yesterday, cube.metric_cube(actions.where(yesterday)))
     if catalog_name:
         table.register(catalog_name)
     return table.read_days([run_date - DAY])
@@ -43,33 +43,25 @@ def daily_metric_cube_backfill(
 ) -> DataFrame:
     """Rebuild the metric table for a range of days, by default all, and return the table."""
     table = Warehouse(spark, target).table(tables.METRIC_CUBE)
-    actions = Inputs(spark, data_dir).actions().where(between_dates(first_date, last_date))
-    table.replace_partitions(cube.metric_cube(actions))
+    actions, days = Inputs(spark, data_dir).actions(), between_dates(first_date, last_date)
+    table.replace_where(days, cube.metric_cube(actions.where(days)))
     return table.read()
 
 
 def metric_cube_catch_up(
-    spark: SparkSession,
-    data_dir: str,
-    run_date: date = RUN_DATE,
-    days_per_pass: int = 60,
-    target: str | None = None,
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, target: str | None = None
 ) -> DataFrame:
     """Load the finished days that the metric table lacks, and sum up each day of the table.
 
-    The table first takes over the archive's days as they are. The load then stops after every
-    `days_per_pass` days and starts again from what it finds in the table, just as it does after a
-    failure, so that an outage costs one pass at most.
+    The table first takes over the archive's days as they are. The load then stops after the older
+    half of the missing days and starts again from what it finds in the table, just as it does after
+    a failure.
     """
-    if days_per_pass < 1:
-        raise ValueError("days_per_pass must be at least 1")
     inputs = Inputs(spark, data_dir)
     table = Warehouse(spark, target).table(tables.METRIC_CUBE)
     table.add_missing_days(inputs.table("metric_archive"))
-    actions = inputs.actions()
-    days_left = True
-    while days_left:
-        days_left = corrections.load_missing_days(actions, table, run_date, days_per_pass)
+    if corrections.load_missing_days(inputs.actions(), table, run_date, share=0.5):
+        corrections.load_missing_days(inputs.actions(), table, run_date)
     return corrections.stored_totals(table.read())
 
 
@@ -119,8 +111,8 @@ def user_activity_daily(
 ) -> DataFrame:
     """Write each user's daily feed and messenger counters, and return the table."""
     table = Warehouse(spark, target).table(tables.USER_ACTIVITY)
-    actions = Inputs(spark, data_dir).actions().where(between_dates(first_date, last_date))
-    table.replace_partitions(users.user_activity(actions))
+    actions, days = Inputs(spark, data_dir).actions(), between_dates(first_date, last_date)
+    table.replace_where(days, users.user_activity(actions.where(days)))
     return table.read()
 
 
@@ -138,8 +130,8 @@ def unified_action_log(
 ) -> DataFrame:
     """Stack both logs into one table laid out by day, and return it."""
     table = Warehouse(spark, target).table(tables.ACTION_LOG)
-    actions = Inputs(spark, data_dir).actions().where(between_dates(first_date, last_date))
-    table.replace_partitions(actions)
+    actions, days = Inputs(spark, data_dir).actions(), between_dates(first_date, last_date)
+    table.replace_where(days, actions.where(days))
     return table.read()
 
 
@@ -148,25 +140,27 @@ def user_first_seen_upsert(
 ) -> DataFrame:
     """Merge newly loaded log rows into each user's first and last activity per service.
 
-    Rows are new if their `loaded_at` is later than any merged so far. One that arrives late with
-    an earlier time moves the user's start back. Returns the table.
+    Rows are new if their file is, whatever their `loaded_at`. One that arrives late with an earlier
+    time moves the user's start back. Returns the table.
     """
-    table = users.first_seen_table(Warehouse(spark, target))
-    actions = Inputs(spark, data_dir).actions()
-    for batch, loaded_until in in_batches(actions, "loaded_at", batches, after=table.position):
-        table.merge_batch(batch, loaded_until)
+    warehouse = Warehouse(spark, target)
+    table, checkpoint = users.first_seen_table(warehouse), warehouse.stream_checkpoint("first_seen")
+    actions = StreamInputs(spark, data_dir).actions()
+    actions = actions.select("service", "user_id", "time", "source", "loaded_at")
+    merge_new_files(actions, table, users.first_seen, checkpoint, "loaded_at", batches)
     return table.read()
 
 
 def user_profile_upsert(
     spark: SparkSession, data_dir: str, batches: int = 2, target: str | None = None
 ) -> DataFrame:
-    """Merge profile changes into the table of current profiles, and return it.
+    """Merge new files of profile changes into the table of current profiles, and return it.
 
     The version that took effect last wins as a whole, whenever and however often it arrives.
     """
-    table = users.current_profiles_table(Warehouse(spark, target))
-    changes = Inputs(spark, data_dir).table("user_profiles")
-    for batch, _ in in_batches(changes, "change_id", batches):
-        table.merge_batch(batch)
+    warehouse = Warehouse(spark, target)
+    table = users.current_profiles_table(warehouse)
+    changes = StreamInputs(spark, data_dir).table("user_profiles")
+    checkpoint = warehouse.stream_checkpoint("profiles")
+    merge_new_files(changes, table, table.combine, checkpoint, "change_id", batches)
     return table.read()

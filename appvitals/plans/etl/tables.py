@@ -9,6 +9,7 @@ METRIC_CUBE = TableSpec(
     partition_by=("event_date",),
     sort_by=("dimension", "dimension_value"),
     summary=True,
+    filled="dimension",
 )
 
 REPAIRED_ARCHIVE = TableSpec(
@@ -24,6 +25,7 @@ USER_ACTIVITY = TableSpec(
     "event_date date, user_id bigint, gender int, age int, os string, views bigint, likes bigint, "
     "messages_received bigint, messages_sent bigint, users_received bigint, users_sent bigint",
     partition_by=("event_date",),
+    filled="views",
 )
 
 ACTION_LOG = TableSpec(
@@ -31,4 +33,5 @@ ACTION_LOG = TableSpec(
     "service string, event_date date, time timestamp, user_id bigint, action string, "
     "post_id bigint, receiver_id bigint, gender int, age int, os string, source string",
     partition_by=("event_date",),
+    filled="service",
 )

@@ -69,7 +69,7 @@ def user_messages(messages: DataFrame) -> DataFrame:
 
 
 def first_seen_table(warehouse: Warehouse) -> MergedTable:
-    """Each user's first and last activity per service; its batches are parts of the action log."""
+    """Each user's first and last activity per service; its batches come from `first_seen`."""
     columns = (
         "service string, user_id bigint, first_time timestamp, last_time timestamp, "
         "first_source string, actions bigint"
@@ -83,11 +83,12 @@ def current_profiles_table(warehouse: Warehouse) -> MergedTable:
         "user_id bigint, change_id bigint, updated_at timestamp, gender int, age int, "
         "country string, city string, os string, source string"
     )
-    return MergedTable(warehouse, "user_profiles_current", columns, _merge_profiles)
+    return MergedTable(warehouse, "user_profiles_current", columns, _newest_profiles)
 
 
-def _merge_first_seen(stored: DataFrame, actions: DataFrame) -> DataFrame:
-    arrived = (
+def first_seen(actions: DataFrame) -> DataFrame:
+    """Each user's first and last activity per service within a part of the action log."""
+    return _merge_first_seen(
         actions.where(has_user())
         .groupBy("service", "user_id", F.col("source").alias("first_source"))
         .agg(
@@ -96,21 +97,20 @@ def _merge_first_seen(stored: DataFrame, actions: DataFrame) -> DataFrame:
             F.count("*").alias("actions"),
         )
     )
-    return (
-        stored.unionByName(arrived)
-        .groupBy("service", "user_id")
-        .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            earliest("first_source", "first_time").alias("first_source"),
-            *totals("actions"),
-        )
+
+
+def _merge_first_seen(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("service", "user_id").agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        earliest("first_source", "first_time").alias("first_source"),
+        *totals("actions"),
     )
 
 
-def _merge_profiles(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _newest_profiles(versions: DataFrame) -> DataFrame:
     newest = F.max(F.struct("updated_at", "change_id", *ATTRIBUTES)).alias("version")
-    return stored.unionByName(changes).groupBy("user_id").agg(newest).select("user_id", "version.*")
+    return versions.groupBy("user_id").agg(newest).select("user_id", "version.*")
 
 
 def _one_if(condition: Column) -> Column:

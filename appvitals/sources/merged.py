@@ -1,50 +1,123 @@
-"""A keyed table into which batches are merged exactly once."""
+"""A keyed table into which batches are merged exactly once, each at about the cost of its size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from datetime import date
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from appvitals.functions.constants import constant
+from appvitals.operators.lineage import cached
 from appvitals.operators.slices import grid
 from appvitals.sources.warehouse import TableSpec, Warehouse
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+# Reduces rows to one per key. Applying it to some of them first must not change the result.
+Combine = Callable[[DataFrame], DataFrame]
+
+_PARTS = "array<struct<day: date, slot: int, rows: bigint, newest: boolean>>"
+
+
+class _Part(NamedTuple):
+    day: date | None
+    slot: int
+    rows: int
+    newest: bool
 
 
 class MergedTable:
-    """Holds the result of `merge(stored, batch)` over batches with rising positions.
+    """Holds `combine` of all batches so far, in a few parts per day or, unless `by_day`, in all.
 
-    Parquet cannot be updated in place, so merges alternate between two partitions: each reads the
-    current one, replaces the other, and only then records its position in a log. A merge that
-    stops half-way thus leaves the current rows untouched, and a replayed batch is recognised.
+    A batch becomes a new part, and takes in only those that are at most twice its size. So a small
+    batch never rewrites a large table, and the parts stay logarithmically few. The new part goes to
+    a free slot, and only then a log names the parts in force. A merge that stops half-way thus
+    leaves the rows untouched, and a replayed batch is recognised by its position.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, columns: str, merge: Merge):
-        self._merge = merge
-        slots = TableSpec(name, f"{columns}, slot int", partition_by=("slot",), rebalance=False)
-        self._rows = warehouse.table(slots)
-        self._log = warehouse.table(TableSpec(f"{name}_merges", "position bigint, slot int"))
-        last = self._log.read().orderBy(F.desc("position")).first()
-        self.position, self._slot = last or (None, 1)
-
-    def read(self) -> DataFrame:
-        """The rows as of the last finished merge."""
-        return self._rows.read().where(F.col("slot") == self._slot).drop("slot")
-
-    def merge_batch(self, batch: DataFrame, position: int | None = None) -> None:
-        """Merge one batch, unless the table has already reached its position.
-
-        Where merging a row twice does no harm, the position can be left out.
-        """
-        if position is None:
-            position = (self.position or 0) + 1
-        if self.position is not None and position <= self.position:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        columns: str,
+        combine: Combine = lambda rows: rows,
+        by_day: bool = False,
+        sort_by: tuple[str, ...] = (),
+    ):
+        layout = ("event_date", "slot") if by_day else ("slot",)
+        log = f"position array<bigint>, parts {_PARTS}, turn int"
+        self.combine = combine
+        self.by_day = by_day
+        self._rows = warehouse.table(TableSpec(name, f"{columns}, slot int", layout, sort_by))
+        self._log = warehouse.table(TableSpec(f"{name}_merges", log, ("turn",), rebalance=False))
+        position, parts, self._turn = max(self._log.read().collect(), default=([], [], 1))
+        self.position = tuple(position)
+        self._parts = [_Part(*part) for part in parts]
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the table's columns."""
+        return self._rows.schema.names[:-1]
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The rows as of the last finished merge, of all days or of some."""
+        parts = self._parts_of(days)
+        in_one_piece = len(parts) == len({part.day for part in parts})
+        return self._scan(parts) if in_one_piece else self.combine(self._scan(parts))
+
+    def uncombined(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The same without a shuffle, so a key may have a row in each part."""
+        return self._scan(self._parts_of(days))
+
+    def changed_days(self) -> list[date]:
+        """The days of the last finished merge."""
+        return sorted(part.day for part in self._parts if part.newest)
+
+    def rows_per_day(self, batch: DataFrame) -> dict[date | None, int]:
+        """How a batch divides over the table's days."""
+        day = F.col("event_date") if self.by_day else F.lit(None).cast("date")
+        return dict(batch.groupBy(day).count().collect())
+
+    def merge_batch(self, batch: DataFrame, *position: int) -> None:
+        """Merge a batch with one row per key, unless the table has already reached its position."""
+        if position <= self.position:
             return
-        slot = 1 - self._slot
-        merged = self._merge(self.read(), batch)
-        self._rows.replace_partitions(merged.withColumn("slot", F.lit(slot)))
-        self._log.append(grid(batch.sparkSession, position=[position], slot=[slot]))
-        self.position, self._slot = position, slot
+        kept, absorbed, slots = [part._replace(newest=False) for part in self._parts], [], {}
+        with cached(batch):
+            for day, rows in self.rows_per_day(batch).items():
+                own = sorted((part for part in kept if part.day == day), key=lambda p: p.rows)
+                slot = next(n for n in count() if all(part.slot != n for part in own))
+                while own and own[0].rows <= 2 * rows:
+                    rows += own[0].rows
+                    kept.remove(own[0])
+                    absorbed.append(own.pop(0))
+                kept.append(_Part(day, slot, rows, newest=True))
+                slots[str(day or "")] = slot
+            if slots:
+                self._write(batch.select(*self.columns), absorbed, slots)
+        listed = [part._asdict() | {"day": part.day and str(part.day)} for part in kept]
+        entry = {"position": constant(position, "array<bigint>"), "parts": constant(listed, _PARTS)}
+        turn = 1 - self._turn
+        self._log.replace_partitions(grid(self._log.spark, turn=[turn]).withColumns(entry))
+        self.position, self._parts, self._turn = position, kept, turn
+
+    def _write(self, rows: DataFrame, absorbed: list[_Part], slots: dict[str, int]) -> None:
+        if absorbed:
+            rows = self.combine(rows.unionByName(self._scan(absorbed)))
+        day = F.concat_ws("", *self._rows.spec.partition_by[:-1])
+        slot = constant(slots, "map<string, int>")[day]
+        self._rows.replace_partitions(rows.withColumn("slot", slot))
+
+    def _parts_of(self, days: Iterable[date] | None) -> list[_Part]:
+        wanted = None if days is None else set(days)
+        return [part for part in self._parts if wanted is None or part.day in wanted]
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        days = {part.day for part in parts}
+        rows = self._rows.read() if None in days else self._rows.read_days(days)
+        folders = [f"{part.day}/{part.slot}" if self.by_day else str(part.slot) for part in parts]
+        folder = F.concat_ws("/", *self._rows.spec.partition_by)
+        return rows.where(F.array_contains(constant(folders, "array<string>"), folder)).drop("slot")
 
 
 def in_batches(
@@ -52,8 +125,8 @@ def in_batches(
 ) -> Iterator[tuple[DataFrame, int]]:
     """Cut the rows into equal spans of `column`, each with the position at which it ends.
 
-    The position of an integer is its value and that of a timestamp its microseconds. Rows up to the
-    position `after` are skipped. All tests are on the bare column, so that they reach the scan.
+    The position of an integer is its value and that of a timestamp its microseconds. To resume the
+    very same rows after a stop, `after` is the last position that was finished.
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")

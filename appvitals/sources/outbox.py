@@ -4,12 +4,14 @@ A message is a row (`kind`, `period`, `key`, `text`), `period` being the day tha
 only ever append, so a chat bot or mailer can follow the outbox as a stream of files.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.functions.periods import period_of
 from appvitals.functions.text import date_text
-from appvitals.sources.warehouse import Table, TableSpec, Warehouse
+from appvitals.sources.warehouse import Table, TableSpec, Warehouse, days_of
 
 
 def publish(
@@ -31,6 +33,11 @@ def published(warehouse: Warehouse, kind: str) -> DataFrame:
     return messages.select(F.lit(kind).alias("kind"), "period", "key", "text")
 
 
+def published_days(warehouse: Warehouse, kind: str) -> list[date]:
+    """The days that the outbox has a message of one kind about, in order."""
+    return days_of(published(warehouse, kind).select(F.to_date("period").alias("event_date")))
+
+
 def _partition(warehouse: Warehouse, kind: str) -> Table:
     """Each kind is written as a table of its own, so that different jobs can publish at once."""
     spec = TableSpec(

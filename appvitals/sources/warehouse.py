@@ -3,18 +3,18 @@
 Each table expects one writer at a time.
 """
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from appvitals.operators.joins import narrowed_to_keys_of, without_keys_of
-from appvitals.operators.slices import spread
+from appvitals.operators.lineage import cached
+from appvitals.operators.slices import grid, spread
 from appvitals.session import fresh_folder, use_utc
 from appvitals.sources.schemas import as_types
 
@@ -27,6 +27,9 @@ class TableSpec:
     which appears whole or not at all on any file system. Other tables are sized by Spark, which
     splits large partitions into several files. That takes a shuffle, which a table can decline
     with `rebalance=False` if its rows already come in even parts.
+
+    Partitions are replaced but never removed. One that loses all its rows gets a row of nulls
+    instead, which is left out on reading; for that, `filled` names a column that is never null.
     """
 
     name: str
@@ -35,6 +38,7 @@ class TableSpec:
     sort_by: tuple[str, ...] = ()
     summary: bool = False
     rebalance: bool = True
+    filled: str | None = None
 
 
 def days_of(rows: DataFrame, column: str = "event_date") -> list[date]:
@@ -56,9 +60,8 @@ class Table:
         return self._read([self.path] if self._entries() else [])
 
     def days(self) -> set[date]:
-        """The days that have a committed file, in a table that is first divided by date."""
-        folder = re.compile(rf".*/{self.spec.partition_by[0]}=([\d-]+)/")
-        return {date.fromisoformat(folder.match(file)[1]) for file in self.read().inputFiles()}
+        """The days that have committed rows, in a table that is first divided by date."""
+        return set(days_of(self.read(), self.spec.partition_by[0]))
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows of some days, without listing the files of the others."""
@@ -76,6 +79,30 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
+    def replace_where(self, scope: Column, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the partitions that meet `scope`.
+
+        Unlike with `replace_partitions`, those that get no rows are emptied.
+        """
+        [column] = self.spec.partition_by
+        stored = self.read().where(scope).select(column).distinct().collect()
+        if not stored:
+            self.replace_partitions(rows)
+            return
+        with cached(rows):
+            refilled = rows.select(column).distinct().collect()
+            self.replace_partitions(rows)
+        if emptied := set(stored) - set(refilled):
+            self.empty_partitions([value for (value,) in emptied])
+
+    def empty_partitions(self, values: Sequence) -> None:
+        """Leave no rows in the partitions with these values of the one partition column."""
+        if not self.spec.filled:
+            raise ValueError(f"{self.spec.name} has no column that marks an empty partition")
+        [column] = self.spec.partition_by
+        nulls = {name: F.lit(None) for name in self.schema.names if name != column}
+        self.replace_partitions(grid(self.spark, **{column: values}).withColumns(nulls))
+
     def add_missing_days(self, rows: DataFrame) -> None:
         """Store the days of `rows` that a summary table lacks, and leave its others untouched."""
         stored = F.col(self.spec.partition_by[0]).isin(sorted(self.days()))
@@ -116,7 +143,8 @@ class Table:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        rows = reader.parquet(*paths).select(*self.schema.names)
+        return rows.where(F.col(self.spec.filled).isNotNull()) if self.spec.filled else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         spec = self.spec

@@ -1,6 +1,5 @@
 """The same tables kept current from streams of log files.
 
-Rows can arrive days late and must still count, so most of these streams keep what they remember in
+Rows can arrive days late and must still count, so these streams keep what they remember in
 tables by day rather than in the state store: old days then cost nothing until a row reaches them.
-`live` is the exception, a stream with a watermark that trades late rows for low latency.
 """

@@ -1,12 +1,12 @@
 """Alerts from a stream, corrected or withdrawn when late rows change the picture."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appvitals.functions.periods import DAY, as_utc, instant, on_days
+from appvitals.functions.periods import DAY, days_between, instant, last_quarter_hour, on_days
 from appvitals.functions.text import joined, lines
 from appvitals.operators.slices import grid
 from appvitals.plans.alerts.rule import (
@@ -26,7 +26,7 @@ from appvitals.streaming.rollups import BucketRollup
 class AlertWatch:
     """A batch handler that tests the closed buckets of every day that a batch can affect.
 
-    Buckets are closed up to `closed_until` or, if that is None, up to the present. Whenever a test
+    A bucket is closed once the `clock` has reached its end, and never opens again. Whenever a test
     comes out differently from before, the journal gets the alert's next revision, with a null value
     for a withdrawal, and the outbox gets a message for it. Each of these steps adds only what is
     missing, so a replay completes a stopped one.
@@ -34,9 +34,9 @@ class AlertWatch:
 
     columns = BucketRollup.columns
 
-    def __init__(self, warehouse: Warehouse, closed_until: datetime | None):
+    def __init__(self, warehouse: Warehouse, clock: Callable[[], datetime]):
         self._warehouse = warehouse
-        self._closed_until = closed_until
+        self._clock = clock
         self._rule = AlertRule()
         self._buckets = BucketRollup(warehouse, "alert_buckets")
         self._journal = warehouse.table(tables.ALERT_JOURNAL)
@@ -49,10 +49,10 @@ class AlertWatch:
 
     def test_buckets(self, changed_days: Sequence[date] = ()) -> None:
         """Test the buckets that have closed since the last call, and those of `changed_days`."""
-        now = as_utc(self._closed_until or datetime.now(UTC))
+        now = last_quarter_hour(self._clock())
         since = self._tested_until or now
         horizon = max(since, now)
-        newly_closed = _days_between(since.date(), horizon.date()) if horizon > since else []
+        newly_closed = days_between(since.date(), horizon.date()) if horizon > since else []
         # A day's last buckets are the history of the next day's first ones.
         days = sorted({*changed_days, *(day + DAY for day in changed_days), *newly_closed})
         if days:
@@ -69,7 +69,7 @@ class AlertWatch:
     def _revisions(self, days: list[date], horizon: datetime) -> DataFrame:
         """The entries that bring the journal of `days` in line with the stored buckets."""
         day, value, earlier = F.to_date("bucket_start"), F.col("current_x"), F.col("earlier_x")
-        buckets = self._buckets.table.read_days({*days, *(each - DAY for each in days)})
+        buckets = self._buckets.table.read({*days, *(each - DAY for each in days)})
         alerts = (
             self._rule.alerts_in(buckets)
             .withColumn("event_date", day)
@@ -96,7 +96,3 @@ def _latest(journal: DataFrame) -> DataFrame:
     return journal.groupBy(*ALERT_KEY).agg(
         F.max_by("current_x", "revision").alias("current_x"), F.max("revision").alias("revision")
     )
-
-
-def _days_between(first: date, last: date) -> list[date]:
-    return [first + number * DAY for number in range((last - first).days + 1)]

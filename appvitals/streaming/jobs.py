@@ -5,21 +5,24 @@ By default each processes the files that it has not seen yet, stops and returns
 it left off, and neither loses nor doubles anything.
 """
 
+from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appvitals.defaults import CLOSED_UNTIL
+from appvitals.defaults import CLOSED_UNTIL, REPLAY_UNTIL
 from appvitals.functions.periods import QUARTER_HOUR, instant
-from appvitals.operators.lineage import cached
-from appvitals.plans.experiments.study import experiment_members
 from appvitals.plans.ingest import loading
 from appvitals.sources.inputs import Inputs, StreamInputs
 from appvitals.sources.warehouse import Warehouse
-from appvitals.streaming import live, rollups, tables
+from appvitals.streaming import rollups, tables
 from appvitals.streaming.alerts import AlertWatch
-from appvitals.streaming.running import run, run_batches
+from appvitals.streaming.clocked import ClockedAlerts
+from appvitals.streaming.ledger import add_new_events
+from appvitals.streaming.live import LiveBuckets
+from appvitals.streaming.running import quarter_hour_ticks, run_batches, wall_clock
 
 
 def stream_bucket_metrics(
@@ -42,18 +45,20 @@ def stream_live_buckets(
     spark: SparkSession,
     data_dir: str,
     wait_minutes: int = 15,
+    closed_until: datetime | None = CLOSED_UNTIL,
     target: str | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Append each quarter hour's metrics once, `wait_minutes` after its end, from punctual rows."""
-    warehouse, inputs = Warehouse(spark, target), StreamInputs(spark, data_dir)
-    wait = timedelta(minutes=wait_minutes)
-    # Each log has its own watermark, so that the slower one decides when a bucket is complete.
-    actions = live.on_time(inputs.feed(), wait).unionByName(live.on_time(inputs.messages(), wait))
-    table = warehouse.table(tables.LIVE_BUCKETS)
-    writer = live.closed_buckets(actions).writeStream.format("parquet").option("path", table.path)
-    run(writer, warehouse.stream_checkpoint("live_buckets"), poll_seconds)
-    return rollups.own_metrics(table.read())
+    """Append each quarter hour's metrics once, `wait_minutes` after its end, from punctual rows.
+
+    All other rows go to a table of late rows, so that every row is accounted for. The present is
+    `closed_until` or, if that is None, the wall clock.
+    """
+    warehouse, actions = Warehouse(spark, target), StreamInputs(spark, data_dir).actions()
+    live = LiveBuckets(warehouse, timedelta(minutes=wait_minutes), _clock_at(closed_until))
+    checkpoint = warehouse.stream_checkpoint("live_buckets")
+    run_batches(actions, live, checkpoint, poll_seconds, on_idle=live.publish)
+    return rollups.own_metrics(live.table.read())
 
 
 def stream_anomaly_alerts(
@@ -62,22 +67,50 @@ def stream_anomaly_alerts(
     closed_until: datetime | None = CLOSED_UNTIL,
     target: str | None = None,
     poll_seconds: int | None = None,
+    *,
+    clock: Callable[[], datetime] | None = None,
 ) -> DataFrame:
     """Test each closed quarter hour against the four before it, and publish the alerts.
 
-    Alerts that late rows change are corrected or withdrawn. With `closed_until=None`, buckets close
-    by the wall clock. A run that finds no new files still tests the buckets closed since the last,
-    so it notices a total outage; a polling run does only when rows come again. Returns the alerts
-    that stand.
+    Alerts that late rows change are corrected or withdrawn. Buckets close by the `clock`, if one is
+    given, and else at `closed_until` or, if that is None, by the wall clock. They are tested even
+    when no new file comes, so a total outage alerts too. Returns the alerts that stand.
     """
     warehouse = Warehouse(spark, target)
-    watch = AlertWatch(warehouse, closed_until)
+    watch = AlertWatch(warehouse, clock or _clock_at(closed_until))
     actions = StreamInputs(spark, data_dir).actions().select(*watch.columns)
-    run_batches(actions, watch, warehouse.stream_checkpoint("alerts"), poll_seconds)
-    watch.test_buckets()
+    checkpoint = warehouse.stream_checkpoint("alerts")
+    run_batches(actions, watch, checkpoint, poll_seconds, on_idle=watch.test_buckets)
     return watch.standing_alerts()
 
 
+def stream_alerts_by_clock(
+    spark: SparkSession,
+    data_dir: str,
+    replay_until: datetime | None = REPLAY_UNTIL,
+    target: str | None = None,
+    *,
+    clock: Iterable[datetime] | None = None,
+) -> DataFrame:
+    """Judge every quarter hour, also in silence, from the rows that had arrived by then.
+
+    At each moment that the `clock` gives, the job takes in the new files and judges the ticks that
+    are due. Without one it replays all ticks up to `replay_until` or, if that is None, follows the
+    wall clock for ever. Late rows count in the history of later ticks, but a published alert never
+    changes. Returns all alerts.
+    """
+    warehouse = Warehouse(spark, target)
+    alerts = ClockedAlerts(warehouse)
+    actions = StreamInputs(spark, data_dir).actions().select(*alerts.columns)
+    if clock is None:
+        clock = [replay_until] if replay_until else quarter_hour_ticks()
+    for now in clock:
+        run_batches(actions, alerts, warehouse.stream_checkpoint("clocked_alerts"))
+        alerts.judge_until(now)
+    run_at = (F.col("bucket_start") + QUARTER_HOUR).alias("run_at")
+    return alerts.table.read().select(run_at, "metric", "split", "category", "current_x")
+
+
 def stream_metric_cube(
     spark: SparkSession, data_dir: str, target: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
@@ -108,13 +141,11 @@ def stream_experiment_monitor(
     Experiments and assignments are taken as they stand when the job starts.
     """
     warehouse, at_rest = Warehouse(spark, target), Inputs(spark, data_dir)
-    members = experiment_members(
-        at_rest.table("experiment_assignments"), at_rest.table("experiments")
+    rollup = rollups.ExperimentRollup(
+        warehouse, at_rest.table("experiment_assignments"), at_rest.table("experiments")
     )
-    with cached(members):
-        rollup = rollups.ExperimentRollup(warehouse, members)
-        feed = StreamInputs(spark, data_dir).feed().select(*rollup.columns)
-        run_batches(feed, rollup, warehouse.stream_checkpoint("experiment_days"), poll_seconds)
+    feed = StreamInputs(spark, data_dir).feed().select(*rollup.columns)
+    run_batches(feed, rollup, warehouse.stream_checkpoint("experiment_days"), poll_seconds)
     return rollup.table.read()
 
 
@@ -123,15 +154,12 @@ def stream_dedupe_feed(
 ) -> DataFrame:
     """Store each feed event once, however far apart its copies arrive.
 
-    The table itself is the memory: a batch is compared with the stored days that it touches.
+    The table itself is the memory: a batch is compared with the stored times that it touches.
     """
     warehouse, feed = Warehouse(spark, target), StreamInputs(spark, data_dir).feed()
-    table = warehouse.table(tables.FEED_EVENTS)
-
-    def insert_new(batch: DataFrame, _: int) -> None:
-        table.insert_missing(batch.select(*table.schema.names).distinct(), table.schema.names)
-
-    run_batches(feed, insert_new, warehouse.stream_checkpoint("feed_events"), poll_seconds)
+    table, checkpoint = tables.feed_events(warehouse), warehouse.stream_checkpoint("feed_events")
+    events = feed.select(*table.columns)
+    run_batches(events, partial(add_new_events, table), checkpoint, poll_seconds)
     return table.read().drop("event_date")
 
 
@@ -146,3 +174,7 @@ def stream_ingest_exports(
 
     run_batches(lines, load, warehouse.stream_checkpoint("export_lines"), poll_seconds)
     return loading.line_counts(warehouse)
+
+
+def _clock_at(moment: datetime | None) -> Callable[[], datetime]:
+    return (lambda: moment) if moment else wall_clock

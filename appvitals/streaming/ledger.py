@@ -1,38 +1,94 @@
-"""What a stream remembers: each micro-batch's partial aggregates, filed by day."""
+"""What a stream remembers, so that a micro-batch costs what it brings, however late it is."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.functions.metrics import totals
-from appvitals.sources.warehouse import TableSpec, Warehouse
+from appvitals.operators.joins import narrowed_to_keys_of, without_keys_of
+from appvitals.operators.lineage import cached
+from appvitals.sources.merged import MergedTable
+from appvitals.sources.warehouse import Warehouse
+
+
+def counter_table(
+    warehouse: Warehouse, name: str, key_columns: Sequence[str], counters: Sequence[str]
+) -> MergedTable:
+    """A table of counters per day and key, to which each batch adds its share."""
+    columns = ["event_date date", *key_columns, *[f"{counter} bigint" for counter in counters]]
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.drop(*counters).columns).agg(*totals(*counters))
+
+    return MergedTable(warehouse, name, ", ".join(columns), summed, by_day=True)
+
+
+def add_new_events(table: MergedTable, batch: DataFrame, batch_id: int) -> None:
+    """Add the distinct rows of a batch that a table by day, sorted by `time`, does not hold yet.
+
+    Of each day only the span that the batch touches is read, and little of that is shuffled.
+    """
+    with cached(batch.distinct()) as events:
+        if table.position:
+            events = without_keys_of(events, _stored_near(table, events), table.columns)
+        table.merge_batch(events, batch_id)
 
 
 class Ledger:
-    """Counters per day and key, to which every micro-batch adds its share.
+    """Daily `sums` with exact distinct counts, and the `states` of the subjects behind them.
 
-    A batch has its own partition in each day that it touches, so a replay overwrites its share
-    instead of adding it again. Its cost depends on those days alone, not on the history.
+    A subject, such as a user on a day, is named by the columns `subject`. `summarize` turns states
+    into `counters` that add up over subjects. A batch therefore changes the sums by the summary of
+    its own subjects after it, less that before it. Their stored states are picked out in the scan,
+    and those of all others are neither shuffled nor rewritten.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, key_columns: str, counters: Sequence[str]):
-        counter_columns = ", ".join(f"{counter} bigint" for counter in counters)
-        columns = f"event_date date, {key_columns}, {counter_columns}, batch_id bigint"
-        self._table = warehouse.table(TableSpec(name, columns, ("event_date", "batch_id")))
+    def __init__(
+        self,
+        states: MergedTable,
+        subject: Sequence[str],
+        summarize: Callable[[DataFrame], DataFrame],
+        sums: MergedTable,
+        counters: Sequence[str],
+    ):
+        self.sums = sums
+        self._states = states
+        self._subject = subject
+        self._summarize = summarize
         self._counters = counters
 
-    def record(self, share: DataFrame, batch_id: int) -> None:
-        """Store a batch's share."""
-        self._table.replace_partitions(share.withColumn("batch_id", F.lit(batch_id)))
+    def record(self, share: DataFrame, batch_id: int) -> list[date]:
+        """Take in a batch's states, once, and return the days whose sums it changes.
+
+        The sums come first, so that a replay still finds the states as they were before the batch.
+        """
+        with cached(share):
+            if self._states.position:
+                per_day = self._states.rows_per_day(share)
+                stored = self._states.uncombined(per_day)
+                earlier = narrowed_to_keys_of(stored, share, sum(per_day.values()), self._subject)
+                with cached(self._states.combine(earlier)) as before:
+                    self.sums.merge_batch(self._change(before, share), batch_id)
+            else:
+                self.sums.merge_batch(self._summarize(share), batch_id)
+            self._states.merge_batch(share, batch_id)
+        return self.sums.changed_days()
+
+    def _change(self, before: DataFrame, share: DataFrame) -> DataFrame:
+        after = self._states.combine(before.unionByName(share.select(*before.columns)))
+        undone = self._summarize(before).withColumns({c: -F.col(c) for c in self._counters})
+        both = self._summarize(after).unionByName(undone)
+        return self.sums.combine(both.select(*self.sums.columns))
 
-    def shares(self, days: Iterable[date]) -> DataFrame:
-        """All batches' shares of some days."""
-        return self._table.read_days(days)
 
-    def sums(self, days: Iterable[date]) -> DataFrame:
-        """The counters of some days, summed over all batches."""
-        shares = self.shares(days)
-        key = shares.drop("batch_id", *self._counters).columns
-        return shares.groupBy(*key).agg(*totals(*self._counters))
+def _stored_near(table: MergedTable, events: DataFrame) -> DataFrame:
+    moment = F.unix_micros("time")
+    days = events.groupBy("event_date").agg(F.count("*"), F.min(moment), F.max(moment)).collect()
+    spans = [
+        f"time BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+        for *_, first, last in days
+    ]
+    stored = table.uncombined([day[0] for day in days]).where(" OR ".join(spans) or "false")
+    return narrowed_to_keys_of(stored, events, sum(day[1] for day in days), table.columns)

@@ -1,44 +1,55 @@
-"""Quarter-hour totals at low latency and with bounded state, from the rows that arrive on time."""
+"""Quarter-hour totals that are published once and never revised, and the rows that they miss."""
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appvitals.functions.metrics import action_counts, totals
-from appvitals.functions.periods import QUARTER_HOUR
-from appvitals.plans.alerts.buckets import SERIES, SPLITS, by_category
+from appvitals.functions.periods import bucket_of, days_between, instant, last_quarter_hour
+from appvitals.operators.lineage import cached
+from appvitals.plans.alerts.buckets import SERIES
+from appvitals.sources.warehouse import Warehouse, days_of
+from appvitals.streaming import tables
+from appvitals.streaming.rollups import BucketRollup
 
 
-def on_time(log: DataFrame, wait: timedelta) -> DataFrame:
-    """The rows of a log stream that were loaded within `wait` of their time, with a watermark.
+class LiveBuckets:
+    """A batch handler that counts the punctual rows and files all others in `late_rows`.
 
-    Rows from the future are left out, as one fast clock would otherwise close everybody's buckets.
-    So long as files come in the order of loading, the watermark drops none of the others, and the
-    result does not depend on where batches are cut.
+    A row is punctual if it was loaded within `wait` after its time, and its service has not
+    published its bucket yet. A bucket is published once the `clock` is `wait` past its end. Every
+    row is thus either counted or late, in whatever order the files come.
     """
-    punctual = F.col("time").between(F.col("loaded_at") - wait, F.col("loaded_at"))
-    return log.where(punctual).withWatermark("time", _duration(wait))
 
-
-def closed_buckets(actions: DataFrame, splits: Sequence[str] = SPLITS) -> DataFrame:
-    """Emit each bucket's totals once, when the watermark passes its end.
-
-    A stream cannot count distinct values directly, so a first aggregate keeps one small state row
-    per user and a second counts those. Both combine rows before they shuffle them.
-    """
-    width = _duration(QUARTER_HOUR)
-    return (
-        by_category(actions, splits)
-        .groupBy(F.window("time", width), *SERIES, "user_id")
-        .agg(*action_counts())
-        .groupBy(F.window("window", width), *SERIES)
-        .agg(F.count("user_id").alias("users"), *totals("views", "likes", "messages"))
-        .withColumn("bucket_start", F.col("window.start"))
-        .drop("window")
-    )
-
-
-def _duration(span: timedelta) -> str:
-    return f"{span.total_seconds():.0f} seconds"
+    def __init__(self, warehouse: Warehouse, wait: timedelta, clock: Callable[[], datetime]):
+        self.table = warehouse.table(tables.LIVE_BUCKETS)
+        self.late_rows = tables.late_rows(warehouse)
+        self._counted = BucketRollup(warehouse, "live_bucket_sums")
+        self._wait = wait
+        self._clock = clock
+        self._published_until = None
+
+    def __call__(self, actions: DataFrame, batch_id: int) -> None:
+        bucket = ["service", "bucket_start"]
+        in_time = F.col("time").between(F.col("loaded_at") - self._wait, F.col("loaded_at"))
+        punctual = in_time & F.col("published").isNull()
+        with cached(actions):
+            # The calendar bounds this side: two services with 96 buckets a day.
+            closed = self.table.read_days(days_of(actions)).select(*bucket).distinct()
+            marked = actions.withColumn("bucket_start", bucket_of("time")).join(
+                F.broadcast(closed.withColumn("published", F.lit(True))), bucket, "left"
+            )
+            self.late_rows.merge_batch(marked.where(~punctual), batch_id)
+            days = self._counted(marked.where(punctual), batch_id)
+        if self._published_until:
+            self.publish(days)
+
+    def publish(self, changed_days: Sequence[date] = ()) -> None:
+        """Append the closed buckets that the table lacks; the first call looks at all days."""
+        since, until = self._published_until, last_quarter_hour(self._clock() - self._wait)
+        if changed_days or until != since:
+            days = since and {*changed_days, *days_between(since.date(), until.date())}
+            closed = self._counted.table.read(days).where(F.col("bucket_start") < instant(until))
+            self.table.insert_missing(closed, [*SERIES, "bucket_start"])
+            self._published_until = until

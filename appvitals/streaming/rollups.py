@@ -1,7 +1,7 @@
 """Batch handlers that keep a daily table equal to what a batch job over all rows would give.
 
-Each reduces its micro-batch to one row per user, records that in a ledger, and rebuilds the touched
-days from the ledger. Both writes replace partitions, so the replay heals a stop at any point.
+Each reduces its micro-batch to one row per user, records that in a ledger, and replaces the changed
+days of its table by the ledger's sums. A replay heals a stop at any point.
 """
 
 from datetime import date
@@ -17,15 +17,19 @@ from appvitals.functions.metrics import (
     rounded_ctr_percent,
     totals,
 )
-from appvitals.operators.lineage import cached, materialize
+from appvitals.operators.joins import narrowed_to_keys_of
+from appvitals.operators.lineage import cached
 from appvitals.plans.alerts.buckets import COUNTERS, SERIES, SPLITS, bucket_activity, bucket_totals
 from appvitals.plans.etl import cube
 from appvitals.plans.etl.tables import METRIC_CUBE
-from appvitals.plans.experiments.study import GROUP, days_in_experiment
+from appvitals.plans.experiments.study import GROUP, days_in_experiment, experiment_members
 from appvitals.sources.merged import MergedTable
-from appvitals.sources.warehouse import Warehouse, days_of
+from appvitals.sources.warehouse import Warehouse
 from appvitals.streaming import tables
-from appvitals.streaming.ledger import Ledger
+from appvitals.streaming.ledger import Ledger, counter_table
+
+# The key of a user's activity in a quarter hour.
+USER_BUCKET = ("service string, bucket_start timestamp", "source string, os string, user_id bigint")
 
 
 class CubeRollup:
@@ -34,31 +38,46 @@ class CubeRollup:
     columns = ("service", "event_date", "user_id", "receiver_id", "action", *cube.DIMENSIONS)
 
     def __init__(self, warehouse: Warehouse):
-        key = "gender int, age int, os string, sender_id bigint, receiver_id bigint"
-        self._ledger = Ledger(warehouse, "metric_cube_ledger", key, cube.CONTACT_COUNTS)
+        contact = ["gender int, age int, os string, sender_id bigint, receiver_id bigint"]
+        cube_slice = ["dimension string, dimension_value string"]
+        self._ledger = Ledger(
+            counter_table(warehouse, "metric_cube_ledger", contact, cube.CONTACT_COUNTS),
+            ["event_date", *cube.DIMENSIONS, *cube.CONTACT],
+            cube.cube_of_contacts,
+            counter_table(warehouse, "metric_cube_sums", cube_slice, cube.COUNTERS),
+            cube.COUNTERS,
+        )
         self.table = warehouse.table(METRIC_CUBE)
 
     def __call__(self, actions: DataFrame, batch_id: int) -> None:
-        self._ledger.record(cube.contacts(actions), batch_id)
-        self.table.replace_partitions(cube.cube_of_contacts(self._ledger.sums(days_of(actions))))
+        days = self._ledger.record(cube.contacts(actions), batch_id)
+        self.table.replace_partitions(self._ledger.sums.read(days))
 
 
 class BucketRollup:
-    """Keeps the quarter-hour totals of the monitored series in the table `name`."""
+    """Keeps the quarter-hour totals of the monitored series in the merged table `name`."""
 
     columns = ("service", "event_date", "time", "user_id", "action", *SPLITS)
 
     def __init__(self, warehouse: Warehouse, name: str):
-        key = "service string, bucket_start timestamp, source string, os string, user_id bigint"
-        self._ledger = Ledger(warehouse, f"{name}_ledger", key, COUNTERS)
-        self.table = warehouse.table(tables.buckets(name))
+        bucket = ["service string, split string, category string, bucket_start timestamp"]
+        self.table = counter_table(warehouse, name, bucket, ["users", *COUNTERS])
+        self._ledger = Ledger(
+            counter_table(warehouse, f"{name}_ledger", USER_BUCKET, COUNTERS),
+            ["service", "bucket_start", "user_id"],
+            lambda activity: with_day(bucket_totals(activity)),
+            self.table,
+            ["users", *COUNTERS],
+        )
 
     def __call__(self, actions: DataFrame, batch_id: int) -> list[date]:
         """Handle a batch and return the days that it touched."""
-        day, days = F.to_date("bucket_start").alias("event_date"), days_of(actions)
-        self._ledger.record(bucket_activity(actions).select("*", day), batch_id)
-        self.table.replace_partitions(bucket_totals(self._ledger.shares(days)).select("*", day))
-        return days
+        return self._ledger.record(with_day(bucket_activity(actions)), batch_id)
+
+
+def with_day(buckets: DataFrame) -> DataFrame:
+    """Add the `event_date` of each row's bucket."""
+    return buckets.withColumn("event_date", F.to_date("bucket_start"))
 
 
 def own_metrics(buckets: DataFrame) -> DataFrame:
@@ -78,32 +97,50 @@ class ExperimentRollup:
 
     columns = ("event_date", "user_id", "action")
 
-    def __init__(self, warehouse: Warehouse, members: DataFrame):
-        key = "experiment_id bigint, exp_group int, user_id bigint"
-        self._ledger = Ledger(warehouse, "experiment_days_ledger", key, ["views", "likes"])
-        self._members = members
+    def __init__(self, warehouse: Warehouse, assignments: DataFrame, experiments: DataFrame):
+        group, counters = "experiment_id bigint, exp_group int", ["views", "likes"]
+        self._ledger = Ledger(
+            counter_table(warehouse, "experiment_days_ledger", [group, "user_id bigint"], counters),
+            ["event_date", "user_id"],
+            _group_days,
+            counter_table(warehouse, "experiment_days_sums", [group], ["viewers", *counters]),
+            ["viewers", *counters],
+        )
+        self._assignments = assignments
+        self._experiments = experiments
         self.table = warehouse.table(tables.EXPERIMENT_DAYS)
 
     def __call__(self, feed: DataFrame, batch_id: int) -> None:
-        self._ledger.record(days_in_experiment(feed, self._members), batch_id)
-        self.table.replace_partitions(
-            self._ledger.sums(days_of(feed))
-            .groupBy(*GROUP, "event_date")
-            .agg(F.count_if(F.col("views") > 0).alias("viewers"), *totals("views", "likes"))
-            .withColumn("ctr", ctr())
-        )
+        with cached(feed.select("user_id").distinct()) as active:
+            theirs = narrowed_to_keys_of(self._assignments, active, active.count(), ["user_id"])
+            members = experiment_members(theirs, self._experiments)
+            days = self._ledger.record(days_in_experiment(feed, members), batch_id)
+        self.table.replace_partitions(self._ledger.sums.read(days).withColumn("ctr", ctr()))
 
 
 class AudienceRollup:
-    """Keeps each day's active users, their split between the services, and the new ones."""
+    """Keeps each day's active users, their split between the services, and the new ones.
+
+    A late row can move a user's first day back, which takes them off another day's new users.
+    """
 
     columns = ("service", "event_date", "user_id")
 
     def __init__(self, warehouse: Warehouse):
-        counters = ["feed_rows", "messages"]
-        self._ledger = Ledger(warehouse, "daily_audience_ledger", "user_id bigint", counters)
-        self._first_days = MergedTable(
-            warehouse, "user_first_days", "user_id bigint, event_date date", _merge_first_days
+        user, segments = ["user_id bigint"], ["feed_only", "messenger_only", "both_services"]
+        self._active = Ledger(
+            counter_table(warehouse, "daily_audience_ledger", user, ["feed_rows", "messages"]),
+            ["event_date", "user_id"],
+            _segments,
+            counter_table(warehouse, "daily_audience_sums", [], ["users", *segments]),
+            ["users", *segments],
+        )
+        self._new = Ledger(
+            MergedTable(warehouse, "first_days", "user_id bigint, event_date date", _first_days),
+            ["user_id"],
+            lambda firsts: firsts.groupBy("event_date").agg(F.count("*").alias("new_users")),
+            counter_table(warehouse, "new_user_sums", [], ["new_users"]),
+            ["new_users"],
         )
         self.table = warehouse.table(tables.DAILY_AUDIENCE)
 
@@ -116,32 +153,26 @@ class AudienceRollup:
             )
         )
         with cached(user_days):
-            self._first_days.merge_batch(user_days.select("user_id", "event_date"), batch_id)
-            self._ledger.record(user_days, batch_id)
-            touched = days_of(user_days)
-        newcomers = materialize(
-            self._first_days.read().groupBy("event_date").agg(F.count("*").alias("new_users"))
-        )
-        in_feed, in_messenger = F.col("feed_rows") > 0, F.col("messages") > 0
-        self.table.replace_partitions(
-            self._ledger.sums([*touched, *self._outdated_days(newcomers)])
-            .groupBy("event_date")
-            .agg(
-                F.count("*").alias("users"),
-                F.count_if(~in_messenger).alias("feed_only"),
-                F.count_if(~in_feed).alias("messenger_only"),
-                F.count_if(in_feed & in_messenger).alias("both_services"),
-            )
-            .join(newcomers, "event_date", "left")
-            .fillna(0)
-        )
+            days = self._new.record(_first_days(user_days), batch_id)
+            days += self._active.record(user_days, batch_id)
+        active, new = self._active.sums.read(days), self._new.sums.read(days)
+        self.table.replace_partitions(active.join(new, "event_date", "left").fillna(0))
 
-    def _outdated_days(self, newcomers: DataFrame) -> list[date]:
-        """The stored days that have lost a new user to a late row of an earlier day."""
-        stored = self.table.read().where(F.col("new_users") > 0)
-        return days_of(stored.join(newcomers, ["event_date", "new_users"], "left_anti"))
+
+def _group_days(member_days: DataFrame) -> DataFrame:
+    viewers = F.count_if(F.col("views") > 0).alias("viewers")
+    return member_days.groupBy(*GROUP, "event_date").agg(viewers, *totals("views", "likes"))
+
+
+def _segments(user_days: DataFrame) -> DataFrame:
+    in_feed, in_messenger = F.col("feed_rows") > 0, F.col("messages") > 0
+    return user_days.groupBy("event_date").agg(
+        F.count("*").alias("users"),
+        F.count_if(~in_messenger).alias("feed_only"),
+        F.count_if(~in_feed).alias("messenger_only"),
+        F.count_if(in_feed & in_messenger).alias("both_services"),
+    )
 
 
-def _merge_first_days(stored: DataFrame, user_days: DataFrame) -> DataFrame:
-    both = stored.unionByName(user_days)
-    return both.groupBy("user_id").agg(F.min("event_date").alias("event_date"))
+def _first_days(user_days: DataFrame) -> DataFrame:
+    return user_days.groupBy("user_id").agg(F.min("event_date").alias("event_date"))

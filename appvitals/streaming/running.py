@@ -1,32 +1,90 @@
 """Starting a stream and waiting for it."""
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterator
+from datetime import UTC, datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
+from appvitals.functions.periods import QUARTER_HOUR, last_quarter_hour
+from appvitals.sources.merged import MergedTable, in_batches
 
-def run(writer: DataStreamWriter, checkpoint: str, poll_seconds: int | None) -> None:
-    """Process the files that have arrived and stop or, with `poll_seconds`, keep looking."""
+Handler = Callable[[DataFrame, int], object]
+
+
+def wall_clock() -> datetime:
+    """The present moment."""
+    return datetime.now(UTC)
+
+
+def quarter_hour_ticks() -> Iterator[datetime]:
+    """The present moment, and then each quarter hour as it comes."""
+    while True:
+        yield (now := wall_clock())
+        time.sleep(max((last_quarter_hour(now) + QUARTER_HOUR - wall_clock()).total_seconds(), 0))
+
+
+def run_batches(
+    stream: DataFrame,
+    handler: Handler,
+    checkpoint: str,
+    poll_seconds: int | None = None,
+    on_idle: Callable[[], object] | None = None,
+) -> None:
+    """Run a handler on each micro-batch and its id. After a stop it may get a batch again.
+
+    The files that have arrived are processed; with `poll_seconds` the stream then keeps looking.
+    `on_idle` is called once that backlog is done and after every further `poll_seconds`, whether or
+    not files come, but never during a batch. Spark cannot prune the scan to what the handler uses,
+    so select those columns beforehand.
+    """
+    if on_idle:
+        run_batches(stream, handler, checkpoint)
+        on_idle()
+        if poll_seconds is None:
+            return
+    turn = Lock()
+
+    def exclusively(batch: DataFrame, batch_id: int) -> None:
+        # A batch that fails keeps the lock, so that nothing acts on its unfinished work.
+        turn.acquire()
+        handler(batch, batch_id)
+        turn.release()
+
+    writer = stream.writeStream.foreachBatch(exclusively).option("checkpointLocation", checkpoint)
     if poll_seconds is None:
-        writer = writer.trigger(availableNow=True)
+        query = writer.trigger(availableNow=True).start()
     else:
-        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    query = writer.option("checkpointLocation", checkpoint).start()
+        query = writer.trigger(processingTime=f"{poll_seconds} seconds").start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(poll_seconds or 1):
+            if on_idle and turn.acquire(timeout=poll_seconds or 1):
+                try:
+                    on_idle()
+                finally:
+                    turn.release()
     finally:
         query.stop()
 
 
-def run_batches(
+def merge_new_files(
     stream: DataFrame,
-    handler: Callable[[DataFrame, int], object],
+    table: MergedTable,
+    reduce: Callable[[DataFrame], DataFrame],
     checkpoint: str,
-    poll_seconds: int | None,
+    arrival: str,
+    batches: int,
 ) -> None:
-    """`run` a handler on each micro-batch and its id. After a stop it may get a batch again.
+    """Merge the files that are new to the checkpoint, in `batches` spans of the column `arrival`.
 
-    Spark cannot prune the scan to what the handler uses, so select those columns beforehand.
+    What is new is decided by file alone, so rows may share an arrival time with earlier loads or
+    lag behind them.
     """
-    run(stream.writeStream.foreachBatch(handler), checkpoint, poll_seconds)
+
+    def merge(load: DataFrame, load_id: int) -> None:
+        done = table.position[1] if table.position[:1] == (load_id,) else None
+        for batch, until in in_batches(load, arrival, batches, after=done):
+            table.merge_batch(reduce(batch), load_id, until)
+
+    run_batches(stream, merge, checkpoint)

@@ -1,6 +1,6 @@
 """What the streams' tables hold once all rows have arrived, stated in DuckDB's SQL."""
 
-from appvitals.plans.alerts.sql import ANOMALY_BACKTEST, buckets
+from appvitals.plans.alerts.sql import ANOMALY_BACKTEST, buckets, fences
 from appvitals.plans.experiments.sql import MEMBER_ROWS
 from appvitals.plans.ingest.sql import PARSED_LINES
 from appvitals.plans.sql import ACTIONS, ROUNDED_CTR_PERCENT, VIEWS_AND_LIKES
@@ -17,17 +17,12 @@ WITH {buckets()}
 
 PUNCTUAL_BUCKET_METRICS = f"""
 WITH {buckets()},
-watermark AS (
-    SELECT max(time) - INTERVAL 15 MINUTE AS reached FROM actions
-    WHERE time BETWEEN loaded_at - INTERVAL 15 MINUTE AND loaded_at GROUP BY service
-),
 punctual AS (
     SELECT service, split, category, bucket_start, count(DISTINCT user_id) AS users,
            {VIEWS_AND_LIKES}, count(*) AS messages
     FROM sliced WHERE time BETWEEN loaded_at - INTERVAL 15 MINUTE AND loaded_at GROUP BY ALL
 )
-{_OWN_METRICS} FROM punctual
-WHERE bucket_start + INTERVAL 15 MINUTE <= (SELECT min(reached) FROM watermark HAVING count(*) = 2)
+{_OWN_METRICS} FROM punctual WHERE bucket_start <= '2024-04-22 20:00:00'
 """
 
 STANDING_ALERTS = f"""
@@ -35,6 +30,35 @@ SELECT metric, split, category, bucket_start, current_x
 FROM ({ANOMALY_BACKTEST}) WHERE bucket_start <= '2024-04-22 20:15:00'
 """
 
+ALERTS_AS_SEEN_AT_EACH_TICK = f"""
+WITH {buckets()},
+seen AS (
+    SELECT service, split, category, back,
+           bucket_start + (back + 1) * INTERVAL 15 MINUTE AS run_at,
+           count(DISTINCT user_id) AS users, {VIEWS_AND_LIKES}, count(*) AS messages
+    FROM sliced, range(5) AS lags(back)
+    WHERE loaded_at <= bucket_start + (back + 1) * INTERVAL 15 MINUTE GROUP BY ALL
+),
+filled AS (
+    SELECT service, split, category, back, run_at,
+           coalesce(COLUMNS(['users', 'views', 'likes', 'messages']), 0)
+    FROM (SELECT DISTINCT service, split, category, run_at, unnest(range(5)) AS back FROM seen)
+    LEFT JOIN seen USING (service, split, category, run_at, back)
+),
+judged AS (
+    SELECT run_at, metric, split, category, max(x) FILTER (back = 0) AS current_x,
+           list(x) FILTER (back > 0) AS history
+    FROM filled, LATERAL (
+        VALUES ('feed', 'feed_users', users::DOUBLE), ('feed', 'views', views),
+               ('feed', 'likes', likes), ('feed', 'ctr', {ROUNDED_CTR_PERCENT}),
+               ('messenger', 'message_users', users), ('messenger', 'messages', messages)
+    ) AS metrics(owner, metric, x)
+    WHERE owner = service AND run_at <= '2024-04-22 22:00:00' GROUP BY ALL HAVING count(x) = 5
+)
+SELECT run_at, metric, split, category, current_x FROM (SELECT *, {fences("history")} FROM judged)
+WHERE current_x NOT BETWEEN lower_fence - 1e-9 AND upper_fence + 1e-9
+"""
+
 DAILY_AUDIENCE = f"""
 WITH {ACTIONS},
 user_days AS (

@@ -1,15 +1,22 @@
 """The tables that only streams write."""
 
-from appvitals.sources.warehouse import TableSpec
+from appvitals.sources.merged import MergedTable
+from appvitals.sources.warehouse import TableSpec, Warehouse
 
 _BY_DAY = ("event_date",)
 
-_BUCKET_COLUMNS = (
-    "service string, split string, category string, bucket_start timestamp, users bigint, "
-    "views bigint, likes bigint, messages bigint"
+_FEED_EVENT = (
+    "user_id bigint, post_id bigint, action string, time timestamp, gender int, age int, "
+    "country string, city string, os string, source string, event_date date"
 )
 
-LIVE_BUCKETS = TableSpec("live_buckets", _BUCKET_COLUMNS)
+LIVE_BUCKETS = TableSpec(
+    "live_buckets",
+    "service string, split string, category string, bucket_start timestamp, users bigint, "
+    "views bigint, likes bigint, messages bigint, event_date date",
+    _BY_DAY,
+    summary=True,
+)
 
 DAILY_AUDIENCE = TableSpec(
     "daily_audience",
@@ -27,13 +34,6 @@ EXPERIMENT_DAYS = TableSpec(
     summary=True,
 )
 
-FEED_EVENTS = TableSpec(
-    "feed_events",
-    "user_id bigint, post_id bigint, action string, time timestamp, gender int, age int, "
-    "country string, city string, os string, source string, event_date date",
-    _BY_DAY,
-)
-
 ALERT_JOURNAL = TableSpec(
     "alert_journal",
     "metric string, split string, category string, bucket_start timestamp, current_x double, "
@@ -44,7 +44,23 @@ ALERT_JOURNAL = TableSpec(
 
 ALERT_PROGRESS = TableSpec("alert_progress", "tested_until timestamp")
 
+CLOCKED_ALERTS = TableSpec(
+    "clocked_alerts",
+    "metric string, split string, category string, bucket_start timestamp, current_x double, "
+    "text string, event_date date",
+    _BY_DAY,
+    summary=True,
+)
+
+CLOCK_PROGRESS = TableSpec("clock_progress", "judged_until timestamp")
+
+
+def feed_events(warehouse: Warehouse) -> MergedTable:
+    """Each distinct event of the feed, in files sorted by time."""
+    return MergedTable(warehouse, "feed_events", _FEED_EVENT, by_day=True, sort_by=("time",))
+
 
-def buckets(name: str) -> TableSpec:
-    """A table of quarter-hour totals."""
-    return TableSpec(name, f"{_BUCKET_COLUMNS}, event_date date", _BY_DAY, summary=True)
+def late_rows(warehouse: Warehouse) -> MergedTable:
+    """The rows of both logs that the live buckets do not count."""
+    columns = f"service string, {_FEED_EVENT}, receiver_id bigint, loaded_at timestamp"
+    return MergedTable(warehouse, "live_late_rows", columns, by_day=True)

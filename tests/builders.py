@@ -67,6 +67,12 @@ def frame(spark: SparkSession, columns: str, values: Iterable[tuple]) -> DataFra
     return spark.createDataFrame(table, columns)
 
 
+def spoil(path: str) -> None:
+    """Corrupt a Parquet file, or those of a folder, so that a job that opens it fails."""
+    for file in [Path(path)] if Path(path).is_file() else Path(path).glob("*.parquet"):
+        file.write_bytes(b"spoiled on purpose")
+
+
 class DataFolder:
     """A folder of raw tables that starts empty and grows by one file per delivery."""
 

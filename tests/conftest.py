@@ -1,6 +1,7 @@
 import os
 from collections.abc import Iterator
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -14,12 +15,18 @@ pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
+def shuffle_dir(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("shuffles")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, shuffle_dir) -> Iterator[SparkSession]:
     session = build_local_session(
         4,
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.local.dir": str(shuffle_dir),
             # Makes any stage of any job fail if it pairs all rows of two tables.
             "spark.sql.crossJoin.enabled": "false",
         },
@@ -46,12 +53,12 @@ def settings(spark) -> Iterator:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -95,3 +102,9 @@ def fail_write(monkeypatch):
         monkeypatch.setattr(Table, "_writer", failing)
 
     return arm
+
+
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

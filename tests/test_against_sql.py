@@ -99,6 +99,7 @@ STATEMENTS = {
     "stream_bucket_metrics": streaming.CLOSED_BUCKET_METRICS,
     "stream_live_buckets": streaming.PUNCTUAL_BUCKET_METRICS,
     "stream_anomaly_alerts": streaming.STANDING_ALERTS,
+    "stream_alerts_by_clock": streaming.ALERTS_AS_SEEN_AT_EACH_TICK,
     "stream_metric_cube": etl.METRIC_CUBE_HISTORY,
     "stream_daily_audience": streaming.DAILY_AUDIENCE,
     "stream_experiment_monitor": streaming.EXPERIMENT_DAYS,

@@ -1,9 +1,10 @@
 """The daily load and its tables: reruns, stops and late rows."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from appvitals.plans.etl import jobs, sql, tables
-from tests.builders import at, day, like, message, profile, view
+from tests.builders import at, day, like, message, profile, spoil, view
 from tests.compare import assert_matches_sql, assert_same, files_in, rows
 
 NOON = "2024-04-21 12:00"
@@ -73,12 +74,13 @@ def test_sql_users_see_each_new_day(spark, three_users, target):
 def test_catch_up_resumes_after_a_stop(spark, odd_dir, target, fail_write):
     fail_write("metric_cube", skip=2)
     with pytest.raises(OSError):
-        jobs.metric_cube_catch_up(spark, odd_dir, days_per_pass=7, target=target)
+        jobs.metric_cube_catch_up(spark, odd_dir, target=target)
     finished = files_in(target)
-    assert len(finished) == 5 + 7
 
-    result = jobs.metric_cube_catch_up(spark, odd_dir, days_per_pass=7, target=target)
+    result = jobs.metric_cube_catch_up(spark, odd_dir, target=target)
     assert finished < files_in(target)
+    archived, loaded = 5, len(files_in(target)) - 5
+    assert len(finished) == archived + (loaded + 1) // 2
     assert_matches_sql(result, sql.METRIC_CUBE_CATCH_UP, odd_dir)
 
 
@@ -124,9 +126,31 @@ def test_one_day_can_be_replaced_alone(spark, three_users, target, job):
     assert ["2024-04-21" in file for file in before - files_in(target)] == [True]
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.daily_metric_cube, jobs.daily_metric_cube_backfill, jobs.unified_action_log]
+)
+def test_a_day_that_has_lost_its_rows_leaves_the_table(spark, data, target, job):
+    assert rows(job(spark, data.add(feed_actions=[view(1, NOON)]), target=target))
+    assert rows(job(spark, data.replace("feed_actions", []), target=target)) == []
+
+
+def test_first_seen_takes_tied_loads_and_a_lagging_log(spark, data, target):
+    jobs.user_first_seen_upsert(spark, data.add(feed_actions=[view(1, NOON)]), target=target)
+    data.add(feed_actions=[view(2, NOON)], message_actions=[message(3, 1, "2024-04-21 11:59")])
+    merged = jobs.user_first_seen_upsert(spark, data.path, target=target)
+    assert assert_matches_sql(merged, sql.USER_FIRST_SEEN, data.path) == 3
+
+
+def test_profile_changes_are_read_only_once(spark, data, target):
+    jobs.user_profile_upsert(spark, data.add(user_profiles=[profile(1, 1, NOON)]), target=target)
+    spoil(f"{data.path}/user_profiles.parquet/part-1.parquet")
+    data.add(user_profiles=[profile(2, 2, NOON)])
+    assert jobs.user_profile_upsert(spark, data.path, target=target).count() == 2
+
+
 def test_first_seen_survives_a_stop_and_other_cuts(spark, odd_dir, target, fail_write):
     fail_write("user_first_seen_merges", skip=2)
-    with pytest.raises(OSError):
+    with pytest.raises(StreamingQueryException, match="the job was stopped"):
         jobs.user_first_seen_upsert(spark, odd_dir, batches=3, target=target)
     for batches in (2, 1):
         result = jobs.user_first_seen_upsert(spark, odd_dir, batches, target)

@@ -128,22 +128,32 @@ def test_the_outbox_keeps_the_first_text_of_each_message(spark, warehouse):
 def test_a_merge_that_stops_and_is_replayed_counts_once(
     spark, warehouse, fail_write, failing_table
 ):
-    def add(stored, batch):
-        return stored.union(batch).agg(F.sum("id").alias("id"))
+    def add(parts):
+        return parts.agg(F.sum("id").alias("id"))
 
     def reopened():
         return MergedTable(warehouse, "sums", "id bigint", add)
 
-    reopened().merge_batch(spark.range(1, 2), position=1)
+    reopened().merge_batch(spark.range(1, 2), 1)
     fail_write(failing_table)
     with pytest.raises(OSError):
-        reopened().merge_batch(spark.range(10, 11), position=2)
+        reopened().merge_batch(spark.range(10, 11), 2)
     assert rows(reopened().read()) == [(1,)]
     for position, amount in ((2, 10), (2, 10), (1, 1), (3, 100)):
         reopened().merge_batch(spark.range(amount, amount + 1), position)
     assert rows(reopened().read()) == [(111,)]
 
 
+def test_small_batches_leave_a_large_part_alone_and_add_few_files(spark, warehouse):
+    table = MergedTable(warehouse, "ids", "id bigint, event_date date", by_day=True)
+    table.merge_batch(spark.range(1000).withColumn("event_date", F.lit(MONDAY)), 0)
+    large = files_in(f"{warehouse.root}/ids")
+    for number in range(1000, 1012):
+        table.merge_batch(frame(spark, "id bigint, event_date date", [(number, MONDAY)]), number)
+    assert rows(table.read([MONDAY]).select("id")) == [(number,) for number in range(1012)]
+    assert large < files_in(f"{warehouse.root}/ids") and len(files_in(warehouse.root)) <= 7
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     first, second = Warehouse(spark).root, Warehouse(spark).root
     assert first != second

@@ -1,6 +1,7 @@
 """Streams that get their rows out of order, in several runs, and are stopped half-way."""
 
 from concurrent.futures import ThreadPoolExecutor
+from queue import Queue
 from random import Random
 from time import sleep
 
@@ -8,9 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from appvitals.catalog import JOBS
+from appvitals.defaults import CLOSED_UNTIL
 from appvitals.sources.outbox import published
 from appvitals.streaming import jobs, sql
-from tests.builders import at, message, view
+from appvitals.streaming.tables import late_rows
+from tests.builders import assignment, at, experiment, message, view
 from tests.compare import assert_matches_sql, files_in, records, rows
 from tests.odd_data import odd_tables
 from tests.test_against_sql import STATEMENTS
@@ -128,5 +131,93 @@ def test_live_buckets_do_not_depend_on_where_loads_are_cut(spark, data, target):
     for start, end in zip(cuts, cuts[1:]):
         for log in STREAMED[:2]:
             data.add(**{log: [row for row in tables[log] if start <= row["loaded_at"] < end]})
-        buckets = jobs.stream_live_buckets(spark, data.path, target=target)
+        buckets = jobs.stream_live_buckets(spark, data.path, 15, min(end, CLOSED_UNTIL), target)
     assert assert_matches_sql(buckets, sql.PUNCTUAL_BUCKET_METRICS, data.path) > 0
+
+
+def test_live_buckets_account_for_every_row_in_any_order(spark, data, target, warehouse):
+    slow = view(4, "2024-04-21 08:00", loaded_at="2024-04-21 08:15:01")
+    ahead = view(5, "2024-04-21 09:00", loaded_at="2024-04-21 08:59")
+    overtaken = view(6, "2024-04-20 00:01")
+    for delivery in (
+        [view(1, "2024-04-20")],
+        [view(2, "2024-04-19"), view(3, "2024-04-21"), slow, ahead, overtaken],
+    ):
+        buckets = jobs.stream_live_buckets(spark, data.add(feed_actions=delivery), target=target)
+    assert rows(buckets.where("split = 'os'").select("bucket_start", "views")) == [
+        (at(f"2024-04-{number}"), 1) for number in (19, 20, 21)
+    ]
+    assert rows(late_rows(warehouse).read().select("user_id")) == [(4,), (5,), (6,)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("stream_bucket_metrics", "stream_metric_cube", "stream_daily_audience"),
+        *("stream_experiment_monitor", "stream_dedupe_feed"),
+    ],
+)
+def test_a_late_row_does_not_shuffle_its_stored_day(spark, data, target, shuffle_dir, name):
+    users, noon = Random(3).sample(range(2**60), 30_000), "2024-04-10 12:00"
+    data.add(
+        feed_actions=[view(user, noon) for user in users],
+        message_actions=[message(user, 1, noon) for user in users],
+        experiments=[experiment(1, "2024-04-01", "2024-04-30")],
+        experiment_assignments=[assignment(1, user, user % 2) for user in users],
+    )
+    JOBS[name](spark, data.path, target=target)
+    data.add(feed_actions=[view(users[0], noon), view(1, noon)])
+    earlier = set(shuffle_dir.rglob("shuffle_*.data"))
+    result = JOBS[name](spark, data.path, target=target)
+    written = set(shuffle_dir.rglob("shuffle_*.data")) - earlier
+    # The ids are random, so shuffling the stored day would take eight bytes a user at least.
+    assert sum(file.stat().st_size for file in written) < len(users)
+    assert_matches_sql(result, STATEMENTS[name], data.path)
+
+
+def test_a_polling_watch_alerts_during_a_total_outage(spark, data, target, warehouse):
+    data.add(feed_actions=[view(None, f"2024-04-10 11:{m}", os=None) for m in ("00", 15, 30, 45)])
+    readings = Queue()
+
+    def clock():
+        polling = any(not query.status["isTriggerActive"] for query in spark.streams.active)
+        readings.put(polling)
+        return at("2024-04-10 12:15" if polling else "2024-04-10 12:00")
+
+    with ThreadPoolExecutor(1) as pool:
+        options = {"target": target, "poll_seconds": 1, "clock": clock}
+        running = pool.submit(jobs.stream_anomaly_alerts, spark, data.path, **options)
+        try:
+            while not readings.get(timeout=300):
+                pass
+            readings.get(timeout=300)
+            keys = rows(published(warehouse, "alert").select("key"))
+            assert ("2024-04-10 12:00:00|views|source|ads",) in keys and not running.done()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
+def test_ticks_see_only_what_had_arrived_and_survive_a_stop(
+    spark, data, target, warehouse, fail_write
+):
+    def notice(time: str, loaded_at: str | None = None) -> dict:
+        sent, loaded = f"2024-04-10 {time}", f"2024-04-10 {loaded_at or time}"
+        return message(None, 1, sent, os=None, loaded_at=loaded)
+
+    def clock():
+        yield at("2024-04-10 12:15")
+        data.add(message_actions=[notice("12:00", loaded_at="12:20"), notice("12:15")])
+        yield at("2024-04-10 12:31")
+
+    data.add(message_actions=[notice(f"11:{minute}") for minute in ("00", 15, 30, 45)])
+    fail_write("outbox/kind=alert")
+    with pytest.raises(OSError):
+        jobs.stream_alerts_by_clock(spark, data.path, target=target, clock=clock())
+    alerts = jobs.stream_alerts_by_clock(spark, data.path, target=target, clock=clock())
+    assert rows(alerts.select("run_at", "current_x")) == [
+        (at("2024-04-10 11:15"), 1.0),
+        (at("2024-04-10 11:30"), 1.0),
+        (at("2024-04-10 12:15"), 0.0),
+    ]
+    assert published(warehouse, "alert").count() == 3
