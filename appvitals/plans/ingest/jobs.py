@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from appvitals.defaults import RUN_DATE
 from appvitals.functions.metrics import FEED, MESSENGER
 from appvitals.functions.periods import between_dates
-from appvitals.plans.ingest import loading, merge, parsing, quality, tables
-from appvitals.sources.inputs import Inputs
+from appvitals.plans.ingest import loading, merge, parsing, quality, store, tables
+from appvitals.sources.inputs import Inputs, StreamInputs
 from appvitals.sources.warehouse import Warehouse
 
 
@@ -53,6 +54,32 @@ def export_merge_into_feed(
     return merge.merge_events(log, parsing.accepted(parsed, FEED))
 
 
+def log_store_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    batches: int = 2,
+    rows_per_file: int = store.ROWS_PER_FILE,
+    target: str | None = None,
+) -> DataFrame:
+    """Land the logs' new files in tables by day, and compact the finished days that need it.
+
+    The new rows are added in `batches` spans of `loaded_at`. Afterwards `target` can be the data
+    folder of any job that reads the logs, which then opens only the days that it needs. Returns
+    each day's rows, late rows and distinct events, and its files before and after the compaction.
+    """
+    warehouse, inputs = Warehouse(spark, target), StreamInputs(spark, data_dir)
+
+    def maintain(service: str, name: str) -> DataFrame:
+        log = store.LogStore(warehouse, name)
+        log.land(inputs.table(name), batches)
+        files = log.compact(run_date, rows_per_file)
+        days = log.daily_counts().join(files, "event_date")
+        return days.select(F.lit(service).alias("service"), "*")
+
+    return maintain(FEED, "feed_actions").union(maintain(MESSENGER, "message_actions"))
+
+
 def log_quality_report(
     spark: SparkSession,
     data_dir: str,

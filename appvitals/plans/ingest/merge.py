@@ -16,7 +16,7 @@ def refresh_copy(log: Table, feed: DataFrame) -> None:
 
     Recovered events lie in partitions of their own, which this leaves alone.
     """
-    if log.days():
+    if not log.read().isEmpty():
         copied = _daily_rows(log.read().where(~F.col("recovered")), "rows")
         outdated = days_of(_daily_rows(feed, "rows").subtract(copied))
         if not outdated:

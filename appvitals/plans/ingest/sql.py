@@ -79,3 +79,13 @@ SELECT service, event_date, count(*) AS total_rows,
 FROM actions
 GROUP BY ALL
 """
+
+STORED_LOG_DAYS = f"""
+WITH {ACTIONS}
+SELECT service, event_date, count(*) AS stored_rows,
+       count(*) FILTER (loaded_at::DATE > event_date) AS late_rows,
+       count(DISTINCT (time, user_id, action, post_id, receiver_id,
+                       gender, age, country, city, os, source)) AS distinct_events
+FROM actions
+GROUP BY ALL
+"""
