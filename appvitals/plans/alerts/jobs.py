@@ -48,11 +48,15 @@ def anomaly_root_cause(
     data_dir: str,
     run_instant: datetime = RUN_INSTANT,
     splits: Sequence[str] = SPLITS,
-    top: int = 3,
+    min_explained: float = 0.25,
 ) -> DataFrame:
-    """Find the smallest combinations of user attributes that explain each alert of a run."""
+    """Find the smallest combinations of user attributes that explain each alert of a run.
+
+    All of them are listed. Those over the same attributes must between them account for at least
+    `min_explained` of the move.
+    """
     actions = Inputs(spark, data_dir).actions()
-    return root_cause.root_causes(actions, run_instant, AlertRule(splits), top)
+    return root_cause.root_causes(actions, run_instant, AlertRule(splits), min_explained)
 
 
 def feed_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

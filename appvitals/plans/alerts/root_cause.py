@@ -21,49 +21,55 @@ from appvitals.plans.alerts.buckets import COUNTERS, SERIES, bucket_activity
 from appvitals.plans.alerts.rule import ALERT_KEY, METRICS, AlertRule
 from appvitals.sources.inputs import ATTRIBUTES
 
-MAX_CONDITIONS = 3
+# The standard errors by which a cause of 0, 1, 2, 3 or more conditions must differ from its slice.
+# Longer causes are more numerous, so chance throws up more extreme ones.
+_MIN_SURPRISE = [0.0, 2.0, 3.0, 3.5, 4.0]
 
-# A cause explains at least this much of the move.
-_MIN_EXPLAINED = 0.25
-
-# The standard errors by which a cause of 0, 1, 2 or 3 conditions must differ from its slice. Longer
-# causes are more numerous, so chance throws up more extreme ones.
-_MIN_SURPRISE = [0.0, 2.0, 3.0, 3.5]
-
-# A condition is worth adding only if it raises the score by more than this.
-_CONDITION_COST = 0.1
+# A condition is needed if, without it, this part of the cause's move would be unaccounted for.
+_MIN_EXCESS = 0.05
 
 _MEASURED = ("users", *COUNTERS)
 
 
-def root_causes(actions: DataFrame, now: datetime, rule: AlertRule, top: int) -> DataFrame:
-    """The best `top` causes of each alert that `rule` raises at `now`.
+def root_causes(
+    actions: DataFrame, now: datetime, rule: AlertRule, min_explained: float
+) -> DataFrame:
+    """All causes of each alert that `rule` raises at `now`, with the best at `cause_rank` 1.
 
     `cause` starts with the alert's own slice, and is nothing more if the move is spread over all of
     it. `usual` and `current` are the metric within the cause, `explained_share` is the cause's part
     of the move, `usual_share` its part of the usual volume, and `surprise` the standard errors by
-    which it differs from the slice. A cause is left out if chance could explain it, or if some of
-    its conditions do as well without the others.
+    which it differs from the slice.
+
+    Every combination of attributes is tried. A cause is left out if chance could explain it, or if
+    it moves no more than it would without one of its conditions. However little one cause explains,
+    it stays if the causes over the same attributes, such as all cities that went down, together
+    explain `min_explained` of the move.
     """
     segments = materialize(_segments(actions, now, rule))
-    slices = segments.where(F.size("conditions") == 0).select(
-        *SERIES, F.col("before").alias("all_before"), F.col("after").alias("all_after")
-    )
     services = constant(
         {name: owner for name, (owner, _) in METRICS.items()}, "map<string, string>"
     )
     alerts = rule.alerts_at(actions, now).withColumn("service", services[F.col("metric")])
-    candidates = segments.join(broadcast_if_small(alerts.join(slices, list(SERIES))), list(SERIES))
-    causes = _without_redundant(materialize(_scored(candidates, rule.history_length)))
+    slices = alerts.join(_as_wider(segments).where(F.size("wider") == 0), list(SERIES))
+    candidates = segments.join(broadcast_if_small(slices), list(SERIES))
+    size, explained = F.size("conditions"), F.col("explained_share")
+    bar = F.lit(_MIN_SURPRISE)[F.least(size, F.lit(len(_MIN_SURPRISE) - 1))]
+    stands_out = (F.col("surprise") >= bar) & (explained > F.col("usual_share"))
+    suspects = materialize(_compared(candidates, rule).where((size == 0) | stands_out))
+    jointly = F.sum(explained).over(Window.partitionBy(*ALERT_KEY, "attributes"))
+    causes = _without_redundant(suspects, segments, rule).withColumn("jointly", jointly)
 
-    size, rank = F.size("conditions"), F.col("cause_rank")
+    # A cause can exceed the move when other users move the opposite way; that earns nothing extra.
+    score = F.round(F.least(explained, F.lit(1.0)) - F.col("usual_share"), 9)
+    best_first = Window.partitionBy(*ALERT_KEY).orderBy(score.desc(), size, "conditions")
     cause = F.concat_ws(", ", F.concat_ws("=", "split", "category"), "conditions").alias("cause")
-    best_first = Window.partitionBy(*ALERT_KEY).orderBy(F.desc("score"), size, "conditions")
     measures = ("usual", "current", "explained_share", "usual_share", "surprise")
     return (
-        causes.withColumn("cause_rank", F.row_number().over(best_first))
-        .where((rank <= top) & ((size > 0) | (rank == 1)))
-        .select(*ALERT_KEY, rank, cause, *measures)
+        causes.where(F.col("jointly") >= min_explained)
+        .withColumn("cause_rank", F.row_number().over(best_first))
+        .where((size > 0) | (F.col("cause_rank") == 1))
+        .select(*ALERT_KEY, "cause_rank", cause, *measures)
     )
 
 
@@ -74,10 +80,11 @@ def _segments(actions: DataFrame, now: datetime, rule: AlertRule) -> DataFrame:
         {
             "split": F.lit(split),
             "category": F.col(split).cast("string"),
+            "attributes": F.lit(",".join(chosen)),
             "conditions": F.array(*[f"is_{name}" for name in chosen]).cast("array<string>"),
         }
         for split in rule.splits
-        for size in range(MAX_CONDITIONS + 1)
+        for size in range(len(attributes))
         for chosen in combinations([name for name in attributes if name != split], size)
     ]
     last = F.col("bucket_start") == instant(now - rule.width)
@@ -88,9 +95,9 @@ def _segments(actions: DataFrame, now: datetime, rule: AlertRule) -> DataFrame:
         gather_users(activity, "bucket_start")
         .withColumns({f"is_{name}": _condition(name) for name in attributes})
         .select("*", each_of(slices))
-        .groupBy(*SERIES, "conditions", "bucket_start")
+        .groupBy(*SERIES, "attributes", "conditions", "bucket_start")
         .agg(F.count_distinct("user_id").alias("users"), *totals(*COUNTERS))
-        .groupBy(*SERIES, "conditions")
+        .groupBy(*SERIES, "attributes", "conditions")
         .agg(F.struct(*before).alias("before"), F.struct(*after).alias("after"))
     )
 
@@ -100,22 +107,25 @@ def _condition(attribute: str) -> Column:
     return F.coalesce(known, F.lit(f"{attribute} unknown"))
 
 
-def _scored(candidates: DataFrame, buckets: int) -> DataFrame:
-    """Score each segment against each alert of its series, and keep the plausible causes."""
+def _as_wider(segments: DataFrame) -> DataFrame:
+    """The segments as what a narrower one is compared with."""
+    renamed = {"conditions": "wider", "before": "all_before", "after": "all_after"}
+    return segments.drop("attributes").withColumnsRenamed(renamed)
+
+
+def _compared(pairs: DataFrame, rule: AlertRule) -> DataFrame:
+    """Measure the move of the alert's metric in each segment against that in a wider one."""
+    buckets = rule.history_length
     measures = [
         {"measured": F.lit(metric)}
         | (_ctr_move(buckets) if column == "ctr" else _count_move(column, buckets))
         for metric, (_, column) in METRICS.items()
     ]
-    size, explained = F.size("conditions"), F.col("explained_share")
-    stands_out = (explained >= _MIN_EXPLAINED) & (F.col("surprise") >= F.lit(_MIN_SURPRISE)[size])
-    # A cause can exceed the move when other users move the opposite way; that earns nothing extra.
-    score = F.least(explained, F.lit(1.0)) - F.col("usual_share") - _CONDITION_COST * size
+    segment = ("service", "attributes", "conditions", "before", "after")
     return (
-        candidates.select(*ALERT_KEY, "conditions", each_of(measures))
-        .fillna({"usual_share": 0.0, "explained_share": 1.0, "surprise": 0.0})
-        .where((F.col("measured") == F.col("metric")) & stands_out)
-        .withColumn("score", F.round(score, 9))
+        pairs.select(*ALERT_KEY, *segment, each_of(measures))
+        .where(F.col("measured") == F.col("metric"))
+        .fillna({"usual_share": 0.0, "explained_share": 1.0, "excess": 0.0, "surprise": 0.0})
     )
 
 
@@ -132,6 +142,7 @@ def _count_move(counter: str, buckets: int) -> dict[str, Column]:
         "current": after,
         "explained_share": F.try_divide(after - before, all_after - all_before),
         "usual_share": usual_share,
+        "excess": 1 - F.try_divide(usual_share * (all_after - all_before), after - before),
         "surprise": _standard_score(share - usual_share, pooled, *samples),
     }
 
@@ -155,6 +166,7 @@ def _ctr_move(buckets: int) -> dict[str, Column]:
         "current": rate("after") * 100,
         "explained_share": F.try_divide(own_move, move),
         "usual_share": usual_share,
+        "excess": 1 - F.try_divide(usual_share * move, own_move),
         "surprise": _standard_score(own_move - usual_share * move, likes_per_view, *samples),
     }
 
@@ -166,16 +178,10 @@ def _standard_score(shift: Column, proportion: Column, n_before: Column, n_after
     return F.try_divide(F.abs(shift), F.sqrt(variance))
 
 
-def _without_redundant(causes: DataFrame) -> DataFrame:
-    """Drop each cause that scores no higher than a proper subset of its conditions."""
-    masks = F.sequence(F.lit(0), F.pow(2, F.size("conditions")).cast("int") - 1)
-    subsets = F.transform(
-        masks, lambda mask: F.filter("conditions", lambda _, bit: F.bit_get(mask, bit) == 1)
-    )
-    simpler = causes.select(*ALERT_KEY, "conditions", "score").toDF(*ALERT_KEY, "subset", "bar")
-    redundant = (
-        causes.withColumn("subset", F.explode(subsets))
-        .join(simpler, [*ALERT_KEY, "subset"])
-        .where((F.col("subset") != F.col("conditions")) & (F.col("score") <= F.col("bar")))
-    )
-    return causes.join(redundant, [*ALERT_KEY, "conditions"], "left_anti")
+def _without_redundant(causes: DataFrame, segments: DataFrame, rule: AlertRule) -> DataFrame:
+    """Drop each cause that does not stand out from a segment with one of its conditions less."""
+    one_less = F.transform("conditions", lambda dropped: F.array_remove("conditions", dropped))
+    pairs = causes.withColumn("wider", F.explode(one_less))
+    pairs = pairs.join(_as_wider(segments), [*SERIES, "wider"])
+    alike = (F.col("surprise") < _MIN_SURPRISE[1]) | (F.col("excess") < _MIN_EXCESS)
+    return causes.join(_compared(pairs, rule).where(alike), [*ALERT_KEY, "conditions"], "left_anti")

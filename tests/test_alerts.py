@@ -102,16 +102,36 @@ def test_root_cause_names_both_places_of_an_outage(spark, data):
     ]
 
 
+@pytest.mark.parametrize("down", [4, 5, 8])
+def test_root_cause_names_every_city_that_is_down(spark, data, down):
+    feed = [
+        view(user, start, city=f"town {user % 10}")
+        for user, start in product(range(1000), BUCKETS)
+        if user % 10 >= down or start != BUCKETS[4]
+    ]
+    assert _causes(spark, data, feed, "views") == [
+        (f"os=iOS, city=town {number}", round(1 / down, 6)) for number in range(down)
+    ]
+
+
+def test_a_root_cause_can_need_all_attributes(spark, data):
+    values = {"gender": [0, 1], "age": [20, 30], "country": "AB", "city": "CD", "source": "EF"}
+    kinds = [dict(zip(values, kind)) for kind in product(*values.values())]
+    feed = [view(user, start, **kinds[user % 32]) for user, start in product(range(1600), BUCKETS)]
+    feed += [view(user, BUCKETS[4], **kinds[0]) for user in range(2000, 2500)]
+    best = _causes(spark, data, feed, "feed_users")[0]
+    assert best == ("os=iOS, gender=0, age=20, country=A, city=C, source=E", 1.0)
+
+
 def test_root_cause_of_a_move_in_ctr(spark, data):
     feed = _crowd(lambda user: 4, lambda user: user["age"] != 30)
     assert _causes(spark, data, feed, "ctr") == [("os=iOS, age=30", 1.0)]
 
 
 def test_a_fall_in_one_source_is_traced_to_the_platform_that_went_down(spark, large_dir):
-    causes = jobs.anomaly_root_cause(spark, large_dir, at("2024-04-03 18:15"), ["source"], top=1)
-    assert rows(causes.where("metric = 'feed_users'").select("cause", "current")) == [
-        ("source=organic, os=iOS", 0)
-    ]
+    causes = jobs.anomaly_root_cause(spark, large_dir, at("2024-04-03 18:15"), ["source"])
+    best = causes.where("metric = 'feed_users' AND cause_rank = 1")
+    assert rows(best.select("cause", "current")) == [("source=organic, os=iOS", 0)]
 
 
 def test_an_even_move_has_no_narrower_cause(spark, data):
