@@ -35,25 +35,50 @@ def welch_test(rows: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
     Signs are test minus control and `p` is two-sided. The test is null if a group has under two
     rows or neither group varies. Only the groups' moments are shuffled.
     """
-    moments = rows.groupBy(*by).agg(
-        *_moments(value, in_control(), "control"), *_moments(value, in_test(), "test")
+    control, test = F.col("control"), F.col("test")
+    groups = rows.groupBy(*by).agg(
+        moments(value, in_control()).alias("control"), moments(value, in_test()).alias("test")
     )
-    diff = F.col("mean_test") - F.col("mean_control")
-    variance = F.nullif(F.col("variance_control") + F.col("variance_test"), F.lit(0.0))
-    control, test = (
-        F.try_divide(F.col(f"variance_{group}") ** 2, F.col(f"n_{group}") - 1)
+    described = [
+        F.col(group)[part].alias(f"{part}_{group}")
+        for part in ("n", "mean")
         for group in ("control", "test")
-    )
-    return moments.select(
-        *by,
-        "n_control",
-        "n_test",
-        "mean_control",
-        "mean_test",
-        diff.alias("diff"),
-        (diff / F.sqrt(variance)).alias("t"),
-        F.try_divide(variance**2, control + test).alias("df"),
-    ).withColumn("p", student_p(F.col("t"), F.col("df")))
+    ]
+    tested = [column.alias(name) for name, column in welch(control, test).items()]
+    p = student_p(F.col("t"), F.col("df"))
+    return groups.select(*by, *described, *tested).withColumn("p", p)
+
+
+def moments(value: Column, member: Column) -> Column:
+    """The aggregate of a group's size `n`, its `mean` and the `variance` of that mean."""
+    own = F.when(member, value)
+    flat = F.max(own) - F.min(own) <= _ROUNDING * (1 + F.abs(F.max(own)))
+    return _as_moments(F.count_if(member), F.avg(own), F.var_samp(own), flat)
+
+
+def joint_moments(x: Column, y: Column, member: Column) -> Column:
+    """The aggregate of a group's size, and the sums, variances and covariance of two values."""
+    x, y = F.when(member, x), F.when(member, y)
+    parts = {"n": F.count_if(member), "x": F.sum(x), "y": F.sum(y)}
+    parts |= {"xx": F.var_samp(x), "yy": F.var_samp(y), "xy": F.covar_samp(x, y)}
+    return F.struct(*[part.alias(name) for name, part in parts.items()])
+
+
+def residual_moments(joint: Column, slope: Column) -> Column:
+    """The `moments` of `y - slope * x`, from the `joint_moments` and without another pass."""
+    apart = joint["yy"] + slope**2 * joint["xx"]
+    variance = apart - 2 * slope * joint["xy"]
+    mean = F.try_divide(joint["y"] - slope * joint["x"], joint["n"])
+    return _as_moments(joint["n"], mean, variance, variance <= _ROUNDING * apart)
+
+
+def welch(control: Column, test: Column) -> dict[str, Column]:
+    """`diff`, `t` and `df` from the `moments` of two groups."""
+    diff = test["mean"] - control["mean"]
+    variance = F.nullif(control["variance"] + test["variance"], F.lit(0.0))
+    parts = [F.try_divide(group["variance"] ** 2, group["n"] - 1) for group in (control, test)]
+    df = F.try_divide(variance**2, parts[0] + parts[1])
+    return {"diff": diff, "t": diff / F.sqrt(variance), "df": df}
 
 
 def rank_sum_test(rows: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
@@ -93,13 +118,6 @@ def with_adjusted_p(tests: DataFrame, family: Sequence[str]) -> DataFrame:
     return scaled.withColumn("p_adjusted", F.when(p.isNotNull(), lowest))
 
 
-def _moments(value: Column, member: Column, group: str) -> list[Column]:
-    """A group's size, its mean and the variance of that mean."""
-    own = F.when(member, value)
-    flat = F.max(own) - F.min(own) <= _ROUNDING * (1 + F.abs(F.max(own)))
-    variance = F.var_samp(own) * (~flat).cast("int")
-    return [
-        F.count_if(member).alias(f"n_{group}"),
-        F.avg(own).alias(f"mean_{group}"),
-        F.try_divide(variance, F.count_if(member)).alias(f"variance_{group}"),
-    ]
+def _as_moments(n: Column, mean: Column, variance: Column, flat: Column) -> Column:
+    of_mean = F.try_divide(variance * (~flat).cast("int"), n)
+    return F.struct(n.alias("n"), mean.alias("mean"), of_mean.alias("variance"))

@@ -1,9 +1,9 @@
 """Ways to test whether an experiment moved CTR, and the verdict drawn from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from appvitals.functions.distributions import Z_95, normal_p
+from appvitals.functions.distributions import Z_95, normal_p, student_p
 from appvitals.functions.hashing import hash_bucket
 from appvitals.functions.metrics import action_counts, ctr, totals
 from appvitals.operators.joins import broadcast_if_small
@@ -12,7 +12,11 @@ from appvitals.operators.slices import each_of
 from appvitals.operators.two_sample import (
     in_control,
     in_test,
+    joint_moments,
+    moments,
     rank_sum_test,
+    residual_moments,
+    welch,
     welch_test,
     with_adjusted_p,
 )
@@ -44,8 +48,7 @@ def ranked_ctr(study: Study) -> DataFrame:
 
 def linearized_likes(study: Study) -> DataFrame:
     """Welch's test of each user's likes beyond the control group's overall CTR, `k`."""
-    users = with_linearized(study.viewers(), EXPERIMENT, base=in_control())
-    tests = welch_test(users, [*EXPERIMENT, "k"], F.col("linearized"))
+    tests = _linearized_test(study)
     return study.per_experiment(tests.select(*EXPERIMENT, *_SIZES, "k", "diff", *_TEST))
 
 
@@ -136,16 +139,19 @@ def verdicts(study: Study) -> DataFrame:
 
     The linearized test decides. A difference in an A/A test means that the split is broken.
     """
-    users = with_linearized(study.viewers(), EXPERIMENT, base=in_control())
-    results = users.groupBy(*EXPERIMENT).agg(
-        F.count_if(in_control()).alias("n_control"),
-        F.count_if(in_test()).alias("n_test"),
-        overall_ctr(in_control()).alias("ctr_control"),
-        overall_ctr(in_test()).alias("ctr_test"),
+    rates = {"rate_control": in_control(), "rate_test": in_test()}
+    results = (
+        _linearized_test(study, *[moments(ctr(), own).alias(name) for name, own in rates.items()])
+        .withColumns(welch(*map(F.col, rates)))
+        .select(
+            *EXPERIMENT,
+            *_SIZES,
+            F.col("k").alias("ctr_control"),
+            F.try_divide("test.y", "test.x").alias("ctr_test"),
+            student_p(F.col("t"), F.col("df")).alias("p_ctr"),
+            F.col("p").alias("p_linearized"),
+        )
     )
-    for name, value in {"p_ctr": ctr(), "p_linearized": F.col("linearized")}.items():
-        tests = welch_test(users, EXPERIMENT, value)
-        results = results.join(tests.select(*EXPERIMENT, F.col("p").alias(name)), EXPERIMENT)
     p = F.col("p_linearized")
     verdict = (
         F.when(p.isNull(), "no data")
@@ -156,3 +162,18 @@ def verdicts(study: Study) -> DataFrame:
     )
     listed = study.experiments.join(results, EXPERIMENT, "left").fillna(0, _SIZES)
     return listed.select(*results.columns, verdict.alias("verdict"))
+
+
+def _linearized_test(study: Study, *more: Column) -> DataFrame:
+    """`k`, the test of linearized likes and `more` aggregates, from one pass over the viewers."""
+    groups = {"control": in_control(), "test": in_test()}
+    views, likes = F.col("views"), F.col("likes")
+    return (
+        study.viewers()
+        .groupBy(*EXPERIMENT)
+        .agg(*[joint_moments(views, likes, own).alias(name) for name, own in groups.items()], *more)
+        .withColumns({f"n_{name}": F.col(name)["n"] for name in groups})
+        .withColumn("k", F.try_divide("control.y", "control.x"))
+        .withColumns(welch(*[residual_moments(F.col(name), F.col("k")) for name in groups]))
+        .withColumn("p", student_p(F.col("t"), F.col("df")))
+    )

@@ -7,7 +7,7 @@ members who viewed something while the experiment ran.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appvitals.defaults import RUN_DATE
@@ -39,10 +39,11 @@ def experiment_readout(
     `experiment_ids`, only those experiments are analysed and replaced.
     """
     study, warehouse = _study(spark, data_dir, experiment_ids), Warehouse(spark, target)
-    conflicts = assigned_users(study.assignments).where("conflict")
-    warehouse.table(tables.CONFLICTS).replace_partitions(conflicts)
+    chosen = _among(experiment_ids)
+    conflicts = assigned_users(study.assignments.where(chosen)).where("conflict")
+    warehouse.table(tables.CONFLICTS).replace_where(chosen, conflicts)
     readout = warehouse.table(tables.READOUT)
-    readout.replace_partitions(effects.verdicts(study))
+    readout.replace_where(chosen, effects.verdicts(study))
     return readout.read()
 
 
@@ -56,7 +57,7 @@ def experiment_user_metrics(
     table = Warehouse(spark, target).table(tables.USER_METRICS)
     study = _study(spark, data_dir, experiment_ids)
     members = with_linearized(study.all_members(), EXPERIMENT, base=in_control())
-    table.replace_partitions(members.withColumn("ctr", ctr()))
+    table.replace_where(_among(experiment_ids), members.withColumn("ctr", ctr()))
     return table.read()
 
 
@@ -167,5 +168,8 @@ def experiment_sensitivity(
 
 
 def _study(spark: SparkSession, data_dir: str, experiment_ids: Sequence[int] = ()) -> Study:
-    study = Study.read(Inputs(spark, data_dir))
-    return study.where(F.col("experiment_id").isin(*experiment_ids)) if experiment_ids else study
+    return Study.read(Inputs(spark, data_dir)).where(_among(experiment_ids))
+
+
+def _among(experiment_ids: Sequence[int]) -> Column:
+    return F.col("experiment_id").isin(*experiment_ids) if experiment_ids else F.lit(True)

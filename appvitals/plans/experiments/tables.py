@@ -8,10 +8,14 @@ READOUT = TableSpec(
     "p_ctr double, p_linearized double, verdict string",
     partition_by=("experiment_id",),
     summary=True,
+    filled="verdict",
 )
 
 CONFLICTS = TableSpec(
-    "experiment_conflicts", "experiment_id bigint, user_id bigint", partition_by=("experiment_id",)
+    "experiment_conflicts",
+    "experiment_id bigint, user_id bigint",
+    partition_by=("experiment_id",),
+    filled="user_id",
 )
 
 USER_METRICS = TableSpec(
@@ -19,4 +23,5 @@ USER_METRICS = TableSpec(
     "experiment_id bigint, user_id bigint, exp_group int, views bigint, likes bigint, "
     "ctr double, linearized double",
     partition_by=("experiment_id",),
+    filled="user_id",
 )

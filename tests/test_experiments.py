@@ -66,6 +66,17 @@ def test_a_rerun_replaces_the_row_and_lists_users_in_two_groups(spark, data, tar
     assert rows(warehouse.table(tables.CONFLICTS).read()) == [(1, 0)]
 
 
+def test_a_corrected_conflict_leaves_the_side_table_and_no_other_enters(
+    spark, data, target, warehouse
+):
+    data.add(experiments=[experiment(n, "2024-04-01", "2024-04-07") for n in (1, 2)])
+    doubled = [assignment(number, 7, group) for number in (1, 2) for group in (0, 1)]
+    for assignments, listed in ((doubled, [(1, 7)]), (doubled[1:], [])):
+        data.replace("experiment_assignments", assignments)
+        jobs.experiment_readout(spark, data.path, [1], target)
+        assert rows(warehouse.table(tables.CONFLICTS).read()) == listed
+
+
 @pytest.mark.parametrize("job", [jobs.experiment_readout, jobs.experiment_user_metrics])
 def test_one_experiment_can_be_replaced_alone(spark, data, target, job):
     for number in (1, 2):
