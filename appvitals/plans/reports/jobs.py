@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appvitals.defaults import RUN_DATE
-from appvitals.functions.periods import before, last_days
+from appvitals.functions.periods import before, last_days, on_days
 from appvitals.operators.lineage import materialize
 from appvitals.plans.reports import charts, ctr_change, digests, kpis, new_users, scorecard
 from appvitals.sources.inputs import Inputs
-from appvitals.sources.outbox import published
+from appvitals.sources.outbox import published, published_days
 from appvitals.sources.warehouse import Warehouse
 
 
@@ -35,7 +35,8 @@ def feed_report_backfill(
 ) -> DataFrame:
     """Publish the feed digest of every finished day that has none, and return all of them."""
     warehouse = Warehouse(spark, target)
-    days = kpis.feed_kpis(Inputs(spark, data_dir).feed().where(before(run_date)))
+    missing = before(run_date) & ~on_days(published_days(warehouse, digests.FEED_REPORT))
+    days = kpis.feed_kpis(Inputs(spark, data_dir).feed().where(missing))
     digests.publish_feed_digests(warehouse, materialize(days))
     return published(warehouse, digests.FEED_REPORT).drop("key")
 
@@ -61,10 +62,14 @@ def app_report_backfill(
     """Publish the app digest of every finished day that has none, and return all of them.
 
     Each text is the one that the daily report gives for that day, with its own 90-day lookback.
+    Days are counted from the first with any user, and a silent one gets its digest too. Only the
+    missing days and their lookbacks are read.
     """
     warehouse = Warehouse(spark, target)
-    panels = scorecard.past_panels(Inputs(spark, data_dir).actions(), run_date)
-    digests.publish_app_digests(warehouse, scorecard.scorecards(materialize(panels)))
+    actions, done = Inputs(spark, data_dir).actions(), published_days(warehouse, digests.APP_REPORT)
+    if missing := scorecard.unreported_days(actions, done, run_date):
+        panels = materialize(scorecard.past_panels(actions, missing))
+        digests.publish_app_digests(warehouse, scorecard.scorecards(panels))
     return published(warehouse, digests.APP_REPORT).drop("key")
 
 

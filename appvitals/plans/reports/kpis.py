@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from appvitals.functions.metrics import (
@@ -37,7 +37,12 @@ def daily_counts(actions: DataFrame) -> DataFrame:
 
     The log is reduced to one row per user and day, after which every audience is a plain count.
     """
-    user_days = (
+    return user_days(actions).groupBy("event_date").agg(*day_totals())
+
+
+def user_days(actions: DataFrame, *more: Column) -> DataFrame:
+    """One row per signed-in user and day, with what `day_totals` needs and `more` aggregates."""
+    return (
         actions.where(has_user())
         .groupBy("event_date", "user_id")
         .agg(
@@ -45,16 +50,21 @@ def daily_counts(actions: DataFrame) -> DataFrame:
             F.bool_or(is_feed()).alias("in_feed"),
             F.bool_or(F.col("os") == IOS).alias("on_ios"),
             F.bool_or(F.col("os") == ANDROID).alias("on_android"),
+            *more,
         )
     )
-    return user_days.groupBy("event_date").agg(
+
+
+def day_totals() -> list[Column]:
+    """The aggregates of `daily_counts` over a day's `user_days`."""
+    return [
         F.count("*").alias("users"),
         F.count_if("on_ios").alias("users_ios"),
         F.count_if("on_android").alias("users_android"),
         F.count_if("in_feed").alias("users_feed"),
         F.count_if(F.col("messages") > 0).alias("users_msg"),
         *totals("views", "likes", "messages"),
-    )
+    ]
 
 
 def with_ratios(counts: DataFrame) -> DataFrame:

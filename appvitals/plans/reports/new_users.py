@@ -6,11 +6,13 @@ absence. A new user counts under every source that they show in that service wit
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from appvitals.functions.metrics import SOURCES, has_user
+from appvitals.functions.metrics import SERVICES, SOURCES, has_user
 from appvitals.functions.periods import last_days
 from appvitals.operators.slices import gather_users
 
@@ -29,6 +31,30 @@ def recent_new_users(actions: DataFrame, run_date: date, days: int) -> DataFrame
     return _count_users(starts, ["event_date"], SOURCES)
 
 
+def signs() -> list[Column]:
+    """Aggregates over a user's day: whether each service saw them at all, and with each source."""
+    shown = {"new": F.lit(True)} | {source: F.col("source") == source for source in SOURCES}
+    return [
+        F.bool_or((F.col("service") == service) & sign).alias(f"{service}_{name}")
+        for service in SERVICES
+        for name, sign in shown.items()
+    ]
+
+
+def start_marks() -> dict[str, Column]:
+    """For each of `NEW_USER_METRICS`, whether a user's day with its `signs` counts towards it."""
+    day, own = F.col("event_date"), Window.partitionBy("user_id")
+
+    def starts(service: str, name: str) -> Column:
+        first = F.min(F.when(F.col(f"{service}_new"), day)).over(own)
+        return (day == first) & F.bool_or(f"{service}_{name}").over(own)
+
+    return {
+        f"users_{name}": reduce(or_, [starts(service, name) for service in SERVICES])
+        for name in ("new", *SOURCES)
+    }
+
+
 def new_users_per_report(actions: DataFrame, days_back: Sequence[int]) -> DataFrame:
     """New users as every past report saw them, from one pass over the history.
 

@@ -10,8 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appvitals.functions.periods import DAY, before, last_days
-from appvitals.operators.lineage import materialize
+from appvitals.functions.metrics import has_user
+from appvitals.functions.periods import DAY, before, days_between, last_days, on_days
+from appvitals.operators.slices import grid
 from appvitals.plans.reports import kpis, new_users
 
 # Yesterday, and the seven days back to its base for the weekly change.
@@ -27,23 +28,41 @@ METRICS = (
 
 
 def latest_panel(actions: DataFrame, run_date: date) -> DataFrame:
-    """The panel of the report that goes out on `run_date`."""
-    report_date = F.lit(run_date - DAY).alias("report_date")
-    return _panels(
-        actions.sparkSession.range(1).select(report_date),
-        range(REPORT_DAYS),
-        kpis.daily_counts(actions.where(last_days(run_date, REPORT_DAYS))),
-        new_users.recent_new_users(actions, run_date, REPORT_DAYS).select("*", report_date),
+    """The panel of the report that goes out on `run_date`, from one pass over the lookback.
+
+    The days before the panel only tell who is not new, so they shrink to one row per user.
+    """
+    day = F.greatest("event_date", F.lit(run_date - (REPORT_DAYS + 1) * DAY))
+    lookback = actions.where(last_days(run_date, new_users.LOOKBACK_DAYS))
+    user_days = kpis.user_days(lookback.withColumn("event_date", day), *new_users.signs())
+    counts = (
+        user_days.withColumns(new_users.start_marks())
+        .where(last_days(run_date, REPORT_DAYS))
+        .groupBy("event_date")
+        .agg(*kpis.day_totals(), *[F.count_if(m).alias(m) for m in new_users.NEW_USER_METRICS])
     )
+    days = _report_days(actions, [run_date - DAY], range(REPORT_DAYS))
+    return kpis.with_ratios(days.join(counts, "event_date", "left").fillna(0))
+
 
+def unreported_days(actions: DataFrame, reported: Sequence[date], run_date: date) -> list[date]:
+    """The finished days since the first with a user or a report that are not yet `reported`."""
+    known = min([run_date, *reported])
+    first = actions.where(has_user() & before(known)).agg(F.min("event_date")).first()[0] or known
+    return sorted(set(days_between(first, run_date - DAY)) - set(reported))
 
-def past_panels(actions: DataFrame, run_date: date) -> DataFrame:
-    """For every finished day with users, the part of its panel that its scorecard needs."""
-    finished = actions.where(before(run_date))
-    counts = materialize(kpis.daily_counts(finished))
-    reports = counts.select(F.col("event_date").alias("report_date"))
-    days_back = (0, 1, 7)
-    return _panels(reports, days_back, counts, new_users.new_users_per_report(finished, days_back))
+
+def past_panels(actions: DataFrame, report_dates: Sequence[date]) -> DataFrame:
+    """For some days, the part of each one's panel that its scorecard needs."""
+    needed = {day - back * DAY for day in report_dates for back in range(new_users.LOOKBACK_DAYS)}
+    actions, days_back = actions.where(on_days(needed)), (0, 1, 7)
+    new = new_users.new_users_per_report(actions, days_back)
+    return kpis.with_ratios(
+        _report_days(actions, report_dates, days_back)
+        .join(kpis.daily_counts(actions), "event_date", "left")
+        .join(new, ["report_date", "event_date"], "left")
+        .fillna(0)
+    )
 
 
 def scorecards(panels: DataFrame) -> DataFrame:
@@ -58,14 +77,9 @@ def scorecards(panels: DataFrame) -> DataFrame:
     )
 
 
-def _panels(
-    reports: DataFrame, days_back: Sequence[int], counts: DataFrame, new: DataFrame
+def _report_days(
+    actions: DataFrame, report_dates: Sequence[date], days_back: Sequence[int]
 ) -> DataFrame:
-    """Lay the counts out on each report's days; a day without rows counts 0."""
+    """The days that each report shows, whether or not they have rows."""
     days = F.explode(F.array(*[F.col("report_date") - back for back in days_back]))
-    return kpis.with_ratios(
-        reports.withColumn("event_date", days)
-        .join(counts, "event_date", "left")
-        .join(new, ["report_date", "event_date"], "left")
-        .fillna(0)
-    )
+    return grid(actions.sparkSession, report_date=report_dates).withColumn("event_date", days)

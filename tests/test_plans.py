@@ -5,6 +5,11 @@ import re
 import pytest
 
 from appvitals.catalog import JOBS
+from appvitals.defaults import RUN_DATE
+from appvitals.plans.experiments.effects import verdicts
+from appvitals.plans.experiments.study import Study
+from appvitals.plans.reports.scorecard import latest_panel
+from appvitals.sources.inputs import Inputs
 from tests.compare import plan_of
 
 
@@ -66,3 +71,14 @@ def test_each_log_is_read_once_and_aggregated_before_its_first_shuffle(spark, sa
     assert operators.count("Scan") == 2
     assert operators[operators.index("Exchange") - 1] == "HashAggregate"
     assert "SinglePartition" not in plan and "Python" not in plan
+
+
+def test_the_app_panel_reads_each_log_once(spark, sample_dir):
+    plan = plan_of(latest_panel(Inputs(spark, sample_dir).actions(), RUN_DATE))
+    assert plan.count("feed_actions.parquet") == plan.count("message_actions.parquet") == 1
+
+
+def test_the_verdicts_come_from_one_pass_over_the_users(spark, sample_dir):
+    plan = plan_of(verdicts(Study.read(Inputs(spark, sample_dir))))
+    assert plan.count("feed_actions.parquet") == plan.count("experiment_assignments.parquet") == 1
+    assert "ExistingRDD" not in plan

@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from appvitals.plans.ingest.jobs import log_store_compaction
 from appvitals.plans.reports import jobs
 from appvitals.plans.reports.charts import CHART_POINTS
 from appvitals.plans.reports.kpis import with_changes
 from appvitals.sources.outbox import publish, published
-from tests.builders import day, frame, like, message, view
+from tests.builders import day, frame, like, message, spoil, view
 from tests.compare import files_in, rows
 
 
@@ -90,6 +91,26 @@ def test_backfill_publishes_only_what_is_missing(spark, data, target, warehouse)
     assert rows(published(warehouse, "alert")) == [("alert", "2024-04-20", "digest", "unrelated")]
 
 
+def test_a_silent_day_gets_its_app_digest(spark, data):
+    data.add(feed_actions=[view(1, "2024-04-18"), view(1, "2024-04-20")])
+    texts = dict(rows(jobs.app_report_backfill(spark, data.path).drop("kind")))
+    assert list(texts) == [f"2024-04-{number}" for number in (18, 19, 20, 21)]
+    assert "DAU: 0 (-100.00% on the day" in texts["2024-04-19"]
+
+
+@pytest.mark.parametrize("job", [jobs.feed_report_backfill, jobs.app_report_backfill])
+def test_a_backfill_opens_only_missing_days_and_their_lookback(spark, data, tmp_path, target, job):
+    data.add(
+        feed_actions=[view(1, time) for time in ("2024-01-01", "2024-01-22", "2024-04-21")],
+        message_actions=[message(1, 2, "2024-01-01")],
+    )
+    store = str(tmp_path / "store")
+    log_store_compaction(spark, data.path, batches=1, target=store)
+    earlier = job(spark, store, day("2024-04-21"), target).count()
+    spoil(f"{store}/feed_actions.parquet/event_date=2024-01-22")
+    assert job(spark, store, target=target).count() == earlier + 1
+
+
 def test_app_report_text_with_a_silent_messenger(spark, data, target, warehouse):
     data.add(
         feed_actions=[
@@ -142,7 +163,7 @@ def test_app_report_text_with_a_silent_messenger(spark, data, target, warehouse)
 @pytest.mark.parametrize(
     ("folder", "days", "checked"),
     [
-        ("odd_dir", 18, ["2023-12-31", "2024-04-14", "2024-04-20", "2024-04-21"]),
+        ("odd_dir", 113, ["2023-12-31", "2024-02-02", "2024-04-14", "2024-04-20", "2024-04-21"]),
         ("sample_dir", 112, ["2024-04-06", "2024-04-21"]),
     ],
 )
