@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from appvitals.functions.metrics import totals
 from appvitals.functions.periods import micros
+from appvitals.operators.joins import broadcast_if_small
 
 HOT_KEY_ROWS = 20_000
 
-_MAX_HOT_KEYS = 1000
 _SIGHTINGS = 20
 _SLOT = timedelta(minutes=1)
 
@@ -37,10 +37,9 @@ def as_of_join(
     """
     moment = F.unix_micros("time")
     ordered = rows.withColumn("_order", -moment if forward else moment)
-    hot = _among_hot_keys(rows, key, hot_key_rows)
-    pieces = ordered.where(~hot).unionByName(
-        _in_slots(ordered.where(hot), key, weight, offer), allowMissingColumns=True
-    )
+    hot_keys, same = _hot_keys(rows, key, hot_key_rows), F.xxhash64(*key) == F.col("_hot")
+    hot, ordinary = (ordered.join(hot_keys, same, how) for how in ("left_semi", "left_anti"))
+    pieces = ordinary.unionByName(_in_slots(hot, key, weight, offer), allowMissingColumns=True)
     so_far = (
         Window.partitionBy(*key, "_slot")
         .orderBy(F.asc_nulls_first("_order"), F.asc_nulls_last(offer))
@@ -50,15 +49,11 @@ def as_of_join(
     return filled.where(F.col(weight).isNotNull()).select(*rows.columns)
 
 
-def _among_hot_keys(rows: DataFrame, key: Sequence[str], min_rows: int) -> Column:
-    """True for the largest keys, as a sample shows them. This steers the work, never the result.
-
-    If more keys than the listed ones are large, each of the rest holds under 0.1% of all rows.
-    """
-    fingerprint, sightings = F.xxhash64(*key), min(_SIGHTINGS, min_rows)
+def _hot_keys(rows: DataFrame, key: Sequence[str], min_rows: int) -> DataFrame:
+    """The hashes of all large keys, as a sample shows them. They steer the work, not the result."""
+    fingerprint, sightings = F.xxhash64(*key).alias("_hot"), min(_SIGHTINGS, min_rows)
     counts = rows.sample(sightings / min_rows, seed=0).groupBy(fingerprint).count()
-    largest = counts.where(F.col("count") >= sightings).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return fingerprint.isin([row[0] for row in largest])
+    return broadcast_if_small(counts.where(F.col("count") >= sightings).drop("count"))
 
 
 def _in_slots(rows: DataFrame, key: Sequence[str], weight: str, offer: str) -> DataFrame:
