@@ -12,7 +12,7 @@ have equal anchors, which makes the following steps lossless:
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,14 +21,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from appvitals.llm.arrays import changes, ranges, text_chunks
-from appvitals.llm.documents import KEY, attach, key_columns, let, unused_name, whole_text
+from appvitals.llm.documents import (
+    KEY,
+    attach,
+    key_columns,
+    let,
+    positions_in,
+    unused_name,
+    whole_text,
+)
 from appvitals.llm.storage import stored
 from appvitals.operators.joins import broadcast_if_small
 
 # The anchor of windows that are already proven to be repeats, and that nothing else depends on.
 PROVEN = 0
 
-# An anchor with more distinct pieces than this is divided by the content of its windows.
+# An anchor with more distinct pieces than this gives way to longer ones.
 CROWDED_PIECES = 1024
 
 _WINDOWS_AT_ONCE = 1 << 16
@@ -86,33 +94,25 @@ class Windows:
             .where(F.col("anchor") != PROVEN)
         )
         piece = self.cut(F.col("units"), F.col("first"), F.col("windows") + self.width - 1)
-        pieces = stored(
-            located.groupBy("anchor", piece.alias("piece")).agg(
-                F.count("*").alias("copies"), F.min(F.struct(*KEY, "first")).alias("place")
-            )
-        )
-        counts = pieces.groupBy("anchor").count()
-        hot = broadcast_if_small(counts.where(F.col("count") > crowded).select("anchor"))
-        divided = (
-            self.single_windows(pieces.join(hot, "anchor", "left_semi"))
-            .groupBy(F.xxhash64("piece").alias("anchor"), "piece")
-            .agg(F.sum("copies").alias("copies"), F.min("place").alias("place"))
-        )
-        return pieces.join(hot, "anchor", "left_anti").unionByName(divided)
+        place = F.struct(*KEY, "first")
+        pieces = located.withColumns({"piece": piece, "copies": F.lit(1), "place": place})
+        settled = []
+        # A longer anchor divides most crowds into few more pieces; the whole window divides any.
+        for choices in (self.width // 8 + 1, 1):
+            pieces = stored(_collapsed(pieces))
+            counts = pieces.groupBy("anchor").count()
+            hot = broadcast_if_small(counts.where(F.col("count") > crowded).select("anchor"))
+            settled.append(pieces.join(hot, "anchor", "left_anti"))
+            pieces = self._reanchored(pieces.join(hot, "anchor", "left_semi"), choices)
+        return reduce(DataFrame.unionByName, settled, _collapsed(pieces))
 
     def single_windows(self, pieces: DataFrame) -> DataFrame:
         """Cut pieces into pieces of one window each."""
-        offset = F.col("offset")
         last = self.length(F.col("units")) - self.width
         return (
             pieces.withColumn("units", self.split(F.col("piece")))
             .withColumn("offset", F.explode(F.sequence(F.lit(0), last)))
-            .select(
-                "anchor",
-                self.cut(F.col("units"), offset, F.lit(self.width)).alias("piece"),
-                "copies",
-                F.col("place").withField("first", F.col("place.first") + offset).alias("place"),
-            )
+            .select("anchor", *self._part(F.col("offset"), F.lit(1)))
         )
 
     def remove(
@@ -148,6 +148,29 @@ class Windows:
         }
         return marked.withColumns(results).drop(units)
 
+    def _reanchored(self, pieces: DataFrame, choices: int) -> DataFrame:
+        """Cut pieces anew: a window's anchor is the least hash of `choices` long parts of it."""
+        units, gram = F.col("units"), F.lit(self.width - choices + 1)
+
+        def each_start(size: Column | int, value: Callable[[Column], Column]) -> Column:
+            return F.transform(F.sequence(F.lit(0), self.length(units) - size), value)
+
+        def least(hashes: Column) -> Column:
+            return each_start(self.width, lambda at: F.array_min(F.slice(hashes, at + 1, choices)))
+
+        hashes = each_start(gram, lambda at: F.xxhash64(self.cut(units, at, gram)))
+        return (
+            pieces.withColumn("units", self.split(F.col("piece")))
+            .select("units", "copies", "place", F.inline(let(let(hashes, least), _runs)))
+            .select("anchor", *self._part(F.col("offset"), F.col("windows")))
+        )
+
+    def _part(self, offset: Column, windows: Column) -> list[Column]:
+        """The columns of a piece that has some of the windows of the piece split into `units`."""
+        piece = self.cut(F.col("units"), offset, windows + self.width - 1)
+        place = F.col("place").withField("first", F.col("place.first") + offset)
+        return [piece.alias("piece"), F.col("copies"), place.alias("place")]
+
     def _spans(self, suspects: DataFrame, spared: DataFrame) -> DataFrame:
         """The maximal `spans` of units under a suspect window that is not spared."""
 
@@ -183,6 +206,22 @@ class Windows:
         return turns.select(*KEY, spans.alias("spans"))
 
 
+def _collapsed(pieces: DataFrame) -> DataFrame:
+    merged = F.sum("copies").alias("copies"), F.min("place").alias("place")
+    return pieces.groupBy("anchor", "piece").agg(*merged)
+
+
+def _runs(names: Column) -> Column:
+    """Each run of one `anchor` in an array, with its `offset` and its number of `windows`."""
+
+    def run(start: Column, end: Column) -> Column:
+        windows = (F.coalesce(end, F.size(names)) - start).alias("windows")
+        return F.struct(names[start].alias("anchor"), start.alias("offset"), windows)
+
+    starts = F.filter(positions_in(names), lambda i: ~names[i].eqNullSafe(F.get(names, i - 1)))
+    return let(starts, lambda at: F.zip_with(at, F.slice(at, 2, F.size(at)), run))
+
+
 def _stretch_rows(
     encode: Callable, choose: Callable, width: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
