@@ -94,8 +94,9 @@ class Windows:
             .where(F.col("anchor") != PROVEN)
         )
         piece = self.cut(F.col("units"), F.col("first"), F.col("windows") + self.width - 1)
-        place = F.struct(*KEY, "first")
-        pieces = located.withColumns({"piece": piece, "copies": F.lit(1), "place": place})
+        columns = {"piece": piece, "copies": F.lit(1), "place": F.struct(*KEY, "first")}
+        # Storing the pieces frees the shuffle of the texts before that of the pieces begins.
+        pieces = stored(located.withColumns(columns).select("anchor", *columns))
         settled = []
         # A longer anchor divides most crowds into few more pieces; the whole window divides any.
         for choices in (self.width // 8 + 1, 1):
