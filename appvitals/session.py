@@ -79,4 +79,4 @@ def fresh_folder(spark: SparkSession) -> str:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
