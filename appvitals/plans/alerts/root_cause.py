@@ -28,6 +28,9 @@ _MIN_SURPRISE = [0.0, 2.0, 3.0, 3.5, 4.0]
 # A condition is needed if, without it, this part of the cause's move would be unaccounted for.
 _MIN_EXCESS = 0.05
 
+# A cause says nothing new if a narrower one has this part of its move.
+_NEARLY_ALL = 0.9
+
 _MEASURED = ("users", *COUNTERS)
 
 
@@ -41,10 +44,10 @@ def root_causes(
     of the move, `usual_share` its part of the usual volume, and `surprise` the standard errors by
     which it differs from the slice.
 
-    Every combination of attributes is tried. A cause is left out if chance could explain it, or if
-    it moves no more than it would without one of its conditions. However little one cause explains,
-    it stays if the causes over the same attributes, such as all cities that went down, together
-    explain `min_explained` of the move.
+    Every combination of attributes is tried. A cause is left out if chance could explain it, if it
+    moves no more than it would without one of its conditions, or if a narrower cause has nearly all
+    of its move. However little one cause explains, it stays if the causes over the same attributes,
+    such as all cities that went down, together explain `min_explained` of the move.
     """
     segments = materialize(_segments(actions, now, rule))
     services = constant(
@@ -121,7 +124,7 @@ def _compared(pairs: DataFrame, rule: AlertRule) -> DataFrame:
         | (_ctr_move(buckets) if column == "ctr" else _count_move(column, buckets))
         for metric, (_, column) in METRICS.items()
     ]
-    segment = ("service", "attributes", "conditions", "before", "after")
+    segment = ("service", "attributes", "conditions", "wider", "before", "after")
     return (
         pairs.select(*ALERT_KEY, *segment, each_of(measures))
         .where(F.col("measured") == F.col("metric"))
@@ -179,9 +182,16 @@ def _standard_score(shift: Column, proportion: Column, n_before: Column, n_after
 
 
 def _without_redundant(causes: DataFrame, segments: DataFrame, rule: AlertRule) -> DataFrame:
-    """Drop each cause that does not stand out from a segment with one of its conditions less."""
+    """Compare each cause with every segment that has one of its conditions less.
+
+    If the two move alike, the cause is not needed. If it stands out and has nearly all of the move,
+    the wider one is not.
+    """
     one_less = F.transform("conditions", lambda dropped: F.array_remove("conditions", dropped))
     pairs = causes.withColumn("wider", F.explode(one_less))
     pairs = pairs.join(_as_wider(segments), [*SERIES, "wider"])
     alike = (F.col("surprise") < _MIN_SURPRISE[1]) | (F.col("excess") < _MIN_EXCESS)
-    return causes.join(_compared(pairs, rule).where(alike), [*ALERT_KEY, "conditions"], "left_anti")
+    diluted = (F.col("explained_share") >= _NEARLY_ALL) & (F.size("wider") > 0)
+    needless = F.when(alike, F.col("conditions")).when(diluted, F.col("wider"))
+    redundant = _compared(pairs, rule).select(*ALERT_KEY, needless.alias("conditions"))
+    return causes.join(redundant, [*ALERT_KEY, "conditions"], "left_anti")

@@ -84,11 +84,19 @@ def _causes(spark, data, feed, metric):
 
 def test_root_cause_is_the_planted_pair_of_attributes(spark, data):
     feed = _crowd(lambda user: 40 if (user["gender"], user["city"]) == (1, "Bton") else 4)
-    assert _causes(spark, data, feed, "views") == [
-        ("os=iOS, gender=1, city=Bton", 1.0),
-        ("os=iOS, city=Bton", 1.0),
-        ("os=iOS, gender=1", 1.0),
-    ]
+    assert _causes(spark, data, feed, "views") == [("os=iOS, gender=1, city=Bton", 1.0)]
+
+
+def test_the_causes_of_a_recorded_incident_are_found(spark, large_dir, tmp_path):
+    for log in ("feed_actions.parquet", "message_actions.parquet"):
+        (tmp_path / log).symlink_to(f"{large_dir}/incident_{log}")
+    causes = jobs.anomaly_root_cause(spark, str(tmp_path), splits=["os"])
+    found = records(causes.where("category = 'Android'"))
+    burst = [row["cause"] for row in found if row["metric"] == "views"]
+    assert burst == ["os=Android, gender=0, age=24, city=Velavik, source=ads"]
+    silent = [row for row in found if row["metric"] == "message_users" and row["current"] == 0]
+    cities = {row["cause"].rpartition("city=")[2] for row in silent}
+    assert cities == {"Oskorna", "Tirimeth", "Zhanudar", "Ulmessel", "Dorvogrod"}
 
 
 def test_root_cause_names_both_places_of_an_outage(spark, data):
