@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its class of near duplicates and its number of links."""
-    return JaccardJoin().classes(read_table(spark, data_dir, "documents"))
+    return JaccardJoin().classes(read_table(spark, data_dir, "documents")).drop("representative")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
