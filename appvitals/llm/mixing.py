@@ -67,9 +67,9 @@ def plan_mix(
     `source`, `size`, `source_size` and the source's `target`. It depends on the rows and the
     `seed`, and not on their order or partitions.
 
-    The null source is a source like any other, and one without a weight gives nothing. A document
-    without words is never taken. Repeated rows and rows without an id are documents of their own.
-    No documents give no rows.
+    The null source is a source like any other. One without a weight gives nothing, and of several
+    weights the largest counts. A document without words is never taken. Repeated rows and rows
+    without an id are documents of their own. Other columns are ignored, and no rows give no rows.
     """
     targets = _targets(sizes, weights, budget, max_copies)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
@@ -115,6 +115,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_copies: in
         F.sum(F.col("size") * F.col("rows")).alias("source_size"),
         F.sum("rows").alias("source_rows"),
     )
+    weights = weights.groupBy("source").agg(F.max("weight").alias("weight"))
     sources = stored(join_matching_nulls(totals, weights, ["source"], "left"))
     weight = F.coalesce(F.col("weight").cast("double"), F.lit(0.0))
     cap = F.col("source_size").cast("double") * max_copies

@@ -57,5 +57,6 @@ def test_the_mixed_corpus_follows_the_plan_on_odd_rows(spark):
 
 def test_a_source_without_a_weight_gives_nothing(spark):
     sizes = mixing.measure(documents(spark, [(1, words(5), "web"), (2, words(5), "spam")]))
-    weights = spark.createDataFrame([("web", 1)], "source string, weight int")
+    listed = [("web", 1), ("web", 1), ("spam", None)]
+    weights = with_clashes(spark.createDataFrame(listed, "source string, weight int"))
     assert rows(mixing.plan_mix(sizes, weights).select("doc_id", "copies")) == [(1, 2), (2, 0)]
