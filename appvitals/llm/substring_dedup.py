@@ -7,8 +7,9 @@ so they hold across the corpus without a dictionary being shuffled at every leve
 
 Equal passages then get the same symbols except near their ends. Each symbol carries the range of
 words that it depends on, and is *interior* to the windows that contain that range. A window's
-anchor is its longest interior symbol. Anchors that occur twice reveal all repeats, which are then
-verified word for word; `repeats` has those steps.
+anchor is an interior symbol: if possible a fifth of its length, so that it seldom recurs by chance,
+and with the narrowest range, so that many windows share it. Anchors that occur twice reveal all
+repeats, which are then verified word for word; `repeats` has those steps.
 """
 
 from itertools import count
@@ -26,6 +27,7 @@ from appvitals.llm.repeats import CROWDED_PIECES, PROVEN, Anchors, Windows
 WINDOW_WORDS = 35
 
 _FAR = 1 << 29
+_NUMBER_BITS = 20
 
 
 def dedup_substrings(
@@ -88,10 +90,11 @@ def choose_anchors(words: np.ndarray, width: int) -> Anchors:
             break
     names, sizes, low, high = map(np.concatenate, zip(*made))
     # Symbols are listed by level and position, so even the last tie is broken alike everywhere.
-    number = np.arange(1, len(names) + 1, dtype=np.uint64)
-    merit = sizes.astype(np.uint64) << 48 | names >> 48 << 32 | number
+    length, slack = np.minimum(sizes, width // 5), width - (high - low)
+    merit = (length.astype(np.uint64) << 15 | slack.astype(np.uint64)) << 16 | names >> 48
+    merit = merit << _NUMBER_BITS | np.arange(1, len(names) + 1, dtype=np.uint64)
     first, last = np.maximum(high - width, 0), np.minimum(low, len(proven) - 1)
-    best = _highest_over(first, last, merit, len(proven)).astype(np.uint32)
+    best = _highest_over(first, last, merit, len(proven)) & (1 << _NUMBER_BITS) - 1
     anchors = np.where(best > 0, np.append(np.uint64(0), names)[best], words[: len(proven)]) | 1
     anchors[proven] = PROVEN
     # A window without an interior symbol has its own first word, which it shares with no other.
