@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.functions.constants import constant
+from appvitals.functions.periods import on_days
 from appvitals.operators.lineage import cached
 from appvitals.operators.slices import grid
 from appvitals.sources.warehouse import TableSpec, Warehouse
@@ -92,7 +93,7 @@ class MergedTable:
                     kept.remove(own[0])
                     absorbed.append(own.pop(0))
                 kept.append(_Part(day, slot, rows, newest=True))
-                slots[str(day or "")] = slot
+                slots.setdefault(slot, []).append(day)
             if slots:
                 self._write(batch.select(*self.columns), absorbed, slots)
         listed = [part._asdict() | {"day": part.day and str(part.day)} for part in kept]
@@ -101,11 +102,11 @@ class MergedTable:
         self._log.replace_partitions(grid(self._log.spark, turn=[turn]).withColumns(entry))
         self.position, self._parts, self._turn = position, kept, turn
 
-    def _write(self, rows: DataFrame, absorbed: list[_Part], slots: dict[str, int]) -> None:
+    def _write(self, rows: DataFrame, absorbed: list[_Part], slots: dict[int, list]) -> None:
         if absorbed:
             rows = self.combine(rows.unionByName(self._scan(absorbed)))
-        day = F.concat_ws("", *self._rows.spec.partition_by[:-1])
-        slot = constant(slots, "map<string, int>")[day]
+        *some, last = slots
+        slot = F.coalesce(*[F.when(on_days(slots[number]), number) for number in some], F.lit(last))
         self._rows.replace_partitions(rows.withColumn("slot", slot))
 
     def _parts_of(self, days: Iterable[date] | None) -> list[_Part]:
