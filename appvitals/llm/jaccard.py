@@ -256,11 +256,12 @@ def _links_in(rows: pa.RecordBatch, tiles: np.ndarray, n: int, threshold: float)
     led = np.zeros(bands.shape, bool)
     owners = np.repeat(np.arange(len(rows)), rows["led_bands"].value_lengths().to_numpy())
     led[owners, rows["led_bands"].flatten().to_numpy()] = True
-    blocks = rows["block"].to_numpy()
+    is_low, is_high = (np.asarray(pc.equal(rows["block"], rows[side])) for side in ("low", "high"))
     found = []
     for start, end in pairwise(tiles):
-        middle = start + np.count_nonzero(blocks[start:end] == blocks[start])
-        left, right = slice(start, middle), slice(middle if middle < end else start, end)
+        # The two sides are the same on the diagonal; elsewhere one of them may be empty.
+        left = slice(start, start + np.count_nonzero(is_low[start:end]))
+        right = slice(end - np.count_nonzero(is_high[start:end]), end)
         same = bands[left, None] == bands[None, right]
         due = same.any(axis=2) & np.take_along_axis(led[left], same.argmax(axis=2), axis=1)
         one, other = np.nonzero(np.triu(due, 1) if left == right else due)

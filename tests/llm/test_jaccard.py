@@ -58,6 +58,13 @@ def test_classes_and_link_counts_are_exact_across_tiles(spark, links, class_ids)
     assert 0.8 in links.values()
 
 
+def test_a_link_counts_once_where_long_texts_leave_blocks_empty(spark):
+    triples = [(10 * seed + i, f"{prose(seed, 100)} x{i}") for seed in range(6) for i in range(3)]
+    result = JaccardJoin(block_bytes=500).classes(documents(spark, triples))
+    expected = [(doc_id, doc_id // 10 * 10, 2) for doc_id, _ in triples]
+    assert sorted(tuple(row[:3]) for row in result.collect()) == expected
+
+
 def test_each_link_between_different_texts_is_listed_once(spark, links):
     first = {}
     for i in sorted(range(len(ROWS)), key=IDS.__getitem__):
