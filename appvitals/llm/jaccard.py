@@ -10,6 +10,7 @@ Words are the stretches between ASCII white space, with A to Z lower-cased. A te
 3. A large neighbourhood is cut into blocks, and each pair of blocks is a *tile* of bounded size.
 4. A tile verifies, on the full n-gram sets, the pairs whose first common band lies in its
    neighbourhood. Every candidate is thus verified exactly once, and none is ever left out.
+5. Where only the classes matter, tiles between nodes that are already connected are never built.
 """
 
 import math
@@ -21,7 +22,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.llm.arrays import (
@@ -84,25 +85,34 @@ class JaccardJoin:
         give no rows.
         """
         rows, nodes = self._nodes(docs)
-        placed = rows.select("doc_id", "content").join(self._classes_of(docs, nodes), "content")
+        forest = self._forest(self._all_tiles(docs, nodes))
+        degrees = forest.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+        counted = nodes.join(degrees, "node", "left")
+        classes = _with_first_of_class(counted, connected_components(forest))
+        placed = rows.select("doc_id", "content").join(classes, "content")
         return placed.select(
             "doc_id",
             F.col("first.doc").alias("class_id"),
-            "n_links",
+            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
             F.col("doc").alias("representative"),
         )
 
     def pairs(self, docs: DataFrame) -> DataFrame:
         """The links between representatives: `doc_id`, `other_id` and their `similarity`."""
-        tiles = self._tiles(docs, self._nodes(docs)[1])
+        tiles = self._all_tiles(docs, self._nodes(docs)[1])
         schema = "doc_id long, other_id long, similarity double"
         return tiles.mapInArrow(partial(_list_links, self.n, self.threshold), schema)
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
-        """One row of each class, that of the smallest id, with its columns unchanged."""
+        """One row of each class, that of the smallest id, with its columns unchanged.
+
+        The classes are those of `classes`, odd rows included. As no links are counted, the work for
+        a close group of near copies grows with its size and not with the square of it.
+        """
 
         def firsts(rows: DataFrame) -> DataFrame:
-            classes = self._classes_of(rows, self._nodes(rows)[1])
+            nodes = self._nodes(rows)[1]
+            classes = _with_first_of_class(nodes, self._components(rows, nodes))
             kept = classes.where(F.col("first") == F.struct(*KEY))
             return one_per_key(rows).join(kept.select(*KEY), list(KEY))
 
@@ -131,53 +141,118 @@ class JaccardJoin:
         number = F.monotonically_increasing_id().alias("node")
         return rows, stored(firsts.select(number, "content", "copies", "first.*"))
 
-    def _tiles(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-        """The nodes of every tile with their texts, sorted by tile and then by `block`."""
-        banded = nodes.select("node", "bytes", F.posexplode("bands").alias("band", "bucket"))
-        leaders = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node"))
-        leaders = leaders.toDF("bucket", "leader", "last").where(F.col("leader") < F.col("last"))
-        members = stored(
-            banded.join(stored(leaders.drop("last")), "bucket")
-            .groupBy("leader", "node", "bytes")
-            .agg(F.collect_set("band").alias("led_bands"))
-        )
+    def _in_blocks(self, members: DataFrame) -> DataFrame:
+        """Deal each neighbourhood's members into its number of `blocks`, giving each a `block`."""
         needed = F.greatest(F.count("*") / self.block_texts, F.sum("bytes") / self.block_bytes)
         sizes = stored(members.groupBy("leader").agg(F.ceil(needed).alias("blocks")))
-        texts = (
-            docs.select(*key_columns(), "text")
-            .join(stored(nodes.join(members, "node", "left_semi")), list(KEY))
-            .select("node", "doc", "copies", "bands", "text")
-            .dropDuplicates(["node"])
-        )
-        block, partner = F.col("block"), F.col("partner")
-        tiles = (
-            members.join(sizes, "leader")
-            .join(texts, "node")
-            .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumns({"low": F.least(block, partner), "high": F.greatest(block, partner)})
-            .drop("bytes", "blocks", "partner")
-        )
-        return spread(tiles, *_TILE).sortWithinPartitions(*_TILE, "block")
+        block = F.pmod(F.xxhash64("node"), "blocks")
+        return members.join(sizes, "leader").withColumn("block", block)
 
-    def _classes_of(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Each node's `content` and key, its `n_links`, and the `first` key of its class."""
+    def _all_tiles(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Every block of a neighbourhood against every other, and against itself."""
+        placed = self._in_blocks(_neighbourhoods(nodes))
+        return _tiles(docs, nodes, placed.withColumn("partners", _block_range(0, F.col("blocks"))))
+
+    def _forest(self, tiles: DataFrame) -> DataFrame:
         summarize = partial(_summarize_links, self.n, self.threshold)
-        tiles = self._tiles(docs, nodes)
-        forest = stored(tiles.mapInArrow(summarize, "a long, b long, links long"))
-        degrees = forest.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-        placed = stored(
-            nodes.join(degrees, "node", "left")
-            .join(connected_components(forest), "node", "left")
-            .select(
-                "content",
-                *KEY,
-                F.coalesce("component", "node").alias("component"),
-                (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-            )
+        return stored(tiles.mapInArrow(summarize, "a long, b long, links long"))
+
+    def _components(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The `component` of each linked node, skipping pairs already known to be connected.
+
+        First each block meets only itself and block 0. With up to two blocks, those are all tiles.
+        In a larger neighbourhood, whatever is then still outside its largest component meets
+        everything.
+        """
+        placed, block = self._in_blocks(_neighbourhoods(nodes)), F.col("block")
+        first_and_own = _block_range(0, block + 1, step=block)
+        partners = F.when(block > 0, first_and_own).otherwise(_block_range(0, F.col("blocks")))
+        forest = self._forest(_tiles(docs, nodes, placed.withColumn("partners", partners)))
+        components = stored(connected_components(forest))
+        unfinished = placed.where(F.col("blocks") > 2).drop("block", "blocks")
+        members = stored(_with_component(unfinished, components))
+        sizes = members.groupBy("leader", "component").count()
+        largest = F.max(F.struct("count", "component"))["component"].alias("core")
+        cores = sizes.groupBy("leader").agg(largest, F.count("*").alias("parts"))
+        cores = stored(cores.where(F.col("parts") > 1).drop("parts"))
+        if cores.isEmpty():
+            return components
+        rest = self._forest(_tiles(docs, nodes, self._around_cores(members.join(cores, "leader"))))
+        return connected_components(forest.union(rest))
+
+    def _around_cores(self, members: DataFrame) -> DataFrame:
+        """Pair all blocks, but for those of a neighbourhood's `core` with each other.
+
+        The core's blocks are numbered from -1 downwards, and the others from 0 upwards.
+        """
+        members, in_core = stored(members), F.col("component") == F.col("core")
+        core, strays = (self._in_blocks(members.where(side)) for side in (in_core, ~in_core))
+
+        def facing(own: DataFrame, other: DataFrame) -> DataFrame:
+            faced = other.groupBy("leader").agg(F.max("blocks").alias("faced"))
+            return own.join(stored(faced), "leader")
+
+        faced = F.col("faced")
+        of_core = {"block": -1 - F.col("block"), "partners": _block_range(0, faced)}
+        return (
+            facing(strays, core)
+            .withColumn("partners", _block_range(-faced, F.col("blocks")))
+            .unionByName(facing(core, strays).withColumns(of_core))
         )
-        firsts = stored(placed.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first")))
-        return placed.join(firsts, "component")
+
+
+def _neighbourhoods(nodes: DataFrame) -> DataFrame:
+    """Each `leader` with every `node` of its buckets, and the `led_bands` that they share."""
+    banded = nodes.select("node", "bytes", F.posexplode("bands").alias("band", "bucket"))
+    leaders = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node"))
+    leaders = leaders.toDF("bucket", "leader", "last").where(F.col("leader") < F.col("last"))
+    return stored(
+        banded.join(stored(leaders.drop("last")), "bucket")
+        .groupBy("leader", "node", "bytes")
+        .agg(F.collect_set("band").alias("led_bands"))
+    )
+
+
+def _block_range(start: Column | int, stop: Column, step: Column | int = 1) -> Column:
+    """Some blocks as the arguments of `range`, which take the same room however many they are."""
+    parts = {"start": start, "stop": stop, "step": step}
+    return F.struct(*[F.lit(value).cast("long").alias(name) for name, value in parts.items()])
+
+
+def _tiles(docs: DataFrame, nodes: DataFrame, placed: DataFrame) -> DataFrame:
+    """Send each member's text to the tile of its `block` and each of its `partners`.
+
+    The rows come sorted by tile and then by block.
+    """
+    placed = stored(placed.select("leader", "node", "led_bands", "block", "partners"))
+    texts = (
+        docs.select(*key_columns(), "text")
+        .join(stored(nodes.join(placed, "node", "left_semi")), list(KEY))
+        .select("node", "doc", "copies", "bands", "text")
+        .dropDuplicates(["node"])
+    )
+    block, partner = F.col("block"), F.col("partner")
+    partners = F.sequence("partners.start", F.col("partners.stop") - 1, "partners.step")
+    tiles = (
+        placed.join(texts, "node")
+        .withColumn("partner", F.explode(partners))
+        .withColumns({"low": F.least(block, partner), "high": F.greatest(block, partner)})
+        .drop("partners", "partner")
+    )
+    return spread(tiles, *_TILE).sortWithinPartitions(*_TILE, "block")
+
+
+def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each node's `component`; a node without links is its own."""
+    own = F.coalesce("component", "node")
+    return nodes.join(components, "node", "left").withColumn("component", own)
+
+
+def _with_first_of_class(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Add `first`, the smallest key of each node's class."""
+    placed = stored(_with_component(nodes.drop("bands"), components))
+    firsts = stored(placed.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first")))
+    return placed.join(firsts, "component")
 
 
 def _band_hashes(texts: pa.Array, n: int, bands: int, rows: int) -> pa.Array:

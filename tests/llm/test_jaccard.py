@@ -78,13 +78,30 @@ def test_each_link_between_different_texts_is_listed_once(spark, links):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
-def test_one_row_of_each_class_stays(spark, class_ids):
-    kept = JaccardJoin().drop_near_duplicates(with_clashes(documents(spark, ROWS)))
+@pytest.mark.parametrize("block_texts", [512, 1])
+def test_one_row_of_each_class_stays(spark, class_ids, block_texts):
+    docs = with_clashes(documents(spark, ROWS))
+    kept = JaccardJoin(block_texts=block_texts).drop_near_duplicates(docs)
     expected = {row for row, own, name in zip(ROWS, IDS, class_ids) if own == name}
     assert Counter(tuple(row[:3]) for row in kept.collect()) == Counter(expected)
     assert_carries(kept)
 
 
+def test_dropping_sends_each_near_copy_to_a_few_tiles_only(spark, monkeypatch):
+    sent, forest = [], JaccardJoin._forest
+
+    def counted(join: JaccardJoin, tiles):
+        sent.append(tiles.count())
+        return forest(join, tiles)
+
+    monkeypatch.setattr(JaccardJoin, "_forest", counted)
+    copies = documents(spark, [(i, f"{prose(30, 100)} x{i}") for i in range(800)])
+    kept = JaccardJoin(block_texts=8).drop_near_duplicates(copies)
+    assert [row.doc_id for row in kept.collect()] == [0]
+    # All pairs of the hundred blocks would take each text to a hundred tiles.
+    assert sum(sent) < 10 * 800
+
+
 @pytest.mark.parametrize("threshold, recall", [(0.8, 0.99999), (0.5, 0.99), (0.95, 0.9), (1, 0.9)])
 def test_the_banding_reaches_its_recall_within_the_budget(threshold, recall):
     bands, rows = JaccardJoin(threshold=threshold, recall=recall).banding()
