@@ -1,9 +1,12 @@
 """Learning from labelled texts which words and stems mark a label, in any language.
 
 A *term* is a plain word followed by a space, or a stem: the first few characters of that.
+
+*Seed words* are words that are expected to mark the label. They stand or fall together, so the
+labels of one language vouch for the seed words of another, which no labelled text need hold.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from string import punctuation
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.llm.arrays import changes, text_chunks, word_ids
+from appvitals.llm.storage import stored
 
 _STEM_LENGTHS = range(3, 9)
 
@@ -45,30 +49,41 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class TermTable:
-    """Which of the most telling `terms` each text of a sample holds, in the order of `lots`."""
+    """Which of the most telling `terms` each text of a sample holds, in the order of `lots`.
+
+    The first `seeds` terms are the seed words. A text that holds one counts as holding them all.
+    """
 
     terms: pa.Array
     holds: np.ndarray
     positive: np.ndarray
     lots: np.ndarray
+    seeds: int
 
     @classmethod
-    def of(cls, sample: DataFrame, max_terms: int) -> "TermTable":
-        """Count all terms of a `labelled_sample` on Spark, and fetch the best ones' bits."""
+    def of(cls, sample: DataFrame, max_terms: int, seed_words: Sequence[str] = ()) -> "TermTable":
+        """Count all terms of a `labelled_sample` on Spark, and fetch the best ones' bits.
+
+        A seed word whose texts are mostly negative is left out.
+        """
+        plain = plain_words(bare_words(pa.array(seed_words, pa.string())))
+        offered = {f"{word} " for word in plain.to_pylist()}
         counts = sample.mapInArrow(_count_terms, "term string, texts long, positives long")
         totals = counts.groupBy("term").sum().toDF("term", "texts", "positives")
-        precision = F.col("positives") / F.col("texts")
-        best = (
-            totals.where((F.col("positives") > 1) & (precision >= _MIN_PRECISION / 2))
-            .orderBy((F.col("positives") * precision**2).desc(), "term")
-            .limit(max_terms)
-        )
-        terms = best.toArrow()["term"].combine_chunks()
+        precision, is_seed = F.col("positives") / F.col("texts"), F.col("term").isin(*offered)
+        promising = (F.col("positives") > 1) & (precision >= _MIN_PRECISION / 2)
+        totals = stored(totals.where(is_seed | promising))
+        refuted = totals.where(is_seed & (precision < _MIN_PRECISION)).collect()
+        seeds = sorted(offered - {row.term for row in refuted})
+        best = totals.where(~is_seed).orderBy((F.col("positives") * precision**2).desc(), "term")
+        terms = pa.array(seeds + [row.term for row in best.take(max_terms)], pa.string())
         marked = sample.mapInArrow(partial(_mark_terms, terms), "lot long, label int, bits binary")
         rows = marked.toArrow().sort_by("lot")
         bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8)
         holds = np.unpackbits(bits.reshape(-1, len(terms) // 8 + 1), axis=1, count=len(terms))
-        return cls(terms, holds.view(bool), rows["label"].to_numpy() == 1, rows["lot"].to_numpy())
+        holds[:, : len(seeds)] = holds[:, : len(seeds)].any(axis=1, keepdims=True)
+        positive = rows["label"].to_numpy() == 1
+        return cls(terms, holds.view(bool), positive, rows["lot"].to_numpy(), len(seeds))
 
     def lexicon(self, used: np.ndarray) -> Lexicon:
         """The lexicon that the `used` texts support."""
@@ -85,6 +100,7 @@ class TermTable:
             tiers[best] = True
             hits = hits - unexplained[unexplained[:, best]].sum(axis=0)
             unexplained = unexplained[~unexplained[:, best]]
+        tiers[: self.seeds] = tiers[: self.seeds].any(axis=0)
         return Lexicon(self.terms, tiers * precision[:, None])
 
 

@@ -38,6 +38,18 @@ SECOND_PERSON = (
     *("tú", "tus", "usted", "ustedes", "vosotros"),
 )
 
+# Everyday insults of the same four languages, in alphabetical order.
+INSULTS = (
+    *("asshole", "bastard", "bitch", "cretin", "disgusting", "dumb", "dumbass", "fool", "idiot"),
+    *("imbecile", "jerk", "loser", "moron", "pathetic", "scum", "scumbag", "stupid", "worthless"),
+    *("abschaum", "arschloch", "bescheuert", "blöd", "depp", "dumm", "dummkopf", "erbärmlich"),
+    *("mistkerl", "schlampe", "schwachkopf", "trottel", "versager", "vollidiot", "widerlich"),
+    *("abruti", "connard", "connasse", "crétin", "débile", "enfoiré", "imbécile", "minable"),
+    *("ordure", "salaud", "salope", "stupide"),
+    *("asqueroso", "cabrón", "escoria", "estúpido", "gilipollas", "idiota", "imbécil", "inútil"),
+    *("patético", "pendejo", "perdedor", "tonto"),
+)
+
 FEATURES = (
     *("core_hits", "core_density", "core_variety", "core_strongest"),
     *("wide_hits", "wide_density", "wide_variety", "wide_strongest"),
@@ -69,14 +81,16 @@ class ToxicityModel:
         max_rows: int = 15_000,
         max_bytes: int = 1 << 30,
         max_terms: int = 2_000,
+        seed_words: Sequence[str] = INSULTS,
     ) -> "ToxicityModel":
         """Learn from at most `max_rows` labelled texts and `max_bytes`, as `labelled_sample` draws.
 
         The texts stay on the executors; per text, `max_terms` bits and the features are fetched.
-        Without any labelled text every score is 0.
+        The `seed_words` enter the lexicon only if the labels bear them out as a whole. Without any
+        labelled text every score is 0.
         """
         sample = stored(_without_near_copies(labelled_sample(docs, labels, max_rows, max_bytes)))
-        table = TermTable.of(sample, max_terms)
+        table = TermTable.of(sample, max_terms, seed_words)
         folds = table.lots % _FOLDS
         lexicons = [table.lexicon(folds != fold) for fold in range(_FOLDS)]
         rows = sample.mapInArrow(partial(_unseen_features, lexicons), "lot long, x array<double>")

@@ -55,6 +55,18 @@ def test_without_labels_all_scores_are_the_same(spark, model, score):
     assert rows(scored.select("score")) == [(score,)] * len(odd_rows())
 
 
+def test_labels_vouch_for_unseen_seed_words_and_refute_harmless_ones(spark):
+    # Made-up insults: only "blorp" marks the label, and no labelled text holds "zonk".
+    marks = ("blorp", "fizz", "", "")
+    labelled = [(i, f"{prose(i, 20, 50)} {marks[i % 4]}") for i in range(200)]
+    unseen = [(200 + i, f"{prose(i, 20, 50)} {mark}") for i, mark in enumerate(["Z0nk", "fizz"])]
+    docs = documents(spark, labelled + unseen)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], LABELS)
+    for seed_words, flagged in [(["blorp", "fizz", "Zonk"], [(200,)]), (["zonk"], []), ([], [])]:
+        scored = ToxicityModel.fit(docs, labels, seed_words=seed_words).score(docs)
+        assert rows(scored.where("doc_id >= 200 AND score > 0.5").select("doc_id")) == flagged
+
+
 def test_the_sample_keeps_its_bounds_and_counts_copies_once(spark):
     docs = documents(spark, [(i, f"text {i % 20:02}") for i in range(100)] + [(100, "long " * 99)])
     labels = docs.select("doc_id", (F.col("doc_id") < 60).cast("int").alias("label"))
