@@ -80,6 +80,47 @@ CASES = {
         {"examined_date": MONDAY, "dimensions": ["source"]},
         [("source", "ads", 2, 1 / 7, 13 / 7, 2), ("source", "organic", 0, 1 / 7, -1 / 7, 1)],
     ),
+    "user_messages_daily": (
+        {},
+        [
+            *[(MONDAY, 1, 2, 1, 1, 0, 0), (MONDAY, 2, 0, 2, 0, 1, 0)],
+            *[(MONDAY, 3, 1, 0, 1, 0, 0), (MONDAY, 9, 0, 1, 0, 1, 0)],
+        ],
+    ),
+    "cross_service_adoption": (
+        {},
+        [(day("2024-03-25"), "feed", 2, 1, 1, 23), (MONDAY, "messenger", 1, 0, 0, None)],
+    ),
+    "user_base_growth": (
+        {},
+        [(SUNDAY, "ads", 1, 1), (SUNDAY, "organic", 1, 1), (MONDAY, "ads", 1, 2)],
+    ),
+    "rolling_active_users": (
+        TUESDAY,
+        [
+            *[("app", SUNDAY, 2, 2, 2, 1), ("app", MONDAY, 2, 3, 3, 2 / 3)],
+            *[("feed", SUNDAY, 2, 2, 2, 1), ("feed", MONDAY, 1, 2, 2, 0.5)],
+            ("messenger", MONDAY, 2, 2, 2, 1),
+        ],
+    ),
+    "outage_gaps": (
+        {"run_instant": at("2024-04-01 01:00")},
+        [
+            ("feed", "Android", at("2024-03-31 23:59:59"), at("2024-04-01 00:30"), 1801, False),
+            ("feed", "Android", at("2024-04-01 00:30"), at("2024-04-01 01:00"), 1800, True),
+            ("feed", "all", at("2024-03-31 10:14:59"), at("2024-03-31 23:59:59"), 49500, False),
+            ("feed", "iOS", at("2024-03-31 10:14:59"), at("2024-04-01 00:00"), 49501, False),
+        ],
+    ),
+    "top_posts": ({}, [(day("2024-03-25"), 1, 1, 2, 1, 2, 50), (MONDAY, 1, 1, 4, 1, 1, 25)]),
+    "engagement_quartiles": (
+        {},
+        [
+            *[(SUNDAY, "likes", 2, 0.25, 0.5, 0.75, 1), (SUNDAY, "views", 2, 1, 1, 1, 1)],
+            *[(MONDAY, "likes", 1, 1, 1, 1, 1), (MONDAY, "messages", 2, 1.25, 1.5, 1.75, 2)],
+            (MONDAY, "views", 1, 2, 2, 2, 2),
+        ],
+    ),
 }
 
 
@@ -116,6 +157,31 @@ def test_a_backtest_flags_the_start_and_the_end_of_a_series(spark, data):
     ]
 
 
+def test_two_rising_buckets_are_one_episode(spark, data):
+    senders = [(1, "10:00"), (1, "10:15"), (2, "10:15"), (3, "10:29"), (3, "10:29")]
+    data.add(message_actions=[message(user, 9, f"2024-04-01 {t}", os=None) for user, t in senders])
+    # The history 0, 0, 0, 1 has its upper fence at 0.625.
+    assert [row[3:] for row in rows(JOBS["alert_episodes"](spark, data.path))] == [
+        (at("2024-04-01 10:00"), at("2024-04-01 10:30"), "up", 2, 2.375)
+    ]
+
+
+def test_a_heavy_viewer_must_lie_beyond_the_fence_and_not_on_it(spark, data):
+    for date, counts in {"2024-03-31": (1, 2, 3, 4, 7), "2024-04-01": (1, 2, 3, 4, 30)}.items():
+        data.add(feed_actions=[view(n, date) for n in counts for _ in range(n)])
+    assert rows(JOBS["user_activity_outliers"](spark, data.path)) == [(MONDAY, 30, 30, 7, 0.75)]
+
+
+def test_a_regular_is_missed_in_the_city_of_their_last_row(spark, data):
+    last_days = {1: 3, 2: 5, 3: 3}
+    feed = [view(user, f"2024-04-0{n + 1}") for user, end in last_days.items() for n in range(end)]
+    data.add(feed_actions=feed, message_actions=[message(1, 3, "2024-04-04", city="Bton")])
+    assert rows(JOBS["absent_regulars"](spark, data.path, run_date=day("2024-04-06"))) == [
+        (day("2024-04-05"), "Aland", "Aton", 1, 0, 0),
+        (day("2024-04-05"), "Aland", "Bton", 1, 1, 1),
+    ]
+
+
 def test_welch_on_four_users_and_their_subsamples(spark, data):
     likes = {1: 0, 2: 1, 3: 2, 4: 3}
     data.add(
