@@ -40,6 +40,6 @@ def gather_users(per_user: DataFrame, *within: str) -> DataFrame:
     return per_user.repartition(*within, "user_id")
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
+def spread(rows: DataFrame, *by: str, min_tasks: int = 1) -> DataFrame:
     """Share out few rows that each mean much work, which Spark would merge into one task."""
-    return rows.repartition(task_slots(rows.sparkSession), *by)
+    return rows.repartition(max(task_slots(rows.sparkSession), min_tasks), *by)

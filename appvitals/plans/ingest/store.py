@@ -3,13 +3,16 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from appvitals.functions.constants import constant
 from appvitals.functions.metrics import totals
 from appvitals.functions.periods import before, on_days
+from appvitals.operators.joins import join_matching_nulls, narrowed_to_keys_of
 from appvitals.operators.lineage import materialize
-from appvitals.operators.slices import spread
+from appvitals.operators.slices import grid, spread
+from appvitals.session import bounded_tasks, task_slots, tasks_for
 from appvitals.sources.merged import in_batches
 from appvitals.sources.schemas import RAW_TABLES
 from appvitals.sources.warehouse import TableSpec, Warehouse, days_of
@@ -20,6 +23,11 @@ ROWS_PER_FILE = 250_000
 # Where a row came from. This tells a row that is offered again from a row that the log repeats.
 _ORIGIN = ("origin_file", "origin_row")
 
+# So many neighbouring rows of a delivered file go to the same task, since they compress together.
+_RUN_ROWS = 1024
+
+_DAY_FILES = "array<struct<event_date: date, first_file: int, files: int>>"
+
 
 class LogStore:
     """The raw table `name` in a warehouse, whose folder thereby becomes a data folder.
@@ -44,12 +52,17 @@ class LogStore:
         """Store the new files of a Parquet stream, in `batches` spans of `loaded_at`."""
 
         def add(load: DataFrame, _: int) -> None:
-            for batch, _ in in_batches(load, "loaded_at", batches):
-                self.table.insert_missing(batch, _ORIGIN)
+            files = [file for (file,) in load.select("origin_file").distinct().collect()]
+            pending = of_load = F.col("origin_file").isin(files)
+            for batch, until in in_batches(load, "loaded_at", batches):
+                arrived = F.col("loaded_at") <= F.timestamp_micros(F.lit(until))
+                self._add(batch, among=pending & arrived)
+                pending = of_load & ~arrived
 
         origin = F.col("_metadata.file_path"), F.col("_metadata.row_index")
         rows = raw.withColumns({"event_date": F.to_date("time"), **dict(zip(_ORIGIN, origin))})
-        run_batches(rows, add, self._checkpoint)
+        with bounded_tasks(raw.sparkSession):
+            run_batches(rows, add, self._checkpoint)
 
     def compact(self, run_date: date, rows_per_file: int) -> DataFrame:
         """Rewrite the finished days that have more than a file per started `rows_per_file` rows.
@@ -71,12 +84,20 @@ class LogStore:
     def daily_counts(self) -> DataFrame:
         """Each day's `stored_rows`, those loaded on a later day, and its distinct events."""
         rows, late = self.table.read(), F.to_date("loaded_at") > F.col("event_date")
-        return (
-            rows.groupBy(*rows.drop("loaded_at", *_ORIGIN).columns)
-            .agg(F.count("*").alias("stored_rows"), F.count_if(late).alias("late_rows"))
-            .groupBy("event_date")
-            .agg(*totals("stored_rows", "late_rows"), F.count("*").alias("distinct_events"))
-        )
+        counts = F.count("*").alias("stored_rows"), F.count_if(late).alias("late_rows")
+        events = F.col("stored_rows") - F.coalesce("repeats", F.lit(0))
+        with bounded_tasks(rows.sparkSession, rows.count()):
+            days = rows.groupBy("event_date").agg(*counts)
+            repeats = _daily_repeats(rows.drop("loaded_at", *_ORIGIN))
+            days = join_matching_nulls(days, repeats, ["event_date"], "left")
+            return materialize(days.withColumn("distinct_events", events).drop("repeats"))
+
+    def _add(self, batch: DataFrame, among: Column) -> None:
+        """Store what is missing of a batch; `among` marks the rows of earlier attempts at it."""
+        per_day = self.table.rows_per_day(batch)
+        with bounded_tasks(batch.sparkSession, sum(per_day.values())):
+            new_rows = self.table.missing(batch, _ORIGIN, among, per_day)
+            self._as_arranged.append(_in_files(new_rows, per_day))
 
     def _layout(self) -> DataFrame:
         files = self.table.read().select("event_date", F.input_file_name().alias("file"))
@@ -86,8 +107,44 @@ class LogStore:
     def _finish_compaction(self) -> None:
         copied = self._spare.read()
         counts = copied.groupBy("event_date", "day_rows").count().collect()
-        if whole_days := [day for day, expected, found in counts if expected == found]:
-            arranged = spread(copied.where(on_days(whole_days)), "event_date", "file")
-            self._as_arranged.replace_partitions(arranged)
+        if whole_days := {day: found for day, expected, found in counts if expected == found}:
+            rows, tasks = copied.where(on_days(whole_days)), tasks_for(sum(whole_days.values()))
+            arranged = spread(rows, "event_date", "file", min_tasks=tasks)
+            with bounded_tasks(rows.sparkSession):
+                self._as_arranged.replace_partitions(arranged)
         if counts:
             self._spare.empty_partitions([0])
+
+
+def _in_files(rows: DataFrame, per_day: dict[date, int]) -> DataFrame:
+    """Cut each day into the fewest files that tasks can sort in memory, and deal those out.
+
+    Spark's own rebalancing cuts across days, which leaves many of them in need of compaction.
+    """
+    spark, days, first = rows.sparkSession, [], 0
+    for day, count in per_day.items():
+        files = tasks_for(count)
+        days.append({"event_date": day and str(day), "first_file": first, "files": files})
+        first += files
+    # The calendar bounds the broadcast side.
+    plan = F.broadcast(grid(spark).select(F.inline(constant(days, _DAY_FILES))))
+    run = F.hash("origin_file") + F.floor(F.col("origin_row") / _RUN_ROWS)
+    file = (F.col("first_file") + F.pmod(run, "files")).cast("int")
+    tasks = max(task_slots(spark), tasks_for(sum(per_day.values())))
+    return join_matching_nulls(rows, plan, ["event_date"], "left").repartitionById(tasks, file)
+
+
+def _daily_repeats(events: DataFrame) -> DataFrame:
+    """How many rows repeat another, exactly. A day without any may be absent.
+
+    Of most rows only a hash is shuffled. Those that share theirs are then compared in full.
+    """
+    hashed = events.withColumn("event_hash", F.xxhash64(*events.columns))
+    shared = materialize(hashed.groupBy("event_hash").count().where("count > 1").drop("count"))
+    return (
+        narrowed_to_keys_of(hashed, shared, shared.count(), ["event_hash"])
+        .groupBy(*events.columns)
+        .agg((F.count("*") - 1).alias("repeats"))
+        .groupBy("event_date")
+        .agg(*totals("repeats"))
+    )

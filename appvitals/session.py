@@ -1,12 +1,20 @@
 """Session set-up and the shared folder that holds intermediate data."""
 
+import math
+import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
+# Log rows take about twenty times their Parquet size when they are sorted or hashed, so either
+# amount means a few hundred megabytes in a task.
+ROWS_PER_TASK = 1_000_000
+SPLIT_BYTES = 16 * 2**20
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -55,6 +63,28 @@ def task_slots(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(rows: int) -> int:
+    """How many tasks it takes to hold so many log rows in memory."""
+    return math.ceil(rows / ROWS_PER_TASK)
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
+    """While a block runs, read files in small splits and shuffle in enough tasks for `rows`.
+
+    More input then means more tasks, not larger ones. Settings that are finer already stay.
+    """
+    split, partitions = "spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions"
+    earlier = {key: spark.conf.get(key) for key in (split, partitions)}
+    spark.conf.set(split, min(_as_bytes(earlier[split]), SPLIT_BYTES))
+    spark.conf.set(partitions, max(int(earlier[partitions]), tasks_for(rows)))
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder, visible to every executor, that `spark.checkpoint.dir` names.
 
@@ -78,5 +108,10 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/appvitals-{uuid.uuid4().hex}"
 
 
+def _as_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

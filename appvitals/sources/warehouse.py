@@ -108,17 +108,34 @@ class Table:
         stored = F.col(self.spec.partition_by[0]).isin(sorted(self.days()))
         self.replace_partitions(rows.where(~stored))
 
-    def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def rows_per_day(self, rows: DataFrame) -> dict[date, int]:
+        """How `rows` divide over the days of a table that is first divided by date."""
+        return dict(rows.groupBy(self.spec.partition_by[0]).count().collect())
+
+    def missing(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        among: Column | None = None,
+        per_day: dict[date, int] | None = None,
+    ) -> DataFrame:
         """Those of `rows` whose key is not stored under their date; nulls match each other.
 
         Only the days of `rows` are read, and for a small batch they are not even shuffled.
+        `among` is a condition that all stored rows with such a key meet. If no stored row meets it,
+        a batch of any size passes without a join. `per_day` spares a scan for `rows_per_day`.
         """
         if not self._entries():
             return rows
         # Equal keys have equal hashes only if their types are equal too.
         rows = rows.withColumns({c: F.col(c).cast(self.schema[c].dataType) for c in key})
-        per_day = dict(rows.groupBy(self.spec.partition_by[0]).count().collect())
-        stored = narrowed_to_keys_of(self.read_days(per_day), rows, sum(per_day.values()), key)
+        per_day = self.rows_per_day(rows) if per_day is None else per_day
+        stored = self.read_days(per_day)
+        if among is not None:
+            stored = stored.where(among)
+            if stored.isEmpty():
+                return rows
+        stored = narrowed_to_keys_of(stored, rows, sum(per_day.values()), key)
         return without_keys_of(rows, stored, key)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:

@@ -1,5 +1,8 @@
 """Landing the logs by day and compacting them, through stops and reruns."""
 
+from contextlib import suppress
+from random import Random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,7 +10,9 @@ from appvitals.catalog import JOBS
 from appvitals.defaults import RUN_DATE
 from appvitals.plans.ingest.jobs import log_store_compaction
 from appvitals.plans.ingest.sql import STORED_LOG_DAYS
-from appvitals.sources.inputs import Inputs
+from appvitals.plans.ingest.store import LogStore
+from appvitals.sources.inputs import Inputs, StreamInputs
+from appvitals.sources.warehouse import Table
 from tests.builders import view
 from tests.compare import assert_matches_sql, assert_same, files_in, records, rows
 from tests.test_against_sql import STATEMENTS
@@ -45,3 +50,72 @@ def test_only_fragmented_finished_days_are_rewritten_even_after_a_stop(
     assert [row[1:] for row in rows(days)] == [(2, 2, 1, 1, 1), (6, 6, 1, 2, 1), (4, 2, 1, 2, 2)]
     rewritten = landed - files_in(f"{target}/feed_actions.parquet")
     assert ["2024-04-20" in file for file in rewritten] == [True, True]
+
+
+def test_landing_and_counting_shuffle_each_row_once(spark, data, target, shuffle_dir, monkeypatch):
+    append, sizes = Table.append, {}
+
+    # Spark deletes the files of finished shuffles, so their sizes are noted on the way.
+    def note_shuffles() -> None:
+        for file in shuffle_dir.rglob("shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+
+    def append_and_note(table: Table, batch) -> None:
+        append(table, batch)
+        note_shuffles()
+
+    monkeypatch.setattr(Table, "append", append_and_note)
+    # The cities are made-up noise, so that no shuffle can compress them.
+    noise = Random(5)
+    feed = [
+        view(user, f"2024-04-{day}", city=noise.randbytes(250).hex())
+        for day in (10, 20)
+        for user in range(2000)
+    ]
+    data.add(feed_actions=[*feed, view(1, "2024-04-10", loaded_at="2024-04-20")])
+    earlier = set(shuffle_dir.rglob("shuffle_*.data"))
+    days = log_store_compaction(spark, data.path, rows_per_file=1000, target=target)
+    assert_matches_sql(days.drop("files_before", "files_after"), STORED_LOG_DAYS, data.path)
+    note_shuffles()
+    once = sum(len(row["city"]) for row in feed)
+    assert sum(sizes[file] for file in sizes.keys() - earlier) < 1.3 * once
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 1])
+def test_events_with_the_same_hash_are_told_apart(
+    spark, data, warehouse, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("appvitals.operators.joins.BROADCAST_BYTES", broadcast_bytes)
+    # Spark's hashes skip nulls, so these two events have the same one.
+    alike = [view(1, "2024-04-20", gender=None, age=1), view(1, "2024-04-20", gender=1, age=None)]
+    copies = [view(None, "2024-04-20", loaded_at=f"2024-04-{day}") for day in (20, 20, 21)]
+    data.add(feed_actions=[view(1, "2024-04-19"), *alike, *copies])
+    log = LogStore(warehouse, "feed_actions")
+    log.land(StreamInputs(spark, data.path).table("feed_actions"), batches=1)
+    assert [row[1:] for row in rows(log.daily_counts())] == [(1, 0, 1), (5, 1, 3)]
+
+
+def test_a_large_day_lands_in_files_that_fit_a_task(spark, data, warehouse, monkeypatch):
+    monkeypatch.setattr("appvitals.session.ROWS_PER_TASK", 2048)
+    data.add(feed_actions=[view(1, "2024-04-20")] * 6 * 2048)
+    log = LogStore(warehouse, "feed_actions")
+    log.land(StreamInputs(spark, data.path).table("feed_actions"), batches=1)
+    files = spark.read.parquet(log.table.path).groupBy("_metadata.file_path").count()
+    assert rows(files.select("count")) == [(2048,)] * 6
+
+
+def test_a_batch_that_was_stored_in_part_is_completed(spark, data, warehouse, monkeypatch):
+    append = Table.append
+
+    def stop_half_way(table: Table, batch) -> None:
+        append(table, batch.where("user_id % 2 = 0"))
+        raise OSError("the job was stopped")
+
+    data.add(feed_actions=[view(n, "2024-04-10", loaded_at=f"2024-04-1{n}") for n in range(7)] * 2)
+    log, raw = LogStore(warehouse, "feed_actions"), StreamInputs(spark, data.path)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "append", stop_half_way)
+        log.land(raw.table("feed_actions"), batches=1)
+    log.land(raw.table("feed_actions"), batches=3)
+    assert_same(Inputs(spark, warehouse.root).feed(), Inputs(spark, data.path).feed())
