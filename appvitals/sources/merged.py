@@ -70,6 +70,10 @@ class MergedTable:
         """The same without a shuffle, so a key may have a row in each part."""
         return self._scan(self._parts_of(days))
 
+    def size(self, days: Iterable[date] | None = None) -> int:
+        """The most rows that `uncombined` can give, known without reading them."""
+        return sum(part.rows for part in self._parts_of(days))
+
     def changed_days(self) -> list[date]:
         """The days of the last finished merge."""
         return sorted(part.day for part in self._parts if part.newest)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from appvitals.defaults import CLOSED_UNTIL, REPLAY_UNTIL
 from appvitals.functions.periods import QUARTER_HOUR, instant
 from appvitals.plans.ingest import loading
+from appvitals.session import bounded_tasks
 from appvitals.sources.inputs import Inputs, StreamInputs
 from appvitals.sources.warehouse import Warehouse
 from appvitals.streaming import rollups, tables
@@ -159,7 +160,8 @@ def stream_dedupe_feed(
     warehouse, feed = Warehouse(spark, target), StreamInputs(spark, data_dir).feed()
     table, checkpoint = tables.feed_events(warehouse), warehouse.stream_checkpoint("feed_events")
     events = feed.select(*table.columns)
-    run_batches(events, partial(add_new_events, table), checkpoint, poll_seconds)
+    with bounded_tasks(spark):
+        run_batches(events, partial(add_new_events, table), checkpoint, poll_seconds)
     return table.read().drop("event_date")
 
 

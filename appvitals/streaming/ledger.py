@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from appvitals.functions.metrics import totals
 from appvitals.operators.joins import narrowed_to_keys_of, without_keys_of
 from appvitals.operators.lineage import cached
+from appvitals.session import bounded_tasks
 from appvitals.sources.merged import MergedTable
 from appvitals.sources.warehouse import Warehouse
 
@@ -29,8 +30,11 @@ def add_new_events(table: MergedTable, batch: DataFrame, batch_id: int) -> None:
     """Add the distinct rows of a batch that a table by day, sorted by `time`, does not hold yet.
 
     Of each day only the span that the batch touches is read, and little of that is shuffled.
+    Nearly every row is a key of its own, so the number of tasks follows the number of rows.
     """
-    with cached(batch.distinct()) as events:
+    per_day = table.rows_per_day(batch)
+    rows = sum(per_day.values()) + table.size(per_day)
+    with bounded_tasks(batch.sparkSession, rows), cached(batch.distinct()) as events:
         if table.position:
             events = without_keys_of(events, _stored_near(table, events), table.columns)
         table.merge_batch(events, batch_id)

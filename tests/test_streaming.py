@@ -7,9 +7,11 @@ from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from appvitals.catalog import JOBS
 from appvitals.defaults import CLOSED_UNTIL
+from appvitals.sources.merged import MergedTable
 from appvitals.sources.outbox import published
 from appvitals.streaming import jobs, sql
 from appvitals.streaming.tables import late_rows
@@ -175,6 +177,43 @@ def test_a_late_row_does_not_shuffle_its_stored_day(spark, data, target, shuffle
     assert_matches_sql(result, STATEMENTS[name], data.path)
 
 
+def test_more_events_are_deduplicated_in_more_tasks(spark, data, target, monkeypatch):
+    merge, largest = MergedTable.merge_batch, []
+
+    def measure_and_merge(table: MergedTable, events, *position: int) -> None:
+        tasks = events.groupBy(F.spark_partition_id()).count()
+        largest.append(tasks.agg(F.max("count")).first()[0])
+        merge(table, events, *position)
+
+    monkeypatch.setattr(MergedTable, "merge_batch", measure_and_merge)
+    monkeypatch.setattr("appvitals.session.ROWS_PER_TASK", 200)
+    for users in (2000, 6000):
+        data.add(feed_actions=[view(user, "2024-04-20") for user in range(users)])
+        assert jobs.stream_dedupe_feed(spark, data.path, target).count() == users
+    assert len(largest) == 2 and max(largest) < 300
+
+
+@pytest.mark.parametrize(("configured", "limit"), [("1g", 1024), ("1KB", 2**30)])
+def test_a_backlog_is_deduplicated_in_small_splits(
+    spark, data, target, settings, monkeypatch, configured, limit
+):
+    add, splits = jobs.add_new_events, []
+
+    def measure_and_add(table: MergedTable, batch, batch_id: int) -> None:
+        splits.extend(rows(batch.groupBy(F.spark_partition_id()).count().select("count")))
+        add(table, batch, batch_id)
+
+    monkeypatch.setattr(jobs, "add_new_events", measure_and_add)
+    monkeypatch.setattr("appvitals.session.SPLIT_BYTES", limit)
+    split = "spark.sql.files.maxPartitionBytes"
+    settings({split: configured})
+    for user in (1, 2) * 6:
+        data.add(feed_actions=[view(user, "2024-04-20")])
+    assert jobs.stream_dedupe_feed(spark, data.path, target).count() == 2
+    assert splits == [(1,)] * 12
+    assert spark.conf.get(split) == configured
+
+
 def test_a_polling_watch_alerts_during_a_total_outage(spark, data, target, warehouse):
     data.add(feed_actions=[view(None, f"2024-04-10 11:{m}", os=None) for m in ("00", 15, 30, 45)])
     readings = Queue()
