@@ -73,8 +73,7 @@ def log_store_compaction(
     def maintain(service: str, name: str) -> DataFrame:
         log = store.LogStore(warehouse, name)
         log.land(inputs.table(name), batches)
-        files = log.compact(run_date, rows_per_file)
-        days = log.daily_counts().join(files, "event_date")
+        days = log.daily_counts(log.compact(run_date, rows_per_file))
         return days.select(F.lit(service).alias("service"), "*")
 
     return maintain(FEED, "feed_actions").union(maintain(MESSENGER, "message_actions"))

@@ -52,12 +52,16 @@ class LogStore:
         """Store the new files of a Parquet stream, in `batches` spans of `loaded_at`."""
 
         def add(load: DataFrame, _: int) -> None:
-            files = [file for (file,) in load.select("origin_file").distinct().collect()]
-            pending = of_load = F.col("origin_file").isin(files)
-            for batch, until in in_batches(load, "loaded_at", batches):
-                arrived = F.col("loaded_at") <= F.timestamp_micros(F.lit(until))
-                self._add(batch, among=pending & arrived)
-                pending = of_load & ~arrived
+            cuts = list(in_batches(load, "loaded_at", batches))
+            if not cuts:
+                return
+            batch_end = F.coalesce(*[F.when(_arrived_by(until), until) for _, until in cuts])
+            counts = self.table.rows_per_day(load, batch_end)
+            pending = of_load = self._earlier_attempts(load, {day for _, day in counts})
+            for batch, until in cuts:
+                per_day = {day: count for (end, day), count in counts.items() if end == until}
+                self._add(batch, per_day, among=pending & _arrived_by(until))
+                pending = of_load & ~_arrived_by(until)
 
         origin = F.col("_metadata.file_path"), F.col("_metadata.row_index")
         rows = raw.withColumns({"event_date": F.to_date("time"), **dict(zip(_ORIGIN, origin))})
@@ -67,7 +71,8 @@ class LogStore:
     def compact(self, run_date: date, rows_per_file: int) -> DataFrame:
         """Rewrite the finished days that have more than a file per started `rows_per_file` rows.
 
-        Returns every day's `files_before` and `files_after`.
+        Returns every day's `files_before` and `files_after`, and the `day_rows` and `late_rows` in
+        the files that it ends with. Only the rewritten days are read back a second time for that.
         """
         layout, needed = self._layout(), F.ceil(F.col("day_rows") / rows_per_file)
         earlier = layout.select("event_date", F.col("files").alias("files_before"))
@@ -78,31 +83,44 @@ class LogStore:
             places = {"file": F.pmod(F.xxhash64(*_ORIGIN), needed), "slot": F.lit(0)}
             self._spare.replace_partitions(rows.withColumns(places))
             self._finish_compaction()
-            layout = self._layout()
-        return earlier.join(layout.selectExpr("event_date", "files AS files_after"), "event_date")
-
-    def daily_counts(self) -> DataFrame:
-        """Each day's `stored_rows`, those loaded on a later day, and its distinct events."""
-        rows, late = self.table.read(), F.to_date("loaded_at") > F.col("event_date")
-        counts = F.count("*").alias("stored_rows"), F.count_if(late).alias("late_rows")
-        events = F.col("stored_rows") - F.coalesce("repeats", F.lit(0))
-        with bounded_tasks(rows.sparkSession, rows.count()):
-            days = rows.groupBy("event_date").agg(*counts)
-            repeats = _daily_repeats(rows.drop("loaded_at", *_ORIGIN))
-            days = join_matching_nulls(days, repeats, ["event_date"], "left")
-            return materialize(days.withColumn("distinct_events", events).drop("repeats"))
-
-    def _add(self, batch: DataFrame, among: Column) -> None:
+            layout = layout.where(~on_days(days)).union(self._layout(days))
+        layout = layout.withColumnRenamed("files", "files_after")
+        return F.broadcast(earlier).join(layout, "event_date")
+
+    def daily_counts(self, compacted: DataFrame | None = None) -> DataFrame:
+        """Each day's `stored_rows`, those loaded on a later day, and its distinct events.
+
+        `compacted` is what `compact` returned, if nothing has landed since. It spares a scan, and
+        its numbers of files are passed on.
+        """
+        rows, days = self.table.read(), self._layout() if compacted is None else compacted
+        files = () if compacted is None else ("files_before", "files_after")
+        events = (F.col("day_rows") - F.coalesce("repeats", F.lit(0))).alias("distinct_events")
+        counts = F.col("day_rows").alias("stored_rows"), "late_rows", events
+        with bounded_tasks(rows.sparkSession, sum(n for (n,) in days.select("day_rows").collect())):
+            repeats = materialize(_daily_repeats(rows.drop("loaded_at", *_ORIGIN)))
+        days = join_matching_nulls(days, F.broadcast(repeats), ["event_date"], "left")
+        return days.select("event_date", *counts, *files)
+
+    def _earlier_attempts(self, load: DataFrame, days: set[date]) -> Column:
+        """True for the rows of a load that are stored already; on new days there can be none."""
+        if self.table.read_days(days).isEmpty():
+            return F.lit(False)
+        files = [file for (file,) in load.select("origin_file").distinct().collect()]
+        return F.col("origin_file").isin(files)
+
+    def _add(self, batch: DataFrame, per_day: dict[date, int], among: Column) -> None:
         """Store what is missing of a batch; `among` marks the rows of earlier attempts at it."""
-        per_day = self.table.rows_per_day(batch)
         with bounded_tasks(batch.sparkSession, sum(per_day.values())):
             new_rows = self.table.missing(batch, _ORIGIN, among, per_day)
             self._as_arranged.append(_in_files(new_rows, per_day))
 
-    def _layout(self) -> DataFrame:
-        files = self.table.read().select("event_date", F.input_file_name().alias("file"))
-        counts = F.count("*").alias("day_rows"), F.count_distinct("file").alias("files")
-        return materialize(files.groupBy("event_date").agg(*counts))
+    def _layout(self, days: list[date] | None = None) -> DataFrame:
+        rows = self.table.read() if days is None else self.table.read_days(days)
+        by_day = rows.withColumn("file", F.input_file_name()).groupBy("event_date")
+        late = F.to_date("loaded_at") > F.col("event_date")
+        counts = F.count("*").alias("day_rows"), F.count_if(late).alias("late_rows")
+        return materialize(by_day.agg(F.count_distinct("file").alias("files"), *counts))
 
     def _finish_compaction(self) -> None:
         copied = self._spare.read()
@@ -116,13 +134,18 @@ class LogStore:
             self._spare.empty_partitions([0])
 
 
+def _arrived_by(micros: int) -> Column:
+    return F.col("loaded_at") <= F.timestamp_micros(F.lit(micros))
+
+
 def _in_files(rows: DataFrame, per_day: dict[date, int]) -> DataFrame:
     """Cut each day into the fewest files that tasks can sort in memory, and deal those out.
 
     Spark's own rebalancing cuts across days, which leaves many of them in need of compaction.
     """
     spark, days, first = rows.sparkSession, [], 0
-    for day, count in per_day.items():
+    # Dealt in order of size, the largest files go to different tasks.
+    for day, count in sorted(per_day.items(), key=lambda item: item[1] / tasks_for(item[1])):
         files = tasks_for(count)
         days.append({"event_date": day and str(day), "first_file": first, "files": files})
         first += files

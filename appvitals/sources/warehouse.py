@@ -108,9 +108,15 @@ class Table:
         stored = F.col(self.spec.partition_by[0]).isin(sorted(self.days()))
         self.replace_partitions(rows.where(~stored))
 
-    def rows_per_day(self, rows: DataFrame) -> dict[date, int]:
-        """How `rows` divide over the days of a table that is first divided by date."""
-        return dict(rows.groupBy(self.spec.partition_by[0]).count().collect())
+    def rows_per_day(self, rows: DataFrame, part: Column | None = None) -> dict:
+        """How `rows` divide over the days of a table that is first divided by date.
+
+        With `part`, the keys are pairs of its value and the day, so one scan counts all parts.
+        """
+        day = self.spec.partition_by[0]
+        if part is None:
+            return dict(rows.groupBy(day).count().collect())
+        return {row[:2]: row["count"] for row in rows.groupBy(part, day).count().collect()}
 
     def missing(
         self,

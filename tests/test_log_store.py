@@ -13,8 +13,9 @@ from appvitals.plans.ingest.sql import STORED_LOG_DAYS
 from appvitals.plans.ingest.store import LogStore
 from appvitals.sources.inputs import Inputs, StreamInputs
 from appvitals.sources.warehouse import Table
-from tests.builders import view
+from tests.builders import message, view
 from tests.compare import assert_matches_sql, assert_same, files_in, records, rows
+from tests.stages import recorded_stages
 from tests.test_against_sql import STATEMENTS
 
 
@@ -119,3 +120,38 @@ def test_a_batch_that_was_stored_in_part_is_completed(spark, data, warehouse, mo
         log.land(raw.table("feed_actions"), batches=1)
     log.land(raw.table("feed_actions"), batches=3)
     assert_same(Inputs(spark, warehouse.root).feed(), Inputs(spark, data.path).feed())
+
+
+@pytest.mark.parametrize(("stored_before", "other_passes"), [(0, 2), (1, 3)])
+def test_a_load_is_counted_once_for_all_its_batches(
+    spark, data, warehouse, stored_before, other_passes
+):
+    log, raw = LogStore(warehouse, "feed_actions"), StreamInputs(spark, data.path)
+    data.add(feed_actions=[view(1, "2024-04-10")] * stored_before)
+    log.land(raw.table("feed_actions"), batches=1)
+    data.add(feed_actions=[view(user, f"2024-04-1{user % 3}") for user in range(3000)])
+    with recorded_stages(spark) as stages:
+        log.land(raw.table("feed_actions"), batches=3)
+    assert sum(stage.rows_read for stage in stages) // 3000 == 3 + other_passes
+    assert log.table.read().count() == 3000 + stored_before
+
+
+def test_untouched_days_are_not_counted_again(spark, data, target, warehouse):
+    fragmented = [view(1, "2024-04-11", loaded_at=f"2024-04-{day}") for day in (11, 20)]
+    data.add(feed_actions=[view(user, "2024-04-10") for user in range(3000)] + fragmented)
+    log = LogStore(warehouse, "feed_actions")
+    log.land(StreamInputs(spark, data.path).table("feed_actions"), batches=2)
+    with recorded_stages(spark) as stages:
+        days = rows(log_store_compaction(spark, data.path, target=target))
+    assert [day[2:] for day in days] == [(3000, 0, 3000, 1, 1), (2, 1, 1, 2, 1)]
+    # One pass counts rows and files, one hashes the events, and one compares the suspects.
+    assert sum(stage.rows_read for stage in stages) // 3000 == 3
+
+
+def test_nulls_copies_and_empty_batches_are_stored_and_counted(spark, data, target):
+    blank = message(None, None, "2024-04-10", city=None, os="")
+    again = message(None, None, "2024-04-10", city=None, os="", loaded_at="2024-04-20")
+    data.add(message_actions=[blank, blank, again, blank | {"os": None}, blank | {"time": None}])
+    days = log_store_compaction(spark, data.path, batches=3, target=target)
+    assert rows(days.drop("event_date")) == [("messenger", 4, 1, 2, 2, 1)]
+    assert_same(Inputs(spark, target).messages(), Inputs(spark, data.path).messages())
