@@ -8,13 +8,19 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Log rows take about twenty times their Parquet size when they are sorted or hashed, so either
 # amount means a few hundred megabytes in a task.
 ROWS_PER_TASK = 1_000_000
 SPLIT_BYTES = 16 * 2**20
 
+# Rows that were not counted are taken to be twice as dense, so that a task gets half a split.
+_ROW_BYTES = SPLIT_BYTES // ROWS_PER_TASK // 2
+
+# Spark gives a source whose size it does not know a size of exabytes.
+_UNKNOWN_BYTES = 2**56
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -68,6 +74,18 @@ def tasks_for(rows: int) -> int:
     return math.ceil(rows / ROWS_PER_TASK)
 
 
+def estimated_rows(scan: DataFrame) -> int:
+    """How many log rows to size a shuffle for, judged by the scan's files without reading them.
+
+    However well they compress, that makes for a task per split at least. Only a source of unknown
+    size is counted.
+    """
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size >= _UNKNOWN_BYTES:
+        return scan.count()
+    return max(size // _ROW_BYTES, scan.rdd.getNumPartitions() * ROWS_PER_TASK)
+
+
 @contextmanager
 def bounded_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
     """While a block runs, read files in small splits and shuffle in enough tasks for `rows`.

@@ -3,13 +3,13 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from appvitals.functions.metrics import totals
 from appvitals.operators.joins import narrowed_to_keys_of, without_keys_of
 from appvitals.operators.lineage import cached
-from appvitals.session import bounded_tasks
+from appvitals.session import bounded_tasks, estimated_rows
 from appvitals.sources.merged import MergedTable
 from appvitals.sources.warehouse import Warehouse
 
@@ -30,14 +30,19 @@ def add_new_events(table: MergedTable, batch: DataFrame, batch_id: int) -> None:
     """Add the distinct rows of a batch that a table by day, sorted by `time`, does not hold yet.
 
     Of each day only the span that the batch touches is read, and little of that is shuffled.
-    Nearly every row is a key of its own, so the number of tasks follows the number of rows.
+    Nearly every row is a key of its own, so the number of tasks follows the size of the batch.
+    Its files are read once; all counts come from the distinct rows.
     """
-    per_day = table.rows_per_day(batch)
-    rows = sum(per_day.values()) + table.size(per_day)
-    with bounded_tasks(batch.sparkSession, rows), cached(batch.distinct()) as events:
-        if table.position:
-            events = without_keys_of(events, _stored_near(table, events), table.columns)
-        table.merge_batch(events, batch_id)
+    spark = batch.sparkSession
+    with bounded_tasks(spark, estimated_rows(batch)), cached(batch.distinct()) as events:
+        if not table.size():
+            table.merge_batch(events, batch_id)
+            return
+        days = _daily_spans(events)
+        rows = sum(day.rows for day in days) + table.size(day.event_date for day in days)
+        with bounded_tasks(spark, rows):
+            stored = _stored_near(table, events, days)
+            table.merge_batch(without_keys_of(events, stored, table.columns), batch_id)
 
 
 class Ledger:
@@ -87,9 +92,12 @@ class Ledger:
         return self.sums.combine(both.select(*self.sums.columns))
 
 
-def _stored_near(table: MergedTable, events: DataFrame) -> DataFrame:
-    moment = F.unix_micros("time")
-    days = events.groupBy("event_date").agg(F.count("*"), F.min(moment), F.max(moment)).collect()
+def _daily_spans(events: DataFrame) -> list[Row]:
+    rows, moment = F.count("*").alias("rows"), F.unix_micros("time")
+    return events.groupBy("event_date").agg(rows, F.min(moment), F.max(moment)).collect()
+
+
+def _stored_near(table: MergedTable, events: DataFrame, days: list[Row]) -> DataFrame:
     spans = [
         f"time BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
         for *_, first, last in days

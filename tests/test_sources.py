@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from appvitals.functions.periods import last_days
 from appvitals.operators.lineage import materialize
-from appvitals.session import shared_folder
+from appvitals.session import estimated_rows, shared_folder, tasks_for
 from appvitals.sources.inputs import Inputs
 from appvitals.sources.merged import MergedTable
 from appvitals.sources.outbox import publish
@@ -17,6 +17,7 @@ from appvitals.sources.warehouse import TableSpec, Warehouse
 from appvitals.streaming.jobs import stream_dedupe_feed
 from tests.builders import day, frame, message, view
 from tests.compare import files_in, plan_of, rows
+from tests.stages import recorded_stages
 
 COLUMNS = "event_date date, name string, n bigint"
 DAILY = TableSpec("daily", COLUMNS, partition_by=("event_date",), summary=True)
@@ -64,6 +65,17 @@ def test_tables_can_come_from_the_catalog_in_another_format(spark, data, tmp_pat
     assert stream_dedupe_feed(spark, "catalog:raw").count() == 1
 
 
+def test_files_are_sized_unread_and_other_sources_are_counted(spark, data, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "64k"})
+    for user in range(9):
+        data.add(feed_actions=[view(user, "2024-04-15")])
+    feed = Inputs(spark, data.path).feed()
+    with recorded_stages(spark) as stages:
+        assert tasks_for(estimated_rows(feed)) == len(feed.inputFiles())
+    assert stages == []
+    assert estimated_rows(spark.createDataFrame(feed.rdd, feed.schema)) == 9
+
+
 def test_a_table_is_empty_and_typed_before_its_first_write(warehouse):
     table = warehouse.table(DAILY)
     assert table.read().dtypes == [("event_date", "date"), ("name", "string"), ("n", "bigint")]

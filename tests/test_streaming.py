@@ -18,6 +18,7 @@ from appvitals.streaming.tables import late_rows
 from tests.builders import assignment, at, experiment, message, view
 from tests.compare import assert_matches_sql, files_in, records, rows
 from tests.odd_data import odd_tables
+from tests.stages import recorded_stages
 from tests.test_against_sql import STATEMENTS
 
 STREAMED = ("feed_actions", "message_actions", "export_lines")
@@ -214,6 +215,23 @@ def test_a_backlog_is_deduplicated_in_small_splits(
     assert spark.conf.get(split) == configured
 
 
+def test_each_delivery_is_read_once_to_deduplicate_it(spark, data, target):
+    for day, stored in (("2024-04-19", 3000), ("2024-04-20", 6000)):
+        data.add(feed_actions=[view(user, day) for user in range(3000)])
+        with recorded_stages(spark) as stages:
+            events = jobs.stream_dedupe_feed(spark, data.path, target)
+        assert sum(stage.rows_read for stage in stages) // 3000 == 1
+        assert events.count() == stored
+
+
+def test_nulls_and_copies_are_stored_once_across_empty_deliveries(spark, data, target):
+    events = [view(None, "2024-04-20", city=city) for city in (None, "", "Aton", "aton", "Aton ")]
+    again = [event | {"loaded_at": at("2024-04-22")} for event in events]
+    for delivery, stored in (([], 0), (events[:2] * 2, 2), ([], 2), (again + events, 5)):
+        result = jobs.stream_dedupe_feed(spark, data.add(feed_actions=delivery), target)
+        assert assert_matches_sql(result, sql.DISTINCT_FEED_EVENTS, data.path) == stored
+
+
 def test_a_polling_watch_alerts_during_a_total_outage(spark, data, target, warehouse):
     data.add(feed_actions=[view(None, f"2024-04-10 11:{m}", os=None) for m in ("00", 15, 30, 45)])
     readings = Queue()
