log_quality_report: find repeats in tasks that do not grow with the logs

Symptom: The report spilled to disk on large logs.
Evidence: 9,613,806 of 9,681,050 rows stayed keys of their own, so hash tables held whole splits (201 MB) and a twelfth of the logs (218 MB); the largest task was projected to read 8,881 MB at 30 GB.
Fix: The report reads splits of at most 8 MB and shuffles in a task per split, grouping its texts as one exact key to offset the poorer compression of more partitions; the settings live in a copy of the session, to which the result belongs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 868 -> 733 s, shuffle 4.80 -> 3.96 GB, spill 2.66 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 41 -> 6 s, peak JVM execution memory of a task 1342 -> 193 MB; at 6 GB of input CPU 4434 -> 3207 s, shuffle 28.87 -> 25.41 GB, spill 21.08 -> 0.00 GB, read 6.35 -> 6.35 GB, longest task 43 -> 7 s, peak JVM execution memory of a task 885 -> 193 MB; with hot keys, at 1 GB of input CPU 875 -> 702 s, shuffle 4.75 -> 3.91 GB, spill 2.87 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 41 -> 6 s, peak JVM execution memory of a task 885 -> 193 MB.

@@ -9,6 +9,7 @@ from appvitals.defaults import RUN_DATE
 from appvitals.functions.metrics import FEED, MESSENGER
 from appvitals.functions.periods import between_dates
 from appvitals.plans.ingest import loading, merge, parsing, quality, store, tables
+from appvitals.session import size_shuffles_for, with_small_splits
 from appvitals.sources.inputs import Inputs, StreamInputs
 from appvitals.sources.warehouse import Warehouse
 
@@ -85,8 +86,14 @@ def log_quality_report(
     first_date: date | None = None,
     last_date: date | None = None,
 ) -> DataFrame:
-    """Count each day's repeated, late, early, anonymous and malformed rows in both logs."""
+    """Count each day's repeated, late, early, anonymous and malformed rows in both logs.
+
+    To find repeats, a task holds nearly every row that it gets, so more input gets more tasks. The
+    settings for that live in a copy of the session, to which the result belongs.
+    """
+    spark = with_small_splits(spark)
     actions = Inputs(spark, data_dir).actions().where(between_dates(first_date, last_date))
+    size_shuffles_for(actions)
     return quality.daily_quality(actions)
 
 

@@ -23,22 +23,24 @@ def daily_quality(actions: DataFrame) -> DataFrame:
         "early_rows": F.col("loaded_at") < F.col("time"),
     }
     checks_of_content = {
-        "no_user_rows": ~has_user(),
         "bad_os_rows": _not_among("os", PLATFORMS),
         "bad_source_rows": _not_among("source", SOURCES),
         "bad_event_rows": F.when(is_feed(), _not_among("action", ACTIONS)).otherwise(
             F.col("receiver_id").isNull()
         ),
     }
-    events = actions.groupBy(*actions.drop("loaded_at").columns).agg(
+    # Nearly every row is an event of its own, and one text makes a smaller shuffle than several.
+    texts = [name for name, kind in actions.drop("service").dtypes if kind == "string"]
+    events = actions.groupBy(*actions.drop("loaded_at", *texts).columns, _joined(texts)).agg(
         F.count("*").alias("copies"),
-        *[F.count_if(failed).alias(name) for name, failed in checks.items()],
+        *[F.count_if(failed).alias(name) for name, failed in (checks | checks_of_content).items()],
     )
     return events.groupBy("service", "event_date").agg(
         F.sum("copies").alias("total_rows"),
         F.sum(F.col("copies") - 1).alias("repeated_rows"),
         *[F.sum(name).alias(name) for name in checks],
-        *[total_if(failed, "copies").alias(name) for name, failed in checks_of_content.items()],
+        total_if(~has_user(), "copies").alias("no_user_rows"),
+        *[F.sum(name).alias(name) for name in checks_of_content],
     )
 
 
@@ -80,5 +82,14 @@ def heavy_accounts(actions: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
+def _joined(texts: Sequence[str]) -> Column:
+    """One text that is equal in two rows exactly if all these columns are, nulls included.
+
+    The tilde escapes: `~~` stands for itself, `~0` for null, and `~|` divides the columns.
+    """
+    escaped = [F.replace(F.col(text), F.lit("~"), F.lit("~~")) for text in texts]
+    return F.concat_ws("~|", *[F.coalesce(text, F.lit("~0")) for text in escaped])
+
+
 def _not_among(column: str, expected: Sequence[str]) -> Column:
     return ~F.coalesce(F.col(column).isin(*expected), F.lit(False))

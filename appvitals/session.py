@@ -103,6 +103,24 @@ def bounded_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def with_small_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose tasks read half a split, for a plan that is returned unrun.
+
+    Such a plan would outlive a block of `bounded_tasks`. Settings that are finer already stay.
+    """
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name in ("files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes"):
+        key = f"spark.sql.{name}"
+        own.conf.set(key, min(_as_bytes(own.conf.get(key)), SPLIT_BYTES // 2))
+    return own
+
+
+def size_shuffles_for(scan: DataFrame) -> None:
+    """From now on, let the scan's session shuffle in at least as many tasks as it has splits."""
+    conf, partitions = scan.sparkSession.conf, "spark.sql.shuffle.partitions"
+    conf.set(partitions, max(int(conf.get(partitions)), scan.rdd.getNumPartitions()))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder, visible to every executor, that `spark.checkpoint.dir` names.
 
